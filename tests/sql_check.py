@@ -5,8 +5,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
+from viewmart.queries.shared_sql import EVENTS
 from viewmart.sources.tables import TABLE_SCHEMAS
 
 
@@ -19,6 +20,15 @@ def run_sql(data_dir: str, statement: str) -> pyarrow.Table:
         return pyarrow.table(connection.sql(statement))
 
 
+def sql_rows(data_dir: str, statement: str) -> list[Row]:
+    return [Row(**row) for row in run_sql(data_dir, statement).to_pylist()]
+
+
+def known_fact(data_dir: str) -> list[Row]:
+    """The fact rows without null keys, each followed by its channel and week."""
+    return sql_rows(data_dir, f"WITH {EVENTS} FROM known_fact")
+
+
 def _without_zones(table: pyarrow.Table) -> pyarrow.Table:
     types = [pyarrow.timestamp("us") if pyarrow.types.is_timestamp(kind) else kind for kind in table.schema.types]
     return table.cast(pyarrow.schema(zip(table.column_names, types, strict=True)))

@@ -1 +1,5 @@
-"""Column expressions. All are built-in Spark functions and none depends on the session's time zone."""
+"""Column expressions. All are built-in Spark functions and none depends on the session's time zone.
+
+They take column names. Nearly every job uses them, so the larger ones are written as SQL text, which reaches the JVM
+in one call instead of one per operator.
+"""

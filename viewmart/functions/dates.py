@@ -6,25 +6,25 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 
 
-def utc_clock(moment: Column | str) -> Column:
+def utc_clock(moment: str) -> Column:
     """What a clock in UTC shows at ``moment``, as a timestamp without a zone."""
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(moment)
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL 1 MICROSECOND * unix_micros({moment})")
 
 
-def utc_day(moment: Column | str) -> Column:
+def utc_day(moment: str) -> Column:
     """The UTC date of a timestamp."""
     return utc_clock(moment).cast("date")
 
 
-def week_start(day: Column | str) -> Column:
+def week_start(day: str) -> Column:
     """The Monday on or before ``day``."""
     return F.trunc(day, "week")
 
 
-def slice_start(moment: Column | str, seconds: int) -> Column:
-    """The start of the slice of ``seconds`` that holds ``moment``; slices are aligned to midnight UTC."""
-    micros = F.unix_micros(moment)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * MICROS_PER_SECOND)))
+def slice_start(moment: str, seconds: int) -> Column:
+    """The start of the slice of ``seconds`` that holds ``moment``; slices are counted from the Unix epoch."""
+    micros = f"unix_micros({moment})"
+    return F.expr(f"timestamp_micros({micros} - pmod({micros}, {seconds * MICROS_PER_SECOND}))")
 
 
 def shifted(moment: Column | str, seconds: int) -> Column:

@@ -10,27 +10,32 @@ from pyspark.sql import functions as F
 
 from viewmart.functions.dates import MICROS_PER_SECOND, utc_clock
 
+_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_SHAPE = rf"\A(?!0000)\d{{4}}-\d\d-\d\dT{_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?(?:Z|[+-]{_HOUR_MINUTE})\z"
+_SECOND = r"[0-5]\d(?:\.\d{1,6})?"
+_SHAPE = rf"\A{_DAY}T{_HOUR_MINUTE}:{_SECOND}(?:Z|[+-]{_HOUR_MINUTE})\z"
 
 
-def written_day(column: str) -> Column:
+def _if_well_shaped(text: str, value: str) -> Column:
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_SHAPE}' THEN {value} END")
+
+
+def written_day(text: str) -> Column:
     """The date as it stands in the text, its offset ignored."""
-    text = F.col(column)
-    return F.when(text.rlike(_SHAPE), F.substring(text, 1, 10).try_cast("date"))
+    return _if_well_shaped(text, f"try_cast(left({text}, 10) AS DATE)")
 
 
-def instant(column: str) -> Column:
-    """The moment that the text names, to the microsecond, its offset applied."""
-    text = F.col(column)
-    in_utc = text.endswith("Z")
-    clock = F.when(in_utc, text).otherwise(F.concat(F.left(text, F.length(text) - 6), F.lit("Z")))
-    sign = F.when(F.substring(text, -6, 1) == "-", -1).otherwise(1)
-    minutes = F.substring(text, -5, 2).try_cast("long") * 60 + F.substring(text, -2, 2).try_cast("long")
-    offset = F.when(in_utc, 0).otherwise(sign * minutes * (60 * MICROS_PER_SECOND))
-    return F.when(text.rlike(_SHAPE), F.timestamp_micros(F.unix_micros(clock.try_cast("timestamp")) - offset))
+def instant(text: str) -> Column:
+    """The moment that the text names, to the microsecond. Offsets are applied here, as casts stop at 18 hours."""
+    clock = f"try_cast(left({text}, length({text}) - 6) || 'Z' AS TIMESTAMP)"
+    minutes = f"try_cast(substr({text}, -5, 2) AS BIGINT) * 60 + try_cast(substr({text}, -2) AS BIGINT)"
+    offset = f"if(substr({text}, -6, 1) = '-', -1, 1) * ({minutes}) * 60 * {MICROS_PER_SECOND}"
+    in_utc = f"timestamp_micros(unix_micros({clock}) - {offset})"
+    return _if_well_shaped(text, f"if(endswith({text}, 'Z'), try_cast({text} AS TIMESTAMP), {in_utc})")
 
 
-def as_time_text(moment: Column | str) -> Column:
-    """Text in UTC that :func:`instant` reads back as exactly ``moment``."""
-    return F.to_csv(F.struct(utc_clock(moment)), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"})
+def as_time_text(moment: str) -> Column:
+    """Text in UTC that :func:`instant` reads back as exactly ``moment``; null for null."""
+    # Unlike date_format, the CSV formatter takes a clock reading as it is, without a detour through the session's zone.
+    text = F.to_csv(F.struct(utc_clock(moment)), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"})
+    return F.when(F.isnotnull(moment), text)

@@ -1,9 +1,9 @@
 """Separating how gripping a video is from how patient its visitors are."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.workspace import materialize_measured
+from viewmart.workspace import materialize, materialize_measured
 
 PENALTY = 5.0
 
@@ -13,14 +13,15 @@ _SMALLEST_DEPTH = 1e-6
 def adjusted_depth(
     fact: DataFrame, penalty: float = PENALTY, tolerance: float = 5e-4, max_steps: int = 1000
 ) -> DataFrame:
-    """Each video's mean watch depth (``raw_depth``), and the depth an average visitor would reach.
+    """Each video's mean watch depth (``raw_depth``), and the depth that an average visitor would reach.
 
     Fits ``watched_percent = mean + video effect + visitor effect`` by least squares, with ``penalty`` times the
-    squared effects added, on the fact rows from 0 to 1. Visitor and video effects are solved in turn.
+    squared effects added, on the fact rows from 0 to 1.
 
-    A video's ``echo`` is the part of an error in the video effects that comes back to it through its visitors. The
-    largest echo bounds the remaining error, which decides when ``adjusted_depth`` is within the relative
-    ``tolerance``. The echoes also give the common shift of all video effects, which plain alternation finds slowest.
+    A visitor's best effect follows from the video effects, which leaves one linear equation per video. These are
+    solved by conjugate gradients, which stay quick where solving videos and visitors in turn would crawl: on videos
+    that a single kiosk dominates. A step is one pass over the pairs of video and visitor. The largest residual
+    relative to its equation's ``margin`` bounds the error, so ``adjusted_depth`` is within the relative ``tolerance``.
     """
     pairs, overall = materialize_measured(
         fact.where(F.col("watched_percent").between(0, 1))
@@ -28,37 +29,48 @@ def adjusted_depth(
         .agg(F.count("*").alias("rows"), F.sum("watched_percent").alias("depth")),
         mean=F.try_divide(F.sum("depth"), F.sum("rows")),
     )
-    mean = overall["mean"] or 0.0
-    weight = F.sum("rows") + penalty
+    mean, rows = overall["mean"] or 0.0, F.col("rows")
+    weight, surplus = F.sum(rows) + penalty, F.col("depth") - rows * mean
 
-    def best_effect(other_effect: Column) -> Column:
-        return F.sum(F.col("depth") - F.col("rows") * (mean + other_effect)) / weight
+    visitors = pairs.groupBy("visitor_id").agg(
+        (F.sum(surplus) / weight).alias("patience"), (penalty / weight).alias("inertia")
+    )
+    media = materialize(
+        pairs.join(visitors, "visitor_id")
+        .groupBy("media_id")
+        .agg(
+            F.sum(rows).alias("fact_rows"),
+            (F.sum("depth") / F.sum(rows)).alias("raw_depth"),
+            F.lit(mean).alias("adjusted_depth"),
+            F.sum(surplus - rows * F.col("patience")).alias("residual"),
+            (F.sum(rows * F.col("inertia")) + penalty).alias("margin"),
+            F.lit(0.0).alias("direction"),
+            F.lit(0.0).alias("response"),
+        )
+    )
 
-    guess = pairs.groupBy("media_id").agg(best_effect(F.lit(0.0)).alias("guess"))
+    stiffness = F.col("fact_rows") + penalty
+    residual, direction, response = F.col("residual"), F.col("direction"), F.col("response")
+    length = momentum = 0.0
     for _ in range(max_steps):
-        visitors = (
-            pairs.join(guess, "media_id")
-            .groupBy("visitor_id")
-            .agg(best_effect(F.col("guess")).alias("patience"), (F.sum("rows") / weight).alias("pull"))
-        )
-        solved = (
-            pairs.join(visitors, "visitor_id")
-            .groupBy("media_id")
-            .agg(
-                F.sum("rows").alias("fact_rows"),
-                (F.sum("depth") / F.sum("rows")).alias("raw_depth"),
-                best_effect(F.col("patience")).alias("effect"),
-                (F.sum(F.col("rows") * F.col("pull")) / weight).alias("echo"),
-            )
-        )
-        change, stiffness = F.col("effect") - F.col("guess"), F.col("fact_rows") + penalty
-        media, step = materialize_measured(
-            solved.join(guess, "media_id"),
-            error=F.max(F.abs(change)) * F.max("echo") / (1 - F.max("echo")),
-            allowed=F.greatest(F.min(F.abs(mean + F.col("effect"))), F.lit(_SMALLEST_DEPTH)) * tolerance,
-            shift=F.sum(stiffness * change) / F.sum(stiffness * (1 - F.col("echo"))),
+        moved = media.withColumns(
+            {"adjusted_depth": F.col("adjusted_depth") + direction * length, "residual": residual - response * length}
+        ).withColumn("direction", residual / stiffness + direction * momentum)
+        reactions = pairs.join(moved, "media_id").groupBy("visitor_id").agg((F.sum(rows * direction) / weight).alias("by"))
+        echoes = pairs.join(reactions, "visitor_id").groupBy("media_id").agg(F.sum(rows * F.col("by")).alias("echo"))
+        media, state = materialize_measured(
+            moved.join(echoes, "media_id").withColumn("response", stiffness * direction - F.col("echo")).drop("echo"),
+            error=F.max(F.abs(residual) / F.col("margin")),
+            smallest=F.min(F.abs("adjusted_depth")),
+            energy=F.sum(residual**2 / stiffness),
+            curvature=F.sum(direction * response),
+            overlap=F.sum(residual * response / stiffness),
+            response_energy=F.sum(response**2 / stiffness),
         )
-        if step["error"] is None or step["error"] <= step["allowed"]:
-            return media.select("media_id", "fact_rows", "raw_depth", (mean + F.col("effect")).alias("adjusted_depth"))
-        guess = media.select("media_id", (F.col("effect") + F.col("echo") * step["shift"]).alias("guess"))
+        if state["error"] is None or state["error"] <= tolerance * max(state["smallest"], _SMALLEST_DEPTH):
+            return media.select("media_id", "fact_rows", "raw_depth", "adjusted_depth")
+        # The energy left after the step follows from the sums above, which saves a second pass to measure it.
+        length = state["energy"] / state["curvature"]
+        left = state["energy"] - 2 * length * state["overlap"] + length**2 * state["response_energy"]
+        momentum = max(left, 0.0) / state["energy"]
     raise ArithmeticError(f"the effects did not converge in {max_steps} steps")

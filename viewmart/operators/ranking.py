@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from viewmart.workspace import materialize
 
 
-def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str, ranges: int | None = None) -> DataFrame:
     """Number all rows from 1 in ``order``, which must tell them apart.
 
-    The rows are cut into sorted ranges and numbered within each; only the ranges' sizes are brought together. The
-    cut points come from a sample, so the ranges are stored before they are used twice.
+    The rows are cut into sorted ``ranges``, by default as many as Spark sees fit, and numbered within each; only the
+    ranges' sizes are brought together. The cut points come from a sample, so the ranges are stored before use.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    cut = rows.repartitionByRange(ranges, *order) if ranges else rows.repartitionByRange(*order)
+    ranged = materialize(cut.withColumn("_range", F.spark_partition_id()))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranged.groupBy("_range").count().select("_range", F.sum("count").over(earlier).alias("_offset"))
     rank = F.coalesce("_offset", F.lit(0)) + F.row_number().over(Window.partitionBy("_range").orderBy(*order))

@@ -44,10 +44,13 @@ def reach_rollup(summaries: DataFrame) -> DataFrame:
 def watch_quantiles(fact: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Quantiles of watch depth per video and overall (null ``media_id``), off by at most 1/``accuracy`` in rank."""
     estimates = F.percentile_approx("watched_percent", list(QUANTILES.values()), accuracy)
+    # A roll-up of no rows has no total, so a blank row goes along; it adds to neither counts nor quantiles.
+    blank = fact.sparkSession.range(0, 1, numPartitions=1).select()
     return (
-        fact.where(F.col("watched_percent").isNotNull())
+        union_by_name([fact, blank])
         .rollup("media_id")
-        .agg(F.count("*").alias("n"), estimates.alias("estimates"))
+        .agg(F.count("watched_percent").alias("n"), estimates.alias("estimates"), F.grouping_id().alias("is_total"))
+        .where((F.col("n") > 0) | (F.col("is_total") == 1))
         .select("media_id", "n", *(F.col("estimates")[index].alias(name) for index, name in enumerate(QUANTILES)))
     )
 

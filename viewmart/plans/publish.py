@@ -78,20 +78,21 @@ def publish_lake(lake: Lake, target: Target, today: date) -> Verdict:
     return verdict
 
 
-def quarantine(events: DataFrame, registry: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write the faultless events to one table and the others, whole and with ``reasons``, to another.
+def quarantine(events: DataFrame, registry: DataFrame, root: str) -> DataFrame:
+    """Write the faultless events to ``<root>/clean`` and the others, whole and with reasons, to ``<root>/quarantine``.
 
     Returns the quarantine as stored.
     """
     spark = events.sparkSession
     accepted, rejected = validation.split_by_faults(events, registry)
-    clean, held = ParquetTable(spark, clean_path, accepted.schema), ParquetTable(spark, quarantine_path, rejected.schema)
+    clean = ParquetTable(spark, f"{root}/clean", accepted.schema)
+    held = ParquetTable(spark, f"{root}/quarantine", rejected.schema)
     run_together(spark, partial(clean.replace, accepted), partial(held.replace, rejected))
     return held.read()
 
 
-def export_dashboard(star: Star, path: str) -> DataFrame:
-    """Write the dashboard's figures to a folder per dataset, replacing the last export. Returns them as stored."""
-    export = ParquetTable(star.fact.sparkSession, path, dashboard.EXPORT, partition_by="dataset")
+def export_dashboard(star: Star, root: str) -> DataFrame:
+    """Write the dashboard's datasets below ``<root>/figures``, replacing the last export. Returns them as stored."""
+    export = ParquetTable(star.fact.sparkSession, f"{root}/figures", dashboard.EXPORT, partition_by="dataset")
     export.replace(dashboard.export_rows(star))
     return export.read()

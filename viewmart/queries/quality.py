@@ -53,7 +53,7 @@ FROM checks"""
 def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw events into a clean table and a quarantine with reasons, and read the quarantine back."""
     tables, root = Tables(spark, data_dir), new_folder(spark, "validated")
-    return publish.quarantine(tables["raw_events"], tables.registry, f"{root}/clean", f"{root}/quarantine").drop("extra")
+    return publish.quarantine(tables["raw_events"], tables.registry, root).drop("extra")
 
 
 QUARANTINE_BAD_EVENTS_SQL = f"""

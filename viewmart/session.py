@@ -18,11 +18,21 @@ SKEW_SETTINGS = {
 # A record that repeats a key is still JSON; without this its fields could not be profiled.
 JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
+# On one machine, listing folders directly is quicker than launching a task for each, and even a small shuffle
+# partition is worth a core of its own. These apply to local sessions only, and only where the user set nothing.
+LOCAL_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session that was started elsewhere."""
     for key, value in (SKEW_SETTINGS | JSON_SETTINGS).items():
         spark.conf.set(key, value)
+    if spark.sparkContext.master.startswith("local"):
+        for key, value in LOCAL_SETTINGS.items():
+            spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
 

@@ -1,5 +1,7 @@
 """The few folder operations that Spark's readers and writers do not offer."""
 
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 
@@ -9,8 +11,14 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -33,6 +41,10 @@ class Folder:
         """Whether a glob pattern, relative to the folder, matches anything."""
         return bool(self._files.globStatus((self / pattern)._hadoop_path))
 
+    def has_data(self) -> bool:
+        """Whether the folder holds anything that Spark's readers would not skip."""
+        return self.has_match("[^_.]*")
+
     def mark(self, marker: str) -> None:
         """Create an empty marker file, and the folder if need be."""
         self._files.create((self / marker)._hadoop_path, True).close()

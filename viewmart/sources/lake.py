@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.schemas import CURSORS, DATE, TIMESTAMP, schema
 from viewmart.session import configure
-from viewmart.sources.parquet_table import ParquetTable
+from viewmart.sources.parquet_table import ParquetTable, StateTable
 from viewmart.sources.raw_zone import DEFAULT_MEDIA_BUCKETS, RawZone
 from viewmart.sources.star_store import Releases, StarStore
 
@@ -19,8 +19,8 @@ class Lake:
         self.root = str(root)
         self.raw = RawZone(spark, f"{root}/raw", media_buckets)
         self.star = StarStore(spark, f"{root}/star")
-        self.cursors = ParquetTable(spark, f"{root}/cursors", CURSORS)
-        self.progress = ParquetTable(spark, f"{root}/progress", PROGRESS)
+        self.cursors = StateTable(spark, f"{root}/cursors", CURSORS)
+        self.progress = StateTable(spark, f"{root}/progress", PROGRESS)
 
     def keep_report(self, name: str, report: DataFrame) -> DataFrame:
         """Store a report in place of the last one of that name, and return it as stored."""

@@ -1,4 +1,4 @@
-"""A Parquet folder that can be replaced or merged into."""
+"""Parquet folders that can be replaced or merged into, even by a job that may die halfway."""
 
 from collections.abc import Callable, Sequence
 from typing import Any
@@ -13,15 +13,16 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _STAGED = "_STAGED"
 _SETTLED = "_SETTLED"
+_GENERATIONS = 3
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 class ParquetTable:
-    """A table with a declared schema, optionally partitioned by one date column. It expects one writer at a time."""
+    """A table with a declared schema, optionally partitioned by one column of few values. It expects one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None):
         self.spark = spark
@@ -31,7 +32,7 @@ class ParquetTable:
         self._staging = Folder(spark, f"{self.folder.path}.merge")
 
     def exists(self) -> bool:
-        return bool(self.folder.children())
+        return self.folder.has_data()
 
     def read(self) -> DataFrame:
         """All rows, with the declared columns in their order; none if nothing was written yet."""
@@ -45,7 +46,8 @@ class ParquetTable:
             return self.read()
         rows = self.spark.read.parquet(self.folder.path)
         if self.partition_by in rows.columns:
-            return rows.withColumn(self.partition_by, F.col(self.partition_by).try_cast("date"))
+            declared = self.schema[self.partition_by].dataType
+            return rows.withColumn(self.partition_by, F.col(self.partition_by).try_cast(declared))
         return rows
 
     def read_partitions(self, days: Sequence[Any]) -> DataFrame:
@@ -109,3 +111,43 @@ class ParquetTable:
             return rows.write.mode("overwrite")
         # Rebalancing gives a small day one file and spreads a large one over many tasks.
         return rows.hint("rebalance", self.partition_by).write.mode("overwrite").partitionBy(self.partition_by)
+
+
+class StateTable:
+    """A job's private table, which is replaced atomically, in one write, by rows that may be computed from it.
+
+    Two folders take turns: a write goes to the one not in use and ends with a marker. The marker counts generations
+    modulo three, which is enough to tell which of two complete folders is the newer.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.schema = schema
+        self._slots = [ParquetTable(spark, f"{path}/{name}", schema) for name in ("a", "b")]
+
+    def read(self) -> DataFrame:
+        """The current rows. They stay readable until the second replacement from now."""
+        slot, _ = self._current()
+        return slot.read() if slot else no_rows(self.spark, self.schema)
+
+    def replace(self, rows: DataFrame) -> None:
+        in_use, generation = self._current()
+        free = next(slot for slot in self._slots if slot is not in_use)
+        free.replace(rows)
+        free.folder.mark(f"_GENERATION_{(generation + 1) % _GENERATIONS}")
+
+    def merge(self, incoming: DataFrame, combine: Combine) -> None:
+        """Store ``combine(current, incoming)``."""
+        self.replace(combine(self.read(), incoming))
+
+    def _current(self) -> tuple[ParquetTable | None, int]:
+        complete = {
+            generation: slot
+            for slot in self._slots
+            for generation in range(_GENERATIONS)
+            if slot.folder.is_marked(f"_GENERATION_{generation}")
+        }
+        for generation, slot in complete.items():
+            if (generation + 1) % _GENERATIONS not in complete:
+                return slot, generation
+        return None, 0

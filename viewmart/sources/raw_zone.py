@@ -121,7 +121,7 @@ class RawZone:
                 if (copy / load).is_marked(_COPIED):
                     continue
                 lines = self.spark.read.schema(schema(value=TEXT, ingest_date=DATE, media_bucket=INT))
-                if (source / load).children():
+                if (source / load).has_data():
                     spread = lines.text((source / load).path).hint("rebalance", *_PARTITIONS)
                     writer = spread.sortWithinPartitions(*_PARTITIONS, "value").write.partitionBy(*_PARTITIONS)
                     writer.mode("overwrite").text((copy / load).path)

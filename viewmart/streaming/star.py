@@ -35,7 +35,7 @@ from viewmart.schemas import (
 )
 from viewmart.session import run_together
 from viewmart.sources.lake import Lake
-from viewmart.sources.parquet_table import ParquetTable
+from viewmart.sources.parquet_table import ParquetTable, StateTable
 from viewmart.streaming.batches import start
 
 LIVE_MEDIA = schema(schema(media_id=TEXT, run_at=TIMESTAMP), MEDIA_ATTRIBUTES)
@@ -52,7 +52,7 @@ def refresh_star(lake: Lake, registry: DataFrame, state: str, every: str | None
     job's state, so that an event which arrives late does not replace a newer one. A video that is registered after
     its files went by needs a rebuild.
     """
-    sightings = ParquetTable(lake.spark, f"{state}/sightings", _SIGHTINGS)
+    sightings = StateTable(lake.spark, f"{state}/sightings", _SIGHTINGS)
 
     def refresh_visitors(events: DataFrame) -> None:
         sightings.merge(latest_sightings(events), merge_sightings)
@@ -112,7 +112,7 @@ def refresh_media_dimension(
     Either half of a run may come first, by any margin. A stream-stream join would have to keep every response for
     that; here a run is forgotten as soon as a newer one has stats.
     """
-    runs = ParquetTable(stats.sparkSession, f"{state}/runs", _OPEN_RUNS)
+    runs = StateTable(stats.sparkSession, f"{state}/runs", _OPEN_RUNS)
 
     def handle(batch: DataFrame, _number: int) -> None:
         runs.merge(batch, _runs_that_matter)
