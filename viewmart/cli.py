@@ -21,7 +21,7 @@ from viewmart.session import build_session
 from viewmart.sources import json_files
 from viewmart.sources.lake import Lake, Target
 from viewmart.sources.raw_zone import DEFAULT_MEDIA_BUCKETS
-from viewmart.sources.service import Service, fetch_all
+from viewmart.sources.service import DEFAULT_CONNECTIONS, Service, fetch_all
 from viewmart.sources.tables import Tables
 from viewmart.streaming.star import refresh_star
 
@@ -152,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "lake", "target", "registry", "today")
     run.add_argument("--service-url", required=True, help="base URL of the video service's API")
-    run.add_argument("--connections", type=int, default=Service.connections, help="requests in flight at most")
+    run.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS, help="requests in flight at most")
     run.add_argument("--look-back-hours", type=float, default=0, help="start this long before each cursor")
     run.add_argument("--full-reload", action="store_true", help="drop the cursors and load all history again")
     command("catch-up", _catch_up, "lake", "tables")
