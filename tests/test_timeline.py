@@ -11,14 +11,14 @@ from tests import samples
 from tests.samples import bag, frame, view
 from viewmart.operators import activity
 from viewmart.operators.ranking import with_rank
-from viewmart.operators.timeline import with_neighbor, with_running_total
+from viewmart.operators.timeline import SLICE_SECONDS, with_neighbor, with_running_total
 
 
 @pytest.fixture(scope="module")
 def rows(spark):
     draw, epoch = random.Random(3), datetime(1970, 1, 1, tzinfo=UTC)
     values = [
-        (draw.choice("aaaaaaaabc"), epoch + timedelta(seconds=draw.randint(-90, 90) * 10), n, draw.choice([None, -1, 2]))
+        (draw.choice("aaaaaaaabc"), epoch + timedelta(seconds=draw.randint(-90, 90) * SLICE_SECONDS / 6), n, draw.choice([None, -1, 2]))
         for n in range(200)
     ]
     return frame(spark, [*values, ("alone", epoch, 200, 1)], "key string, at timestamp, n int, value int")

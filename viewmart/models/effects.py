@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewmart.operators.keyed import look_up
 from viewmart.workspace import materialize, materialize_measured
 
 PENALTY = 5.0
@@ -36,7 +37,7 @@ def adjusted_depth(
         (F.sum(surplus) / weight).alias("patience"), (penalty / weight).alias("inertia")
     )
     media = materialize(
-        pairs.join(visitors, "visitor_id")
+        look_up(pairs, visitors, "visitor_id")
         .groupBy("media_id")
         .agg(
             F.sum(rows).alias("fact_rows"),
@@ -56,8 +57,8 @@ def adjusted_depth(
         moved = media.withColumns(
             {"adjusted_depth": F.col("adjusted_depth") + direction * length, "residual": residual - response * length}
         ).withColumn("direction", residual / stiffness + direction * momentum)
-        reactions = pairs.join(moved, "media_id").groupBy("visitor_id").agg((F.sum(rows * direction) / weight).alias("by"))
-        echoes = pairs.join(reactions, "visitor_id").groupBy("media_id").agg(F.sum(rows * F.col("by")).alias("echo"))
+        reactions = look_up(pairs, moved, "media_id").groupBy("visitor_id").agg((F.sum(rows * direction) / weight).alias("by"))
+        echoes = look_up(pairs, reactions, "visitor_id").groupBy("media_id").agg(F.sum(rows * F.col("by")).alias("echo"))
         media, state = materialize_measured(
             moved.join(echoes, "media_id").withColumn("response", stiffness * direction - F.col("echo")).drop("echo"),
             error=F.max(F.abs(residual) / F.col("margin")),

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.operators.keyed import union_by_name
+from viewmart.operators.keyed import look_up, union_by_name
 from viewmart.workspace import materialize, materialize_measured
 
 DAMPING = 0.85
@@ -28,7 +28,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def _with_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     """Add a column of ``nodes`` for both ends of each edge, as ``source_<column>`` and ``target_<column>``."""
     for end in ("source", "target"):
-        edges = edges.join(nodes.select(F.col("node").alias(end), F.col(column).alias(f"{end}_{column}")), end)
+        edges = look_up(edges, nodes.select(F.col("node").alias(end), F.col(column).alias(f"{end}_{column}")), end)
     return edges
 
 
@@ -43,7 +43,7 @@ def _final_labels(nodes: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
 
     def compose(later: DataFrame, level: DataFrame) -> DataFrame:
         onward = later.select(F.col("node").alias("label"), F.col("label").alias("final"))
-        return level.join(onward, "label", "left").select("node", F.coalesce("final", "label").alias("label"))
+        return look_up(level, onward, "label", "left").select("node", F.coalesce("final", "label").alias("label"))
 
     return reduce(compose, reversed([nodes.select("node", F.col("node").alias("label")), *levels]))
 
@@ -127,7 +127,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tole
         raise ValueError("damping must be at least 0 and below 1")
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     routes = materialize(
-        edges.join(outflow, "source").select("source", "target", (F.col("weight") / F.col("outflow") * damping).alias("share"))
+        look_up(edges, outflow, "source").select("source", "target", (F.col("weight") / F.col("outflow") * damping).alias("share"))
     )
     start = nodes.join(outflow, F.col("node") == F.col("source"), "left").select(
         "node", F.lit(1.0).alias("mass"), F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping).alias("jumps")
@@ -137,7 +137,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tole
         return start.select("node", F.col("mass").alias("score"))
 
     def stepped(masses: DataFrame, *carried: DataFrame) -> DataFrame:
-        inflow = routes.join(masses.select(F.col("node").alias("source"), "mass"), "source").select(
+        inflow = look_up(routes, masses.select(F.col("node").alias("source"), "mass"), "source").select(
             F.col("target").alias("node"), (F.col("mass") * F.col("share")).alias("mass")
         )
         parts = union_by_name([start, inflow, *carried])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewmart.models import graph
 from viewmart.operators.activity import moves
-from viewmart.operators.keyed import union_by_name
+from viewmart.operators.keyed import look_up, union_by_name
 from viewmart.workspace import materialize
 
 
@@ -13,7 +13,7 @@ def _name_groups(labels: DataFrame, member: str, group: str) -> DataFrame:
     """Name each labelled group after its least member (``<group>_id``) and count it (``<group>_size``)."""
     labels = materialize(labels)
     groups = labels.groupBy("label").agg(F.min("node").alias(f"{group}_id"), F.count("*").alias(f"{group}_size"))
-    return labels.join(groups, "label").select(F.col("node").alias(member), f"{group}_id", f"{group}_size")
+    return look_up(labels, groups, "label").select(F.col("node").alias(member), f"{group}_id", f"{group}_size")
 
 
 def identity_groups(events: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def identity_groups(events: DataFrame) -> DataFrame:
     addressed = usage.where(F.col("ip") != "")
     # Linking an address's visitors to one of them connects the same groups as linking them all to each other.
     anchors = addressed.groupBy("ip").agg(F.min("node").alias("target"), F.count("*").alias("visitors"))
-    links = addressed.join(anchors.where(F.col("visitors") > 1), "ip").select(F.col("node").alias("source"), "target")
+    links = look_up(addressed, anchors.where(F.col("visitors") > 1), "ip").select(F.col("node").alias("source"), "target")
     return _name_groups(graph.connected_components(usage.select("node").distinct(), links), "visitor_id", "group")
 
 

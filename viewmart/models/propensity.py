@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmart.functions.json_text import object_fields
+from viewmart.operators.keyed import look_up
 from viewmart.operators.star import as_engagement, attributable
 from viewmart.schemas import FACT_KEY, TEXT, schema
 from viewmart.workspace import materialize, materialize_measured
@@ -101,7 +102,7 @@ def predict_completion(events: DataFrame, cutoff: date, completed_depth: float =
         record = F.sum("surplus").over(earlier) / (F.sum("views").over(earlier) + prior_views)
         daily = fact.groupBy(key, "date").agg(F.sum(unexplained).alias("surplus"), F.count(unexplained).alias("views"))
         records = daily.select(key, "date", F.coalesce(record, F.lit(0.0)).alias(f"{key}_record"))
-        fact = fact.join(materialize(records), [key, "date"])
+        fact = look_up(fact, materialize(records), [key, "date"])
         features.append(F.col(f"{key}_record"))
         unexplained -= features[-1]
     probability = fit_logistic(fact.where(F.col("date") < cutoff), features, "completed")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewmart.models.graph import both_ways
 from viewmart.operators.activity import moves
-from viewmart.operators.keyed import top_per_group, union_by_name
+from viewmart.operators.keyed import look_up, top_per_group, union_by_name
 from viewmart.operators.ranking import with_rank
 from viewmart.operators.star import attributable
 from viewmart.session import run_together
@@ -54,18 +54,18 @@ class Recommender:
             return closest.select("source", F.col("target").alias("media_id"), (F.col("weight") / F.col("total")).alias("score"))
 
         (self.watched, self.ranking), linked = run_together(history.sparkSession, popularity, companions)
-        self.companions = materialize(linked.join(self.ranking, "media_id"))
+        self.companions = materialize(look_up(linked, self.ranking, "media_id"))
 
     def offers(self, k: int = OFFERS) -> DataFrame:
         """The ``k`` best unwatched videos for every visitor in the history, numbered from 1 in ``place``."""
-        related = self.watched.withColumnRenamed("media_id", "source").join(self.companions, "source").drop("source")
+        related = look_up(self.watched.withColumnRenamed("media_id", "source"), self.companions, "source")
         return self._best_unwatched(self.watched, k, related)
 
     def hit_rates(self, offers: DataFrame, later: DataFrame, k: int = OFFERS) -> HitRates:
         """Test ``offers`` on ``later`` events, beside offering everybody their ``k`` most-watched unwatched videos."""
-        known = _watched(later).join(self.watched.select("visitor_id").distinct(), "visitor_id", "left_semi")
+        known = look_up(_watched(later), self.watched.select("visitor_id").distinct(), "visitor_id", "left_semi")
         novel = materialize(known.join(self.watched, _WATCHED, "left_anti"))
-        tested = self.watched.join(novel.select("visitor_id").distinct(), "visitor_id", "left_semi")
+        tested = look_up(self.watched, novel.select("visitor_id").distinct(), "visitor_id", "left_semi")
         baseline = self._best_unwatched(tested, k).withColumnRenamed("place", "baseline_place")
         visitors = (
             novel.join(offers, _WATCHED, "left")
@@ -84,7 +84,7 @@ class Recommender:
             .count()
             .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_BLOCK_SIZE))))
             .select("visitor_id", F.explode(F.sequence(first, F.least(first + _BLOCK_SIZE - 1, depth))).alias("popularity"))
-            .join(self.ranking, "popularity")
+            .transform(look_up, self.ranking, "popularity")
             .withColumn("score", F.lit(0.0))
         )
         candidates = (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from viewmart.functions.dates import shifted, slice_start
 from viewmart.functions.time_text import instant, written_day
+from viewmart.operators.keyed import look_up
 from viewmart.operators.star import attributable
 from viewmart.operators.timeline import with_neighbor, with_running_total
 from viewmart.workspace import materialize
@@ -37,7 +38,7 @@ def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
         "visitor_id", "slice", F.max("start").over(in_order).alias("started_at")
     )
     per_media = (
-        views.join(starts, ["visitor_id", "slice"])
+        look_up(views, starts, ["visitor_id", "slice"])
         .groupBy("visitor_id", "started_at", "media_id")
         .agg(
             F.min("at").alias("first"),
@@ -83,7 +84,7 @@ def address_bursts(events: DataFrame, min_views: int = BURST_VIEWS, seconds: int
     enters = F.struct(F.col("at"), F.lit(1).alias("change"))
     leaves = F.struct(shifted("at", seconds).alias("at"), F.lit(-1).alias("change"))
     changes = (
-        views.join(busy, "ip", "left_semi")
+        look_up(views, busy, "ip", "left_semi")
         .select("ip", F.inline(F.array(enters, leaves)))
         .groupBy("ip", "at")
         .agg(F.sum("change").alias("change"))

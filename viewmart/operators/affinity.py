@@ -10,7 +10,7 @@ are counted afterwards for the few pairs that were found.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewmart.operators.keyed import top_per_group, union_by_name
+from viewmart.operators.keyed import look_up, top_per_group, union_by_name
 from viewmart.session import run_together
 from viewmart.workspace import materialize, materialize_measured
 
@@ -25,7 +25,7 @@ _SLACK = 1e-9
 def _memberships(events: DataFrame) -> DataFrame:
     """One row per video and visitor in its audience, with the visitor's ``breadth``."""
     seen = events.select("media_id", "visitor_key").dropna().distinct()
-    return materialize(seen.join(seen.groupBy("visitor_key").agg(F.count("*").alias("breadth")), "visitor_key"))
+    return materialize(look_up(seen, seen.groupBy("visitor_key").agg(F.count("*").alias("breadth")), "visitor_key"))
 
 
 def _as_other(per_media: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def _as_other(per_media: DataFrame) -> DataFrame:
 
 def _with_both(pairs: DataFrame, per_media: DataFrame) -> DataFrame:
     """Add the columns of ``per_media`` for both videos of each pair, the second's prefixed with ``other_``."""
-    return pairs.join(per_media, "media_id").join(_as_other(per_media), "other_media_id")
+    return look_up(look_up(pairs, per_media, "media_id"), _as_other(per_media), "other_media_id")
 
 
 def _jaccard(shared: Column) -> Column:
@@ -95,7 +95,7 @@ def similar_audiences(events: DataFrame, threshold: float = SIMILARITY_THRESHOLD
             _search_limit(size * (2 * threshold / (1 + threshold))).alias("as_smaller"),
         )
     )
-    linking = members.where(F.col("breadth") > 1).join(limits, "media_id")
+    linking = look_up(members.where(F.col("breadth") > 1), limits, "media_id")
     meetings = _meetings(*(linking.where(F.col("breadth") <= F.col(limit)) for limit in ("as_smaller", "as_larger")))
     unsearched = F.greatest(size * (2 * threshold / (1 + threshold)), F.col("other_size") * threshold)
     at_most = F.least(F.col("count") + F.ceil(unsearched - _SLACK) - 1, size)
@@ -132,13 +132,13 @@ def co_viewed(events: DataFrame, k: int = 5, head_size: int = HEAD_SIZE) -> Data
         .agg(F.collect_list("media_id").alias("head"), F.max("media_id").alias("head_end"))
     )
     in_heads = (
-        members.join(heads, "visitor_key")
+        look_up(members, heads, "visitor_key")
         .select("media_id", F.explode("head").alias("other_media_id"))
         .where(F.col("media_id") != F.col("other_media_id"))
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared"))
     )
-    with_tails = members.where(F.col("breadth") > head_size).join(heads.drop("head"), "visitor_key")
+    with_tails = look_up(members.where(F.col("breadth") > head_size), heads.drop("head"), "visitor_key")
     counted, (broad, found) = run_together(
         events.sparkSession, lambda: materialize(in_heads), lambda: materialize_measured(with_tails, rows=F.count("*"))
     )
@@ -168,7 +168,7 @@ def _add_tails(counted: DataFrame, broad: DataFrame, k: int) -> DataFrame:
     # Tails only raise counts, so a pair that stays below the k-th count even with all of them is out.
     floors = _leaders(counted, k).where(F.col("place") == k).select("media_id", F.col("shared").alias("floor"))
     contenders = (
-        counted.join(floors.join(reach, "media_id", "left"), "media_id", "left")
+        look_up(counted, floors.join(reach, "media_id", "left"), "media_id", "left")
         .fillna(0)
         .where(F.col("shared") + F.col("broad") >= F.col("floor"))
     )
@@ -184,7 +184,7 @@ def _add_tails(counted: DataFrame, broad: DataFrame, k: int) -> DataFrame:
         .agg(_search_limit(needed).alias("limit"))
     )
     searching, found = materialize_measured(
-        broad.join(limits, "media_id").where(F.col("breadth") <= F.col("limit")), rows=F.count("*")
+        look_up(broad, limits, "media_id").where(F.col("breadth") <= F.col("limit")), rows=F.count("*")
     )
     if not found["rows"]:
         return leaders.drop("place")

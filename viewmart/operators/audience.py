@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmart.functions.dates import week_start
+from viewmart.operators.keyed import look_up
 from viewmart.operators.ranking import with_rank
 from viewmart.operators.star import with_channel
 from viewmart.workspace import materialize
@@ -101,7 +102,7 @@ def channel_overlap(events: DataFrame, registry: DataFrame) -> DataFrame:
     channels = with_rank(registry.select("channel").distinct(), ["channel"], "number")
     combinations = materialize(
         events.where(F.col("visitor_key").isNotNull())
-        .join(registry.join(channels, "channel"), "media_id")
+        .transform(look_up, look_up(registry, channels, "channel"), "media_id")
         .select("visitor_key", "number")
         .distinct()
         .groupBy("visitor_key")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from viewmart.functions.dates import utc_day
 from viewmart.functions.json_text import array_elements, evaluated_once, object_fields
+from viewmart.operators.keyed import look_up
 from viewmart.schemas import EVENT_RECORD, FETCH_KEY, PAGE_KEY
 
 OK = 200
@@ -78,7 +79,7 @@ def stop_pages(pages: DataFrame) -> DataFrame:
 def walk(pages: DataFrame) -> DataFrame:
     """Add to each page its fetch's ``complete`` and ``stop_page``, and whether the walk ``passed`` through it."""
     passed = F.col("page_no").between(1, F.col("stop_page") - 1)
-    return pages.join(stop_pages(pages), list(FETCH_KEY)).withColumn("passed", passed)
+    return look_up(pages, stop_pages(pages), FETCH_KEY).withColumn("passed", passed)
 
 
 def audit(walked: DataFrame) -> DataFrame:

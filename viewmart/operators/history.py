@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmart.functions.time_text import instant
-from viewmart.operators.keyed import union_by_name
+from viewmart.operators.keyed import look_up, union_by_name
 from viewmart.operators.star import attributable
 from viewmart.operators.timeline import with_neighbor, with_running_total
 from viewmart.workspace import materialize
@@ -64,7 +64,7 @@ def with_media_as_of(fact: DataFrame, snapshots: DataFrame, columns: tuple[str,
     )
     in_force = F.max("snapshot").over(Window.partitionBy("media_id").orderBy("date"))
     lookup = days.withColumn("snapshot", in_force).where("wanted").select("media_id", "date", "snapshot.*")
-    return fact.join(lookup, ["media_id", "date"], "left").select(*fact.columns, "snapshot_date", *columns)
+    return look_up(fact, lookup, ["media_id", "date"], "left").select(*fact.columns, "snapshot_date", *columns)
 
 
 def play_totals(snapshots: DataFrame) -> DataFrame:

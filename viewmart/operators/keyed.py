@@ -12,11 +12,17 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """An inner or left-sided equi-join in which null keys match each other."""
-    aliases = {name: f"_right_{name}" for name in key}
-    matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+def look_up(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, of which one key may hold any share, to a ``table`` with few rows per key. Null keys match.
+
+    Spark broadcasts the table if it measures it to be small. Otherwise it splits an oversized partition of ``rows``
+    over many tasks, but only if both sides come straight from a shuffle and nothing afterwards relies on their
+    partitioning. A plain join with a per-key aggregate, or before one, fails that test and sends a hot key to a
+    single task. A null-safe join is partitioned by expressions of its own, so it always passes.
+    """
+    aliases = {name: f"_table_{name}" for name in ([key] if isinstance(key, str) else key)}
+    matches = F.expr(" AND ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items()))
+    return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
 def best_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -42,7 +48,7 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
 
 def replace_by_key(current: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """``incoming``, plus the rows of ``current`` whose key it does not hold."""
-    return join_null_safe(current, incoming.select(*key), key, "left_anti").unionByName(incoming)
+    return look_up(current, incoming, key, "left_anti").unionByName(incoming)
 
 
 def label_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -50,5 +56,5 @@ def label_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Da
     values = F.struct(*(name for name in after.columns if name not in key))
     earlier = F.col("_earlier")
     action = F.when(earlier.isNull(), "inserted").when(earlier == values, "unchanged").otherwise("updated")
-    paired = join_null_safe(after, before.select(*key, values.alias("_earlier")), key, "left")
+    paired = look_up(after, before.select(*key, values.alias("_earlier")), key, "left")
     return paired.select(*after.columns, action.alias("action"))

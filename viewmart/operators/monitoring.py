@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewmart.functions.json_text import field_types
 from viewmart.functions.time_text import written_day
 from viewmart.operators.history import play_totals
-from viewmart.operators.keyed import union_by_name
+from viewmart.operators.keyed import look_up, union_by_name
 from viewmart.operators.quality import MAX_AGE_DAYS
 from viewmart.operators.star import as_engagement, attributable, tracked
 from viewmart.schemas import FACT_KEY
@@ -70,7 +70,7 @@ def field_drift(records: DataFrame) -> DataFrame:
     totals = counts.where(F.isnull("field")).select("ingest_date", F.col("records").alias("total"))
     return (
         counts.where(F.col("field").isNotNull())
-        .join(totals, "ingest_date")
+        .transform(look_up, totals, "ingest_date")
         .select(
             *counts.columns,
             (F.col("records") / F.col("total")).alias("share"),

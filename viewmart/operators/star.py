@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.functions.time_text import instant, written_day
-from viewmart.operators.keyed import best_per_key, join_null_safe
+from viewmart.operators.keyed import best_per_key, look_up
 from viewmart.schemas import DIM_MEDIA, DIM_VISITOR, FACT_KEY, MEDIA_KEY, SNAPSHOTS, VISITOR_KEY
 
 
@@ -26,12 +26,12 @@ TABLE_KEYS = (MEDIA_KEY, VISITOR_KEY, FACT_KEY)
 
 def tracked(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """The rows whose ``media_id`` is registered."""
-    return rows.join(registry, "media_id", "left_semi").select(*rows.columns)
+    return look_up(rows, registry, "media_id", "left_semi")
 
 
 def with_channel(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """The rows of registered videos, with the registry's ``channel``."""
-    return rows.join(registry.select("media_id", "channel"), "media_id")
+    return look_up(rows, registry.select("media_id", "channel"), "media_id")
 
 
 def attributable(events: DataFrame) -> DataFrame:
@@ -107,8 +107,8 @@ def build_star(events: DataFrame, snapshots: DataFrame) -> Star:
 def flatten(star: Star) -> DataFrame:
     """Every fact row with its video's channel, title and plays and its visitor's address and country."""
     media = star.dim_media.select("media_id", "channel", "title", "play_count")
-    located = join_null_safe(star.fact, star.dim_visitor, VISITOR_KEY, "left")
-    return located.join(media, "media_id", "left").select(
+    located = look_up(star.fact, star.dim_visitor, VISITOR_KEY, "left")
+    return look_up(located, media, "media_id", "left").select(
         *star.fact.columns, "channel", "title", "play_count", "ip_address", "country"
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from viewmart.functions.dates import slice_start
 
-SLICE_SECONDS = 60
+SLICE_SECONDS = 600
 
 
 def with_neighbor(rows: DataFrame, key: str, order: Sequence[str], column: str, name: str, step: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.functions.time_text import written_day
-from viewmart.operators.keyed import union_by_name
+from viewmart.operators.keyed import look_up, union_by_name
 from viewmart.operators.quality import MAX_AGE_DAYS
 from viewmart.operators.star import TABLE_KEYS, TABLE_NAMES, Star
 from viewmart.schemas import DELIVERY_KEY, FACT_KEY
@@ -21,7 +21,7 @@ def split_by_faults(events: DataFrame, registry: DataFrame) -> tuple[DataFrame,
         "bad_percent": ~F.col("percent_viewed").between(0, 1),
     }
     reasons = F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items()))
-    marked = events.join(registry.select("media_id", F.lit(True).alias("registered")), "media_id", "left")
+    marked = look_up(events, registry.select("media_id", F.lit(True).alias("registered")), "media_id", "left")
     tested = marked.select(*events.columns, reasons.alias("reasons"))
     faultless = F.col("reasons") == ""
     return tested.where(faultless).drop("reasons"), tested.where(~faultless)

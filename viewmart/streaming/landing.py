@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewmart.functions.dates import utc_day
 from viewmart.operators import fetches
+from viewmart.operators.keyed import look_up
 from viewmart.operators.star import tracked
 from viewmart.schemas import DATE, EVENT_PAGES, FETCH_KEY, INT, PAGE_KEY, schema
 from viewmart.sources.raw_zone import RawZone
@@ -51,4 +52,4 @@ def _pages_due(pages: DataFrame, number: int) -> DataFrame:
     walked = fetches.walk(materialize(pages.groupBy(*PAGE_KEY).agg(first_answer).select(*PAGE_KEY, "answer.*")))
     needed = walked.where(F.col("complete") & F.col("page_no").between(1, F.col("stop_page")))
     completed_now = needed.where(F.col("batch") == number).select(*FETCH_KEY).distinct()
-    return needed.where("passed").join(completed_now, list(FETCH_KEY)).select(*PAGE_KEY, "batch", "request_id")
+    return look_up(needed.where("passed"), completed_now, FETCH_KEY).select(*PAGE_KEY, "batch", "request_id")
