@@ -51,8 +51,3 @@ def field_types(column: str) -> Column:
 
     entries = F.map_entries(F.from_json(column, "map<string,variant>", STRICT_JSON))
     return F.array_distinct(F.transform(entries, describe))
-
-
-def evaluated_once(value: Column) -> Column:
-    """Select ``value`` so that a later filter on it is not pushed below it, where it would be computed again."""
-    return F.explode(F.array(value))

@@ -10,19 +10,18 @@ from pyspark.sql import functions as F
 
 from viewmart.functions.dates import MICROS_PER_SECOND, utc_clock
 
-_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_SECOND = r"[0-5]\d(?:\.\d{1,6})?"
-_SHAPE = rf"\A{_DAY}T{_HOUR_MINUTE}:{_SECOND}(?:Z|[+-]{_HOUR_MINUTE})\z"
+_ZONE = rf"Z|[+-]{_HOUR_MINUTE}"
+_SHAPE = rf"\A\d\d\d\d-\d\d-\d\dT{_HOUR_MINUTE}:[0-5]\d(?:{_ZONE}|\.\d{{1,6}}(?:{_ZONE}))\z"
 
 
 def _if_well_shaped(text: str, value: str) -> Column:
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_SHAPE}' THEN {value} END")
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_SHAPE}' AND NOT startswith({text}, '0000') THEN {value} END")
 
 
 def written_day(text: str) -> Column:
     """The date as it stands in the text, its offset ignored."""
-    return _if_well_shaped(text, f"try_cast(left({text}, 10) AS DATE)")
+    return _if_well_shaped(text, f"try_cast({text} AS DATE)")
 
 
 def instant(text: str) -> Column:

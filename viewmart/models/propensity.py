@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from viewmart.functions.json_text import object_fields
 from viewmart.operators.keyed import look_up
-from viewmart.operators.star import as_engagement, attributable
+from viewmart.operators.star import as_engagement, known
 from viewmart.schemas import FACT_KEY, TEXT, schema
 from viewmart.workspace import materialize, materialize_measured
 
@@ -84,7 +84,7 @@ def predict_completion(events: DataFrame, cutoff: date, completed_depth: float =
     platform = object_fields("extra", schema(platform=TEXT))["platform"]
     depth = F.col("watched_percent")
     fact, training = materialize_measured(
-        as_engagement(attributable(events), "extra")
+        known(as_engagement(events, "extra"))
         .groupBy(*FACT_KEY)
         .agg(F.max(depth).alias("watched_percent"), F.max(F.xxhash64(platform)).alias("platform"))
         .where(depth.isNotNull())
@@ -113,18 +113,18 @@ def _habits(days: DataFrame, as_of: date, horizon_days: int) -> DataFrame:
     """Each visitor's behaviour before ``as_of``, and whether they ``returned`` within the horizon that starts then."""
     age = F.datediff(F.lit(as_of), "date")
 
-    def known(value: Column) -> Column:
+    def so_far(value: Column) -> Column:
         return F.when(age > 0, value)
 
     return (
         days.groupBy("visitor_id")
         .agg(
-            F.count(known(age)).alias("active_days"),
-            F.min(known(age)).alias("recency"),
-            F.max(known(age)).alias("tenure"),
-            F.avg(known(F.col("videos"))).alias("videos_per_day"),
-            F.avg(known(F.col("depth"))).alias("depth"),
-            *(F.sum(known(F.pow(0.5, age / days))).alias(f"activity_{days}") for days in _HALF_LIVES_DAYS),
+            F.count(so_far(age)).alias("active_days"),
+            F.min(so_far(age)).alias("recency"),
+            F.max(so_far(age)).alias("tenure"),
+            F.avg(so_far(F.col("videos"))).alias("videos_per_day"),
+            F.avg(so_far(F.col("depth"))).alias("depth"),
+            *(F.sum(so_far(F.pow(0.5, age / days))).alias(f"activity_{days}") for days in _HALF_LIVES_DAYS),
             F.bool_or(age.between(1 - horizon_days, 0)).alias("returned"),
         )
         .where(F.col("active_days") > 0)

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmart.functions.dates import shifted, slice_start
-from viewmart.functions.time_text import instant, written_day
 from viewmart.operators.keyed import look_up
-from viewmart.operators.star import attributable
+from viewmart.operators.star import attributable, timed
 from viewmart.operators.timeline import with_neighbor, with_running_total
 from viewmart.workspace import materialize
 
@@ -19,7 +18,7 @@ def distinct_views(events: DataFrame) -> DataFrame:
     """One row per visitor, video and instant (``at``), however often and in whatever spelling it was delivered."""
     return (
         attributable(events)
-        .groupBy(F.col("visitor_key").alias("visitor_id"), "media_id", instant("received_at").alias("at"))
+        .groupBy(F.col("visitor_key").alias("visitor_id"), "media_id", "at")
         .agg(F.max("percent_viewed").alias("percent_viewed"))
     )
 
@@ -70,8 +69,8 @@ def address_bursts(events: DataFrame, min_views: int = BURST_VIEWS, seconds: int
     total and no view is ever paired with another.
     """
     views = materialize(
-        events.where((F.col("ip") != "") & written_day("received_at").isNotNull())
-        .select("ip", "visitor_key", "media_id", instant("received_at").alias("at"))
+        timed(events.where(F.col("ip") != ""))
+        .select("ip", "visitor_key", "media_id", "at")
         .distinct()
         .drop("media_id")
     )

@@ -1,6 +1,6 @@
 """How deeply and where videos are watched.
 
-Operators that take a ``fact`` expect one without null keys, such as ``build_fact(attributable(events))``.
+Operators that take a ``fact`` expect one without null keys, such as ``known(build_fact(events))``.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from viewmart.functions.dates import week_start
 from viewmart.functions.json_text import object_fields
 from viewmart.operators.keyed import top_per_group
-from viewmart.operators.star import as_engagement, attributable, deepest, with_channel
+from viewmart.operators.star import as_engagement, deepest, known, with_channel
 from viewmart.schemas import TEXT, schema
 from viewmart.workspace import materialize
 
@@ -27,8 +27,8 @@ def summarize(fact: DataFrame, *groups: str) -> DataFrame:
 
 def by_payload_field(events: DataFrame, registry: DataFrame, field: str, payload: str = "extra") -> DataFrame:
     """Engagement per channel and value of a top-level ``field`` that only the preserved JSON ``payload`` holds."""
-    tagged = attributable(events).withColumn("tag", object_fields(payload, schema(**{field: TEXT}))[field])
-    fact = with_channel(deepest(as_engagement(tagged, "tag"), "tag"), registry)
+    tagged = events.withColumn("tag", object_fields(payload, schema(**{field: TEXT}))[field])
+    fact = with_channel(deepest(known(as_engagement(tagged, "tag")), "tag"), registry)
     return summarize(fact, "channel", "tag").withColumnRenamed("tag", field)
 
 

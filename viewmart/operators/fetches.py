@@ -10,8 +10,9 @@ Bodies are never grouped: completeness is decided on one narrow row per page, by
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewmart.functions.barrier import evaluated_once
 from viewmart.functions.dates import utc_day
-from viewmart.functions.json_text import array_elements, evaluated_once, object_fields
+from viewmart.functions.json_text import array_elements, object_fields
 from viewmart.operators.keyed import look_up
 from viewmart.schemas import EVENT_RECORD, FETCH_KEY, PAGE_KEY
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewmart.functions.time_text import instant
 from viewmart.operators.keyed import look_up, union_by_name
 from viewmart.operators.star import attributable
 from viewmart.operators.timeline import with_neighbor, with_running_total
@@ -39,7 +38,7 @@ def visitor_country_versions(events: DataFrame) -> DataFrame:
     """
     sightings = (
         attributable(events.where(F.col("country").isNotNull()))
-        .groupBy(F.col("visitor_key").alias("visitor_id"), instant("received_at").alias("valid_from"))
+        .groupBy(F.col("visitor_key").alias("visitor_id"), F.col("at").alias("valid_from"))
         .agg(F.max("country").alias("country"))
     )
     compared = with_neighbor(sightings, "visitor_id", ["valid_from"], "country", "before", step=-1)

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmart.functions.json_text import field_types
-from viewmart.functions.time_text import written_day
 from viewmart.operators.history import play_totals
 from viewmart.operators.keyed import look_up, union_by_name
 from viewmart.operators.quality import MAX_AGE_DAYS
-from viewmart.operators.star import as_engagement, attributable, tracked
+from viewmart.operators.star import as_engagement, known, tracked
 from viewmart.schemas import FACT_KEY
 from viewmart.workspace import materialize
 
@@ -24,7 +23,7 @@ def media_freshness(
     """The freshness rule for each registered video. Events dated after ``today`` are counted but prove nothing."""
     day = F.col("date")
     latest_events = (
-        events.withColumn("date", written_day("received_at"))
+        as_engagement(events)
         .groupBy("media_id")
         .agg(F.max(F.when(day <= today, day)).alias("last_event_date"), F.count_if(day > today).alias("future_events"))
     )
@@ -83,7 +82,7 @@ def restatements(events: DataFrame, on_time_lag_days: int = ON_TIME_LAG_DAYS) ->
     """Per video and day, how the fact as first reported differs from the fact after all late deliveries."""
     lag = F.datediff("ingest_date", "date")
     fact = (
-        as_engagement(attributable(events), "ingest_date")
+        known(as_engagement(events, "ingest_date"))
         .groupBy(*FACT_KEY)
         .agg(
             F.min(lag).alias("arrival_lag"),

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewmart.functions.barrier import evaluated_once
 from viewmart.functions.time_text import instant, written_day
 from viewmart.operators.keyed import best_per_key, look_up
 from viewmart.schemas import DIM_MEDIA, DIM_VISITOR, FACT_KEY, MEDIA_KEY, SNAPSHOTS, VISITOR_KEY
@@ -34,20 +35,25 @@ def with_channel(rows: DataFrame, registry: DataFrame) -> DataFrame:
     return look_up(rows, registry.select("media_id", "channel"), "media_id")
 
 
+def timed(events: DataFrame) -> DataFrame:
+    """The events with a valid time, and its instant in ``at``."""
+    return events.withColumn("at", evaluated_once(instant("received_at"))).where("at IS NOT NULL")
+
+
 def attributable(events: DataFrame) -> DataFrame:
-    """The events that say who watched and when: those with a visitor key and a valid time."""
-    return events.where(F.col("visitor_key").isNotNull() & written_day("received_at").isNotNull())
+    """The :func:`timed` events that also say who watched."""
+    return timed(events.where("visitor_key IS NOT NULL"))
 
 
 def as_engagement(events: DataFrame, *carried: str) -> DataFrame:
     """One row per event in the fact's columns, plus the ``carried`` ones. A malformed time gives a null date."""
-    return events.select(
-        "media_id",
-        F.col("visitor_key").alias("visitor_id"),
-        written_day("received_at").alias("date"),
-        F.col("percent_viewed").alias("watched_percent"),
-        *carried,
-    )
+    dated = events.withColumn("date", evaluated_once(written_day("received_at")))
+    return dated.selectExpr("media_id", "visitor_key AS visitor_id", "date", "percent_viewed AS watched_percent", *carried)
+
+
+def known(engagement: DataFrame) -> DataFrame:
+    """The engagement or fact rows whose visitor and date are both known."""
+    return engagement.where("visitor_id IS NOT NULL AND date IS NOT NULL")
 
 
 def deepest(engagement: DataFrame, *finer: str) -> DataFrame:

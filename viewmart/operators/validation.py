@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewmart.functions.barrier import evaluated_once
 from viewmart.functions.time_text import written_day
 from viewmart.operators.keyed import look_up, union_by_name
 from viewmart.operators.quality import MAX_AGE_DAYS
@@ -22,7 +23,7 @@ def split_by_faults(events: DataFrame, registry: DataFrame) -> tuple[DataFrame,
     }
     reasons = F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items()))
     marked = look_up(events, registry.select("media_id", F.lit(True).alias("registered")), "media_id", "left")
-    tested = marked.select(*events.columns, reasons.alias("reasons"))
+    tested = marked.select(*events.columns, evaluated_once(reasons).alias("reasons"))
     faultless = F.col("reasons") == ""
     return tested.where(faultless).drop("reasons"), tested.where(~faultless)
 

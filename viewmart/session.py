@@ -7,32 +7,38 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# One video or visitor can hold a large part of all rows. Adaptive execution splits such a join partition, but by
-# default not when the next aggregation could reuse the join's partitioning, which is the common shape here.
-SKEW_SETTINGS = {
+# Results or their cost depend on these. Adaptive execution splits the join partition of a hot key, also where that
+# takes another shuffle; and a record that repeats a key is still JSON whose fields can be profiled.
+REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# A record that repeats a key is still JSON; without this its fields could not be profiled.
-JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# Streaming state grows with the visitors and views, so it belongs on disk rather than on the heap.
+DEFAULT_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 # On one machine, listing folders directly is quicker than launching a task for each, and even a small shuffle
-# partition is worth a core of its own. These apply to local sessions only, and only where the user set nothing.
-LOCAL_SETTINGS = {
+# partition is worth a core of its own.
+LOCAL_DEFAULT_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the library's settings to a session that was started elsewhere."""
-    for key, value in (SKEW_SETTINGS | JSON_SETTINGS).items():
+    """Apply the library's settings to a session. The defaults give way to anything that the user has set."""
+    local = spark.sparkContext.master.startswith("local")
+    for key, value in (DEFAULT_SETTINGS | (LOCAL_DEFAULT_SETTINGS if local else {})).items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    if spark.sparkContext.master.startswith("local"):
-        for key, value in LOCAL_SETTINGS.items():
-            spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
 

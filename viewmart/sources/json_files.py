@@ -15,8 +15,9 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewmart.functions.barrier import evaluated_once
 from viewmart.functions.dates import utc_day
-from viewmart.functions.json_text import array_elements, evaluated_once, object_fields, object_keys
+from viewmart.functions.json_text import array_elements, object_fields, object_keys
 from viewmart.operators.fetches import OK, with_event_fields
 from viewmart.schemas import DELIVERY, DELIVERY_KEY, DIM_MEDIA, EVENT_RECORD, MEDIA_ATTRIBUTES, TEXT, schema
 from viewmart.sources.filesystem import Folder

@@ -76,11 +76,11 @@ class ParquetTable:
         Returns the partition values touched.
         """
         self._apply_staged()
-        if self.partition_by is None:
-            self._merge_into(self.read(), incoming, combine)
-            return []
         incoming = incoming.persist()
         try:
+            if self.partition_by is None:
+                self._merge_into(self.read(), incoming, combine)
+                return []
             days = [row[0] for row in incoming.select(self.partition_by).distinct().collect()]
             if days:
                 self._merge_into(self.read_partitions(days), incoming, combine)

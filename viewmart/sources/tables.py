@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmart import schemas
-from viewmart.operators.star import Star, attributable, build_fact, tracked
+from viewmart.operators.star import Star, build_fact, known, tracked
 from viewmart.session import configure
 
 TABLE_SCHEMAS = {
@@ -44,7 +44,7 @@ class Tables:
 
     def known_fact(self) -> DataFrame:
         """The fact of the registered videos' events that have a visitor key and a valid time."""
-        return build_fact(attributable(self.tracked("raw_events")))
+        return known(build_fact(self.tracked("raw_events")))
 
     def stored_star(self) -> Star:
         """The star left by an earlier load, read with the declared schemas."""

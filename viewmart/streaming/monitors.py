@@ -12,9 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
 from viewmart.functions.dates import slice_start
-from viewmart.functions.time_text import instant, written_day
 from viewmart.operators.keyed import replace_by_key, union_by_name
-from viewmart.operators.star import attributable
+from viewmart.operators.star import attributable, timed
 from viewmart.operators.validation import delivery_faults
 from viewmart.schemas import DATE, DELIVERY, DELIVERY_KEY, DOUBLE, LONG, TEXT, TIMESTAMP, schema
 from viewmart.sources.parquet_table import ParquetTable
@@ -42,7 +41,7 @@ def track_visitors(
 ) -> StreamingQuery:
     """Write the profiles (``VISITOR_PROFILES``) of the visitors in each batch to ``changes``."""
     views = attributable(tracked_stream(events, registry)).withColumnRenamed("visitor_key", "visitor_id")
-    sightings = views.select("visitor_id", instant("received_at").alias("at"), "ip", "country", "percent_viewed")
+    sightings = views.select("visitor_id", "at", "ip", "country", "percent_viewed")
     new_media = first_arrivals(views.select("visitor_id", "media_id"))
     profiles = (
         union_by_name([sightings, new_media])
@@ -64,8 +63,7 @@ def count_hourly_views(
 
     A view is a distinct video, visitor and instant, so a re-delivery changes nothing.
     """
-    timed = tracked_stream(events, registry).where(written_day("received_at").isNotNull())
-    views = first_arrivals(timed.select("media_id", "visitor_key", instant("received_at").alias("at")))
+    views = first_arrivals(timed(tracked_stream(events, registry)).select("media_id", "visitor_key", "at"))
     hours = views.groupBy("media_id", slice_start("at", _HOUR_SECONDS).alias("hour_start"))
     return start(hours.agg(F.count("*").alias("views")), changes.write, state, every, mode="update")
 

@@ -10,9 +10,11 @@ from viewmart.operators import lookups
 from viewmart.operators.engagement import summarize
 from viewmart.operators.keyed import replace_by_key, union_by_name
 from viewmart.operators.star import (
-    attributable,
     build_dim_media,
+    build_fact,
+    known,
     latest_sightings,
+    merge_facts,
     merge_sightings,
     tracked,
     with_channel,
@@ -85,7 +87,7 @@ def refresh_channel_days(
     fact = ParquetTable(events.sparkSession, f"{state}/fact", FACT, partition_by="date")
 
     def handle(batch: DataFrame, _number: int) -> None:
-        if days := upsert_fact(fact, attributable(tracked(batch, registry))):
+        if days := fact.merge(known(build_fact(tracked(batch, registry))), merge_facts):
             figures = summarize(with_channel(fact.read_partitions(days), registry), "date", "channel")
             result.merge(figures.withColumnRenamed("fact_rows", "events"), partial(replace_by_key, key=["date"]))
 
