@@ -1,4 +1,4 @@
-"""Small input tables that are dense with ties, nulls, boundaries and broken text. All of it is made up for the tests."""
+"""Small input tables, dense with ties, nulls, boundaries and broken text. All of it is made up for the tests."""
 
 import json
 import random
@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from viewmart.sources.tables import TABLE_SCHEMAS
 
-REGISTERED = ["0012345678", "m1", "M1", "m 2", "é/%2F+=", "_m", "metadata", "m3", "m4", "～", "\U0001f3ac"]
+REGISTERED = ["0012345678", "m1", "M1", "m 2", "é/%2F+=", "_m", "metadata", "m3", "m4", "", "～", "\U0001f3ac"]
 MEDIA = [*REGISTERED, "m1", "m1", "m1", "stranger"]
 CHANNELS = ["social", "Social", "video", "video ", "vidéo"]
 VISITORS = [None, "", " ", "V1", "k" * 500, *["kiosk"] * 12, *(f"v{number}" for number in range(25))]
@@ -38,7 +38,12 @@ RUNS = [
     datetime(2025, 4, 30, 23, 59, 59, 999999, UTC),
     datetime(2025, 5, 2, 8, tzinfo=UTC),
 ]
-FAILURES = [(429, "{}"), (500, "[]"), (503, "<html>"), (None, None), (None, "[]"), (200, None), (200, ""), (200, "null")]
+FAILURES = [
+    *[(429, "{}"), (500, "[]"), (503, "<html>")],
+    *[(None, None), (None, "[]")],
+    *[(200, None), (200, ""), (200, "null")],
+]
+EMBED_URLS = [None, "", "about:blank", "https://a.example/x y?é", "HTTP://me@A.example:8080", "https://b.example#a@b"]
 
 
 def _time_text(draw: random.Random) -> str | None:
@@ -67,6 +72,7 @@ def _other_fields(draw: random.Random) -> dict:
         "player": {"platform": "nested", "name": "nested", "visitors": 7},
         "tags": ["a", {"ip": "]"}],
         "media_id": "untrusted",
+        "embed_url": draw.choice(EMBED_URLS),
     }
     return _some_of(draw, fields, 0.5)
 
@@ -134,7 +140,8 @@ def _lookups(draw: random.Random, fields) -> list[dict]:
 
 
 def _details(draw: random.Random) -> dict:
-    return {name: draw.choice([None, "", 'é "x"\n\U0001f3ac', "007"]) for name in ("name", "url", "created", "hashed_id")}
+    texts = [None, "", 'é "x"\n\U0001f3ac', "007"]
+    return {name: draw.choice(texts) for name in ("name", "url", "created", "hashed_id")}
 
 
 def _video_runs(draw: random.Random) -> list[tuple]:
@@ -166,7 +173,7 @@ def generate(seed: int) -> dict[str, list[dict]]:
         ]
         return with_repeats(rows)
 
-    pages = [{"media_id": video, "run_at": run_at, **row} for video, run_at in _video_runs(draw) for row in _fetch(draw)]
+    pages = [{"media_id": video, "run_at": run, **row} for video, run in _video_runs(draw) for row in _fetch(draw)]
     draw.shuffle(pages)
     return {
         "media_registry": [

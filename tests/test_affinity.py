@@ -44,7 +44,10 @@ def test_co_viewed_is_exact_whatever_the_head_size(spark, monkeypatch, seed, k,
 def test_similar_audiences_finds_every_pair_down_to_the_threshold(spark, monkeypatch, seed, threshold):
     monkeypatch.setattr(affinity, "_BLOCK_SIZE", 10)
     audiences = random_audiences(seed)
-    pairs = [(a, b, len(audiences[a] & audiences[b]) / len(audiences[a] | audiences[b])) for a, b in combinations(sorted(audiences), 2)]
+    pairs = [
+        (a, b, len(audiences[a] & audiences[b]) / len(audiences[a] | audiences[b]))
+        for a, b in combinations(sorted(audiences), 2)
+    ]
     expected = [pair for pair in pairs if pair[2] >= threshold]
     assert expected
     assert bag(affinity.similar_audiences(as_events(spark, audiences), threshold)) == bag(expected)

@@ -29,7 +29,7 @@ def test_from_an_archive_to_the_dashboard(spark, run, lake, tmp_path):
     json_files.write_snapshot_files(samples.snapshots(spark), tmp_path / "archive")
 
     assert run("import-archive --lake --archive") == 0
-    assert [row.media_id for row in lake.report("corrupt_events").collect()] == ["cut-off"]
+    assert [row.media_id for row in lake.report("corrupt_files").collect()] == ["cut-off"]
     assert run("rebuild --lake --registry") == 0
     assert run("check --lake --today 2026-06-01") == 1
     with pytest.raises(SystemExit, match="nothing has been published"):

@@ -58,4 +58,5 @@ def test_only_whole_json_objects_have_keys(spark):
 def test_field_types_tell_text_from_what_it_spells(spark):
     record = '{"a": "1", "b": -1.5, "c": "null", "d": null, "e": false, "f": {"x": 1, "x": 2}, "g": [], "a": "2"}'
     [pairs] = applied(spark, [record], json_text.field_types, F.map_from_entries)
-    assert pairs == {"a": "string", "b": "number", "c": "string", "d": "null", "e": "boolean", "f": "object", "g": "array"}
+    types = ["string", "number", "string", "null", "boolean", "object", "array"]
+    assert pairs == dict(zip("abcdefg", types, strict=True))

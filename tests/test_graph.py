@@ -103,11 +103,13 @@ def assert_solves_the_ridge_problem(result, fact):
     visitors, visitor_of = numpy.unique([row[1] for row in rows], return_inverse=True)
     design = numpy.hstack([numpy.eye(len(media))[media_of], numpy.eye(len(visitors))[visitor_of]])
     depths = numpy.array([row[3] for row in rows])
-    solution = numpy.linalg.solve(design.T @ design + 5 * numpy.eye(design.shape[1]), design.T @ (depths - depths.mean()))
+    penalised = design.T @ design + 5 * numpy.eye(design.shape[1])
+    solution = numpy.linalg.solve(penalised, design.T @ (depths - depths.mean()))
+    counts = numpy.bincount(media_of)
 
     result = sorted(result.collect())
-    assert [row[:2] for row in result] == list(zip(media, numpy.bincount(media_of), strict=True))
-    assert [row.raw_depth for row in result] == pytest.approx(numpy.bincount(media_of, depths) / numpy.bincount(media_of))
+    assert [row[:2] for row in result] == list(zip(media, counts, strict=True))
+    assert [row.raw_depth for row in result] == pytest.approx(numpy.bincount(media_of, depths) / counts)
     assert [row.adjusted_depth for row in result] == pytest.approx(depths.mean() + solution[: len(media)], rel=1e-3)
 
 

@@ -52,8 +52,8 @@ def test_completion_model(spark, data_dir, medium_dir):
 
 def test_later_depths_do_not_affect_completion_predictions(spark, small_dir):
     events = Tables(spark, small_dir).tracked("raw_events")
-    depth = F.col("percent_viewed")
-    flipped = events.withColumn("percent_viewed", F.when(written_day("received_at") >= CUTOFF, 1 - depth).otherwise(depth))
+    depth, later = F.col("percent_viewed"), written_day("received_at") >= CUTOFF
+    flipped = events.withColumn("percent_viewed", F.when(later, 1 - depth).otherwise(depth))
     assert_same_predictions(*(propensity.predict_completion(rows, CUTOFF) for rows in (events, flipped)), "probability")
 
 
@@ -106,7 +106,8 @@ def test_recommendations(spark, data_dir, medium_dir):
         baseline_hits += bool(later[visitor] & set(unwatched[:5]))
 
     events, in_history = Tables(spark, data_dir).tracked("raw_events"), written_day("received_at") < CUTOFF
-    assert Recommender(events.where(in_history)).hit_rates(offers, events.where(~in_history)) == (tested, hits, baseline_hits)
+    reported = Recommender(events.where(in_history)).hit_rates(offers, events.where(~in_history))
+    assert reported == (tested, hits, baseline_hits)
     if data_dir == medium_dir:
         assert hits > 1.2 * baseline_hits
 

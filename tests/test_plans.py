@@ -56,9 +56,11 @@ def test_a_failed_copy_fails_the_job_and_keeps_the_release(spark, target, monkey
     smaller = star._replace(fact=star.fact.where("media_id = 'm1'"))
     assert publish.offer(star, target.star, MARCH_18).verdict.passed
 
-    replace = ParquetTable.replace
+    def copy_the_fact_only(table, rows, replace=ParquetTable.replace):
+        return replace(table, rows) if table.partition_by else fail()
+
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(ParquetTable, "replace", lambda table, rows: replace(table, rows) if table.partition_by else fail())
+        patch.setattr(ParquetTable, "replace", copy_the_fact_only)
         publish.offer(smaller, target.star, MARCH_18)
     assert target.star.read().fact.count() == 7
 

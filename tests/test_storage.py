@@ -68,7 +68,8 @@ def test_state_survives_a_failed_write_in_every_generation(spark, tmp_path):
 
 
 def test_records_are_landed_whole_and_ids_stay_text(spark, lake):
-    body = json.dumps([{"visitor_key": "v\n1", "percent_viewed": "45%", "media_id": "x", "deep": {"é": [1]}}, 7], indent=2)
+    record = {"visitor_key": "v\n1", "percent_viewed": "45%", "media_id": "x", "deep": {"é": [1]}}
+    body = json.dumps([record, 7], indent=2)
     lake.raw.append_records(fetches.all_records(samples.requests(spark, {"0012345678": [body], "other": ["[{}]"]})))
     first, second = lake.raw.records([MARCH_18], "0012345678").orderBy("record_no").collect()
     assert [json.loads(first.record), json.loads(second.record)] == json.loads(body)

@@ -60,7 +60,8 @@ def replay_twice(twice, tmp_path):
 
 
 def test_star_equals_a_rebuild_although_older_events_come_last(spark, lake, twice, tmp_path):
-    for events, snapshots in [(EVENTS[2::2], samples.SNAPSHOTS[1:2]), (EVENTS[1::2] + EVENTS[:1], samples.SNAPSHOTS[::2])]:
+    deliveries = [(EVENTS[2::2], samples.SNAPSHOTS[1:2]), (EVENTS[1::2] + EVENTS[:1], samples.SNAPSHOTS[::2])]
+    for events, snapshots in deliveries:
         lake.raw.append_events(samples.events(spark, events))
         lake.raw.append_snapshots(samples.snapshots(spark, snapshots))
         twice(partial(star.refresh_star, lake, samples.registry(spark), f"{tmp_path}/state"))

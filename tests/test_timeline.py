@@ -17,10 +17,8 @@ from viewmart.operators.timeline import SLICE_SECONDS, with_neighbor, with_runni
 @pytest.fixture(scope="module")
 def rows(spark):
     draw, epoch = random.Random(3), datetime(1970, 1, 1, tzinfo=UTC)
-    values = [
-        (draw.choice("aaaaaaaabc"), epoch + timedelta(seconds=draw.randint(-90, 90) * SLICE_SECONDS / 6), n, draw.choice([None, -1, 2]))
-        for n in range(200)
-    ]
+    times = [epoch + timedelta(seconds=draw.randint(-90, 90) * SLICE_SECONDS / 6) for _ in range(200)]
+    values = [(draw.choice("aaaaaaaabc"), at, n, draw.choice([None, -1, 2])) for n, at in enumerate(times)]
     return frame(spark, [*values, ("alone", epoch, 200, 1)], "key string, at timestamp, n int, value int")
 
 
@@ -41,10 +39,12 @@ def test_ranks_carry_across_ranges(rows):
 
 
 def test_a_gap_of_exactly_thirty_minutes_continues_a_session(spark):
-    events = samples.events(spark, [view("b", "v", 0), view("a", "v", 0), view("c", "v", 1800), view("c", "v", 3600.000001)])
+    views = [view("b", "v", 0), view("a", "v", 0), view("c", "v", 1800), view("c", "v", 3600.000001)]
+    events = samples.events(spark, views)
     assert bag(activity.sessions(events).select("views", "media", "entry_media_id")) == bag([(3, 3, "a"), (1, 1, "c")])
 
 
 def test_a_burst_excludes_the_start_of_its_hour(spark):
-    views = [view("m1", "v", seconds, ip) for ip, end in [("in", 3599.999999), ("out", 3600)] for seconds in (0, 5, end)]
-    assert [row.ip for row in activity.address_bursts(samples.events(spark, views * 2), min_views=3).collect()] == ["in"]
+    ends = {"inside": 3599.999999, "outside": 3600}
+    events = samples.events(spark, [view("m1", "v", seconds, ip) for ip in ends for seconds in (0, 5, ends[ip])] * 2)
+    assert [row.ip for row in activity.address_bursts(events, min_views=3).collect()] == ["inside"]

@@ -11,14 +11,12 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from viewmart import workspace
 from viewmart.plans import daily, ingest, publish, rebuild
 from viewmart.queries import audience, dashboard, estimates, ingestion, models, quality, star, streams
 from viewmart.schemas import REGISTRY
 from viewmart.session import build_session
-from viewmart.sources import json_files
 from viewmart.sources.lake import Lake, Target
 from viewmart.sources.raw_zone import DEFAULT_MEDIA_BUCKETS
 from viewmart.sources.service import DEFAULT_CONNECTIONS, Service, fetch_all
@@ -78,15 +76,7 @@ def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _import_archive(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add an archive with one JSON document per file to the raw zone. Corrupt files are reported and left out."""
-    lake = _lake(spark, options)
-    intact = []
-    for name, read in {"events": json_files.read_event_files, "snapshots": json_files.read_snapshot_files}.items():
-        rows = workspace.materialize(read(spark, options.archive))
-        report = f"corrupt_{name}"
-        if corrupt := lake.keep_report(report, rows.where("corrupt").select("media_id", "ingest_date")).count():
-            log.warning("%d files are corrupt and were left out; see the report %s", corrupt, report)
-        intact.append(rows.where(~F.col("corrupt")).drop("corrupt"))
-    ingest.import_history(lake, *intact)
+    ingest.import_archive(_lake(spark, options), options.archive)
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -52,13 +52,14 @@ def adjusted_depth(
 
     stiffness = F.col("fact_rows") + penalty
     residual, direction, response = F.col("residual"), F.col("direction"), F.col("response")
+    reaction, echo = (F.sum(rows * direction) / weight).alias("reaction"), F.sum(rows * F.col("reaction")).alias("echo")
     length = momentum = 0.0
     for _ in range(max_steps):
         moved = media.withColumns(
             {"adjusted_depth": F.col("adjusted_depth") + direction * length, "residual": residual - response * length}
         ).withColumn("direction", residual / stiffness + direction * momentum)
-        reactions = look_up(pairs, moved, "media_id").groupBy("visitor_id").agg((F.sum(rows * direction) / weight).alias("by"))
-        echoes = look_up(pairs, reactions, "visitor_id").groupBy("media_id").agg(F.sum(rows * F.col("by")).alias("echo"))
+        reactions = look_up(pairs, moved, "media_id").groupBy("visitor_id").agg(reaction)
+        echoes = look_up(pairs, reactions, "visitor_id").groupBy("media_id").agg(echo)
         media, state = materialize_measured(
             moved.join(echoes, "media_id").withColumn("response", stiffness * direction - F.col("echo")).drop("echo"),
             error=F.max(F.abs(residual) / F.col("margin")),

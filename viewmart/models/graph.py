@@ -60,8 +60,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     levels = []
     while True:
-        proper = edges.where(F.col("source") != F.col("target"))
-        ordered = proper.select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
+        proper = edges.where("source <> target")
+        ordered = proper.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
         edges, left = materialize_measured(ordered.distinct(), edges=F.count("*"))
         if not left["edges"]:
             return _final_labels(nodes, levels)
@@ -126,9 +126,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tole
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    routes = materialize(
-        look_up(edges, outflow, "source").select("source", "target", (F.col("weight") / F.col("outflow") * damping).alias("share"))
-    )
+    share = F.col("weight") / F.col("outflow") * damping
+    routes = materialize(look_up(edges, outflow, "source").select("source", "target", share.alias("share")))
     start = nodes.join(outflow, F.col("node") == F.col("source"), "left").select(
         "node", F.lit(1.0).alias("mass"), F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping).alias("jumps")
     )

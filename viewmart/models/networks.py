@@ -22,7 +22,7 @@ def identity_groups(events: DataFrame) -> DataFrame:
     addressed = usage.where(F.col("ip") != "")
     # Linking an address's visitors to one of them connects the same groups as linking them all to each other.
     anchors = addressed.groupBy("ip").agg(F.min("node").alias("target"), F.count("*").alias("visitors"))
-    links = look_up(addressed, anchors.where(F.col("visitors") > 1), "ip").select(F.col("node").alias("source"), "target")
+    links = look_up(addressed, anchors.where("visitors > 1"), "ip").select(F.col("node").alias("source"), "target")
     return _name_groups(graph.connected_components(usage.select("node").distinct(), links), "visitor_id", "group")
 
 

@@ -44,12 +44,17 @@ def fit_logistic(examples: DataFrame, features: Sequence[Column], outcome: str)
 
     If the examples do not show both outcomes, the probability is their smoothed share.
     """
-    rows = examples.select(array_to_vector(F.array(*features)).alias("features"), F.col(outcome).cast("double").alias("label"))
-    training, seen = materialize_measured(rows, rows=F.count("*"), positive=F.count_if(F.col("label") == 1))
+    training, seen = materialize_measured(
+        examples.select(F.array(*features).alias("features"), F.col(outcome).cast("double").alias("label")),
+        rows=F.count("*"),
+        positive=F.count_if(F.col("label") == 1),
+    )
     if seen["positive"] in (0, seen["rows"]):
         return F.lit((seen["positive"] + 1) / (seen["rows"] + 2))
-    model = LogisticRegression(regParam=1 / seen["rows"], tol=1e-5).fit(training)
-    logit = sum((feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray(), strict=True)), F.lit(model.intercept))
+    learner = LogisticRegression(regParam=1 / seen["rows"], tol=1e-5)
+    model = learner.fit(training.withColumn("features", array_to_vector("features")))
+    weights = model.coefficients.toArray().tolist()
+    logit = model.intercept + sum(feature * weight for feature, weight in zip(features, weights, strict=True))
     return 1 / (1 + F.exp(-logit))
 
 

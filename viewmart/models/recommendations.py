@@ -1,5 +1,6 @@
 """Offering each visitor videos that they have not watched yet."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -33,6 +34,21 @@ def _watched(events: DataFrame) -> DataFrame:
     return attributable(events).select(F.col("visitor_key").alias("visitor_id"), "media_id").distinct()
 
 
+def _watched_and_ranking(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Who watched what, and each video's rank (``popularity``) by its number of visitors."""
+    watched = materialize(_watched(history))
+    audiences = watched.groupBy("media_id").count()
+    return watched, with_rank(audiences, [F.desc("count"), "media_id"], "popularity").drop("count")
+
+
+def _companions(history: DataFrame, neighbours: int) -> DataFrame:
+    """For each video (``source``), its closest companions and the share (``score``) of its moves that involve them."""
+    links = materialize(both_ways(moves(history)).groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+    totals = links.groupBy("source").agg((F.sum("weight") + _PRIOR_MOVES).alias("total"))
+    closest = top_per_group(links, ["source"], [F.desc("weight"), "target"], neighbours).join(totals, "source")
+    return closest.selectExpr("source", "target AS media_id", "weight / total AS score")
+
+
 class Recommender:
     """An item-to-item neighbourhood model, learned from the events in ``history``.
 
@@ -42,19 +58,10 @@ class Recommender:
     """
 
     def __init__(self, history: DataFrame, neighbours: int = NEIGHBOURS):
-        def popularity() -> tuple[DataFrame, DataFrame]:
-            watched = materialize(_watched(history))
-            audiences = watched.groupBy("media_id").count()
-            return watched, with_rank(audiences, [F.desc("count"), "media_id"], "popularity").drop("count")
-
-        def companions() -> DataFrame:
-            links = materialize(both_ways(moves(history)).groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-            totals = links.groupBy("source").agg((F.sum("weight") + _PRIOR_MOVES).alias("total"))
-            closest = top_per_group(links, ["source"], [F.desc("weight"), "target"], neighbours).join(totals, "source")
-            return closest.select("source", F.col("target").alias("media_id"), (F.col("weight") / F.col("total")).alias("score"))
-
-        (self.watched, self.ranking), linked = run_together(history.sparkSession, popularity, companions)
-        self.companions = materialize(look_up(linked, self.ranking, "media_id"))
+        (self.watched, self.ranking), companions = run_together(
+            history.sparkSession, partial(_watched_and_ranking, history), partial(_companions, history, neighbours)
+        )
+        self.companions = materialize(look_up(companions, self.ranking, "media_id"))
 
     def offers(self, k: int = OFFERS) -> DataFrame:
         """The ``k`` best unwatched videos for every visitor in the history, numbered from 1 in ``place``."""
@@ -78,12 +85,13 @@ class Recommender:
     def _best_unwatched(self, watched: DataFrame, k: int, *scored: DataFrame) -> DataFrame:
         # Whoever watched n videos finds their k most popular unwatched ones among the n + k most popular. Those
         # places are counted out in blocks, so that no array is as long as a kiosk's history.
-        depth, first = F.col("count") + k, F.col("first")
+        depth = F.col("count") + k
+        block = F.sequence("first", F.least(F.col("first") + _BLOCK_SIZE - 1, depth))
         popular = (
             watched.groupBy("visitor_id")
             .count()
             .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_BLOCK_SIZE))))
-            .select("visitor_id", F.explode(F.sequence(first, F.least(first + _BLOCK_SIZE - 1, depth))).alias("popularity"))
+            .select("visitor_id", F.explode(block).alias("popularity"))
             .transform(look_up, self.ranking, "popularity")
             .withColumn("score", F.lit(0.0))
         )
@@ -93,5 +101,6 @@ class Recommender:
             .agg(F.sum("score").alias("score"), F.min("popularity").alias("popularity"), F.max("seen").alias("seen"))
             .where(F.isnull("seen"))
         )
+        # Comparing in single precision keeps the order of a sum's terms from deciding between equal scores.
         best = top_per_group(candidates, ["visitor_id"], [F.desc(F.col("score").cast("float")), "popularity"], k)
         return best.select("visitor_id", "place", "media_id")

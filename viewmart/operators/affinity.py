@@ -65,9 +65,8 @@ def _meetings(searching: DataFrame, findable: DataFrame) -> DataFrame:
     """Pairs of different videos that a visitor links, once per such visitor. Broad visitors are split into blocks."""
     blocks = F.ceil(F.col("breadth") / _BLOCK_SIZE)
     left = searching.select("media_id", "visitor_key", F.pmod(F.xxhash64("media_id"), blocks).alias("block"))
-    right = findable.select(
-        F.col("media_id").alias("other_media_id"), "visitor_key", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
-    )
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    right = findable.select(F.col("media_id").alias("other_media_id"), "visitor_key", every_block.alias("block"))
     return left.join(right, ["visitor_key", "block"]).where(F.col("media_id") != F.col("other_media_id")).select(*_PAIR)
 
 

@@ -15,6 +15,9 @@ from viewmart.workspace import materialize
 
 DEPTH_MARKS = tuple(range(5, 101, 5))
 
+# More lenient than parse_url, which rejects a whole address for one unescaped space in its path.
+_HOST = r"^\w+://(?:[^/?#]*@)?([^/?#:]+)"
+
 
 def summarize(fact: DataFrame, *groups: str) -> DataFrame:
     """``fact_rows``, exact distinct ``visitors`` and ``mean_watched`` per group."""
@@ -32,6 +35,13 @@ def by_payload_field(events: DataFrame, registry: DataFrame, field: str, payload
     return summarize(fact, "channel", "tag").withColumnRenamed("tag", field)
 
 
+def by_embed_site(events: DataFrame, payload: str = "extra") -> DataFrame:
+    """Engagement per ``site``, the host of the page that embedded the player; null where the record names none."""
+    url = object_fields(payload, schema(embed_url=TEXT))["embed_url"]
+    located = events.withColumn("site", F.lower(F.nullif(F.regexp_extract(url, _HOST, 1), F.lit(""))))
+    return summarize(deepest(known(as_engagement(located, "site")), "site"), "site")
+
+
 def cube(fact: DataFrame, dim_visitor: DataFrame, registry: DataFrame) -> DataFrame:
     """Engagement by channel, country and week, with every subtotal and exact distinct visitors.
 
@@ -78,9 +88,12 @@ def depth_curve(fact: DataFrame, marks: tuple[int, ...] = DEPTH_MARKS) -> DataFr
     """Each video's drop-off curve: the fact rows that ``reached`` each percentage ``mark``, and their ``share``."""
     depth = F.col("watched_percent")
     points = [F.struct(F.lit(mark).alias("mark"), F.count_if(depth >= mark / 100).alias("reached")) for mark in marks]
-    curves = fact.where(depth.isNotNull()).groupBy("media_id").agg(F.count("*").alias("n"), F.array(*points).alias("curve"))
-    return curves.select("media_id", "n", F.inline("curve")).select(
-        "media_id", "mark", "reached", (F.col("reached") / F.col("n")).alias("share")
+    return (
+        fact.where(depth.isNotNull())
+        .groupBy("media_id")
+        .agg(F.count("*").alias("fact_rows"), F.array(*points).alias("curve"))
+        .select("media_id", "fact_rows", F.inline("curve"))
+        .selectExpr("media_id", "mark", "reached", "reached / fact_rows AS share")
     )
 
 

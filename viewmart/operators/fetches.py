@@ -106,6 +106,5 @@ def complete_records(requests: DataFrame, walked: DataFrame) -> DataFrame:
 
 
 def with_event_fields(records: DataFrame) -> DataFrame:
-    """Replace the JSON text in ``record`` by the event fields that the star uses."""
-    parsed = records.withColumn("record", object_fields("record", EVENT_RECORD))
-    return parsed.select("*", "record.*").drop("record")
+    """Add the event fields that the star uses, read from the JSON text in ``record``."""
+    return records.withColumn("fields", object_fields("record", EVENT_RECORD)).select(*records.columns, "fields.*")

@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewmart.functions.dates import MICROS_PER_SECOND, utc_day
 from viewmart.functions.json_text import field_types
 from viewmart.operators.history import play_totals
-from viewmart.operators.keyed import look_up, union_by_name
+from viewmart.operators.keyed import look_up
 from viewmart.operators.quality import MAX_AGE_DAYS
-from viewmart.operators.star import as_engagement, known, tracked
+from viewmart.operators.star import as_engagement, known, timed, tracked
 from viewmart.schemas import FACT_KEY
 from viewmart.workspace import materialize
 
@@ -99,6 +100,34 @@ def restatements(events: DataFrame, on_time_lag_days: int = ON_TIME_LAG_DAYS) ->
     )
 
 
+def look_back_coverage(events: DataFrame) -> DataFrame:
+    """For each look-back in whole hours, the ``views`` that needed it and the ``coverage`` of all views it reaches.
+
+    When a view first arrived, its video's cursor stood at the newest view of the earlier ingest days. A view from
+    before the cursor is only fetched with a look-back that spans the difference. Views dated after their ingest day
+    do not move the cursor.
+    """
+    at = F.col("at")
+    views = materialize(
+        timed(events).groupBy("media_id", "visitor_key", "at").agg(F.min("ingest_date").alias("arrived"))
+    )
+    earlier_days = Window.partitionBy("media_id").orderBy("arrived").rowsBetween(Window.unboundedPreceding, -1)
+    cursors = (
+        views.groupBy("media_id", "arrived")
+        .agg(F.max(F.when(utc_day("at") <= F.col("arrived"), at)).alias("newest"))
+        .select("media_id", "arrived", F.max("newest").over(earlier_days).alias("cursor"))
+    )
+    behind = F.ceil((F.unix_micros("cursor") - F.unix_micros(at)) / (3600 * MICROS_PER_SECOND))
+    # Only one row per distinct hour is left for the running total, which the calendar bounds.
+    needed = (
+        look_up(views, cursors, ["media_id", "arrived"])
+        .groupBy(F.greatest(behind, F.lit(0)).alias("look_back_hours"))
+        .agg(F.count("*").alias("views"))
+    )
+    covered = F.sum("views").over(Window.orderBy("look_back_hours"))
+    return needed.withColumn("coverage", covered / F.sum("views").over(Window.partitionBy()))
+
+
 def reconcile_plays(events: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The plays that the service reports between a video's first and last usable total, against the views landed.
 

@@ -61,16 +61,15 @@ def heavy_hitters(rows: DataFrame, fields: Sequence[str], share: float = HEAVY_S
     A first pass keeps 2/``share`` counters per field, which is sure to retain every such value. A second pass counts
     only those candidates, so neither pass shuffles more than a few thousand keys per task.
     """
-    candidates = rows.stat.freqItems(list(fields), share / 2).first()
-    sightings = [
-        F.struct(
-            F.lit(field).alias("field"),
-            F.when(F.col(field).isin([value for value in values if value is not None]), F.col(field)).alias("value"),
-        )
-        for field, values in zip(fields, candidates, strict=True)
-    ]
-    # All other values are counted together under null, so a field's counts add up to the number of rows.
-    counts = rows.select(F.inline(F.array(*sightings))).groupBy("field", "value").agg(F.count("*").alias("rows"))
+    frequent = rows.stat.freqItems(list(fields), share / 2).toDF(*fields).unpivot([], list(fields), "field", "values")
+    candidates = frequent.select("field", F.explode("values").alias("value"), F.lit(True).alias("candidate"))
+    # The counters bound the broadcast. All other values are counted under null, so a field's counts add up to all rows.
+    counts = (
+        rows.unpivot([], list(fields), "field", "value")
+        .join(F.broadcast(candidates), ["field", "value"], "left")
+        .groupBy("field", F.when(F.col("candidate"), F.col("value")).alias("value"))
+        .agg(F.count("*").alias("rows"))
+    )
     return (
         counts.withColumn("total", F.sum("rows").over(Window.partitionBy("field")))
         .where(F.col("value").isNotNull() & (F.col("rows") / F.col("total") >= share))

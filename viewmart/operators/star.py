@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from viewmart.functions.barrier import evaluated_once
 from viewmart.functions.time_text import instant, written_day
 from viewmart.operators.keyed import best_per_key, look_up
-from viewmart.schemas import DIM_MEDIA, DIM_VISITOR, FACT_KEY, MEDIA_KEY, SNAPSHOTS, VISITOR_KEY
+from viewmart.schemas import DIM_MEDIA, DIM_VISITOR, FACT, FACT_KEY, MEDIA_KEY, SNAPSHOTS, VISITOR_KEY
 
 
 class Star(NamedTuple):
@@ -48,7 +48,8 @@ def attributable(events: DataFrame) -> DataFrame:
 def as_engagement(events: DataFrame, *carried: str) -> DataFrame:
     """One row per event in the fact's columns, plus the ``carried`` ones. A malformed time gives a null date."""
     dated = events.withColumn("date", evaluated_once(written_day("received_at")))
-    return dated.selectExpr("media_id", "visitor_key AS visitor_id", "date", "percent_viewed AS watched_percent", *carried)
+    renamed = dated.withColumnsRenamed({"visitor_key": "visitor_id", "percent_viewed": "watched_percent"})
+    return renamed.select(*FACT.names, *carried)
 
 
 def known(engagement: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Finding the rows behind failed quality checks, and setting them aside."""
+"""Finding the rows behind failed quality checks, setting them aside, and seeing what a rebuild would change."""
 
 from collections.abc import Sequence
 
@@ -56,6 +56,32 @@ def duplicate_keys(star: Star, table_names: Sequence[str] = TABLE_NAMES) -> Data
     return report.select("table_name", *FACT_KEY, "copies", "variants")
 
 
+def star_differences(before: Star, after: Star) -> DataFrame:
+    """Per table, how many keys are ``added``, ``removed``, ``changed`` and ``unchanged`` between two stars.
+
+    A key is unchanged if it has the same distinct rows on both sides, so the tables need not have unique keys.
+    """
+
+    def differences(old: DataFrame, new: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
+        sides = union_by_name([old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])
+        was, stays = F.col("was"), F.col("stays")
+        keys = (
+            sides.groupBy(*(column for column in sides.columns if column != "is_new"))
+            .agg(F.bool_or(~F.col("is_new")).alias("was"), F.bool_or("is_new").alias("stays"))
+            .groupBy(*key)
+            .agg(F.bool_or(was).alias("was"), F.bool_or(stays).alias("stays"), F.bool_and(was & stays).alias("same"))
+        )
+        return keys.agg(
+            F.lit(name).alias("table_name"),
+            F.count_if(~was).alias("added"),
+            F.count_if(~stays).alias("removed"),
+            F.count_if(was & stays & ~F.col("same")).alias("changed"),
+            F.count_if("same").alias("unchanged"),
+        )
+
+    return union_by_name(map(differences, before, after, TABLE_NAMES, TABLE_KEYS))
+
+
 def orphan_keys(star: Star) -> DataFrame:
     """Ids that only the fact has ('missing_in_dimension') or only their dimension has ('unused')."""
 

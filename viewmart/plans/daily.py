@@ -63,7 +63,8 @@ def run(lake: Lake, target: Target, registry: DataFrame, responses: Responses, t
         snapshots.per_media.withColumnRenamed("landed", "snapshots_landed"),
         events.per_media.withColumnRenamed("landed", "events_landed"),
         star.fact.groupBy("media_id").agg(
-            F.count("*").alias("fact_rows"), F.count_if(F.isnull("visitor_id") | F.isnull("date")).alias("null_key_rows")
+            F.count("*").alias("fact_rows"),
+            F.count_if(F.isnull("visitor_id") | F.isnull("date")).alias("null_key_rows"),
         ),
         star.dim_media.select("media_id", F.lit(True).alias("in_dim_media")),
     ]

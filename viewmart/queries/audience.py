@@ -23,6 +23,21 @@ SELECT channel, platform, count(*) AS fact_rows, count(DISTINCT visitor_key) AS
 FROM by_platform GROUP BY ALL"""
 
 
+def engagement_by_embed_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which embedding sites bring how many visitors, and how deeply those watch."""
+    return engagement.by_embed_site(Tables(spark, data_dir).tracked("raw_events"))
+
+
+ENGAGEMENT_BY_EMBED_SITE_SQL = f"""
+WITH {EVENTS},
+by_site AS (
+    SELECT nullif(lower(regexp_extract(extra ->> 'embed_url', '^[[:word:]]+://([^/?#]*@)?([^/?#:]+)', 2)), '') AS site,
+           media_id, visitor_key, date, max(percent_viewed) AS deepest
+    FROM known GROUP BY ALL)
+SELECT site, count(*) AS fact_rows, count(DISTINCT visitor_key) AS visitors, avg(deepest) AS mean_watched
+FROM by_site GROUP BY site"""
+
+
 def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engagement by channel, country and week with every subtotal, for drilling down."""
     tables = Tables(spark, data_dir)

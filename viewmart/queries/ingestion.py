@@ -48,7 +48,7 @@ def scan_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive each page body as a file under its video and day, then read the archive, flagging corrupt files."""
     root = new_folder(spark, "archive")
     json_files.write_event_files(Tables(spark, data_dir)["event_pages"], root)
-    return json_files.read_event_files(spark, root)
+    return json_files.read_event_files(spark, root).drop("record")
 
 
 SCAN_EVENT_FILES_SQL = f"""

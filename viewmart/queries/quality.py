@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.operators import fetches, lookups, monitoring, validation
 from viewmart.operators.quality import check_star
+from viewmart.operators.star import build_star
 from viewmart.plans import publish
 from viewmart.queries.shared_sql import EVENTS, LOOKUPS, PAGES, SNAPSHOTS
 from viewmart.sources.tables import STORED_STAR_NAMES, Tables
@@ -97,6 +98,32 @@ orphans AS (
 SELECT dimension, id, problem, count(*) AS row_count FROM orphans WHERE id IS NOT NULL GROUP BY ALL"""
 
 
+def star_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that would be added, removed and changed if a rebuild from raw history replaced the stored star."""
+    tables = Tables(spark, data_dir)
+    rebuilt = build_star(tables.tracked("raw_events"), tables.tracked("media_snapshots"))
+    return validation.star_differences(tables.stored_star(), rebuilt)
+
+
+STAR_REBUILD_DIFF_SQL = f"""
+WITH {EVENTS}, {SNAPSHOTS},
+sides(table_name, is_new, key, content) AS (
+    SELECT 'dim_media', false, [media_id], to_json(t) FROM stored_media t
+    UNION SELECT 'dim_media', true, [media_id], to_json(t) FROM latest_media t
+    UNION SELECT 'dim_visitor', false, [visitor_id], to_json(t) FROM stored_visitors t
+    UNION SELECT 'dim_visitor', true, [visitor_id], to_json(t) FROM latest_visitors t
+    UNION SELECT 'fact_media_engagement', false, [media_id, visitor_id, date::TEXT], to_json(t) FROM stored_engagement t
+    UNION SELECT 'fact_media_engagement', true, [media_id, visitor_id, date::TEXT], to_json(t) FROM fact t),
+contents AS (
+    SELECT table_name, list(content ORDER BY content) FILTER (NOT is_new) AS was,
+           list(content ORDER BY content) FILTER (is_new) AS stays
+    FROM sides GROUP BY table_name, key)
+SELECT table_name, count(stays) FILTER (was IS NULL) AS added, count(was) FILTER (stays IS NULL) AS removed,
+       count(*) FILTER (was <> stays) AS changed, count(*) FILTER (was = stays) AS unchanged
+FROM (VALUES ('dim_media'), ('dim_visitor'), ('fact_media_engagement')) names(table_name)
+LEFT JOIN contents USING (table_name) GROUP BY table_name"""
+
+
 def media_freshness(spark: SparkSession, data_dir: str, today: date = date(2025, 4, 29)) -> DataFrame:
     """The 30-day freshness rule for each tracked video, so that one live video cannot hide stalled ones."""
     tables = Tables(spark, data_dir)
@@ -203,6 +230,25 @@ SELECT media_id, date, count(*) AS final_rows, count(*) FILTER (arrival_lag <= 1
 FROM arrivals GROUP BY ALL"""
 
 
+def look_back_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of all views that incremental loading catches with each look-back, for choosing one."""
+    return monitoring.look_back_coverage(Tables(spark, data_dir).tracked("raw_events"))
+
+
+LOOK_BACK_COVERAGE_SQL = f"""
+WITH {EVENTS},
+arrivals AS (
+    SELECT media_id, instant, min(ingest_date) AS arrived
+    FROM tracked WHERE instant IS NOT NULL GROUP BY media_id, visitor_key, instant),
+compared AS (
+    SELECT *, max(instant) FILTER (instant::DATE <= arrived)
+              OVER (PARTITION BY media_id ORDER BY arrived RANGE UNBOUNDED PRECEDING EXCLUDE GROUP) AS since
+    FROM arrivals)
+SELECT greatest(0, ceil((epoch_us(since) - epoch_us(instant)) / 3600e6))::BIGINT AS look_back_hours, count(*) AS views,
+       sum(count(*)) OVER (ORDER BY look_back_hours) / sum(count(*)) OVER () AS coverage
+FROM compared GROUP BY look_back_hours"""
+
+
 def stats_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays that the service reports for each tracked video, against the views that were landed."""
     tables = Tables(spark, data_dir)

@@ -45,6 +45,9 @@ class Folder:
         """Whether the folder holds anything that Spark's readers would not skip."""
         return self.has_match("[^_.]*")
 
+    def create(self) -> None:
+        self._files.mkdirs(self._hadoop_path)
+
     def mark(self, marker: str) -> None:
         """Create an empty marker file, and the folder if need be."""
         self._files.create((self / marker)._hadoop_path, True).close()

@@ -26,13 +26,15 @@ from viewmart.sources.parquet_table import no_rows
 _SNAPSHOT_FOLDER = "metadata"
 _SNAPSHOT_FILE = "metadata.json"
 _EVENT_FILES = "events*.json"
+_EMPTY_ID = "%"
 _MEDIA_AND_DAY = r"/([^/]+)/date=([^/]+)/[^/]+\z"
 
 
 def read_event_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per record, tagged with the video and day of its folder, whatever the record itself says.
 
-    A file that is not a whole JSON array gives a single row with ``corrupt`` true and no record fields.
+    ``record`` holds its whole JSON text. A file that is not a whole JSON array gives a single row with ``corrupt``
+    true and no record.
     """
     files = _read_documents(spark, root, _EVENT_FILES)
     parsed = files.select(*DELIVERY_KEY, evaluated_once(array_elements("body")).alias("records"))
@@ -40,7 +42,7 @@ def read_event_files(spark: SparkSession, root: str) -> DataFrame:
     records = parsed.select(
         *DELIVERY_KEY, F.isnull("records").alias("corrupt"), F.coalesce("records", placeholder).alias("records")
     ).select(*DELIVERY_KEY, "corrupt", F.explode("records").alias("record"))
-    return with_event_fields(records).select(*DELIVERY_KEY, *EVENT_RECORD.names, "corrupt")
+    return with_event_fields(records).select(*DELIVERY_KEY, *EVENT_RECORD.names, "corrupt", "record")
 
 
 def read_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
@@ -72,8 +74,9 @@ def _read_documents(spark: SparkSession, root: str, names: str) -> DataFrame:
     path = F.col("_metadata.file_path")
     # The path comes as a URI, and the folder name within it is itself escaped.
     folder_name = _unescaped(F.regexp_extract(path, _MEDIA_AND_DAY, 1))
+    media_id = F.coalesce(_unescaped(folder_name), folder_name)
     return files.select(
-        F.coalesce(_unescaped(folder_name), folder_name).alias("media_id"),
+        F.when(folder_name == _EMPTY_ID, "").otherwise(media_id).alias("media_id"),
         F.regexp_extract(path, _MEDIA_AND_DAY, 2).try_cast("date").alias("ingest_date"),
         F.col("value").alias("body"),
     )
@@ -86,7 +89,9 @@ def _unescaped(text: Column) -> Column:
 def _escaped(media_id: str) -> Column:
     """A folder name for any id. A leading dot or underscore would hide the folder from readers."""
     name = F.replace(F.url_encode(media_id), F.lit("+"), F.lit("%20"))
-    return F.regexp_replace(F.regexp_replace(name, r"\A\.", "%2E"), r"\A_", "%5F")
+    for pattern, replacement in {r"\A\.": "%2E", r"\A_": "%5F", r"\A\z": _EMPTY_ID}.items():
+        name = F.regexp_replace(name, pattern, replacement)
+    return name
 
 
 def _write_documents(rows: DataFrame, root: str, name: Column, body: Column) -> int:

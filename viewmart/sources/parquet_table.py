@@ -22,7 +22,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class ParquetTable:
-    """A table with a declared schema, optionally partitioned by one column of few values. It expects one writer at a time."""
+    """A table with a declared schema and one writer at a time, optionally partitioned by a column of few values."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None):
         self.spark = spark

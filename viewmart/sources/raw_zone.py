@@ -69,10 +69,11 @@ class RawZone:
         self.append_records(records.join(self.events(days), list(RECORD_KEY), "left_anti"))
 
     def append_records(self, records: DataFrame) -> None:
-        """Add fetched records that are known to be new. ``record`` holds each one's JSON text on a single line."""
-        envelope = F.to_json(F.struct(*RECORD_KEY), _JSON)
+        """Add records without looking for them first. ``record`` holds each one's JSON text on a single line."""
+        place = [name for name in RECORD_KEY if name in records.columns]
+        envelope = F.to_json(F.struct(*place), _JSON)
         nested = F.concat(F.left(envelope, F.length(envelope) - 1), F.lit(',"record":'), "record", F.lit("}"))
-        quoted = F.to_json(F.struct(*RECORD_KEY, "record"), _JSON)
+        quoted = F.to_json(F.struct(*place, "record"), _JSON)
         line = F.when(F.col("record").like("{%}"), nested).otherwise(quoted)
         self._arranged(records, line).text(_new_load(self.event_folder))
 
@@ -93,9 +94,11 @@ class RawZone:
         """The landed events with their whole JSON text in ``record``, for reprocessing."""
         return self._read(self.event_folder, _WHOLE_LINES, days, media_id).select(*RECORD_KEY, "ingest_date", "record")
 
-    def event_stream(self) -> DataFrame:
-        """:meth:`events` as a stream that picks up each new file."""
-        return _event_columns(self.spark.readStream.schema(_EVENT_LINES).options(**_JSON).json(self.event_folder.path))
+    def event_stream(self, batch_bytes: int = 256 << 30) -> DataFrame:
+        """:meth:`events` as a stream that picks up each new file. A backlog comes ``batch_bytes`` at a time."""
+        self.event_folder.create()
+        reader = self.spark.readStream.schema(_EVENT_LINES).options(maxBytesPerTrigger=batch_bytes, **_JSON)
+        return _event_columns(reader.json(self.event_folder.path))
 
     def land_snapshots(self, snapshots: DataFrame, days: Sequence[date]) -> None:
         """Add the snapshots of runs that are not there already. ``days`` are their ingest days."""

@@ -35,7 +35,7 @@ class Replay:
         root = Folder(spark, new_folder(spark, "replay"))
         self._waiting, self._inbox = root / "waiting", root / "inbox"
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting.path)
-        self._inbox.mark("_OPEN")
+        self._inbox.create()
         self.stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(self._inbox.path)
 
     def deliver_next(self) -> bool:

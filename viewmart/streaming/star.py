@@ -66,10 +66,9 @@ def refresh_star(lake: Lake, registry: DataFrame, state: str, every: str | None
     def handle(batch: DataFrame, _number: int) -> None:
         parsed = batch.persist()
         events = tracked(parsed, registry)
+        refresh_fact = partial(upsert_fact, lake.star.fact, events)
         try:
-            run_together(
-                lake.spark, partial(upsert_fact, lake.star.fact, events), partial(refresh_visitors, events), refresh_media
-            )
+            run_together(lake.spark, refresh_fact, partial(refresh_visitors, events), refresh_media)
         finally:
             parsed.unpersist()
 
