@@ -42,6 +42,13 @@ def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
     return Lake(spark, options.lake, options.media_buckets)
 
 
+def _filled_lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
+    lake = _lake(spark, options)
+    if not lake.raw.event_folder.has_data():
+        raise SystemExit(f"no events have been landed in {options.lake}")
+    return lake
+
+
 def _target(spark: SparkSession, options: argparse.Namespace) -> Target:
     return Target(spark, options.target, options.media_buckets)
 
@@ -68,7 +75,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Land recorded responses day by day, resuming where an earlier attempt stopped."""
+    """Land recorded responses and merge them into the fact day by day, resuming where an earlier attempt stopped."""
     tables, lake = Tables(spark, options.tables), _lake(spark, options)
     ingest.ingest_metadata(lake, tables.registry, tables["stats_responses"], tables["details_responses"])
     daily.catch_up(lake, tables.registry, tables["event_pages"])
@@ -81,7 +88,7 @@ def _import_archive(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the working star from all raw history."""
-    rebuild.rebuild_star(_lake(spark, options), _registry(spark, options))
+    rebuild.rebuild_star(_filled_lake(spark, options), _registry(spark, options))
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -92,12 +99,12 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run the standard quality checks on the working star."""
-    return publish.check_lake(_lake(spark, options), options.today).passed
+    return publish.check_lake(_filled_lake(spark, options), options.today).passed
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Check the working star and, if it passes, copy it and the raw zone to the target."""
-    return publish.publish_lake(_lake(spark, options), _target(spark, options), options.today).passed
+    return publish.publish_lake(_filled_lake(spark, options), _target(spark, options), options.today).passed
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:

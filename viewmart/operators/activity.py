@@ -68,23 +68,17 @@ def address_bursts(events: DataFrame, min_views: int = BURST_VIEWS, seconds: int
     A view raises its address's load at its instant and lowers it again ``seconds`` later, so the load is a running
     total and no view is ever paired with another.
     """
+    addressed = events.where(F.col("ip") != "")
+    # An address with fewer rows in all cannot reach the threshold in any span, and that is most of them.
+    busy = addressed.groupBy("ip").count().where(F.col("count") >= min_views)
     views = materialize(
-        timed(events.where(F.col("ip") != ""))
-        .select("ip", "visitor_key", "media_id", "at")
-        .distinct()
-        .drop("media_id")
-    )
-    # An address with fewer views in all cannot reach the threshold in any span.
-    busy = materialize(
-        views.groupBy("ip")
-        .agg(F.count("*").alias("views"), F.count_distinct("visitor_key").alias("visitors"))
-        .where(F.col("views") >= min_views)
+        timed(look_up(addressed, busy, "ip", "left_semi")).select("ip", "visitor_key", "media_id", "at").distinct()
     )
+    totals = views.groupBy("ip").agg(F.count("*").alias("views"), F.count_distinct("visitor_key").alias("visitors"))
     enters = F.struct(F.col("at"), F.lit(1).alias("change"))
     leaves = F.struct(shifted("at", seconds).alias("at"), F.lit(-1).alias("change"))
     changes = (
-        look_up(views, busy, "ip", "left_semi")
-        .select("ip", F.inline(F.array(enters, leaves)))
+        views.select("ip", F.inline(F.array(enters, leaves)))
         .groupBy("ip", "at")
         .agg(F.sum("change").alias("change"))
     )
@@ -94,4 +88,4 @@ def address_bursts(events: DataFrame, min_views: int = BURST_VIEWS, seconds: int
         .groupBy("ip")
         .agg(F.max("load").alias("peak_views"), F.min_by("at", F.struct(-F.col("load"), "at")).alias("peak_at"))
     )
-    return peaks.join(busy, "ip")
+    return peaks.join(totals, "ip")

@@ -24,18 +24,21 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On one machine, listing folders directly is quicker than launching a task for each, and even a small shuffle
-# partition is worth a core of its own.
-LOCAL_DEFAULT_SETTINGS = {
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-}
+
+def _local_defaults(cores: int) -> dict[str, str]:
+    """On one machine a task per folder or 200 state stores are overhead, while a small partition is worth a core."""
+    return {
+        "spark.sql.shuffle.partitions": str(2 * cores),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    }
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session. The defaults give way to anything that the user has set."""
-    local = spark.sparkContext.master.startswith("local")
-    for key, value in (DEFAULT_SETTINGS | (LOCAL_DEFAULT_SETTINGS if local else {})).items():
+    context = spark.sparkContext
+    local = _local_defaults(context.defaultParallelism) if context.master.startswith("local") else {}
+    for key, value in (DEFAULT_SETTINGS | local).items():
         spark.conf.set(key, spark.conf.get(key, value))
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)

@@ -37,13 +37,13 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def has_match(self, pattern: str) -> bool:
-        """Whether a glob pattern, relative to the folder, matches anything."""
-        return bool(self._files.globStatus((self / pattern)._hadoop_path))
+    def glob(self, pattern: str) -> list[str]:
+        """The paths that match a pattern relative to the folder."""
+        return [status.getPath().toString() for status in self._matches(pattern) or []]
 
     def has_data(self) -> bool:
         """Whether the folder holds anything that Spark's readers would not skip."""
-        return self.has_match("[^_.]*")
+        return bool(self._matches("[^_.]*"))
 
     def create(self) -> None:
         self._files.mkdirs(self._hadoop_path)
@@ -64,3 +64,6 @@ class Folder:
     def remove(self) -> None:
         """Delete the folder. Meant only for scratch folders that this process made."""
         self._files.delete(self._hadoop_path, True)
+
+    def _matches(self, pattern: str):
+        return self._files.globStatus((self / pattern)._hadoop_path)

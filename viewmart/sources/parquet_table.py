@@ -109,8 +109,10 @@ class ParquetTable:
         rows = rows.select(*self.schema.names)
         if self.partition_by is None:
             return rows.write.mode("overwrite")
-        # Rebalancing gives a small day one file and spreads a large one over many tasks.
-        return rows.hint("rebalance", self.partition_by).write.mode("overwrite").partitionBy(self.partition_by)
+        # Rebalancing gives a small day one file and spreads a large one over many tasks. The writer sorts by day in
+        # any case; adding the first column lets readers skip row groups by it.
+        arranged = rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, rows.columns[0])
+        return arranged.write.mode("overwrite").partitionBy(self.partition_by)
 
 
 class StateTable:

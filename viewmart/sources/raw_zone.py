@@ -148,11 +148,13 @@ class RawZone:
     def _read(
         self, folder: Folder, lines: StructType, days: Sequence[date] | None, media_id: str | None = None
     ) -> DataFrame:
-        pattern = "load=*" if days is None else f"load=*/ingest_date={{{','.join(map(str, days))}}}"
-        if not folder.has_match(pattern):
+        if days is None:
+            paths = [folder.path] if folder.has_data() else []
+        else:
+            paths = [path for day in days for path in folder.glob(f"load=*/ingest_date={day}")]
+        if not paths:
             return no_rows(self.spark, lines)
-        reader = self.spark.read.schema(lines).options(basePath=folder.path, **_JSON)
-        rows = reader.json(f"{folder.path}/{pattern}")
+        rows = self.spark.read.schema(lines).options(basePath=folder.path, **_JSON).json(paths)
         if media_id is None:
             return rows
         return rows.where((F.col("media_bucket") == self._bucket(F.lit(media_id))) & (F.col("media_id") == media_id))
