@@ -11,24 +11,36 @@ from viewmart.sources.lake import Lake, Target
 os.environ["TZ"] = "UTC"
 time.tzset()
 
+# Thousands of tiny jobs spend their time compiling and allocating rather than computing.
+SMALL_JOB_SETTINGS = {
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone and overwrite mode are unusual on purpose: no result may depend on either."""
+    """A session whose time zone and overwrite mode are unusual on purpose: no result may depend on either.
+
+    As on a cluster, a failed task is tried again.
+    """
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-        "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("viewmart-tests", "local[4,2]", settings)
+    session = build_session("viewmart-tests", "local[8,2]", settings | SMALL_JOB_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

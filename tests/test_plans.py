@@ -4,6 +4,7 @@ import pytest
 
 from tests import samples
 from tests.samples import EVENTS, MARCH_18, RUN_AT, bag, page
+from viewmart.operators.star import build_star
 from viewmart.plans import daily, ingest, publish, rebuild
 from viewmart.sources.lake import Lake
 from viewmart.sources.parquet_table import ParquetTable
@@ -51,6 +52,15 @@ def test_a_second_load_takes_only_events_from_the_cursor_on(spark, lake):
     assert bag(lake.raw.events().drop("run_at", "page_no", "record_no", "ingest_date")) == bag(EVENTS + at_the_cursor)
 
 
+def test_merging_the_same_events_again_changes_nothing(spark, lake):
+    lake.star.replace(build_star(samples.events(spark, EVENTS[:2]), samples.snapshots(spark)))
+    newer = samples.events(spark, EVENTS[2:])
+    for _ in range(2):
+        rebuild.upsert_fact(lake.star.fact, newer)
+        rebuild.upsert_visitors(lake.star.dim_visitor, newer)
+        assert list(map(bag, lake.star.read())) == list(map(bag, samples.star(spark)))
+
+
 def test_a_failed_copy_fails_the_job_and_keeps_the_release(spark, target, monkeypatch):
     star = samples.star(spark)
     smaller = star._replace(fact=star.fact.where("media_id = 'm1'"))

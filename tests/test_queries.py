@@ -1,6 +1,7 @@
 """Every ready-made query against its SQL statement, and on tables without rows."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,11 +16,20 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The future result of each selected case. The queries mostly wait for Spark, so several run at a time."""
+    selected = [item for item in request.session.items if item.function is test_query_matches_its_sql]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(name, tables): pool.submit(QUERIES[name], spark, request.getfixturevalue(tables)) for name, tables in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_query_matches_its_sql(results, request, name, tables):
+    assert_matches_sql(results[name, tables].result(), request.getfixturevalue(tables), STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
