@@ -84,6 +84,12 @@ def test_communities_recover_planted_topics_despite_a_kiosk(spark):
     assert bag(result) == bag([*expected, ("unwatched", "unwatched", 1)])
 
 
+def test_hubs_take_in_all_their_satellites(spark):
+    edges = spark.range(2, 6000).selectExpr("id % 2 AS source", "id AS target", "1 AS weight")
+    labels = graph.communities(spark.range(6000).toDF("node"), edges)
+    assert bag(labels) == bag((node, node % 2) for node in range(6000))
+
+
 def test_communities_of_the_tables_hold_more_shared_visitors_than_channels(spark, medium_dir):
     result, audiences = models.media_communities(spark, medium_dir).collect(), {}
     for row in known_fact(medium_dir):

@@ -13,7 +13,7 @@ from tests import samples
 from tests.samples import bag
 from viewmart import workspace
 from viewmart.operators.keyed import look_up, top_per_group
-from viewmart.queries import audience, dashboard, quality
+from viewmart.queries import audience, dashboard, ingestion, quality
 from viewmart.session import DEFAULT_SETTINGS, configure
 
 ROWS = 60_000
@@ -66,9 +66,15 @@ def test_a_top_list_is_cut_before_the_shuffle(skewed):
 def test_the_daily_trend_reads_only_the_columns_it_needs_and_parses_each_time_once(spark, small_dir):
     text = plan(dashboard.daily_engagement(spark, small_dir))
     assert "ReadSchema: struct<media_id:string,visitor_key:string,received_at:string>" in text
+    assert "ReadSchema: struct<media_id:string,ingest_date:date,channel:string>" in text
     assert text.count("RLIKE") == 1
 
 
+def test_an_incremental_load_broadcasts_the_cursors_and_not_the_events(spark, medium_dir):
+    text = plan(ingestion.incremental_event_load(spark, medium_dir))
+    assert "BuildRight" in text and "BuildLeft" not in text
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -56,6 +56,15 @@ def test_a_merge_that_died_after_dropping_a_day_is_finished_by_the_next(spark, f
     assert bag(fact.read()) == bag(TWO_DAYS + incoming)
 
 
+def test_a_rebuild_voids_an_interrupted_merge(spark, fact, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(fact, "replace_partitions", lambda _rows: 1 / 0)
+        fact.merge(frame(spark, TWO_DAYS[1:2], FACT), merge_facts)
+    fact.replace(frame(spark, TWO_DAYS[:1], FACT))
+    fact.merge(frame(spark, TWO_DAYS[2:], FACT), merge_facts)
+    assert bag(fact.read()) == bag(TWO_DAYS[::2])
+
+
 def test_state_survives_a_failed_write_in_every_generation(spark, tmp_path):
     expected = []
     for number in range(4):

@@ -6,7 +6,7 @@ A node's neighbours are only ever aggregated, never collected, so a hub costs no
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmart.operators.keyed import look_up, union_by_name
@@ -70,12 +70,45 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges = _contract(edges, levels[-1])
 
 
+def _merge_step(edges: DataFrame, total_weight: float, resolution: float) -> DataFrame:
+    """Each ``node``'s ``label`` after one step of merging, and its part of the ``gain`` in modularity."""
+    weight, own, other = F.col("weight"), F.col("source_strength"), F.col("target_strength")
+    by_chance = own * other * (resolution / total_weight)
+    # Both ends of an edge rank it alike, and hashing the ties keeps a run of equal edges from merging one by one.
+    link = F.struct(
+        ((weight - by_chance) / F.sqrt(by_chance)).alias("significance"),
+        F.xxhash64(F.least("source", "target"), F.greatest("source", "target")).alias("hash"),
+        F.col("target").alias("pick"),
+        ((weight - by_chance) / total_weight).alias("gain"),
+        F.greatest(_sized("source"), _sized("target"))["node"].alias("stronger"),
+        (weight > own / 2).alias("dependent"),
+    )
+    strengths = edges.groupBy(F.col("source").alias("node")).agg(F.sum(weight).alias("strength"))
+    picks = (
+        _with_ends(edges, strengths, "strength")
+        .groupBy(F.col("source").alias("node"))
+        .agg(F.max(F.when((F.col("source") != F.col("target")) & (weight > by_chance), link)).alias("best"))
+        .select("node", "best.*")
+    )
+    mutual = F.count("*").over(Window.partitionBy(F.least("node", "pick"), F.greatest("node", "pick"))) == 2
+    return picks.withColumn("mutual", mutual).selectExpr(
+        "node",
+        "if(mutual OR dependent, stronger, node) AS label",
+        "CASE WHEN mutual THEN gain WHEN dependent AND stronger = pick THEN 2 * gain ELSE 0 END AS gain",
+    )
+
+
+def _sized(end: str) -> Column:
+    return F.struct(F.col(f"{end}_strength").alias("strength"), F.col(end).alias("node"))
+
+
 def communities(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0, min_gain: float = 1e-3) -> DataFrame:
     """A community ``label`` for each ``node`` of a weighted graph, whose edges count in both directions.
 
     Each community picks the neighbour whose link to it most significantly exceeds what their sizes would give by
-    chance, and two that pick each other merge. The merged pairs are disjoint, so every step raises modularity; the
-    search ends when a step gains less than ``min_gain``. A higher ``resolution`` gives smaller communities.
+    chance. Two that pick each other merge, and one that has most of its weight on its pick follows it unasked, so a
+    hub takes in all its satellites at once. The search ends when a step gains less than ``min_gain`` in modularity.
+    A higher ``resolution`` gives smaller communities.
     """
     edges, levels = both_ways(edges), []
     while True:
@@ -83,32 +116,7 @@ def communities(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0, min
         edges, whole = materialize_measured(summed, weight=F.sum("weight"))
         if not whole["weight"]:
             break
-        strengths = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
-        by_chance = F.col("source_strength") * F.col("target_strength") * (resolution / whole["weight"])
-        surplus = F.col("weight") - by_chance
-        # Both ends of an edge rank it alike, and hashing the ties keeps a run of equal edges from merging one by one.
-        rank = F.struct(
-            (surplus / F.sqrt(by_chance)).alias("significance"),
-            F.xxhash64(F.least("source", "target"), F.greatest("source", "target")).alias("hash"),
-            F.col("target").alias("pick"),
-            surplus.alias("surplus"),
-        )
-        picks = (
-            _with_ends(edges, strengths, "strength")
-            .groupBy(F.col("source").alias("node"))
-            .agg(F.max(F.when((F.col("source") != F.col("target")) & (surplus > 0), rank)).alias("best"))
-            .select("node", "best.*")
-        )
-        couples = picks.groupBy(F.least("node", "pick").alias("low"), F.greatest("node", "pick")).agg(
-            F.collect_list("node").alias("nodes"), F.max("surplus").alias("surplus")
-        )
-        mutual = F.size("nodes") == 2
-        labelled = couples.withColumn("node", F.explode("nodes")).select(
-            "node",
-            F.when(mutual, F.col("low")).otherwise(F.col("node")).alias("label"),
-            F.when(mutual, F.col("surplus") / whole["weight"]).otherwise(0.0).alias("gain"),
-        )
-        level, step = materialize_measured(labelled, gain=F.sum("gain"))
+        level, step = materialize_measured(_merge_step(edges, whole["weight"], resolution), gain=F.sum("gain"))
         levels.append(level.drop("gain"))
         if step["gain"] <= min_gain:
             break

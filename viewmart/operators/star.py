@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from viewmart.functions.barrier import evaluated_once
 from viewmart.functions.time_text import instant, written_day
 from viewmart.operators.keyed import best_per_key, look_up
-from viewmart.schemas import DIM_MEDIA, DIM_VISITOR, FACT, FACT_KEY, MEDIA_KEY, SNAPSHOTS, VISITOR_KEY
+from viewmart.schemas import DIM_VISITOR, FACT, FACT_KEY, MEDIA_ATTRIBUTES, MEDIA_KEY, VISITOR_KEY
 
 
 class Star(NamedTuple):
@@ -74,7 +74,9 @@ def merge_facts(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def build_dim_media(snapshots: DataFrame) -> DataFrame:
     """Each video's latest snapshot, whole: its gaps are not filled from older ones."""
-    return best_per_key(snapshots.select(*SNAPSHOTS.names), MEDIA_KEY, ["ingest_date"]).select(*DIM_MEDIA.names)
+    # One aggregate per column, unlike one over a struct, lets the scan skip the columns that a report does not use.
+    latest = (f"max_by({name}, ingest_date) AS {name}" for name in MEDIA_ATTRIBUTES.names)
+    return snapshots.groupBy(*MEDIA_KEY).agg(*map(F.expr, latest))
 
 
 def _latest(sightings: DataFrame) -> DataFrame:

@@ -56,14 +56,10 @@ class Folder:
         return (self / marker).exists()
 
     def move_to(self, target: "Folder") -> None:
-        """Rename the folder to a path that does not exist yet."""
+        """Rename the folder, or marker, to a path that does not exist yet."""
         self._files.mkdirs(target._hadoop_path.getParent())
         if target.exists() or not self._files.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def remove(self) -> None:
-        """Delete the folder. Meant only for scratch folders that this process made."""
-        self._files.delete(self._hadoop_path, True)
-
     def _matches(self, pattern: str):
         return self._files.globStatus((self / pattern)._hadoop_path)

@@ -11,7 +11,7 @@ from viewmart.sources.filesystem import Folder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-_STAGED = "_STAGED"
+_PENDING = "_PENDING"
 _SETTLED = "_SETTLED"
 _GENERATIONS = 3
 
@@ -60,7 +60,7 @@ class ParquetTable:
         """Make ``rows`` the whole table, whichever overwrite mode the session is set to."""
         self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.folder.path)
         if self._merge_is_pending():
-            self._staging.mark(_SETTLED)
+            self._settle_merge()
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall and keep the others."""
@@ -92,18 +92,21 @@ class ParquetTable:
         merged = combine(current, incoming).select(*self.schema.names)
         if self.exists():
             merged.write.mode("overwrite").parquet(self._staging.path)
-            self._staging.mark(_STAGED)
+            self._staging.mark(_PENDING)
             self._apply_staged()
         else:
             self.replace(merged)
 
     def _merge_is_pending(self) -> bool:
-        return self._staging.is_marked(_STAGED) and not self._staging.is_marked(_SETTLED)
+        return self._staging.is_marked(_PENDING)
+
+    def _settle_merge(self) -> None:
+        (self._staging / _PENDING).move_to(self._staging / _SETTLED)
 
     def _apply_staged(self) -> None:
         if self._merge_is_pending():
             self.replace_partitions(self.spark.read.schema(self.schema).parquet(self._staging.path))
-            self._staging.mark(_SETTLED)
+            self._settle_merge()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)

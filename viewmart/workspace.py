@@ -21,20 +21,28 @@ def _local_fallback() -> str:
     return tempfile.mkdtemp(prefix="viewmart-")
 
 
-def _own_root(spark: SparkSession) -> str:
-    """The folder below which this process keeps all its scratch data."""
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        shared = _local_fallback()
-    return f"{shared.rstrip('/')}/{_OWN_FOLDER_NAME}"
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return _local_fallback()
+
+
+class _OwnFolder(Folder):
+    """The folder, named at random by this process, that holds all its scratch data. No other is ever removed."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{_shared_folder(spark)}/{_OWN_FOLDER_NAME}")
+
+    def remove(self) -> None:
+        self._files.delete(self._hadoop_path, True)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A scratch path that has not been used before."""
-    return f"{_own_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_OwnFolder(spark).path}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -54,4 +62,4 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
 
 def release(spark: SparkSession) -> None:
     """Remove the scratch data that this process wrote. DataFrames that read it can no longer be used."""
-    Folder(spark, _own_root(spark)).remove()
+    _OwnFolder(spark).remove()
