@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.samples import MARCH_16, bag, frame
 from tests.sql_check import known_fact, sql_rows
 from viewmart.functions.time_text import written_day
-from viewmart.models import forecast, propensity
+from viewmart.models import forecast, propensity, recommendations
 from viewmart.models.recommendations import Recommender
 from viewmart.models.segments import segment_visitors
 from viewmart.queries import models
@@ -112,6 +112,13 @@ def test_recommendations(spark, data_dir, medium_dir):
         assert hits > 1.2 * baseline_hits
 
 
+def test_offers_are_the_same_for_visitors_who_are_treated_as_kiosks(spark, small_dir, monkeypatch):
+    recommender = Recommender(Tables(spark, small_dir).tracked("raw_events"))
+    offers = bag(recommender.offers())
+    monkeypatch.setattr(recommendations, "_BLOCK_SIZE", 2)
+    assert bag(recommender.offers()) == offers
+
+
 def test_segments(spark, data_dir, medium_dir):
     views = defaultdict(list)
     for row in known_fact(data_dir):

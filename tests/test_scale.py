@@ -122,6 +122,6 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_defaults_give_way_to_the_users_settings(spark):
-    key = next(key for key, value in DEFAULT_SETTINGS.items() if value == "true")
-    with settings(spark, {key: "false"}):
-        assert configure(spark).conf.get(key) == "false"
+    key = next(key for key, value in DEFAULT_SETTINGS.items() if value == "false")
+    with settings(spark, {key: "true"}):
+        assert configure(spark).conf.get(key) == "true"

@@ -10,7 +10,7 @@ from viewmart.models.graph import both_ways
 from viewmart.operators.activity import moves
 from viewmart.operators.keyed import look_up, top_per_group, union_by_name
 from viewmart.operators.ranking import with_rank
-from viewmart.operators.star import attributable
+from viewmart.operators.star import as_engagement, known
 from viewmart.session import run_together
 from viewmart.workspace import materialize
 
@@ -20,6 +20,8 @@ NEIGHBOURS = 10
 _WATCHED = ["visitor_id", "media_id"]
 _PRIOR_MOVES = 20
 _BLOCK_SIZE = 1000
+# The score that a video gives itself. It outweighs any sum, so watched videos drop out without a join.
+_SEEN = float("-inf")
 
 
 class HitRates(NamedTuple):
@@ -29,24 +31,17 @@ class HitRates(NamedTuple):
     hits: int
     baseline_hits: int
 
-
-def _watched(events: DataFrame) -> DataFrame:
-    return attributable(events).select(F.col("visitor_key").alias("visitor_id"), "media_id").distinct()
+    def __str__(self) -> str:
+        rate, baseline = (hits / max(self.test_visitors, 1) for hits in (self.hits, self.baseline_hits))
+        return f"hit rate {rate:.1%} against {baseline:.1%} for the most-watched videos, {self.test_visitors} visitors"
 
 
-def _watched_and_ranking(history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Who watched what, and each video's rank (``popularity``) by its number of visitors."""
-    watched = materialize(_watched(history))
-    audiences = watched.groupBy("media_id").count()
-    return watched, with_rank(audiences, [F.desc("count"), "media_id"], "popularity").drop("count")
+def _watched(events: DataFrame) -> DataFrame:
+    return known(as_engagement(events)).select(*_WATCHED).distinct()
 
 
-def _companions(history: DataFrame, neighbours: int) -> DataFrame:
-    """For each video (``source``), its closest companions and the share (``score``) of its moves that involve them."""
-    links = materialize(both_ways(moves(history)).groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-    totals = links.groupBy("source").agg((F.sum("weight") + _PRIOR_MOVES).alias("total"))
-    closest = top_per_group(links, ["source"], [F.desc("weight"), "target"], neighbours).join(totals, "source")
-    return closest.selectExpr("source", "target AS media_id", "weight / total AS score")
+def _links(events: DataFrame) -> DataFrame:
+    return both_ways(moves(events)).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
 class Recommender:
@@ -55,52 +50,79 @@ class Recommender:
     The model is each video's ``neighbours`` most likely companions: the videos that visitors move to from it or come
     from. A visitor is offered the videos with the highest summed likelihood over all they watched. Every other video
     ranks after those, by its number of visitors, so the offers only run out when the catalogue does.
+
+    Inside the model a video goes by its ``rank`` in that order of popularity.
     """
 
     def __init__(self, history: DataFrame, neighbours: int = NEIGHBOURS):
-        (self.watched, self.ranking), companions = run_together(
-            history.sparkSession, partial(_watched_and_ranking, history), partial(_companions, history, neighbours)
+        spark = history.sparkSession
+        self.watched, links = run_together(spark, *(partial(materialize, of(history)) for of in (_watched, _links)))
+        audiences = self.watched.groupBy("media_id").count()
+        self.ranking, self.breadths = run_together(
+            spark,
+            lambda: with_rank(audiences, [F.desc("count"), "media_id"], "rank").drop("count"),
+            lambda: materialize(self.watched.groupBy("visitor_id").agg(F.count("*").alias("breadth"))),
+        )
+        totals = links.groupBy("source").agg((F.sum("weight") + _PRIOR_MOVES).alias("total"))
+        closest = top_per_group(links, ["source"], [F.desc("weight"), "target"], neighbours).join(totals, "source")
+        ranked = look_up(closest, self.ranking.withColumnRenamed("media_id", "target"), "target")
+        scores = [
+            ranked.selectExpr("source AS media_id", "rank", "weight / total AS score"),
+            self.ranking.withColumn("score", F.lit(_SEEN)),
+        ]
+        self.votes = materialize(
+            union_by_name(scores).groupBy("media_id").agg(F.collect_list(F.struct("rank", "score")).alias("votes"))
         )
-        self.companions = materialize(look_up(companions, self.ranking, "media_id"))
 
     def offers(self, k: int = OFFERS) -> DataFrame:
         """The ``k`` best unwatched videos for every visitor in the history, numbered from 1 in ``place``."""
-        related = look_up(self.watched.withColumnRenamed("media_id", "source"), self.companions, "source")
-        return self._best_unwatched(self.watched, k, related)
+        return self._best_unwatched(self.watched, self.breadths, self.votes, k)
 
     def hit_rates(self, offers: DataFrame, later: DataFrame, k: int = OFFERS) -> HitRates:
         """Test ``offers`` on ``later`` events, beside offering everybody their ``k`` most-watched unwatched videos."""
-        known = look_up(_watched(later), self.watched.select("visitor_id").distinct(), "visitor_id", "left_semi")
-        novel = materialize(known.join(self.watched, _WATCHED, "left_anti"))
-        tested = look_up(self.watched, novel.select("visitor_id").distinct(), "visitor_id", "left_semi")
-        baseline = self._best_unwatched(tested, k).withColumnRenamed("place", "baseline_place")
+        returning = look_up(_watched(later), self.breadths, "visitor_id")
+        novel = materialize(returning.join(self.watched, _WATCHED, "left_anti"))
+        tested = novel.select("visitor_id", "breadth").distinct()
+        histories = look_up(self.watched, tested, "visitor_id", "left_semi")
+        no_companions = self.votes.withColumn("votes", F.filter("votes", lambda vote: vote["score"] == _SEEN))
+        baseline = self._best_unwatched(histories, tested, no_companions, k)
         visitors = (
             novel.join(offers, _WATCHED, "left")
-            .join(baseline, _WATCHED, "left")
+            .join(baseline.withColumnRenamed("place", "baseline_place"), _WATCHED, "left")
             .groupBy("visitor_id")
             .agg(F.min("place").alias("place"), F.min("baseline_place").alias("baseline_place"))
         )
         return HitRates(*visitors.agg(F.count("*"), F.count("place"), F.count("baseline_place")).first())
 
-    def _best_unwatched(self, watched: DataFrame, k: int, *scored: DataFrame) -> DataFrame:
-        # Whoever watched n videos finds their k most popular unwatched ones among the n + k most popular. Those
-        # places are counted out in blocks, so that no array is as long as a kiosk's history.
-        depth = F.col("count") + k
-        block = F.sequence("first", F.least(F.col("first") + _BLOCK_SIZE - 1, depth))
-        popular = (
-            watched.groupBy("visitor_id")
-            .count()
-            .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_BLOCK_SIZE))))
-            .select("visitor_id", F.explode(block).alias("popularity"))
-            .transform(look_up, self.ranking, "popularity")
-            .withColumn("score", F.lit(0.0))
-        )
-        candidates = (
-            union_by_name([popular, watched.withColumn("seen", F.lit(True)), *scored])
-            .groupBy(*_WATCHED)
-            .agg(F.sum("score").alias("score"), F.min("popularity").alias("popularity"), F.max("seen").alias("seen"))
-            .where(F.isnull("seen"))
-        )
-        # Comparing in single precision keeps the order of a sum's terms from deciding between equal scores.
-        best = top_per_group(candidates, ["visitor_id"], [F.desc(F.col("score").cast("float")), "popularity"], k)
-        return best.select("visitor_id", "place", "media_id")
+    def _best_unwatched(self, watched: DataFrame, breadths: DataFrame, votes: DataFrame, k: int) -> DataFrame:
+        """Count the votes of each visitor's videos and name the ``k`` winners.
+
+        An ordinary visitor's ballots are brought together while they are still packed, after which nothing more
+        is shuffled. Those of a kiosk are too many for one task, so they are left for Spark to spread by video.
+        """
+        is_broad = F.col("breadth") > _BLOCK_SIZE
+        broad = breadths.where(is_broad)
+        few = _ballots(look_up(watched, broad, "visitor_id", "left_anti"), breadths.where(~is_broad), votes, k)
+        many = _ballots(look_up(watched, broad, "visitor_id", "left_semi"), broad, votes, k)
+        winners = _winners(few.repartition("visitor_id"), k).unionByName(_winners(many, k))
+        return look_up(winners, self.ranking, "rank").select("visitor_id", "place", "media_id")
+
+
+def _ballots(watched: DataFrame, breadths: DataFrame, votes: DataFrame, k: int) -> DataFrame:
+    """Short arrays of ``votes`` per visitor: those of each watched video, and blank ones for the popular videos.
+
+    Whoever watched n videos finds their k most popular unwatched ones among the first n + k.
+    """
+    depth = F.col("breadth") + k
+    ranks = F.sequence("first", F.least(F.col("first") + _BLOCK_SIZE - 1, depth))
+    blanks = F.transform(ranks, lambda rank: F.struct(rank.alias("rank"), F.lit(0.0).alias("score")))
+    blocks = breadths.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_BLOCK_SIZE))))
+    ballots = [look_up(watched, votes, "media_id"), blocks.withColumn("votes", blanks)]
+    return union_by_name(rows.select("visitor_id", "votes") for rows in ballots)
+
+
+def _winners(ballots: DataFrame, k: int) -> DataFrame:
+    # Comparing in single precision keeps the order of a sum's terms from deciding between equal scores.
+    score = F.sum("score").cast("float").alias("score")
+    totals = ballots.select("visitor_id", F.inline("votes")).groupBy("visitor_id", "rank").agg(score)
+    return top_per_group(totals.where(F.col("score") > _SEEN), ["visitor_id"], [F.desc("score"), "rank"], k)

@@ -70,7 +70,7 @@ def address_bursts(events: DataFrame, min_views: int = BURST_VIEWS, seconds: int
     """
     addressed = events.where(F.col("ip") != "")
     # An address with fewer rows in all cannot reach the threshold in any span, and that is most of them.
-    busy = addressed.groupBy("ip").count().where(F.col("count") >= min_views)
+    busy = materialize(addressed.groupBy("ip").count().where(F.col("count") >= min_views))
     views = materialize(
         timed(look_up(addressed, busy, "ip", "left_semi")).select("ip", "visitor_key", "media_id", "at").distinct()
     )

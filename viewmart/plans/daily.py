@@ -107,7 +107,7 @@ def load_day(lake: Lake, registry: DataFrame, requests: DataFrame, day: date) ->
         run_together(
             lake.spark,
             partial(upsert_fact, lake.star.fact, landed),
-            partial(save_cursors, lake, registry, landed, now="run_at"),
+            partial(save_cursors, lake, landed, now="run_at"),
         )
     lake.progress.merge(_latest_runs(todays), partial(replace_by_key, key=["ingest_date"]))
 

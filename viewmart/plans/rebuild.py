@@ -49,7 +49,7 @@ def load_events(lake: Lake, registry: DataFrame, source: DataFrame, now: datetim
     due = cursors.new_events(source, registry, lake.cursors.read()).drop("full_load")
     ingest_date = now.astimezone(UTC).date()
     lake.raw.append_events(due.withColumn("ingest_date", F.lit(ingest_date)))
-    save_cursors(lake, registry, lake.raw.events([ingest_date]), now)
+    save_cursors(lake, lake.raw.events([ingest_date]), now)
 
 
 def drop_cursors(lake: Lake) -> None:

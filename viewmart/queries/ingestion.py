@@ -109,7 +109,7 @@ def cursor_advance(spark: SparkSession, data_dir: str, now: datetime = datetime(
     """Move each tracked video's cursor up to its newest landed event and save it, which also repairs lost ones."""
     tables, lake = Tables(spark, data_dir), Lake(spark, new_folder(spark, "lake"))
     advanced = materialize(cursors.advance(tables.registry, tables["ingest_cursors"], tables["raw_events"], now))
-    lake.cursors.replace(cursors.as_saved(advanced))
+    lake.cursors.replace(cursors.as_saved(advanced, "new_cursor"))
     saved = cursors.start_points(tables.registry, lake.cursors.read())
     return advanced.join(saved, "media_id").select(
         "media_id", "old_cursor", F.col("since").alias("new_cursor"), "advanced"

@@ -16,12 +16,13 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Streaming state grows with the visitors and views, so it belongs on disk rather than on the heap.
+# Streaming state grows with the visitors and views, so it belongs on disk rather than on the heap. Counting its rows
+# for the progress report would cost a read with every write.
 DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -40,7 +40,8 @@ from viewmart.sources.parquet_table import no_rows
 
 DEFAULT_MEDIA_BUCKETS = 4
 
-_JSON = STRICT_JSON | {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+# Spark reads microseconds by default, but would write milliseconds.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _PARTITIONS = ("ingest_date", "media_bucket")
 _FOLDERS = schema(load=TEXT, ingest_date=DATE, media_bucket=INT)
 _ORIGIN = schema(media_id=TEXT, run_at=TIMESTAMP)
@@ -71,16 +72,16 @@ class RawZone:
     def append_records(self, records: DataFrame) -> None:
         """Add records without looking for them first. ``record`` holds each one's JSON text on a single line."""
         place = [name for name in RECORD_KEY if name in records.columns]
-        envelope = F.to_json(F.struct(*place), _JSON)
+        envelope = F.to_json(F.struct(*place), _EXACT_TIMES)
         nested = F.concat(F.left(envelope, F.length(envelope) - 1), F.lit(',"record":'), "record", F.lit("}"))
-        quoted = F.to_json(F.struct(*place, "record"), _JSON)
+        quoted = F.to_json(F.struct(*place, "record"), _EXACT_TIMES)
         line = F.when(F.col("record").like("{%}"), nested).otherwise(quoted)
         self._arranged(records, line).text(_new_load(self.event_folder))
 
     def append_events(self, events: DataFrame) -> None:
         """Add events that come as table rows. All columns but ``media_id`` and ``ingest_date`` form the record."""
         record = F.struct(*(name for name in events.columns if name not in DELIVERY_KEY))
-        line = F.to_json(F.struct("media_id", record.alias("record")), _JSON)
+        line = F.to_json(F.struct("media_id", record.alias("record")), _EXACT_TIMES)
         self._arranged(events, line).text(_new_load(self.event_folder))
 
     def events(self, days: Sequence[date] | None = None, media_id: str | None = None) -> DataFrame:
@@ -97,7 +98,7 @@ class RawZone:
     def event_stream(self, batch_bytes: int = 256 << 30) -> DataFrame:
         """:meth:`events` as a stream that picks up each new file. A backlog comes ``batch_bytes`` at a time."""
         self.event_folder.create()
-        reader = self.spark.readStream.schema(_EVENT_LINES).options(maxBytesPerTrigger=batch_bytes, **_JSON)
+        reader = self.spark.readStream.schema(_EVENT_LINES).options(maxBytesPerTrigger=batch_bytes, **STRICT_JSON)
         return _event_columns(reader.json(self.event_folder.path))
 
     def land_snapshots(self, snapshots: DataFrame, days: Sequence[date]) -> None:
@@ -108,7 +109,7 @@ class RawZone:
     def append_snapshots(self, snapshots: DataFrame) -> None:
         """Add snapshots. Those without a ``run_at`` column give way to any fetched snapshot of the same day."""
         fields = F.struct(*(name for name in snapshots.columns if name != "ingest_date"))
-        line = F.to_json(fields, _JSON | {"ignoreNullFields": "false"})
+        line = F.to_json(fields, _EXACT_TIMES | {"ignoreNullFields": "false"})
         self._arranged(snapshots, line).text(_new_load(self.snapshot_folder))
 
     def snapshots(self, days: Sequence[date] | None = None, media_id: str | None = None) -> DataFrame:
@@ -154,7 +155,7 @@ class RawZone:
             paths = [path for day in days for path in folder.glob(f"load=*/ingest_date={day}")]
         if not paths:
             return no_rows(self.spark, lines)
-        rows = self.spark.read.schema(lines).options(basePath=folder.path, **_JSON).json(paths)
+        rows = self.spark.read.schema(lines).options(basePath=folder.path, **STRICT_JSON).json(paths)
         if media_id is None:
             return rows
         return rows.where((F.col("media_bucket") == self._bucket(F.lit(media_id))) & (F.col("media_id") == media_id))
