@@ -14,8 +14,9 @@ def _whole_value(column: str, ddl: str, empty: str) -> Column:
     Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the first
     of two array elements: the second is only reached if nothing but white space trails the first.
     """
-    pair = F.from_json(F.concat(F.lit("["), column, F.lit(f",{empty}]")), f"array<{ddl}>", STRICT_JSON)
-    return F.get(F.get(F.filter(F.array(pair), lambda values: F.size(values) == 2), 0), 0)
+    options = ", ".join(f"'{name}', '{value}'" for name, value in STRICT_JSON.items())
+    parsed = f"from_json('[' || {column} || ',{empty}]', 'array<{ddl}>', map({options}))"
+    return F.expr(f"get(filter(array({parsed}), pair -> size(pair) = 2), 0)[0]")
 
 
 def array_elements(column: str) -> Column:

@@ -6,10 +6,10 @@ A node's neighbours are only ever aggregated, never collected, so a hub costs no
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmart.operators.keyed import look_up, union_by_name
+from viewmart.operators.keyed import aggregate, look_up, union_by_name
 from viewmart.workspace import materialize, materialize_measured
 
 DAMPING = 0.85
@@ -19,19 +19,22 @@ _STEPS_PER_WRITE = 5
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge and its reverse."""
-    ends = F.array(
-        F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
-    )
-    return edges.select(F.inline(ends), *(name for name in edges.columns if name not in ("source", "target")))
+    others = (name for name in edges.columns if name not in ("source", "target"))
+    return edges.selectExpr("stack(2, source, target, target, source) AS (source, target)", *others)
 
 
 def _with_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     """Add a column of ``nodes`` for both ends of each edge, as ``source_<column>`` and ``target_<column>``."""
     for end in ("source", "target"):
-        edges = look_up(edges, nodes.select(F.col("node").alias(end), F.col(column).alias(f"{end}_{column}")), end)
+        edges = look_up(edges, nodes.selectExpr(f"node AS {end}", f"{column} AS {end}_{column}"), end)
     return edges
 
 
+def _per_node(edges: DataFrame, **measures: str) -> DataFrame:
+    """Aggregates over the edges that leave each ``node``."""
+    return aggregate(edges, ["source"], **measures).withColumnRenamed("source", "node")
+
+
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The edges with both ends replaced by their ``label``."""
     relabelled = _with_ends(edges, labels, "label").drop("source", "target")
@@ -42,10 +45,10 @@ def _final_labels(nodes: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
     """Follow each node through successive contractions, composing from the smallest level outwards."""
 
     def compose(later: DataFrame, level: DataFrame) -> DataFrame:
-        onward = later.select(F.col("node").alias("label"), F.col("label").alias("final"))
-        return look_up(level, onward, "label", "left").select("node", F.coalesce("final", "label").alias("label"))
+        onward = later.selectExpr("node AS label", "label AS final")
+        return look_up(level, onward, "label", "left").selectExpr("node", "coalesce(final, label) AS label")
 
-    return reduce(compose, reversed([nodes.select("node", F.col("node").alias("label")), *levels]))
+    return reduce(compose, reversed([nodes.selectExpr("node", "node AS label"), *levels]))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -54,10 +57,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbour with the least hash,
     which shrinks any graph, a long chain too, by a constant factor per step.
     """
-
-    def ticket(end: str, step: int) -> Column:
-        return F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("node"))
-
     levels = []
     while True:
         proper = edges.where("source <> target")
@@ -65,43 +64,35 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges, left = materialize_measured(ordered.distinct(), edges=F.count("*"))
         if not left["edges"]:
             return _final_labels(nodes, levels)
-        winner = F.min(F.least(ticket("source", len(levels)), ticket("target", len(levels))))["node"]
-        levels.append(both_ways(edges).groupBy(F.col("source").alias("node")).agg(winner.alias("label")))
+        own, other = (f"struct(xxhash64({len(levels)}, {end}) AS hash, {end} AS node)" for end in ("source", "target"))
+        levels.append(_per_node(both_ways(edges), label=f"min(least({own}, {other})).node"))
         edges = _contract(edges, levels[-1])
 
 
 def _merge_step(edges: DataFrame, total_weight: float, resolution: float) -> DataFrame:
-    """Each ``node``'s ``label`` after one step of merging, and its part of the ``gain`` in modularity."""
-    weight, own, other = F.col("weight"), F.col("source_strength"), F.col("target_strength")
-    by_chance = own * other * (resolution / total_weight)
+    """Each ``node``'s ``label`` after one step of merging, and its part of the merged links' ``surplus`` weight."""
     # Both ends of an edge rank it alike, and hashing the ties keeps a run of equal edges from merging one by one.
-    link = F.struct(
-        ((weight - by_chance) / F.sqrt(by_chance)).alias("significance"),
-        F.xxhash64(F.least("source", "target"), F.greatest("source", "target")).alias("hash"),
-        F.col("target").alias("pick"),
-        ((weight - by_chance) / total_weight).alias("gain"),
-        F.greatest(_sized("source"), _sized("target"))["node"].alias("stronger"),
-        (weight > own / 2).alias("dependent"),
+    best_link = """
+        max(struct(
+            (weight - by_chance) / sqrt(by_chance) AS significance,
+            xxhash64(least(source, target), greatest(source, target)) AS hash,
+            target AS pick,
+            weight - by_chance AS surplus,
+            if((source_strength, source) > (target_strength, target), source, target) AS stronger,
+            weight > source_strength / 2 AS dependent
+        )) FILTER (WHERE source <> target AND weight > by_chance)"""
+    by_chance = F.expr("source_strength * target_strength") * (resolution / total_weight)
+    sized = _with_ends(edges, _per_node(edges, strength="sum(weight)"), "strength").withColumn("by_chance", by_chance)
+    picks = _per_node(sized, best=best_link).selectExpr(
+        "node", "best.*", "count(*) OVER (PARTITION BY least(node, best.pick), greatest(node, best.pick)) = 2 AS mutual"
     )
-    strengths = edges.groupBy(F.col("source").alias("node")).agg(F.sum(weight).alias("strength"))
-    picks = (
-        _with_ends(edges, strengths, "strength")
-        .groupBy(F.col("source").alias("node"))
-        .agg(F.max(F.when((F.col("source") != F.col("target")) & (weight > by_chance), link)).alias("best"))
-        .select("node", "best.*")
-    )
-    mutual = F.count("*").over(Window.partitionBy(F.least("node", "pick"), F.greatest("node", "pick"))) == 2
-    return picks.withColumn("mutual", mutual).selectExpr(
+    return picks.selectExpr(
         "node",
         "if(mutual OR dependent, stronger, node) AS label",
-        "CASE WHEN mutual THEN gain WHEN dependent AND stronger = pick THEN 2 * gain ELSE 0 END AS gain",
+        "CASE WHEN mutual THEN surplus WHEN dependent AND stronger = pick THEN 2 * surplus ELSE 0 END AS surplus",
     )
 
 
-def _sized(end: str) -> Column:
-    return F.struct(F.col(f"{end}_strength").alias("strength"), F.col(end).alias("node"))
-
-
 def communities(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0, min_gain: float = 1e-3) -> DataFrame:
     """A community ``label`` for each ``node`` of a weighted graph, whose edges count in both directions.
 
@@ -112,13 +103,13 @@ def communities(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0, min
     """
     edges, levels = both_ways(edges), []
     while True:
-        summed = edges.groupBy("source", "target").agg(F.sum("weight").cast("double").alias("weight"))
+        summed = aggregate(edges, ["source", "target"], weight="double(sum(weight))")
         edges, whole = materialize_measured(summed, weight=F.sum("weight"))
         if not whole["weight"]:
             break
-        level, step = materialize_measured(_merge_step(edges, whole["weight"], resolution), gain=F.sum("gain"))
+        level, step = materialize_measured(_merge_step(edges, whole["weight"], resolution), surplus=F.sum("surplus"))
         levels.append(level.drop("gain"))
-        if step["gain"] <= min_gain:
+        if step["surplus"] / whole["weight"] <= min_gain:
             break
         edges = _contract(edges, level)
     return _final_labels(nodes, levels)
@@ -144,11 +135,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tole
         return start.select("node", F.col("mass").alias("score"))
 
     def stepped(masses: DataFrame, *carried: DataFrame) -> DataFrame:
-        inflow = look_up(routes, masses.select(F.col("node").alias("source"), "mass"), "source").select(
-            F.col("target").alias("node"), (F.col("mass") * F.col("share")).alias("mass")
-        )
-        parts = union_by_name([start, inflow, *carried])
-        return parts.groupBy("node").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
+        flows = look_up(routes, masses.selectExpr("node AS source", "mass"), "source")
+        parts = union_by_name([start, flows.selectExpr("target AS node", "mass * share AS mass"), *carried])
+        return aggregate(parts, ["node"], **{name: f"sum({name})" for name in parts.columns if name != "node"})
 
     masses, jumping = start, size["jumping"]
     while True:

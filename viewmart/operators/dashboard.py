@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewmart.operators.keyed import union_by_name
+from viewmart.operators.keyed import aggregate, union_by_name
 from viewmart.operators.star import Star
 from viewmart.schemas import DATE, DOUBLE, INT, TEXT, schema
 
@@ -14,18 +14,16 @@ KPI_NAMES = ("total_plays", "unique_visitors", "hours_watched", "engagement_even
 EXPORT = schema(dataset=TEXT, label=TEXT, channel=TEXT, date=DATE, bin=INT, value=DOUBLE)
 
 
-def _total(column: str) -> Column:
-    return F.coalesce(F.sum(column), F.lit(0))
-
-
 def channel_performance(dim_media: DataFrame) -> DataFrame:
     """Per channel: videos, plays, the unweighted mean play rate, and hours watched with their share of all."""
     shown = dim_media.where(F.col("channel").isNotNull())
-    channels = shown.groupBy("channel").agg(
-        F.count("*").alias("media"),
-        _total("play_count").alias("play_count"),
-        F.avg("play_rate").alias("play_rate"),
-        _total("hours_watched").alias("hours_watched"),
+    channels = aggregate(
+        shown,
+        ["channel"],
+        media="count(*)",
+        play_count="coalesce(sum(play_count), 0)",
+        play_rate="avg(play_rate)",
+        hours_watched="coalesce(sum(hours_watched), 0)",
     )
     all_hours = shown.agg(F.sum("hours_watched")).scalar()
     return channels.withColumn("hours_share", F.try_divide("hours_watched", all_hours))
@@ -33,7 +31,7 @@ def channel_performance(dim_media: DataFrame) -> DataFrame:
 
 def visitors_by_country(dim_visitor: DataFrame) -> DataFrame:
     """The number of ``visitors`` in each known country."""
-    return dim_visitor.where(F.col("country").isNotNull()).groupBy("country").agg(F.count("*").alias("visitors"))
+    return aggregate(dim_visitor.where("country IS NOT NULL"), ["country"], visitors="count(*)")
 
 
 def top_countries(dim_visitor: DataFrame, k: int = TOP_COUNTRIES) -> DataFrame:
@@ -45,7 +43,7 @@ def top_countries(dim_visitor: DataFrame, k: int = TOP_COUNTRIES) -> DataFrame:
 
 def daily_counts(fact: DataFrame, dim_media: DataFrame) -> DataFrame:
     """Fact rows (``events``) per day and video, with the video's channel, null if the dimension lacks it."""
-    daily = fact.dropna(subset=["date", "media_id"]).groupBy("date", "media_id").agg(F.count("*").alias("events"))
+    daily = aggregate(fact.where("date IS NOT NULL AND media_id IS NOT NULL"), ["date", "media_id"], events="count(*)")
     channels = dim_media.select("media_id", "channel").distinct()
     return daily.join(channels, "media_id", "left").select("date", "media_id", "events", "channel")
 
@@ -88,15 +86,11 @@ def watch_histogram(
 def headline_figures(star: Star) -> DataFrame:
     """One row with the five headline figures, zeros for empty tables. Hours are summed, then truncated."""
     parts = [
-        star.dim_media.agg(
-            _total("play_count").alias("total_plays"), _total("hours_watched").cast("long").alias("hours_watched")
-        ),
-        star.dim_visitor.agg(
-            F.count("*").alias("unique_visitors"), F.count_distinct("country").alias("countries_reached")
-        ),
-        star.fact.agg(F.count("*").alias("engagement_events")),
+        aggregate(star.dim_media, [], total_plays="sum(play_count)", hours_watched="bigint(sum(hours_watched))"),
+        aggregate(star.dim_visitor, [], unique_visitors="count(*)", countries_reached="count(DISTINCT country)"),
+        aggregate(star.fact, [], engagement_events="count(*)"),
     ]
-    return union_by_name(parts).agg(*(F.max(name).alias(name) for name in KPI_NAMES))
+    return aggregate(union_by_name(parts), [], **{name: f"coalesce(max({name}), 0)" for name in KPI_NAMES})
 
 
 def export_rows(star: Star) -> DataFrame:

@@ -86,10 +86,9 @@ def cube(fact: DataFrame, dim_visitor: DataFrame, registry: DataFrame) -> DataFr
 
 def depth_curve(fact: DataFrame, marks: tuple[int, ...] = DEPTH_MARKS) -> DataFrame:
     """Each video's drop-off curve: the fact rows that ``reached`` each percentage ``mark``, and their ``share``."""
-    depth = F.col("watched_percent")
-    points = [F.struct(F.lit(mark).alias("mark"), F.count_if(depth >= mark / 100).alias("reached")) for mark in marks]
+    points = [F.expr(f"struct({mark} AS mark, count_if(watched_percent >= {mark} / 100) AS reached)") for mark in marks]
     return (
-        fact.where(depth.isNotNull())
+        fact.where("watched_percent IS NOT NULL")
         .groupBy("media_id")
         .agg(F.count("*").alias("fact_rows"), F.array(*points).alias("curve"))
         .select("media_id", "fact_rows", F.inline("curve"))

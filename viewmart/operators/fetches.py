@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from viewmart.functions.barrier import evaluated_once
 from viewmart.functions.dates import utc_day
 from viewmart.functions.json_text import array_elements, object_fields
-from viewmart.operators.keyed import look_up
+from viewmart.operators.keyed import aggregate, look_up
 from viewmart.schemas import EVENT_RECORD, FETCH_KEY, PAGE_KEY
 
 OK = 200
@@ -28,7 +28,7 @@ _TALLIES = ("requests", "rate_limited", "other_failures", "wait_seconds")
 
 def _body_records() -> Column:
     """The records of a good request; null for any other."""
-    return F.when(F.col("status") == OK, array_elements("body"))
+    return F.when(F.expr(f"status = {OK}"), array_elements("body"))
 
 
 def with_record_counts(requests: DataFrame) -> DataFrame:
@@ -38,18 +38,18 @@ def with_record_counts(requests: DataFrame) -> DataFrame:
 
 def summarize_pages(requests: DataFrame) -> DataFrame:
     """One row per requested page: tallies of its attempts, and ``request_id`` and ``records`` of its answer, if any."""
-    sized = with_record_counts(requests)
-    good = F.col("records").isNotNull()
-    limited = F.col("status").eqNullSafe(RATE_LIMITED)
-    backoff = F.get(F.lit(list(FAILURE_WAITS)), F.pmod(F.col("attempt") - 1, F.lit(len(FAILURE_WAITS))))
-    pages = sized.groupBy(*PAGE_KEY).agg(
-        F.count("*").alias("requests"),
-        F.count_if(limited).alias("rate_limited"),
-        F.count_if(~good & ~limited).alias("other_failures"),
-        F.sum(F.when(good, 0).when(limited, RATE_LIMIT_WAIT).otherwise(backoff)).alias("wait_seconds"),
-        F.min(F.when(good, F.struct("attempt", "request_id", "records"))).alias("answer"),
+    limited = f"(status <=> {RATE_LIMITED})"
+    backoff = f"array({', '.join(map(str, FAILURE_WAITS))})[pmod(attempt - 1, {len(FAILURE_WAITS)})]"
+    pages = aggregate(
+        with_record_counts(requests),
+        PAGE_KEY,
+        requests="count(*)",
+        rate_limited=f"count_if({limited})",
+        other_failures=f"count_if(records IS NULL AND NOT {limited})",
+        wait_seconds=f"sum(CASE WHEN {limited} THEN {RATE_LIMIT_WAIT} WHEN records IS NULL THEN {backoff} ELSE 0 END)",
+        answer="min(struct(attempt, request_id, records)) FILTER (WHERE records IS NOT NULL)",
     )
-    return pages.select(*PAGE_KEY, *_TALLIES, "answer.request_id", "answer.records")
+    return pages.selectExpr(*PAGE_KEY, *_TALLIES, "answer.request_id", "answer.records")
 
 
 def stop_pages(pages: DataFrame) -> DataFrame:
@@ -58,51 +58,40 @@ def stop_pages(pages: DataFrame) -> DataFrame:
     ``pages`` holds one row per page with the size of its answer in ``records``. Each page with records points at
     the next one; the walk ends on the lowest page that is pointed at, or is page 1, and has no records itself.
     """
-    page_no, records = F.col("page_no"), F.col("records")
-    unknown = F.lit(None).cast("int").alias("records")
-    mentions = F.array(
-        F.struct(page_no, records),
-        F.struct(F.lit(1).alias("page_no"), unknown),
-        F.struct(F.when(records > 0, F.try_add(page_no, F.lit(1))).alias("page_no"), unknown),
-    )
-    candidates = (
-        pages.select(*FETCH_KEY, F.inline(mentions))
-        .where(page_no >= 1)
-        .groupBy(*PAGE_KEY)
-        .agg(F.max(records).alias("records"))
-        .where(records.isNull() | (records == 0))
-    )
-    return candidates.groupBy(*FETCH_KEY).agg(
-        F.min_by(records.isNotNull(), page_no).alias("complete"), F.min(page_no).alias("stop_page")
-    )
+    itself, first, following = "page_no, records", "1, NULL", "if(records > 0, try_add(page_no, 1), NULL), NULL"
+    mentions = pages.selectExpr(*FETCH_KEY, f"stack(3, {itself}, {first}, {following}) AS (page_no, records)")
+    sizes = aggregate(mentions.where("page_no >= 1"), PAGE_KEY, records="max(records)")
+    ends = sizes.where("records IS NULL OR records = 0")
+    return aggregate(ends, FETCH_KEY, complete="min_by(records IS NOT NULL, page_no)", stop_page="min(page_no)")
 
 
 def walk(pages: DataFrame) -> DataFrame:
     """Add to each page its fetch's ``complete`` and ``stop_page``, and whether the walk ``passed`` through it."""
-    passed = F.col("page_no").between(1, F.col("stop_page") - 1)
-    return look_up(pages, stop_pages(pages), FETCH_KEY).withColumn("passed", passed)
+    return look_up(pages, stop_pages(pages), FETCH_KEY).selectExpr("*", "page_no BETWEEN 1 AND stop_page - 1 AS passed")
 
 
 def audit(walked: DataFrame) -> DataFrame:
     """One row per fetch: its failures, the time spent waiting, where it stopped and the records before that."""
-    fetches = walked.groupBy(*FETCH_KEY, "complete", "stop_page").agg(
-        *(F.sum(name).alias(name) for name in _TALLIES),
-        F.sum(F.when(F.col("passed"), F.col("records")).otherwise(0)).alias("records"),
+    return aggregate(
+        walked,
+        FETCH_KEY,
+        **{name: f"sum({name})" for name in _TALLIES},
+        complete="max(complete)",
+        stop_page="max(stop_page)",
+        records="sum(if(passed, records, 0))",
     )
-    return fetches.select(*FETCH_KEY, *_TALLIES, "complete", "stop_page", "records")
 
 
 def all_records(requests: DataFrame) -> DataFrame:
     """One row per record of every good request: its place in the fetch, its ingest day and its JSON text."""
-    return requests.select(*PAGE_KEY, F.posexplode(_body_records()).alias("position", "record")).select(
-        *PAGE_KEY, (F.col("position") + 1).alias("record_no"), utc_day("run_at").alias("ingest_date"), "record"
-    )
+    dated = requests.withColumn("ingest_date", utc_day("run_at"))
+    records = dated.select("*", F.posexplode(_body_records()).alias("position", "record"))
+    return records.selectExpr(*PAGE_KEY, "position + 1 AS record_no", "ingest_date", "record")
 
 
 def complete_records(requests: DataFrame, walked: DataFrame) -> DataFrame:
     """The records of the complete fetches, each page taken from its answer. Incomplete fetches give nothing."""
-    answers = walked.where(F.col("complete") & F.col("passed"))
-    return all_records(requests.join(answers, [*PAGE_KEY, "request_id"], "left_semi"))
+    return all_records(requests.join(walked.where("complete AND passed"), [*PAGE_KEY, "request_id"], "left_semi"))
 
 
 def with_event_fields(records: DataFrame) -> DataFrame:

@@ -12,6 +12,11 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def aggregate(rows: DataFrame, key: Sequence[str], /, **measures: str) -> DataFrame:
+    """One row per key with the named aggregates, which are given as SQL text."""
+    return rows.groupBy(*key).agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in measures.items()))
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, of which one key may hold any share, to a ``table`` with few rows per key. Null keys match.
 

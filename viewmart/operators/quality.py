@@ -24,6 +24,8 @@ REQUIRED_COLUMNS = (
 REQUIRED_ROWS = (2, 1, 1)
 MAX_AGE_DAYS = 30
 
+_OBSERVATION = "struct<check_name: string, target: string, observed: long, threshold: long, at_least: boolean>"
+
 
 @dataclass(frozen=True)
 class Check:
@@ -36,18 +38,12 @@ class Check:
     at_least: bool = False
     if_column_missing: int | None = None
 
-    def outcome(self, table: DataFrame) -> Column:
-        """The check's report row as an aggregate struct. An observation of null fails."""
+    def observation(self, table: DataFrame) -> Column:
+        """An aggregate struct of the check's name, target, observed value, threshold and direction."""
         measurable = set(self.columns) <= set(table.columns)
-        observed = (self.measure(table) if measurable else F.lit(self.if_column_missing)).cast("long")
-        within = observed >= self.threshold if self.at_least else observed <= self.threshold
-        return F.struct(
-            F.lit(self.name).alias("check_name"),
-            F.lit(",".join(self.columns) or "*").alias("target"),
-            observed.alias("observed"),
-            F.lit(self.threshold).cast("long").alias("threshold"),
-            F.coalesce(within, F.lit(False)).alias("passed"),
-        )
+        observed = self.measure(table) if measurable else F.lit(self.if_column_missing)
+        target = ",".join(self.columns) or "*"
+        return F.struct(*map(F.lit, (self.name, target, observed, self.threshold, self.at_least))).cast(_OBSERVATION)
 
 
 def not_null(column: str) -> Check:
@@ -83,9 +79,14 @@ def fresh(column: str, today: date, max_age_days: int = MAX_AGE_DAYS) -> Check:
 
 
 def run_checks(table: DataFrame, table_name: str, checks: Sequence[Check]) -> DataFrame:
-    """One row per check: ``table_name``, ``check_name``, ``target``, ``observed``, ``threshold``, ``passed``."""
-    outcomes = table.agg(F.array(*(check.outcome(table) for check in checks)).alias("outcomes"))
-    return outcomes.select(F.lit(table_name).alias("table_name"), F.inline("outcomes"))
+    """One row per check: ``table_name``, ``check_name``, ``target``, ``observed``, ``threshold`` and ``passed``.
+
+    A check that observes null fails.
+    """
+    observations = table.agg(F.array(*(check.observation(table) for check in checks)).alias("observations"))
+    passed = F.expr("coalesce(if(at_least, observed >= threshold, observed <= threshold), false)")
+    report = observations.select(F.lit(table_name).alias("table_name"), F.inline("observations"))
+    return report.withColumn("passed", passed).drop("at_least")
 
 
 def standard_checks(today: date) -> list[list[Check]]:

@@ -72,11 +72,11 @@ class RawZone:
     def append_records(self, records: DataFrame) -> None:
         """Add records without looking for them first. ``record`` holds each one's JSON text on a single line."""
         place = [name for name in RECORD_KEY if name in records.columns]
-        envelope = F.to_json(F.struct(*place), _EXACT_TIMES)
-        nested = F.concat(F.left(envelope, F.length(envelope) - 1), F.lit(',"record":'), "record", F.lit("}"))
-        quoted = F.to_json(F.struct(*place, "record"), _EXACT_TIMES)
-        line = F.when(F.col("record").like("{%}"), nested).otherwise(quoted)
-        self._arranged(records, line).text(_new_load(self.event_folder))
+        envelope, quoted = (F.to_json(F.struct(*names), _EXACT_TIMES) for names in (place, [*place, "record"]))
+        # An object is spliced in as it is. Anything else that a page may hold is kept as text.
+        nested = F.expr("""left(envelope, length(envelope) - 1) || ',"record":' || record || '}'""")
+        line = F.when(F.expr("record LIKE '{%}'"), nested).otherwise(quoted)
+        self._arranged(records.withColumn("envelope", envelope), line).text(_new_load(self.event_folder))
 
     def append_events(self, events: DataFrame) -> None:
         """Add events that come as table rows. All columns but ``media_id`` and ``ingest_date`` form the record."""
