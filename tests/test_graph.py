@@ -75,7 +75,8 @@ def test_communities_recover_planted_topics_despite_a_kiosk(spark):
     draw = random.Random(5)
     topics = [[f"{topic}{number}" for number in range(5)] for topic in "abcd"]
     catalogue = [media_id for topic in topics for media_id in topic]
-    journeys = [draw.sample(draw.choice(topics), 3) for _ in range(160)] + [draw.choices(catalogue, k=80)]
+    kiosk = draw.choices(catalogue + ["a0"] * 10, k=3000)
+    journeys = [kiosk, *(draw.sample(draw.choice(topics), 3) for _ in range(160))]
     views = [view(media_id, f"v{n}", at) for n, journey in enumerate(journeys) for at, media_id in enumerate(journey)]
     registry = samples.registry(spark, [(media_id, "video") for media_id in [*catalogue, "unwatched"]])
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.models import graph
-from viewmart.operators.activity import moves
-from viewmart.operators.keyed import look_up, union_by_name
+from viewmart.operators.activity import journeys, moves
+from viewmart.operators.keyed import aggregate, look_up, union_by_name
 from viewmart.workspace import materialize
 
 
@@ -44,9 +44,11 @@ def journey_rank(events: DataFrame, registry: DataFrame, damping: float = graph.
 def media_communities(events: DataFrame, registry: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Divide the registered videos into communities that the same visitors watch, beside their hand-mapped channel.
 
-    Two videos are linked each time a visitor watches one right after the other. A visitor thus weighs in proportion
-    to their views, whereas counting all their pairs would let a single kiosk outweigh everybody else. A video without
-    links is a community of its own. ``events`` must hold registered videos only.
+    Two videos are linked each time a visitor watches one right after the other. A visitor's links together weigh the
+    square root of their number, so that a kiosk does not outweigh everybody else. A video without links is a community
+    of its own. ``events`` must hold registered videos only.
     """
-    labels = graph.communities(registry.select(F.col("media_id").alias("node")), moves(events), resolution)
+    steps = materialize(journeys(events))
+    links = look_up(steps, aggregate(steps, ["visitor_id"], weight="1 / sqrt(count(*))"), "visitor_id")
+    labels = graph.communities(registry.selectExpr("media_id AS node"), links, resolution)
     return registry.join(_name_groups(labels, "media_id", "community"), "media_id")

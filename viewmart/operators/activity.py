@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmart.functions.dates import shifted, slice_start
-from viewmart.operators.keyed import look_up
+from viewmart.operators.keyed import aggregate, look_up
 from viewmart.operators.star import attributable, timed
 from viewmart.operators.timeline import with_neighbor, with_running_total
 from viewmart.workspace import materialize
@@ -55,11 +55,16 @@ def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
     )
 
 
-def moves(events: DataFrame) -> DataFrame:
-    """How often (``weight``) a view of video ``source`` was directly followed by one of another video, ``target``."""
-    views = distinct_views(events).select("visitor_id", "at", F.col("media_id").alias("target"))
+def journeys(events: DataFrame) -> DataFrame:
+    """One row each time a visitor's view of video ``source`` is directly followed by one of another, ``target``."""
+    views = distinct_views(events).selectExpr("visitor_id", "at", "media_id AS target")
     steps = with_neighbor(views, "visitor_id", ["at", "target"], "target", "source", step=-1)
-    return steps.where(F.col("source") != F.col("target")).groupBy("source", "target").agg(F.count("*").alias("weight"))
+    return steps.where("source <> target").select("visitor_id", "source", "target")
+
+
+def moves(events: DataFrame) -> DataFrame:
+    """How often (``weight``) visitors moved from video ``source`` to video ``target``."""
+    return aggregate(journeys(events), ["source", "target"], weight="count(*)")
 
 
 def address_bursts(events: DataFrame, min_views: int = BURST_VIEWS, seconds: int = BURST_SECONDS) -> DataFrame:
