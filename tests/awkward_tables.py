@@ -32,6 +32,13 @@ MALFORMED_TIMES = [
     "2025-04-01T10:00:00Z\n",
     "0000-00-00T00:00:00Z",
 ]
+REMOTE_TIMES = [
+    "0001-01-01T00:00:00Z",
+    "1582-10-10T12:00:00Z",
+    "1970-01-01T00:00:00+01:00",
+    "2099-01-01T00:00:00Z",
+    "9999-12-31T23:59:59.999999Z",
+]
 RUNS = [
     datetime(2025, 4, 29, 0, 0, 0, 1, UTC),
     datetime(2025, 4, 30, 8, 0, 0, 123456, UTC),
@@ -47,8 +54,8 @@ EMBED_URLS = [None, "", "about:blank", "https://a.example/x y?é", "HTTP://me@A.
 
 
 def _time_text(draw: random.Random) -> str | None:
-    if draw.random() < 0.08:
-        return draw.choice([*MALFORMED_TIMES, "1970-01-01T00:00:00+01:00", "2099-01-01T00:00:00Z"])
+    if draw.random() < 0.12:
+        return draw.choice(MALFORMED_TIMES + REMOTE_TIMES)
     day = datetime(2025, 3, 9, tzinfo=UTC) + timedelta(days=draw.choice([0, 1, 6, 7, 27, 28, 35, 36, 40]))
     moment = day + timedelta(minutes=draw.choice([0, 0, 1, 30, 60, 61, 150]), microseconds=draw.choice([0, 0, 1, -1]))
     zone = timezone(timedelta(minutes=draw.choice([0, 0, -480, 330])))

@@ -1,4 +1,4 @@
-"""A small hand-written data set, and helpers for building more rows like it."""
+"""A small data set that is made up for the tests, and helpers for building more rows like it."""
 
 import json
 from collections import Counter

@@ -24,6 +24,7 @@ def run(spark, tmp_path):
 
 
 def test_from_an_archive_to_the_dashboard(spark, run, lake, tmp_path):
+    # The cut-off body is made up for the test.
     pages = samples.responses(spark).pages.union(samples.requests(spark, {"cut-off": ["[{"]}))
     json_files.write_event_files(pages, tmp_path / "archive")
     json_files.write_snapshot_files(samples.snapshots(spark), tmp_path / "archive")

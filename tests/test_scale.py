@@ -14,7 +14,7 @@ from tests.samples import bag
 from viewmart import workspace
 from viewmart.operators.keyed import look_up, top_per_group
 from viewmart.queries import audience, dashboard, ingestion, quality
-from viewmart.session import DEFAULT_SETTINGS, configure
+from viewmart.session import DEFAULT_SETTINGS, configure, sized_defaults
 
 ROWS = 60_000
 
@@ -125,3 +125,7 @@ def test_defaults_give_way_to_the_users_settings(spark):
     key = next(key for key, value in DEFAULT_SETTINGS.items() if value == "false")
     with settings(spark, {key: "true"}):
         assert configure(spark).conf.get(key) == "true"
+
+
+def test_shuffles_grow_with_the_cluster_and_local_shortcuts_stay_off_it():
+    assert sized_defaults("yarn", 4000) == {"spark.sql.shuffle.partitions": "16000"}

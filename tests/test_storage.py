@@ -123,7 +123,7 @@ def test_copying_the_raw_zone_takes_only_new_loads(spark, lake, target):
 
 
 def test_archived_bodies_are_unchanged(spark, tmp_path):
-    # The second body is cut off on purpose.
+    # Made up for the test; the second body is cut off on purpose.
     bodies = ['[\n  {"ip": "é"}\n]', '[{"ip": "a"}, {"ip"', "[]"]
     root = tmp_path / "an archive"
     assert json_files.write_event_files(samples.requests(spark, {"007": bodies}), root) == 2

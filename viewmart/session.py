@@ -26,8 +26,12 @@ DEFAULT_SETTINGS = {
 }
 
 
-def _local_defaults(cores: int) -> dict[str, str]:
-    """On one machine a task per folder or 200 state stores are overhead, while a small partition is worth a core."""
+def sized_defaults(master: str, cores: int) -> dict[str, str]:
+    """The defaults that depend on where the session runs."""
+    if not master.startswith("local"):
+        # Adaptive execution merges partitions that turn out small, but never adds any for idle cores.
+        return {"spark.sql.shuffle.partitions": str(max(200, 4 * cores))}
+    # On one machine a task per folder or 200 state stores are overhead, while even a small partition is worth a core.
     return {
         "spark.sql.shuffle.partitions": str(2 * cores),
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
@@ -38,8 +42,7 @@ def _local_defaults(cores: int) -> dict[str, str]:
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session. The defaults give way to anything that the user has set."""
     context = spark.sparkContext
-    local = _local_defaults(context.defaultParallelism) if context.master.startswith("local") else {}
-    for key, value in (DEFAULT_SETTINGS | local).items():
+    for key, value in (DEFAULT_SETTINGS | sized_defaults(context.master, context.defaultParallelism)).items():
         spark.conf.set(key, spark.conf.get(key, value))
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)

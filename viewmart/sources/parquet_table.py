@@ -52,8 +52,9 @@ class ParquetTable:
 
     def read_partitions(self, days: Sequence[Any]) -> DataFrame:
         """The rows of the given partitions only; ``None`` names the partition of undated rows."""
-        day = F.col(self.partition_by)
-        wanted = day.isin([value for value in days if value is not None])
+        # As text, because a date literal passes through the JVM's old calendar, which moves some early days.
+        day = F.col(self.partition_by).cast("string")
+        wanted = day.isin([str(value) for value in days if value is not None])
         return self.read().where(wanted | day.isNull() if None in days else wanted)
 
     def replace(self, rows: DataFrame) -> None:
