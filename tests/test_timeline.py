@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from tests import samples
 from tests.samples import bag, frame, view
+from tests.sql_check import assert_matches_sql
 from viewmart.operators import activity
 from viewmart.operators.ranking import with_rank
 from viewmart.operators.timeline import SLICE_SECONDS, with_neighbor, with_running_total
+from viewmart.queries.audience import VIEWING_SESSIONS_SQL
+from viewmart.sources.tables import Tables
 
 
 @pytest.fixture(scope="module")
@@ -38,10 +41,17 @@ def test_ranks_carry_across_ranges(rows):
     assert bag(ranked.select("n", "rank")) == bag((n, 201 - n) for n in range(201))
 
 
-def test_a_gap_of_exactly_thirty_minutes_continues_a_session(spark):
+@pytest.mark.parametrize("busy_views", [0, 15])
+def test_sessions_are_the_same_for_visitors_who_count_as_busy(spark, awkward_dir, busy_views):
+    sessions = activity.sessions(Tables(spark, awkward_dir).tracked("raw_events"), busy_views=busy_views)
+    assert_matches_sql(sessions, awkward_dir, VIEWING_SESSIONS_SQL)
+
+
+@pytest.mark.parametrize("busy_views", [0, 100])
+def test_a_gap_of_exactly_thirty_minutes_continues_a_session(spark, busy_views):
     views = [view("b", "v", 0), view("a", "v", 0), view("c", "v", 1800), view("c", "v", 3600.000001)]
-    events = samples.events(spark, views)
-    assert bag(activity.sessions(events).select("views", "media", "entry_media_id")) == bag([(3, 3, "a"), (1, 1, "c")])
+    sessions = activity.sessions(samples.events(spark, views), busy_views=busy_views)
+    assert bag(sessions.select("views", "media", "entry_media_id")) == bag([(3, 3, "a"), (1, 1, "c")])
 
 
 def test_a_burst_excludes_the_start_of_its_hour(spark):

@@ -108,7 +108,7 @@ def communities(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0, min
         if not whole["weight"]:
             break
         level, step = materialize_measured(_merge_step(edges, whole["weight"], resolution), surplus=F.sum("surplus"))
-        levels.append(level.drop("gain"))
+        levels.append(level.drop("surplus"))
         if step["surplus"] / whole["weight"] <= min_gain:
             break
         edges = _contract(edges, level)

@@ -10,6 +10,7 @@ from viewmart.operators.timeline import with_neighbor, with_running_total
 from viewmart.workspace import materialize
 
 SESSION_GAP_SECONDS = 1800
+BUSY_VIEWS = 10_000
 BURST_SECONDS = 3600
 BURST_VIEWS = 10
 
@@ -23,38 +24,48 @@ def distinct_views(events: DataFrame) -> DataFrame:
     )
 
 
-def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Each visitor's sittings: runs of views with at most ``gap_seconds`` between one and the next.
+def _with_session_start(spans: DataFrame, first: str, last: str, gap_seconds: int) -> DataFrame:
+    """Add to each of a visitor's spans of time, from ``first`` to ``last``, the start of its sitting."""
+    in_order = Window.partitionBy("visitor_id").orderBy(first)
+    continues = F.col(first) <= shifted(F.lag(last).over(in_order), gap_seconds)
+    marked = spans.withColumn("started_at", F.when(continues, None).otherwise(F.col(first)))
+    return marked.withColumn("started_at", F.max("started_at").over(in_order))
 
-    Views within one slice of time no longer than the gap always share a sitting. Sittings are therefore found among
-    a visitor's slices, of which there are few even for a kiosk that never rests, and then joined back to the views.
-    """
-    views = materialize(distinct_views(events)).withColumn("slice", slice_start("at", gap_seconds))
-    slices = views.groupBy("visitor_id", "slice").agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    in_order = Window.partitionBy("visitor_id").orderBy("slice")
-    continues = F.col("first") <= shifted(F.lag("last").over(in_order), gap_seconds)
-    starts = slices.withColumn("start", F.when(continues, None).otherwise(F.col("first"))).select(
-        "visitor_id", "slice", F.max("start").over(in_order).alias("started_at")
-    )
-    per_media = (
-        look_up(views, starts, ["visitor_id", "slice"])
-        .groupBy("visitor_id", "started_at", "media_id")
-        .agg(
-            F.min("at").alias("first"),
-            F.max("at").alias("last"),
-            F.count("*").alias("views"),
-            F.max("percent_viewed").alias("best_percent"),
-        )
+
+def _summarize_sessions(views: DataFrame) -> DataFrame:
+    session = ["visitor_id", "started_at"]
+    per_media = aggregate(
+        views, [*session, "media_id"], first_at="min(at)", last_at="max(at)", n="count(*)", best="max(percent_viewed)"
     )
-    return per_media.groupBy("visitor_id", "started_at").agg(
-        F.max("last").alias("ended_at"),
-        F.sum("views").alias("views"),
-        F.count("*").alias("media"),
-        F.min(F.when(F.col("first") == F.col("started_at"), F.col("media_id"))).alias("entry_media_id"),
-        F.max("best_percent").alias("best_percent"),
+    return aggregate(
+        per_media,
+        session,
+        ended_at="max(last_at)",
+        views="sum(n)",
+        media="count(*)",
+        entry_media_id="min(media_id) FILTER (WHERE first_at = started_at)",
+        best_percent="max(best)",
     )
 
 
+def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, busy_views: int = BUSY_VIEWS) -> DataFrame:
+    """Each visitor's sittings: runs of views with at most ``gap_seconds`` between one and the next.
+
+    A visitor with up to ``busy_views`` views is handled in one task, after a single shuffle. A busier one's views are
+    never brought together: those within a slice of time as long as the gap always share a sitting, so sittings are
+    found among the slices, which the calendar bounds, and joined back to the views. Both ways give the same result.
+    """
+    views = materialize(distinct_views(events))
+    busy = materialize(views.groupBy("visitor_id").count().where(F.col("count") > busy_views))
+    ordinary = _with_session_start(look_up(views, busy, "visitor_id", "left_anti"), "at", "at", gap_seconds)
+
+    key = ["visitor_id", "slice"]
+    sliced = look_up(views, busy, "visitor_id", "left_semi").withColumn("slice", slice_start("at", gap_seconds))
+    slices = aggregate(sliced, key, opens="min(at)", closes="max(at)")
+    restless = look_up(sliced, _with_session_start(slices, "opens", "closes", gap_seconds), key)
+    return _summarize_sessions(ordinary).unionByName(_summarize_sessions(restless))
+
+
 def journeys(events: DataFrame) -> DataFrame:
     """One row each time a visitor's view of video ``source`` is directly followed by one of another, ``target``."""
     views = distinct_views(events).selectExpr("visitor_id", "at", "media_id AS target")
