@@ -97,7 +97,8 @@ def test_hourly_views_are_emitted_only_when_they_change(spark, tables, shuffled_
     changes = batches.BatchLog(spark, tmp_path / "hours", monitors.HOURLY_VIEWS)
     replay_twice(monitors.count_hourly_views, [shuffled_events], tables.registry, changes)
     assert_matches_sql(changes.latest(["media_id", "hour_start"]), tables.folder, streams.STREAM_HOURLY_VIEWS_SQL)
-    assert set(bag(changes.read().drop("batch")).values()) == {1}
+    emissions = changes.read().groupBy(*monitors.HOURLY_VIEWS.names).count()
+    assert emissions.select("count").distinct().collect() == [(1,)]
 
 
 def test_deliveries_that_span_batches_are_counted_once(spark, tables, shuffled_events, replay_twice, tmp_path):
