@@ -8,15 +8,13 @@ import pyarrow
 from pyspark.sql import DataFrame, Row
 
 from viewmart.queries.shared_sql import EVENTS
-from viewmart.sources.tables import TABLE_SCHEMAS
 
 
 def run_sql(data_dir: str, statement: str) -> pyarrow.Table:
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pyarrow.table(connection.sql(statement))
 
 

@@ -52,6 +52,16 @@ class Folder:
         """Create an empty marker file, and the folder if need be."""
         self._files.create((self / marker)._hadoop_path, True).close()
 
+    def write_file(self, name: str, content: bytes) -> "Folder":
+        """Write a small file into the folder, and return its path."""
+        file = self / name
+        stream = self._files.create(file._hadoop_path, True)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return file
+
     def is_marked(self, marker: str) -> bool:
         return (self / marker).exists()
 

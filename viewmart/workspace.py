@@ -1,13 +1,19 @@
 """Scratch space on storage that every executor can reach.
 
 Intermediate results are written as Parquet below the folder named by ``spark.checkpoint.dir``. That cuts their
-lineage, outlives any executor, and gives the optimizer their real size for its choice of join.
+lineage, outlives any executor, and gives the optimizer their real size for its choice of join. Only a session that
+runs in a single process may leave the setting out; it then gets a temporary folder.
 """
 
+import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -15,42 +21,54 @@ from viewmart.sources.filesystem import Folder
 
 _OWN_FOLDER_NAME = f"viewmart-{uuid.uuid4().hex}"
 
+_step_names: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_temporary: ContextVar[list[DataFrame] | None] = ContextVar("temporary", default=None)
+
 
 @cache
 def _local_fallback() -> str:
     return tempfile.mkdtemp(prefix="viewmart-")
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for data which all its executors need."""
     context = spark.sparkContext
     if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return shared.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return _local_fallback()
 
 
 class _OwnFolder(Folder):
-    """The folder, named at random by this process, that holds all its scratch data. No other is ever removed."""
+    """The folder, named at random by this process, that holds all its scratch data, or one of the folders in it."""
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, f"{_shared_folder(spark)}/{_OWN_FOLDER_NAME}")
+    def __init__(self, spark: SparkSession, child: str = ""):
+        super().__init__(spark, f"{shared_folder(spark)}/{_OWN_FOLDER_NAME}/{child}")
 
     def remove(self) -> None:
         self._files.delete(self._hadoop_path, True)
 
 
+def _new_name(label: str) -> str:
+    return f"{label}-{uuid.uuid4().hex[:12]}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A scratch path that has not been used before."""
-    return f"{_OwnFolder(spark).path}/{label}-{uuid.uuid4().hex[:12]}"
+    return _OwnFolder(spark, _new_name(label)).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scan, for results that are used repeatedly or fed to a loop."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "step")
+    spark, name = rows.sparkSession, _new_name("step")
+    path = _OwnFolder(spark, name).path
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    step = spark.read.schema(rows.schema).parquet(path)
+    _step_names[step] = name
+    if (made := _temporary.get()) is not None:
+        made.append(step)
+    return step
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -60,6 +78,42 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     return stored, observation.get
 
 
+def discard(*steps: DataFrame) -> None:
+    """Remove the files of results of :func:`materialize` that nothing reads any more. Other frames are ignored."""
+    for step in steps:
+        if name := _step_names.pop(step, None):
+            _OwnFolder(step.sparkSession, name).remove()
+
+
+@contextmanager
+def _collecting(made: list[DataFrame] | None) -> Iterator[None]:
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Discard, at the end of the block, everything that was materialized in it."""
+    made: list[DataFrame] = []
+    try:
+        with _collecting(made):
+            yield
+    finally:
+        discard(*made)
+
+
+def materialize_outcome(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and discard the steps that it took to get there."""
+    outer = _temporary.get()
+    with temporary_steps():
+        outcome = compute()
+        with _collecting(outer):
+            return materialize(outcome)
+
+
 def release(spark: SparkSession) -> None:
     """Remove the scratch data that this process wrote. DataFrames that read it can no longer be used."""
     _OwnFolder(spark).remove()
