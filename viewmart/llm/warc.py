@@ -119,9 +119,9 @@ def write(heads: DataFrame, chunks: DataFrame, folder: str, file_bytes: int = 1
     """Write records to ``.warc.gz`` files in a ``folder`` without data. Returns each ``file`` with its ``records``.
 
     ``heads`` has a row per record: ``record_id``, ``head`` (all bytes before the payload) and ``has_payload``.
-    ``chunks`` has at least one row for each: ``record_id``, ``chunk_no`` (from 0) and ``data``. Each record is a gzip
-    member of the given ``level``, and a file is closed once it has ``file_bytes``. Records are dealt by their id, so a
-    task that is run again writes the same files again.
+    ``chunks`` has at least one row for each: ``record_id``, ``chunk_no`` (from 0) and ``data``; a repeated chunk
+    counts once. Each record is a gzip member of the given ``level``, and a file is closed once it has ``file_bytes``.
+    Records are dealt by their id, so a task that is run again writes the same files again.
     """
     target = Folder(prepare(heads.sparkSession), folder)
     if target.has_data():
@@ -137,8 +137,8 @@ def write(heads: DataFrame, chunks: DataFrame, folder: str, file_bytes: int = 1
             with files.create(file) as output:
                 for record in chain([first], records):
                     member = zlib.compressobj(level, wbits=_GZIP_FORMAT)
-                    for _, data in record:
-                        output.write(member.compress(data))
+                    for _, copies in groupby(record, itemgetter(1)):
+                        output.write(member.compress(next(copies)[2]))
                     output.write(member.compress(_RECORD_END) + member.flush())
                     written += 1
                     if output.tell() >= file_bytes:
@@ -150,7 +150,7 @@ def write(heads: DataFrame, chunks: DataFrame, folder: str, file_bytes: int = 1
         .join(heads.hint("merge"), "record_id")
         .where("has_payload OR chunk_no = 0")
         .sortWithinPartitions("record_id", "chunk_no")
-        .selectExpr("record_id", "concat(if(chunk_no = 0, head, X''), if(has_payload, data, X'')) AS data")
+        .selectExpr("record_id", "chunk_no", "if(chunk_no = 0, head, X'') || if(has_payload, data, X'') AS data")
     )
     with freeing_shuffles(heads.sparkSession):
         return materialize(ordered.mapInArrow(write_files, "file string, records long"))
