@@ -48,12 +48,11 @@ def test_character_grams_stay_within_words():
 
 
 @pytest.mark.parametrize("bound", [{"max_documents": 7}, {"max_bytes": 75}])
-def test_the_sample_is_bounded_and_the_same_for_any_partitioning(spark, monkeypatch, bound):
-    monkeypatch.setattr(quality, "fit", lambda texts, *_: texts.to_pylist())
+def test_the_sample_is_bounded_and_the_same_for_any_partitioning(spark, bound):
     docs = spark.createDataFrame([(n, f"text {n:04d}") for n in range(100)], DOCS)
     labels = docs.selectExpr("doc_id", "1 AS label")
-    one, other = (quality.train(docs.repartition(n), labels, quality.Training(**bound)) for n in (1, 5))
-    assert one == other and len(one) == 7
+    one, other = (quality.draw_sample(docs.repartition(n), labels, quality.Training(**bound)) for n in (1, 5))
+    assert by_id(one) == by_id(other) and one.count() == 7
 
 
 def test_repeated_and_null_ids_and_other_columns(spark, classifier):

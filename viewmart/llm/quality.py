@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmart.llm.arrays import run_starts
@@ -119,27 +119,35 @@ def fit(texts: pa.Array, labels: Sequence[int], training: Training = Training())
     return Classifier(embeddings, weights, biases)
 
 
-def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> Classifier:
-    """Fit a classifier on a sample of the ``docs`` that have a ``label`` of 0 or 1 in ``labels``.
+def draw_sample(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of a bounded sample of the ``docs`` that ``labels`` marks 0 or 1.
 
-    Other labels and null ids are ignored. An id with both labels counts as 0, and all rows of an id are sampled
-    together. Without any labelled document, every text scores 0.5.
+    Other labels and null ids are ignored. An id with both labels counts as 0, and all rows of an id are drawn together.
     """
-    spark = prepare(docs.sparkSession)
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(make_valid_utf8(text), '') AS text")
+    texts = docs.selectExpr("doc_id", "coalesce(make_valid_utf8(text), '') AS text")
     known = aggregate(labels.where("label IN (0, 1)"), ["doc_id"], label="int(min(label))")
-    sizes = aggregate(texts, ["doc_id"], size="sum(octet_length(text) + 1)")
-    drawn = sizes.join(known, "doc_id").orderBy(F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id")
-
-    chosen, room = [], training.max_bytes
-    for doc_id, size, label in drawn.limit(training.max_documents).collect():
-        if size <= room:
-            chosen.append({"doc_id": doc_id, "label": label})
-            room -= size
-    wanted = pa.Table.from_pylist(chosen, pa.schema({"doc_id": pa.int64(), "label": pa.int32()}))
-    sample = texts.join(F.broadcast(spark.createDataFrame(wanted)), "doc_id").toArrow()
-    sample = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return fit(sample["text"].combine_chunks(), sample["label"].to_pylist(), training)
+    sizes = aggregate(texts, ["doc_id"], size="sum(octet_length(text) + 1)").where(f"size <= {training.max_bytes}")
+    order = [F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id"]
+    drawn = sizes.join(known, "doc_id").orderBy(*order).limit(training.max_documents)
+    chosen = drawn.withColumn("size", F.sum("size").over(Window.orderBy(*order))).where(f"size <= {training.max_bytes}")
+    return texts.join(F.broadcast(chosen.drop("size")), "doc_id")
+
+
+def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> Classifier:
+    """Fit a classifier on :func:`draw_sample`, in a task. Without any labelled document, every text scores 0.5."""
+    prepare(docs.sparkSession)
+
+    def fit_sample(sample: pa.Table) -> pa.Table:
+        ordered = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        fitted = fit(ordered["text"].combine_chunks(), ordered["label"].to_pylist(), training)
+        return pa.table({name: [part.tobytes()] for name, part in fitted._asdict().items()})
+
+    schema = ", ".join(f"{name} binary" for name in Classifier._fields)
+    fitted = draw_sample(docs, labels, training).groupBy().applyInArrow(fit_sample, schema).toArrow()
+    if not len(fitted):
+        return fit(pa.array([], pa.string()), [], training)
+    embeddings, weights, biases = (np.frombuffer(part[0].as_buffer(), np.float32) for part in fitted.columns)
+    return Classifier(embeddings.reshape(-1, training.dimensions), weights.reshape(_LABELS, -1), biases)
 
 
 def _probabilities(texts: pa.Array, leanings: np.ndarray, biases: np.ndarray) -> np.ndarray:
