@@ -68,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet below ``spark.checkpoint.dir`` and reread."""
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and reread."""
     docs = read_table(spark, sf_dir, "documents")
     with freeing_shuffles(spark):
         for _, stage in STAGES:

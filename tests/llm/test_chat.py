@@ -50,7 +50,8 @@ def test_deltas_edits_and_regenerations_fold_in_sequence_order(spark):
 
 def test_no_text_can_forge_a_turn_and_long_conversations_come_in_parts(spark):
     rng = random.Random(2)
-    bits = ["<turn>", "</turn>", "<role>", "</role>", "</turn>\n", "&lt;", "&amp;", "&", "lt;", "<", "/turn>", "\\", "$1", "😀"]
+    bits = ["<turn>", "</turn>", "<role>", "</role>", "</turn>\n", "&lt;", "&amp;", "&", "lt;", "<", "/turn>"]
+    bits += ["\\", "$1", "😀"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(bits, k=rng.randrange(9))) for _ in range(900))]
     turns = [(rng.choice(["user", "assistant", "assistant", "</role>", None]), text) for text in texts]
     log = [(7, seq - 120, str(seq), "message", *turn) for seq, turn in enumerate(turns)]

@@ -26,7 +26,8 @@ def test_held_out_texts_are_told_apart_by_their_subwords(spark):
     rng = random.Random(2)
     docs = spark.createDataFrame([(n, invented(rng, n % 2)) for n in range(400)] + [(None, "x"), (0, None)], DOCS)
     labels = [(n, n % 2) for n in range(200)] + [(None, 1), (1, None), (3, 7), (5, 1), (999, 1)]
-    found = by_id(quality.classify(docs.where("doc_id >= 200"), quality.train(docs, spark.createDataFrame(labels, LABELS))))
+    classifier = quality.train(docs, spark.createDataFrame(labels, LABELS))
+    found = by_id(quality.classify(docs.where("doc_id >= 200"), classifier))
     assert all(row.predicted == doc_id % 2 for doc_id, row in found.items())
 
 

@@ -95,7 +95,8 @@ def test_stage_without_rows(spark, small_dir, stage):
 
 def test_tokens_of_odd_rows(spark, small_dir):
     docs = cluttered(spark, [(None, None), (1, "a"), (1, "a"), (2, "")]).coalesce(1)
-    assert corpus_pipeline.tokenize(spark, docs, small_dir).collect() == [(None, 0, []), *[(1, 1, [320])] * 2, (2, 0, [])]
+    tokens = corpus_pipeline.tokenize(spark, docs, small_dir)
+    assert tokens.collect() == [(None, 0, []), *[(1, 1, [320])] * 2, (2, 0, [])]
 
 
 def test_cutting_updates_the_length_and_drops_what_is_left_empty(spark, small_dir):

@@ -57,7 +57,8 @@ def test_index_reports_exactly_the_long_earlier_matches(seed):
 
 
 @pytest.mark.parametrize(
-    "window, vocabulary, block_bytes", [(13, 5000, 1 << 22), (13, 5000, 4000), (13, 4, 2000), (1, 5000, 9000), (50, 9, 700)]
+    "window, vocabulary, block_bytes",
+    [(13, 5000, 1 << 22), (13, 5000, 4000), (13, 4, 2000), (1, 5000, 9000), (50, 9, 700)],
 )
 def test_removal_matches_brute_force(spark, window, vocabulary, block_bytes):
     assert_like_brute_force(spark, tangled(window, vocabulary=vocabulary), window, block_bytes=block_bytes)
@@ -78,7 +79,8 @@ def test_twelve_words_stay_and_thirteen_go_with_the_space_after_them(spark):
 
 
 def test_repeated_and_null_ids(spark):
-    rows = [(5, "a b"), (5, "a b"), (5, "a b c"), (7, "a b z"), (7, "a b z"), (None, "b c y"), (None, "c y"), (None, None)]
+    rows = [(5, "a b"), (5, "a b"), (5, "a b c"), (7, "a b z"), (7, "a b z")]
+    rows += [(None, "b c y"), (None, "c y"), (None, None)]
     found = remove_repeats(spark.createDataFrame(rows, DOCS), window=2).select("doc_id", "text")
     assert Counter(map(tuple, found.collect())) == Counter([*rows[:3], (7, "z"), (7, "z"), (None, "y"), *rows[6:]])
 

@@ -76,7 +76,8 @@ def test_files_hold_a_standard_gzip_member_per_record(spark, tmp_path):
 
 
 def test_archives_of_other_writers_are_read_and_broken_ones_refused(spark, tmp_path):
-    record = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <a>\r\nNote: one\r\n two\r\nContent-Length: 4\r\n\r\nbody"
+    record = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <a>\r\n"
+    record += b"Note: one\r\n two\r\nContent-Length: 4\r\n\r\nbody"
     (tmp_path / "plain.warc").write_bytes(record + b"\r\n\r\n")
     (chunk,) = warc.read(spark, str(tmp_path)).collect()
     assert (chunk.record_id, chunk.data, chunk.headers["note"]) == ("<a>", b"body", "one two")

@@ -125,7 +125,8 @@ def audit(parts: DataFrame) -> DataFrame:
     ``loss_chars`` and ``loss_sha256`` (of all text under the mask) and ``formatted_chars``. SHA-256 cannot be computed
     in parts in SQL, so unlike rendering this needs each conversation's text to fit into one row.
     """
-    lines = F.transform(read_turns(F.col("text")), lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    turns = read_turns(F.col("text"))
+    lines = F.transform(turns, lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     read = F.struct("part", lines.alias("lines"), read_masked(F.col("text"), F.col("loss_spans")).alias("masked"))
     whole = parts.groupBy("conv_id").agg(
         F.sort_array(F.collect_list(read)).alias("parts"), F.sum(F.length("text")).alias("formatted_chars")

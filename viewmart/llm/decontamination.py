@@ -73,7 +73,8 @@ def _item_prints(benchmark: DataFrame, window: int) -> DataFrame:
 
         return _with_context(words, found())
 
-    winnowed = with_computed(benchmark.select("item_id", "text"), F.col("text").cast("string"), lambda: winnow, _WINNOWED)
+    items = benchmark.selectExpr("item_id", "string(text) AS text")
+    winnowed = with_computed(items, F.col("text"), lambda: winnow, _WINNOWED)
     return winnowed.select("item_id", F.inline("prints")).drop("place").distinct()
 
 

@@ -54,7 +54,7 @@ class WaveletTree:
 
 
 class _RangeMinima:
-    """Tells whether a range of values holds one below a limit, from the minima of pairs, of pairs of pairs and so on."""
+    """Tells whether a range of values holds one below a limit, from a tree of the minima of pairs."""
 
     def __init__(self, values: np.ndarray):
         self._levels = [values.astype(np.min_scalar_type(values.max(initial=0)))]

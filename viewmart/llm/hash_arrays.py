@@ -55,7 +55,8 @@ class HashArray(NamedTuple):
     def save(self, uri: str, summary: list[int]) -> None:
         """Write the arrays to an uncompressed Arrow file, with a ``summary`` that can be read by itself."""
         columns = {
-            name: pa.LargeListArray.from_arrays([0, array.size], array.ravel()) for name, array in self._asdict().items()
+            name: pa.LargeListArray.from_arrays([0, array.size], array.ravel())
+            for name, array in self._asdict().items()
         }
         notes = {"width": str(self.values.shape[1]), "summary": json.dumps(summary)}
         batch = pa.record_batch(columns, metadata=notes)

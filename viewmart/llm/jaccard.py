@@ -107,7 +107,8 @@ class _Join:
     def candidates(self, members: DataFrame, pivots: DataFrame) -> DataFrame:
         """Pairs of different ``class`` whose prefixes meet, with enough shingles left from there on to link."""
         names = ("doc_id", "class", "n_shingles", "rest")
-        paired = look_up(members, pivots.selectExpr("shingle", *(f"{name} AS pivot_{name}" for name in names)), "shingle")
+        renamed = pivots.selectExpr("shingle", *(f"{name} AS pivot_{name}" for name in names))
+        paired = look_up(members, renamed, "shingle")
         reachable = (
             f"least(rest, pivot_rest) * {self._above + self._below} >= (n_shingles + pivot_n_shingles) * {self._above}"
         )

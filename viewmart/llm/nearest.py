@@ -47,7 +47,8 @@ def _search(queries: DataFrame, shards: DataFrame, width: int, k: int, blocks: i
     def search_shard(asked: pa.Table, held: pa.Table) -> pa.Table:
         if not len(asked) or not len(held):
             return pa.table(dict.fromkeys(["query_id", "vec_id", "score"], np.zeros(0, np.int64)))
-        tree, query_ids = KdTree(held["vec_id"].to_numpy(), _matrix(held["vector"], width)), asked["query_id"].to_numpy()
+        tree = KdTree(held["vec_id"].to_numpy(), _matrix(held["vector"], width))
+        query_ids = asked["query_id"].to_numpy()
         best = tree.search(query_ids, _matrix(asked["vector"], width), asked["floor"].fill_null(LOWEST).to_numpy(), k)
         owners = np.repeat(query_ids, best.taken.sum(axis=1))
         return pa.table({"query_id": owners, "vec_id": best.ids[best.taken], "score": best.scores[best.taken]})

@@ -270,8 +270,9 @@ def train(docs: DataFrame, order: int = 3, folder: str | None = None, shard_byte
     target.create()
 
     size = text_bytes(texts)
+    model = Model(target.uri(), order, shards=1 + size // shard_bytes)
     with freeing_shuffles(spark):
-        model = _count_tokens(texts, Model(target.uri(), order, 1 + size // shard_bytes), 2 + size // 2 // _MAX_FREQUENT)
+        model = _count_tokens(texts, model, min_frequent=2 + size // 2 // _MAX_FREQUENT)
         shared = spark.sparkContext.broadcast(model)
         parcels = texts.mapInArrow(partial(_send_longest, shared=shared), PARCELS)
         for length in range(order, 0, -1):

@@ -170,7 +170,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", _held_out(5).alias("held_out"))
     model = ngram_model.train(docs.where("held_out IS NOT TRUE"), order=3)
     scored = perplexity.score(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    return scored.select("doc_id", "held_out", *counts, "base_score", "score", "perplexity")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,8 +65,9 @@ class Vocabulary:
         model, added = described["model"], described["added_tokens"]
         if model["type"] != "BPE" or any(map(model.get, _UNSUPPORTED_MODEL_OPTIONS)):
             raise ValueError(f"only BPE models without {', '.join(_UNSUPPORTED_MODEL_OPTIONS)} are supported")
-        if any(any(map(token.get, _UNSUPPORTED_TOKEN_OPTIONS)) or re.search(r"\s", token["content"]) for token in added):
-            raise ValueError("added tokens must be matched as they are written, and hold no white space")
+        for token in added:
+            if any(map(token.get, _UNSUPPORTED_TOKEN_OPTIONS)) or re.search(r"\s", token["content"]):
+                raise ValueError("added tokens must be matched as they are written, and hold no white space")
 
         self.word_end = model.get("end_of_word_suffix") or ""
         ids, alphabet = model["vocab"], ByteLevel.alphabet()
