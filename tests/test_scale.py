@@ -15,6 +15,7 @@ from viewmart import workspace
 from viewmart.operators.keyed import look_up, top_per_group
 from viewmart.queries import audience, dashboard, ingestion, quality
 from viewmart.session import DEFAULT_SETTINGS, configure, sized_defaults
+from viewmart.sources.tables import Tables
 
 ROWS = 60_000
 
@@ -70,6 +71,27 @@ def test_the_daily_trend_reads_only_the_columns_it_needs_and_parses_each_time_on
     assert text.count("RLIKE") == 1
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        lambda spark, folder: Tables(spark, folder).fact(),
+        dashboard.top_countries,
+        audience.new_and_returning_visitors,
+        audience.weekly_cohort_retention,
+        audience.rolling_active_visitors,
+    ],
+)
+def test_events_are_reduced_before_their_one_join_with_a_large_registry(spark, skewed, small_dir, query):
+    _, below_join = plan(query(spark, small_dir)).split("\n\n")[0].split("Join")
+    assert "Aggregate" in below_join.partition("Scan")[0]
+
+
+@pytest.mark.parametrize("query", [dashboard.kpi_summary, audience.engagement_cube])
+def test_fact_and_visitors_come_from_one_stored_reduction_of_the_events(spark, small_dir, query):
+    folders = {Path(file).parent.name for file in query(spark, small_dir).inputFiles() if "media_" not in file}
+    assert len(folders) == 1 and folders.pop().startswith("step-")
+
+
 def test_an_incremental_load_broadcasts_the_cursors_and_not_the_events(spark, medium_dir):
     text = plan(ingestion.incremental_event_load(spark, medium_dir))
     assert "BuildRight" in text and "BuildLeft" not in text

@@ -13,7 +13,8 @@ from viewmart.operators.star import merge_facts
 from viewmart.plans import ingest
 from viewmart.schemas import CURSORS, FACT
 from viewmart.sources import json_files
-from viewmart.sources.parquet_table import ParquetTable, StateTable
+from viewmart.sources.parquet_table import KeyedTable, ParquetTable, StateTable
+from viewmart.sources.raw_zone import RawZone
 
 TWO_DAYS = [("007", "v1", MARCH_16, 0.5), ("007", "v1", MARCH_17, 0.5), ("007", "v1", None, 0.5)]
 
@@ -110,6 +111,7 @@ def test_a_rerun_replaces_only_that_videos_snapshot_of_that_day(spark, lake):
     landed = lake.raw.snapshots().select("media_id", "ingest_date", "play_count")
     assert bag(landed) == bag([("m1", MARCH_17, 1), ("m1", MARCH_18, 4), ("m2", MARCH_18, 3)])
     assert files_below(lake.raw.snapshot_folder.path) == files
+    assert sum(len(path.read_text().splitlines()) for path in files) == 3
     assert lake.report("failed_lookups").select("media_id", "problem").collect() == [("m2", "empty_body")]
 
 
@@ -130,3 +132,38 @@ def test_archived_bodies_are_unchanged(spark, tmp_path):
     assert {path.read_text("utf-8") for path in (root / "007" / f"date={MARCH_18}").iterdir()} == set(bodies[:2])
     rows = json_files.read_event_files(spark, root).select("media_id", "ingest_date", "ip", "corrupt")
     assert bag(rows) == bag([("007", MARCH_18, "é", False), ("007", MARCH_18, None, True)])
+
+
+def test_small_upserts_into_a_large_table_write_little(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path / "table", CURSORS, ["media_id"])
+    table.replace(spark.range(100_000).selectExpr("string(id) AS media_id", "sha1(string(id)) AS last_run"))
+    whole = sum(path.stat().st_size for path in files_below(tmp_path))
+    for number in range(10):
+        before = files_below(tmp_path)
+        table.upsert(frame(spark, [(str(number), "new"), (None, str(9 - number))], CURSORS))
+        assert sum(path.stat().st_size for path in files_below(tmp_path) - before) < whole / 500
+    assert len({path.parent for path in files_below(tmp_path)}) <= 5 and table.read().count() == 100_001
+    assert bag(table.read().where("length(last_run) < 9")) == bag([*((str(n), "new") for n in range(10)), (None, "0")])
+    table.replace(frame(spark, [("0", "only")], CURSORS))
+    assert table.read().collect() == [("0", "only")]
+
+
+def test_a_zone_remembers_its_number_of_buckets(spark, tmp_path):
+    RawZone(spark, tmp_path, media_buckets=7).append_events(samples.events(spark))
+    assert RawZone(spark, tmp_path).events(media_id="m1").count() == 5
+    with pytest.raises(ValueError, match="7 media buckets"):
+        RawZone(spark, tmp_path, media_buckets=4).events(media_id="m1")
+
+
+def test_importing_an_archive_again_adds_nothing_and_corrupt_snapshots_show(spark, lake, tmp_path):
+    root = tmp_path / "archive"
+    json_files.write_event_files(samples.responses(spark).pages.coalesce(1), root)
+    json_files.write_snapshot_files(samples.snapshots(spark).coalesce(1), root)
+    # Cut off on purpose, here and below.
+    (root / "metadata" / "m2" / f"date={MARCH_17}" / "metadata.json").write_text('{"title": "x", "play')
+    for _ in range(2):
+        ingest.import_archive(lake, str(root))
+    assert bag(lake.raw.inventory().groupBy("is_event").count()) == bag([(True, 10), (False, 2)])
+    assert lake.report("corrupt_files").collect() == [("snapshot", "m2", MARCH_17)]
+    min(files_below(lake.raw.snapshot_folder.path)).with_name("part-cut").write_text('{"media_id": "m1", "ti')
+    assert lake.raw.scan_snapshots().where("corrupt").select("media_id", "ingest_date").collect() == [(None, MARCH_16)]

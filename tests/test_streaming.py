@@ -1,6 +1,7 @@
 """Streaming jobs when rows arrive in no order and batches fail after their output was written."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,9 +9,10 @@ from pyspark.errors import StreamingQueryException
 from tests import samples
 from tests.samples import EVENTS, bag
 from tests.sql_check import assert_matches_sql
+from viewmart.plans.rebuild import rebuild_star
 from viewmart.queries import ingestion, streams
 from viewmart.schemas import PAGE_KEY
-from viewmart.sources.parquet_table import ParquetTable
+from viewmart.sources.parquet_table import KeyedTable, ParquetTable
 from viewmart.sources.tables import Tables
 from viewmart.streaming import batches, landing, monitors, star
 from viewmart.streaming.replay import Replay, scattered
@@ -68,13 +70,33 @@ def test_star_equals_a_rebuild_although_older_events_come_last(spark, lake, twic
     assert list(map(bag, lake.star.read())) == list(map(bag, samples.star(spark)))
 
 
+def test_refreshing_follows_a_rebuild_and_snapshots_that_arrive_alone(spark, lake, tmp_path):
+    def refresh(registry):
+        star.refresh_star(lake, samples.registry(spark, registry), f"{tmp_path}/state").awaitTermination()
+
+    def scratch_steps():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/step-*"))
+
+    steps = scratch_steps()
+    lake.raw.append_events(samples.events(spark, EVENTS[1:]))
+    refresh(samples.REGISTRY[:2])
+    rebuild_star(lake, samples.registry(spark))
+    lake.raw.append_events(samples.events(spark, EVENTS[:1]))
+    lake.raw.append_snapshots(samples.snapshots(spark, samples.SNAPSHOTS[:1]))
+    refresh(samples.REGISTRY)
+    lake.raw.append_snapshots(samples.snapshots(spark, samples.SNAPSHOTS[1:]))
+    refresh(samples.REGISTRY)
+    assert list(map(bag, lake.star.read())) == list(map(bag, samples.star(spark)))
+    assert scratch_steps() == steps
+
+
 def test_each_fetch_lands_once(tables, lake, replay_twice):
     replay_twice(landing.land_pages, [Replay(tables["event_pages"], scattered(PAGE_KEY, 2))], tables.registry, lake.raw)
     assert_matches_sql(lake.raw.events(), tables.folder, ingestion.INGEST_VISITOR_EVENTS_SQL)
 
 
 def test_details_may_come_long_before_their_stats(spark, tables, replay_twice, tmp_path):
-    dimension = ParquetTable(spark, tmp_path / "media", star.LIVE_MEDIA)
+    dimension = KeyedTable(spark, tmp_path / "media", star.LIVE_MEDIA, ["media_id"])
     by_run = scattered(["media_id", "run_at"], 2)
     replays = [Replay(tables["stats_responses"], by_run), Replay(tables["details_responses"], 1 - by_run)]
     replay_twice(star.refresh_media_dimension, replays, tables.registry, dimension)
@@ -88,15 +110,15 @@ def test_channel_days(spark, tables, shuffled_events, replay_twice, tmp_path):
 
 
 def test_visitor_profiles(spark, tables, shuffled_events, replay_twice, tmp_path):
-    changes = batches.BatchLog(spark, tmp_path / "profiles", monitors.VISITOR_PROFILES)
+    changes = batches.BatchLog(spark, tmp_path / "profiles", monitors.VISITOR_PROFILES, ["visitor_id"])
     replay_twice(monitors.track_visitors, [shuffled_events], tables.registry, changes)
-    assert_matches_sql(changes.latest(["visitor_id"]), tables.folder, streams.STREAM_VISITOR_STATE_SQL)
+    assert_matches_sql(changes.latest(), tables.folder, streams.STREAM_VISITOR_STATE_SQL)
 
 
 def test_hourly_views_are_emitted_only_when_they_change(spark, tables, shuffled_events, replay_twice, tmp_path):
-    changes = batches.BatchLog(spark, tmp_path / "hours", monitors.HOURLY_VIEWS)
+    changes = batches.BatchLog(spark, tmp_path / "hours", monitors.HOURLY_VIEWS, ["media_id", "hour_start"])
     replay_twice(monitors.count_hourly_views, [shuffled_events], tables.registry, changes)
-    assert_matches_sql(changes.latest(["media_id", "hour_start"]), tables.folder, streams.STREAM_HOURLY_VIEWS_SQL)
+    assert_matches_sql(changes.latest(), tables.folder, streams.STREAM_HOURLY_VIEWS_SQL)
     emissions = changes.read().groupBy(*monitors.HOURLY_VIEWS.names).count()
     assert emissions.select("count").distinct().collect() == [(1,)]
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from viewmart.functions.barrier import evaluated_once
 from viewmart.functions.time_text import instant, written_day
 from viewmart.operators.keyed import best_per_key, look_up
-from viewmart.schemas import DIM_VISITOR, FACT, FACT_KEY, MEDIA_ATTRIBUTES, MEDIA_KEY, VISITOR_KEY
+from viewmart.schemas import DIM_VISITOR, FACT, FACT_KEY, MEDIA_ATTRIBUTES, MEDIA_KEY, SIGHTINGS, VISITOR_KEY
 
 
 class Star(NamedTuple):
@@ -24,9 +24,15 @@ class Star(NamedTuple):
 TABLE_NAMES = ("dim_media", "dim_visitor", "fact_media_engagement")
 TABLE_KEYS = (MEDIA_KEY, VISITOR_KEY, FACT_KEY)
 
+_RECENCY = ("seen_at", "ip_address", "country")
+
 
 def tracked(rows: DataFrame, registry: DataFrame) -> DataFrame:
-    """The rows whose ``media_id`` is registered."""
+    """The rows whose ``media_id`` is registered.
+
+    A registry too large to broadcast makes this a shuffle, so reduce events to the smallest grain that still holds
+    the video first. Spark moves the join below that aggregate by itself if it can broadcast.
+    """
     return look_up(rows, registry, "media_id", "left_semi")
 
 
@@ -79,28 +85,33 @@ def build_dim_media(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy(*MEDIA_KEY).agg(*map(F.expr, latest))
 
 
-def _latest(sightings: DataFrame) -> DataFrame:
-    return best_per_key(sightings, VISITOR_KEY, ["seen_at", "ip_address", "country"])
+def _sighted(events: DataFrame) -> DataFrame:
+    return events.withColumns({"seen_at": instant("received_at"), "ip_address": F.col("ip")})
 
 
-def latest_sightings(events: DataFrame) -> DataFrame:
-    """Address, country and time (``seen_at``) of each visitor's latest event.
+def latest_of(sightings: DataFrame, *finer: str) -> DataFrame:
+    """Each visitor's latest sighting, per any ``finer`` columns.
 
     Malformed times lose to valid ones; ties go to the greater address, then country.
     """
-    return _latest(
-        events.select(
-            F.col("visitor_key").alias("visitor_id"),
-            F.col("ip").alias("ip_address"),
-            "country",
-            instant("received_at").alias("seen_at"),
-        )
-    )
+    return best_per_key(sightings.select(*SIGHTINGS.names, *finer), [*VISITOR_KEY, *finer], _RECENCY)
+
+
+def latest_sightings(events: DataFrame, *finer: str) -> DataFrame:
+    """Address, country and time (``seen_at``) of each visitor's latest event, per any ``finer`` columns."""
+    return latest_of(_sighted(events).withColumnRenamed("visitor_key", "visitor_id"), *finer)
+
+
+def daily_views(events: DataFrame) -> DataFrame:
+    """The fact, with the latest sighting among each row's events: all that the fact and the visitors need of them."""
+    views = as_engagement(_sighted(events), *_RECENCY).groupBy(*FACT_KEY)
+    reduced = views.agg(F.max("watched_percent").alias("watched_percent"), F.max(F.struct(*_RECENCY)).alias("latest"))
+    return reduced.select(*FACT.names, "latest.*")
 
 
-def merge_sightings(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The latest sightings of two sets of events together."""
-    return _latest(current.unionByName(incoming))
+def star_of_views(views: DataFrame, dim_media: DataFrame) -> Star:
+    """All three tables, given :func:`daily_views`."""
+    return Star(dim_media, latest_of(views).select(*DIM_VISITOR.names), views.select(*FACT.names))
 
 
 def build_dim_visitor(events: DataFrame) -> DataFrame:

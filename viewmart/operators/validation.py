@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.functions.barrier import evaluated_once
@@ -13,15 +13,19 @@ from viewmart.operators.star import TABLE_KEYS, TABLE_NAMES, Star
 from viewmart.schemas import DELIVERY_KEY, FACT_KEY
 
 
-def split_by_faults(events: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The faultless events, and the others with their comma-separated ``reasons``. Together they are the input."""
-    faults = {
-        "untracked_media": F.isnull("registered"),
+def fault_reasons(**more_faults: Column) -> Column:
+    """The comma-separated reasons for which an event would spoil the star; empty if there is none."""
+    faults = more_faults | {
         "no_visitor": F.isnull("visitor_key"),
         "bad_time": written_day("received_at").isNull(),
         "bad_percent": ~F.col("percent_viewed").between(0, 1),
     }
-    reasons = F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items()))
+    return F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items()))
+
+
+def split_by_faults(events: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The faultless events, and the others with their comma-separated ``reasons``. Together they are the input."""
+    reasons = fault_reasons(untracked_media=F.isnull("registered"))
     marked = look_up(events, registry.select("media_id", F.lit(True).alias("registered")), "media_id", "left")
     tested = marked.select(*events.columns, evaluated_once(reasons).alias("reasons"))
     faultless = F.col("reasons") == ""

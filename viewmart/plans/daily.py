@@ -17,9 +17,10 @@ from viewmart.operators.quality import Verdict
 from viewmart.plans.ingest import ingest_events, ingest_metadata, land_events, save_cursors
 from viewmart.plans.publish import publish_lake
 from viewmart.plans.rebuild import rebuild_star, upsert_fact
+from viewmart.plans.resume import fetch_events
 from viewmart.session import run_together
 from viewmart.sources.lake import Lake, Target
-from viewmart.sources.service import Responses
+from viewmart.sources.service import DETAILS_PATH, STATS_PATH, Responses, Service, fetch_lookups
 
 log = logging.getLogger(__name__)
 
@@ -42,19 +43,45 @@ def _stage(name: str) -> Iterator[None]:
     log.info("stage '%s' finished in %.1f s", name, time.monotonic() - started)
 
 
-def run(lake: Lake, target: Target, registry: DataFrame, responses: Responses, today: date) -> RunOutcome:
+def _rebuild_and_publish(lake: Lake, target: Target, registry: DataFrame, today: date, quarantine: bool) -> Verdict:
+    with _stage("rebuild star"):
+        rebuild_star(lake, registry, quarantine)
+    with _stage("check and publish"):
+        return publish_lake(lake, target, today)
+
+
+def run_live(
+    lake: Lake,
+    target: Target,
+    registry: DataFrame,
+    service: Service,
+    today: date,
+    look_back: timedelta = timedelta(),
+    quarantine: bool = False,
+) -> Verdict:
+    """:func:`run` against the service itself. While a fetch is unfinished it raises, and nothing is published."""
+    run_at = datetime.now(UTC)
+    with _stage("ingest metadata"):
+        lookups = (fetch_lookups(service, registry, path, run_at) for path in (STATS_PATH, DETAILS_PATH))
+        ingest_metadata(lake, registry, *lookups)
+    with _stage("ingest events"):
+        fetch_events(lake, service, registry, run_at, look_back)
+    return _rebuild_and_publish(lake, target, registry, today, quarantine)
+
+
+def run(
+    lake: Lake, target: Target, registry: DataFrame, responses: Responses, today: date, quarantine: bool = False
+) -> RunOutcome:
     """Land metadata and events, rebuild the star, check it, and publish it if it passes.
 
     A stage that raises ends the run. A failed check does not raise: the outcome says so and the target is untouched.
+    With ``quarantine``, faulty events are set aside, so that a few of them cannot block publishing for good.
     """
     with _stage("ingest metadata"):
         snapshots = ingest_metadata(lake, registry, responses.stats, responses.details)
     with _stage("ingest events"):
         events = ingest_events(lake, registry, responses.pages)
-    with _stage("rebuild star"):
-        rebuild_star(lake, registry)
-    with _stage("check and publish"):
-        verdict = publish_lake(lake, target, today)
+    verdict = _rebuild_and_publish(lake, target, registry, today, quarantine)
 
     star = lake.star.read()
     counts = ["snapshots_landed", "events_landed", "fact_rows", "null_key_rows"]

@@ -14,7 +14,7 @@ from viewmart.operators.keyed import union_by_name
 from viewmart.operators.quality import Verdict, check_star
 from viewmart.operators.star import TABLE_NAMES, Star
 from viewmart.session import run_together
-from viewmart.sources.lake import Lake, Target
+from viewmart.sources.lake import Lake, Target, keep_figures
 from viewmart.sources.parquet_table import ParquetTable
 from viewmart.sources.star_store import Releases
 from viewmart.workspace import materialize
@@ -70,11 +70,18 @@ def check_lake(lake: Lake, today: date) -> Verdict:
 
 
 def publish_lake(lake: Lake, target: Target, today: date) -> Verdict:
-    """Check the working star and, only if it passes, copy the raw zone's new loads and the star to the target."""
+    """Check the working star and, only if it passes, copy the raw zone's new loads and the star to the target.
+
+    The star's quarantine goes with it. The report ``publication`` lists the target's folders that are obsolete now.
+    """
     verdict = check_lake(lake, today)
     if verdict.passed:
         loads = lake.raw.copy_to(target.raw)
-        log.info("published %s and %d raw loads", target.star.publish(lake.star.read()).root, loads)
+        held = lake.star.quarantine.read() if lake.star.quarantine.exists() else None
+        release = target.star.publish(lake.star.read(), held)
+        obsolete = target.star.expired() + target.raw.clear_superseded()
+        figures = {"release": release.root, "raw_loads_copied": loads, "may_be_deleted": obsolete}
+        keep_figures(lake.spark, lake.reports, "publication", figures)
     return verdict
 
 

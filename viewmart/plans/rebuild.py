@@ -7,31 +7,102 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewmart.functions.barrier import evaluated_once
 from viewmart.operators import cursors
-from viewmart.operators.keyed import replace_by_key
-from viewmart.operators.star import build_dim_visitor, build_fact, build_star, merge_facts, tracked
+from viewmart.operators.fetches import with_event_fields
+from viewmart.operators.keyed import look_up
+from viewmart.operators.star import (
+    build_dim_media,
+    build_dim_visitor,
+    build_fact,
+    daily_views,
+    latest_of,
+    merge_facts,
+    tracked,
+)
+from viewmart.operators.validation import fault_reasons
 from viewmart.plans.ingest import save_cursors
-from viewmart.schemas import CURSORS, EVENT_RECORD, VISITOR_KEY
-from viewmart.sources.lake import Lake
-from viewmart.sources.parquet_table import ParquetTable, no_rows
-from viewmart.workspace import materialize
+from viewmart.schemas import CURSORS, QUARANTINE
+from viewmart.session import run_together
+from viewmart.sources.lake import Lake, keep_figures
+from viewmart.sources.parquet_table import KeyedTable, ParquetTable, no_rows
+from viewmart.workspace import materialize, materialize_measured, temporary_steps
 
 log = logging.getLogger(__name__)
 
 
-def rebuild_star(lake: Lake, registry: DataFrame) -> dict[str, int]:
-    """Replace the working star by one built from all raw history. Returns the rows per table."""
-    # Two tables need the events, and parsing the JSON is the largest cost, so it is done once.
-    events = materialize(tracked(lake.raw.events(), registry).select("media_id", *EVENT_RECORD.names))
-    lake.star.replace(build_star(events, tracked(lake.raw.snapshots(), registry)))
-    counts = lake.star.row_counts()
-    log.info("star: %s", ", ".join(f"{name} {rows} rows" for name, rows in counts.items()))
+def rebuild_star(lake: Lake, registry: DataFrame, quarantine: bool = False) -> dict[str, int]:
+    """Replace the working star by one built from all raw history. Returns, and reports, the rows per table.
+
+    With ``quarantine``, faulty events are left out of the star and stored beside it, whole and with their reasons.
+    """
+    star, events = lake.star, lake.raw.events()
+
+    def write_visitors(views: DataFrame) -> None:
+        lake.sightings.replace(latest_of(views))
+        star.dim_visitor.replace(lake.sightings.read())
+
+    def write_from_events() -> None:
+        # Two tables need the events, and parsing the JSON is the largest cost, so they share one reduction.
+        accepted = events.where(fault_reasons() == "") if quarantine else events
+        views = materialize(tracked(daily_views(accepted), registry))
+        run_together(lake.spark, partial(star.fact.replace, views), partial(write_visitors, views))
+
+    def write_the_rest() -> None:
+        star.dim_media.replace(tracked(build_dim_media(lake.raw.snapshots()), registry))
+        if quarantine:
+            judged = with_event_fields(lake.raw.records()).withColumn("reasons", evaluated_once(fault_reasons()))
+            star.quarantine.replace(tracked(judged.where("reasons <> ''"), registry))
+        elif star.quarantine.exists():
+            star.quarantine.replace(no_rows(lake.spark, QUARANTINE))
+        lake.built_for.replace(registry)
+
+    with temporary_steps():
+        run_together(lake.spark, write_from_events, write_the_rest)
+    counts = star.row_counts()
+    keep_figures(lake.spark, lake.reports, "star", counts)
     return counts
 
 
+def apply_registry_change(lake: Lake, registry: DataFrame) -> DataFrame:
+    """Turn the star of the last rebuild into that of another ``registry``. Returns the ``visitor_id`` values affected.
+
+    Only the events of visitors who watched an added or dropped video are reduced again. The new list is recorded
+    last, so an interrupted change is simply applied again, and a finished one changes nothing more.
+    """
+    before, after = lake.built_for.read(), registry.select("media_id")
+    changed, found = materialize_measured(before.subtract(after).union(after.subtract(before)), videos=F.count("*"))
+    events = lake.raw.events()
+    if lake.star.quarantine.exists() and not lake.star.quarantine.read().isEmpty():
+        events = events.where(fault_reasons() == "")
+    viewers = materialize(tracked(events, changed).select("visitor_key").distinct())
+    affected = viewers.withColumnRenamed("visitor_key", "visitor_id")
+    if not found["videos"]:
+        return affected
+
+    def exchange(table: ParquetTable, keys: DataFrame, rows: DataFrame) -> None:
+        fresh = rows.select(*table.schema.names)
+        table.rewrite(lambda stored: look_up(stored, keys, keys.columns, "left_anti").unionByName(fresh))
+
+    with temporary_steps():
+        views = materialize(tracked(daily_views(look_up(events, viewers, "visitor_key", "left_semi")), registry))
+        sightings = materialize(latest_of(views))
+        added_media = build_dim_media(tracked(lake.raw.snapshots(), tracked(changed, registry)))
+        run_together(
+            lake.spark,
+            partial(exchange, lake.star.dim_media, changed, added_media),
+            partial(exchange, lake.star.fact, changed, tracked(views, changed)),
+            partial(exchange, lake.star.dim_visitor, affected, sightings),
+            partial(exchange, lake.sightings, affected, sightings),
+        )
+    lake.built_for.replace(after)
+    log.info("registry: %d videos added or dropped", found["videos"])
+    return affected
+
+
 def rebuild_fact(lake: Lake, registry: DataFrame) -> None:
     """Replace the fact alone by one built from all raw history. No date of the old one survives."""
-    lake.star.fact.replace(build_fact(tracked(lake.raw.events(), registry)))
+    lake.star.fact.replace(tracked(build_fact(lake.raw.events()), registry))
 
 
 def upsert_fact(fact: ParquetTable, events: DataFrame) -> list:
@@ -39,9 +110,9 @@ def upsert_fact(fact: ParquetTable, events: DataFrame) -> list:
     return fact.merge(build_fact(events), merge_facts)
 
 
-def upsert_visitors(dim_visitor: ParquetTable, events: DataFrame) -> None:
+def upsert_visitors(dim_visitor: KeyedTable, events: DataFrame) -> None:
     """Merge events that are newer than a stored visitor dimension into it: their visitors replace the stored ones."""
-    dim_visitor.merge(build_dim_visitor(events), partial(replace_by_key, key=VISITOR_KEY))
+    dim_visitor.upsert(build_dim_visitor(events))
 
 
 def load_events(lake: Lake, registry: DataFrame, source: DataFrame, now: datetime) -> None:

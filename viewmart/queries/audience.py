@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.operators import activity, affinity, audience, engagement
-from viewmart.operators.star import attributable, build_dim_visitor
+from viewmart.operators.star import daily_views, known, latest_of, tracked
 from viewmart.queries.shared_sql import EVENTS
 from viewmart.sources.tables import Tables
+from viewmart.workspace import materialize
+
+
+def _audiences(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
+    """The registered videos' distinct visitors, per any ``carried`` columns."""
+    tables = Tables(spark, data_dir)
+    return tracked(tables["raw_events"].select("media_id", "visitor_key", *carried).distinct(), tables.registry)
 
 
 def reprocess_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +48,8 @@ FROM by_site GROUP BY site"""
 def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engagement by channel, country and week with every subtotal, for drilling down."""
     tables = Tables(spark, data_dir)
-    visitors = build_dim_visitor(attributable(tables.tracked("raw_events")))
-    return engagement.cube(tables.known_fact(), visitors, tables.registry)
+    views = materialize(tracked(known(daily_views(tables["raw_events"])), tables.registry))
+    return engagement.cube(views, latest_of(views), tables.registry)
 
 
 ENGAGEMENT_CUBE_SQL = f"""
@@ -57,7 +64,7 @@ FROM known_fact JOIN homes USING (visitor_id) GROUP BY CUBE (channel, country, w
 
 def top_media_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three videos with the most visitors in each country."""
-    return engagement.top_media_per_country(Tables(spark, data_dir).tracked("raw_events"))
+    return engagement.top_media_per_country(_audiences(spark, data_dir, "country"))
 
 
 TOP_MEDIA_PER_COUNTRY_SQL = f"""
@@ -84,7 +91,7 @@ FROM known_fact, generate_series(5, 100, 5) marks(mark) WHERE watched_percent IS
 def trending_media(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five videos whose weekly audience grew most in each channel."""
     tables = Tables(spark, data_dir)
-    return engagement.trending(tables.known_fact(), tables.registry)
+    return engagement.trending(tables.known_fact_of_all_videos(), tables.registry)
 
 
 TRENDING_MEDIA_SQL = f"""
@@ -101,7 +108,7 @@ FROM gains WHERE gain > 0 QUALIFY place <= 5"""
 def new_and_returning_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's daily audience, split into first-time and returning visitors."""
     tables = Tables(spark, data_dir)
-    return audience.new_and_returning(tables.known_fact(), tables.registry)
+    return audience.new_and_returning(tables.known_fact_of_all_videos(), tables.registry)
 
 
 NEW_AND_RETURNING_VISITORS_SQL = f"""
@@ -115,7 +122,7 @@ FROM (SELECT *, min(date) OVER (PARTITION BY visitor_id) AS first_day FROM known
 def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many visitors of each weekly cohort come back, by the channel that first brought them."""
     tables = Tables(spark, data_dir)
-    return audience.cohort_retention(tables.known_fact(), tables.registry)
+    return audience.cohort_retention(tables.known_fact_of_all_videos(), tables.registry)
 
 
 WEEKLY_COHORT_RETENTION_SQL = f"""
@@ -132,7 +139,7 @@ FROM known_fact JOIN members USING (visitor_id) GROUP BY first_channel, cohort_w
 def rolling_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's distinct visitors over the last 1, 7 and 28 days, for every day with visitors."""
     tables = Tables(spark, data_dir)
-    return audience.rolling_active(tables.known_fact(), tables.registry)
+    return audience.rolling_active(tables.known_fact_of_all_videos(), tables.registry)
 
 
 ROLLING_ACTIVE_VISITORS_SQL = f"""
@@ -163,7 +170,7 @@ FROM audiences a JOIN audiences b ON a.channel < b.channel"""
 
 def co_viewed_media(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each video, the five others that most of its visitors also watched."""
-    return affinity.co_viewed(Tables(spark, data_dir).tracked("raw_events"))
+    return affinity.co_viewed(_audiences(spark, data_dir))
 
 
 _OVERLAPS = """
@@ -184,7 +191,7 @@ FROM pairs QUALIFY place <= 5"""
 
 def approx_similar_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of videos whose audiences overlap by a tenth or more, found without comparing every pair."""
-    return affinity.similar_audiences(Tables(spark, data_dir).tracked("raw_events"))
+    return affinity.similar_audiences(_audiences(spark, data_dir))
 
 
 APPROX_SIMILAR_AUDIENCES_SQL = f"""

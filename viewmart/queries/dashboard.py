@@ -3,22 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.operators import dashboard
-from viewmart.operators.star import Star, build_star
 from viewmart.plans.publish import export_dashboard
 from viewmart.queries.shared_sql import EVENTS, SNAPSHOTS
 from viewmart.sources.tables import Tables
 from viewmart.workspace import new_folder
 
 
-def _star(spark: SparkSession, data_dir: str) -> Star:
-    tables = Tables(spark, data_dir)
-    return build_star(tables.tracked("raw_events"), tables.tracked("media_snapshots"))
-
-
 def daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many visitors engaged with each video each day, and on which channel."""
-    star = _star(spark, data_dir)
-    return dashboard.daily_trend(star.fact, star.dim_media)
+    tables = Tables(spark, data_dir)
+    return dashboard.daily_trend(tables.fact(), tables.dim_media())
 
 
 DAILY_ENGAGEMENT_SQL = f"""
@@ -29,7 +23,7 @@ FROM fact LEFT JOIN latest_media USING (media_id) WHERE date IS NOT NULL GROUP B
 
 def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channels compared by plays, play rate and share of hours watched."""
-    return dashboard.channel_performance(_star(spark, data_dir).dim_media)
+    return dashboard.channel_performance(Tables(spark, data_dir).dim_media())
 
 
 CHANNEL_PERFORMANCE_SQL = f"""
@@ -43,7 +37,7 @@ SELECT *, hours_watched / nullif(sum(hours_watched) OVER (), 0) AS hours_share F
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten countries with the most visitors."""
-    return dashboard.top_countries(_star(spark, data_dir).dim_visitor)
+    return dashboard.top_countries(Tables(spark, data_dir).dim_visitor())
 
 
 TOP_COUNTRIES_SQL = f"""
@@ -54,7 +48,7 @@ FROM latest_visitors WHERE country IS NOT NULL GROUP BY country QUALIFY place <=
 
 def watch_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's distribution of watch depth, in 20 bins from 0 to 1."""
-    return dashboard.watch_histogram(_star(spark, data_dir).fact, bounds=(0, 1))
+    return dashboard.watch_histogram(Tables(spark, data_dir).fact(), bounds=(0, 1))
 
 
 WATCH_HISTOGRAM_SQL = f"""
@@ -66,7 +60,7 @@ SELECT media_id, bin, bin / 20 AS bin_lo, (bin + 1) / 20 AS bin_hi, count(*) AS
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five headline figures."""
-    return dashboard.headline_figures(_star(spark, data_dir))
+    return dashboard.headline_figures(Tables(spark, data_dir).whole_star())
 
 
 KPI_SUMMARY_SQL = f"""

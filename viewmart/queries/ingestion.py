@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmart.operators import cursors, fetches, lookups
+from viewmart.operators import cursors, fetches
 from viewmart.operators.history import delivery_history
 from viewmart.operators.keyed import union_by_name
 from viewmart.operators.star import as_engagement
@@ -48,7 +48,7 @@ def scan_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive each page body as a file under its video and day, then read the archive, flagging corrupt files."""
     root = new_folder(spark, "archive")
     json_files.write_event_files(Tables(spark, data_dir)["event_pages"], root)
-    return json_files.read_event_files(spark, root).drop("record")
+    return json_files.read_event_files(spark, root).drop("record", "origin")
 
 
 SCAN_EVENT_FILES_SQL = f"""
@@ -61,14 +61,16 @@ FROM requests WHERE status = 200 AND body IS NOT NULL AND payload IS NULL"""
 
 
 def scan_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive each fetched snapshot as an indented JSON file under its video and day, then read the archive."""
-    tables, root = Tables(spark, data_dir), new_folder(spark, "archive")
-    snapshots = lookups.daily_snapshots(tables["stats_responses"], tables["details_responses"], tables.registry)
-    json_files.write_snapshot_files(snapshots, root)
-    return json_files.read_snapshot_files(spark, root)
+    """Land the snapshot history as JSON Lines, then read every line back, flagging any that is corrupt."""
+    lake = Lake(spark, new_folder(spark, "lake"))
+    lake.raw.append_snapshots(Tables(spark, data_dir)["media_snapshots"])
+    return lake.raw.scan_snapshots()
 
 
-SCAN_SNAPSHOT_FILES_SQL = f"WITH {LOOKUPS} SELECT *, false AS corrupt FROM fetched_snapshots"
+SCAN_SNAPSHOT_FILES_SQL = """
+SELECT media_id, ingest_date, channel, title, url, created_at, hashed_id, play_count, play_rate, hours_watched,
+       engagement, visitors, false AS corrupt
+FROM media_snapshots"""
 
 
 def union_event_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.operators import fetches, lookups, monitoring, validation
 from viewmart.operators.quality import check_star
-from viewmart.operators.star import build_star
 from viewmart.plans import publish
 from viewmart.queries.shared_sql import EVENTS, LOOKUPS, PAGES, SNAPSHOTS
 from viewmart.sources.tables import STORED_STAR_NAMES, Tables
@@ -101,7 +100,7 @@ SELECT dimension, id, problem, count(*) AS row_count FROM orphans WHERE id IS NO
 def star_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that would be added, removed and changed if a rebuild from raw history replaced the stored star."""
     tables = Tables(spark, data_dir)
-    rebuilt = build_star(tables.tracked("raw_events"), tables.tracked("media_snapshots"))
+    rebuilt = tables.whole_star()
     return validation.star_differences(tables.stored_star(), rebuilt)
 
 

@@ -16,7 +16,7 @@ from viewmart.workspace import materialize, new_folder
 def fact_media_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's deepest view of each tracked video per day, written by date and read back."""
     table = StarStore(spark, new_folder(spark, "star")).fact
-    table.replace(star.build_fact(Tables(spark, data_dir).tracked("raw_events")))
+    table.replace(Tables(spark, data_dir).fact())
     return table.read()
 
 
@@ -26,7 +26,7 @@ FACT_MEDIA_ENGAGEMENT_SQL = f"WITH {EVENTS} SELECT * FROM fact"
 def dim_media(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracked video's latest snapshot, written and read back."""
     table = StarStore(spark, new_folder(spark, "star")).dim_media
-    table.replace(star.build_dim_media(Tables(spark, data_dir).tracked("media_snapshots")))
+    table.replace(Tables(spark, data_dir).dim_media())
     return table.read()
 
 
@@ -36,7 +36,7 @@ DIM_MEDIA_SQL = f"WITH {SNAPSHOTS} SELECT * FROM latest_media"
 def dim_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's latest address and country, written and read back."""
     table = StarStore(spark, new_folder(spark, "star")).dim_visitor
-    table.replace(star.build_dim_visitor(Tables(spark, data_dir).tracked("raw_events")))
+    table.replace(Tables(spark, data_dir).dim_visitor())
     return table.read()
 
 
@@ -60,7 +60,8 @@ LEFT JOIN latest_visitors v ON f.visitor_id IS NOT DISTINCT FROM v.visitor_id"""
 
 def best_view_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw event behind each fact row, for tracing a figure back to its record."""
-    return star.best_views(Tables(spark, data_dir).tracked("raw_events"))
+    tables = Tables(spark, data_dir)
+    return star.tracked(star.best_views(tables["raw_events"]), tables.registry)
 
 
 BEST_VIEW_PER_DAY_SQL = f"""
@@ -78,7 +79,7 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, copy = Tables(spark, data_dir), StarStore(spark, new_folder(spark, "star")).fact
     before = star.deepest(tables["stored_engagement"])
     copy.replace(before)
-    rebuild.upsert_fact(copy, tables.tracked("raw_events"))
+    copy.merge(tables.fact(), star.merge_facts)
     return label_changes(before, copy.read(), FACT_KEY)
 
 
@@ -97,7 +98,7 @@ def dim_visitor_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, copy = Tables(spark, data_dir), StarStore(spark, new_folder(spark, "star")).dim_visitor
     before = best_per_key(tables["stored_visitors"], VISITOR_KEY, ["ip_address", "country"])
     copy.replace(before)
-    rebuild.upsert_visitors(copy, tables.tracked("raw_events"))
+    copy.upsert(tables.dim_visitor())
     return label_changes(before, copy.read(), VISITOR_KEY)
 
 

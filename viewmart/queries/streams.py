@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmart.queries.shared_sql import EVENTS, LOOKUPS, PAGES
-from viewmart.schemas import FETCH_KEY, PAGE_KEY, VISITOR_KEY
+from viewmart.schemas import FETCH_KEY, MEDIA_KEY, PAGE_KEY, VISITOR_KEY
 from viewmart.sources.lake import Lake
-from viewmart.sources.parquet_table import ParquetTable
+from viewmart.sources.parquet_table import KeyedTable, ParquetTable
 from viewmart.sources.raw_zone import RawZone
 from viewmart.sources.tables import Tables
 from viewmart.streaming import landing, monitors, star
@@ -68,7 +68,7 @@ FROM landed GROUP BY ALL"""
 def stream_media_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair stats and details that arrive in any order. Returns the dimension with each video's latest run."""
     tables, root = Tables(spark, data_dir), new_folder(spark, "stream")
-    dimension = ParquetTable(spark, f"{root}/dim_media", star.LIVE_MEDIA)
+    dimension = KeyedTable(spark, f"{root}/dim_media", star.LIVE_MEDIA, MEDIA_KEY)
     job = partial(star.refresh_media_dimension, registry=tables.registry, dimension=dimension, state=f"{root}/state")
     delivery = scattered(["request_id", "body"])
     run_through(job, Replay(tables["stats_responses"], delivery), Replay(tables["details_responses"], delivery))
@@ -82,10 +82,10 @@ WITH {LOOKUPS} SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY media_
 def stream_visitor_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain a live profile of every visitor. Returns the last profile emitted for each."""
     tables, root = Tables(spark, data_dir), new_folder(spark, "stream")
-    changes = BatchLog(spark, f"{root}/profiles", monitors.VISITOR_PROFILES)
+    changes = BatchLog(spark, f"{root}/profiles", monitors.VISITOR_PROFILES, VISITOR_KEY)
     job = partial(monitors.track_visitors, registry=tables.registry, changes=changes, state=f"{root}/state")
     run_through(job, _replay_events(tables))
-    return changes.latest(VISITOR_KEY)
+    return changes.latest()
 
 
 STREAM_VISITOR_STATE_SQL = f"""
@@ -115,10 +115,10 @@ FROM known_fact GROUP BY ALL"""
 def stream_hourly_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count views per video and UTC hour, dropping re-deliveries. Returns the last total emitted for each hour."""
     tables, root = Tables(spark, data_dir), new_folder(spark, "stream")
-    changes = BatchLog(spark, f"{root}/hours", monitors.HOURLY_VIEWS)
+    changes = BatchLog(spark, f"{root}/hours", monitors.HOURLY_VIEWS, ["media_id", "hour_start"])
     job = partial(monitors.count_hourly_views, registry=tables.registry, changes=changes, state=f"{root}/state")
     run_through(job, _replay_events(tables))
-    return changes.latest(["media_id", "hour_start"])
+    return changes.latest()
 
 
 STREAM_HOURLY_VIEWS_SQL = f"""

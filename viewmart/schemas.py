@@ -51,6 +51,11 @@ SNAPSHOTS = schema(DELIVERY, MEDIA_ATTRIBUTES)
 DIM_MEDIA = schema(schema(media_id=TEXT), MEDIA_ATTRIBUTES)
 DIM_VISITOR = schema(visitor_id=TEXT, ip_address=TEXT, country=TEXT)
 FACT = schema(media_id=TEXT, visitor_id=TEXT, date=DATE, watched_percent=DOUBLE)
+SIGHTINGS = schema(DIM_VISITOR, seen_at=TIMESTAMP)
+
+# Records that are kept out of the star, and visitors who asked to be forgotten.
+QUARANTINE = schema(DELIVERY, visitor_key=TEXT, record=TEXT, reasons=TEXT)
+ERASURE_REQUESTS = schema(request_id=LONG, requested_at=TIMESTAMP, visitor_key=TEXT)
 
 MEDIA_KEY = ("media_id",)
 VISITOR_KEY = ("visitor_id",)

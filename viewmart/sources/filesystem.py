@@ -65,6 +65,17 @@ class Folder:
     def is_marked(self, marker: str) -> bool:
         return (self / marker).exists()
 
+    def counter(self, name: str) -> int:
+        """The number that :meth:`set_counter` last stored under ``name``, or 0."""
+        return max((int(path.rpartition("_")[2]) for path in self.glob(f"_{name}_*")), default=0)
+
+    def set_counter(self, name: str, value: int) -> None:
+        """Store a positive number in the name of a marker, in one step."""
+        if not (before := self.counter(name)):
+            self.mark(f"_{name}_{value}")
+        elif before != value:
+            (self / f"_{name}_{before}").move_to(self / f"_{name}_{value}")
+
     def move_to(self, target: "Folder") -> None:
         """Rename the folder, or marker, to a path that does not exist yet."""
         self._files.mkdirs(target._hadoop_path.getParent())

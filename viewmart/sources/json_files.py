@@ -33,16 +33,17 @@ _MEDIA_AND_DAY = r"/([^/]+)/date=([^/]+)/[^/]+\z"
 def read_event_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per record, tagged with the video and day of its folder, whatever the record itself says.
 
-    ``record`` holds its whole JSON text. A file that is not a whole JSON array gives a single row with ``corrupt``
-    true and no record.
+    ``record`` holds its whole JSON text, and ``origin`` the name of its file and its place there. A file that is not
+    a whole JSON array gives a single row with ``corrupt`` true and no record.
     """
     files = _read_documents(spark, root, _EVENT_FILES)
-    parsed = files.select(*DELIVERY_KEY, evaluated_once(array_elements("body")).alias("records"))
+    parsed = files.select(*DELIVERY_KEY, "name", evaluated_once(array_elements("body")).alias("records"))
     placeholder = F.array(F.lit(None).cast("string"))
     records = parsed.select(
-        *DELIVERY_KEY, F.isnull("records").alias("corrupt"), F.coalesce("records", placeholder).alias("records")
-    ).select(*DELIVERY_KEY, "corrupt", F.explode("records").alias("record"))
-    return with_event_fields(records).select(*DELIVERY_KEY, *EVENT_RECORD.names, "corrupt", "record")
+        *DELIVERY_KEY, "name", F.isnull("records").alias("corrupt"), F.coalesce("records", placeholder).alias("records")
+    ).select(*DELIVERY_KEY, "name", "corrupt", F.posexplode("records").alias("place", "record"))
+    origin = F.concat_ws("#", "name", "place").alias("origin")
+    return with_event_fields(records).select(*DELIVERY_KEY, *EVENT_RECORD.names, "corrupt", "record", origin)
 
 
 def read_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
@@ -67,9 +68,9 @@ def write_snapshot_files(snapshots: DataFrame, root: str) -> int:
 
 
 def _read_documents(spark: SparkSession, root: str, names: str) -> DataFrame:
-    """``media_id``, ``ingest_date`` and the whole text (``body``) of every matching file."""
+    """``media_id``, ``ingest_date``, ``name`` and the whole text (``body``) of every matching file."""
     if not Folder(spark, root).exists():
-        return no_rows(spark, schema(DELIVERY, body=TEXT))
+        return no_rows(spark, schema(DELIVERY, name=TEXT, body=TEXT))
     files = spark.read.text(str(root), wholetext=True, pathGlobFilter=names, recursiveFileLookup=True)
     path = F.col("_metadata.file_path")
     # The path comes as a URI, and the folder name within it is itself escaped.
@@ -78,6 +79,7 @@ def _read_documents(spark: SparkSession, root: str, names: str) -> DataFrame:
     return files.select(
         F.when(folder_name == _EMPTY_ID, "").otherwise(media_id).alias("media_id"),
         F.regexp_extract(path, _MEDIA_AND_DAY, 2).try_cast("date").alias("ingest_date"),
+        F.col("_metadata.file_name").alias("name"),
         F.col("value").alias("body"),
     )
 

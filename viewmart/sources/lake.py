@@ -1,24 +1,47 @@
 """The two places that the jobs write to: the working lake and the published target."""
 
+import json
+import logging
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
-from viewmart.schemas import CURSORS, DATE, TIMESTAMP, schema
+from viewmart.schemas import CURSORS, DATE, EVENT_PAGES, SIGHTINGS, TEXT, TIMESTAMP, VISITOR_KEY, schema
 from viewmart.session import configure
-from viewmart.sources.parquet_table import ParquetTable, StateTable
-from viewmart.sources.raw_zone import DEFAULT_MEDIA_BUCKETS, RawZone
+from viewmart.sources.filesystem import Folder
+from viewmart.sources.parquet_table import KeyedTable, ParquetTable, StateTable
+from viewmart.sources.raw_zone import RawZone
 from viewmart.sources.star_store import Releases, StarStore
+from viewmart.workspace import new_folder
+
+log = logging.getLogger(__name__)
 
 PROGRESS = schema(ingest_date=DATE, last_run_at=TIMESTAMP)
 
 
+def keep_figures(spark: SparkSession, folder: str | None, name: str, figures: Any) -> None:
+    """Store a few figures as ``<name>.json`` in ``folder``, by default a scratch one, and log them."""
+    text = json.dumps(figures)
+    file = Folder(spark, folder or new_folder(spark, "reports")).write_file(f"{name}.json", text.encode())
+    log.info("%s: %s", file.path, text)
+
+
 class Lake:
-    """Everything that is kept between runs: raw zone, working star, cursors, progress and the latest reports."""
+    """Everything that is kept between runs: raw zone, working star, cursors, progress and the latest reports.
+
+    ``sightings`` is the visitor dimension with the time of each row, ``built_for`` the videos of the last rebuild,
+    and ``open_fetches`` the answered pages of unfinished fetches and, without a request, the page that is due.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, media_buckets: int = DEFAULT_MEDIA_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, media_buckets: int | None = None):
         self.spark = configure(spark)
         self.root = str(root)
+        self.reports = f"{root}/reports"
         self.raw = RawZone(spark, f"{root}/raw", media_buckets)
         self.star = StarStore(spark, f"{root}/star")
+        self.sightings = KeyedTable(spark, f"{root}/sightings", SIGHTINGS, VISITOR_KEY)
+        self.built_for = StateTable(spark, f"{root}/built_for", schema(media_id=TEXT))
+        self.open_fetches = StateTable(spark, f"{root}/open_fetches", EVENT_PAGES)
         self.cursors = StateTable(spark, f"{root}/cursors", CURSORS)
         self.progress = StateTable(spark, f"{root}/progress", PROGRESS)
 
@@ -32,12 +55,12 @@ class Lake:
         return self.spark.read.parquet(self._report_path(name))
 
     def _report_path(self, name: str) -> str:
-        return f"{self.root}/reports/{name}"
+        return f"{self.reports}/{name}"
 
 
 class Target:
     """The shared store that consumers read. Only data that passed the quality checks gets here."""
 
-    def __init__(self, spark: SparkSession, root: str, media_buckets: int = DEFAULT_MEDIA_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, media_buckets: int | None = None):
         self.raw = RawZone(spark, f"{root}/raw", media_buckets)
         self.star = Releases(spark, f"{root}/star")

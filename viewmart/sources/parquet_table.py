@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from viewmart.operators.keyed import best_per_key, replace_by_key, union_by_name
 from viewmart.sources.filesystem import Folder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _PENDING = "_PENDING"
 _SETTLED = "_SETTLED"
+_WHOLE = "_WHOLE"
+_UPSERTS = "UPSERTS"
 _GENERATIONS = 3
 
 
@@ -89,6 +92,14 @@ class ParquetTable:
         finally:
             incoming.unpersist()
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Store ``change(current)`` as the whole table, as safely as :meth:`merge`. No file keeps an earlier row."""
+        self._apply_staged()
+        change(self.read()).select(*self.schema.names).write.mode("overwrite").parquet(self._staging.path)
+        self._staging.mark(_WHOLE)
+        self._staging.mark(_PENDING)
+        self._apply_staged()
+
     def _merge_into(self, current: DataFrame, incoming: DataFrame, combine: Combine) -> None:
         merged = combine(current, incoming).select(*self.schema.names)
         if self.exists():
@@ -105,8 +116,13 @@ class ParquetTable:
         (self._staging / _PENDING).move_to(self._staging / _SETTLED)
 
     def _apply_staged(self) -> None:
-        if self._merge_is_pending():
-            self.replace_partitions(self.spark.read.schema(self.schema).parquet(self._staging.path))
+        if not self._merge_is_pending():
+            return
+        staged = self.spark.read.schema(self.schema).parquet(self._staging.path)
+        if self._staging.is_marked(_WHOLE):
+            self.replace(staged)
+        else:
+            self.replace_partitions(staged)
             self._settle_merge()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -119,6 +135,54 @@ class ParquetTable:
         return arranged.write.mode("overwrite").partitionBy(self.partition_by)
 
 
+class KeyedTable(ParquetTable):
+    """A table in which replacing a few keys writes a few rows.
+
+    Changes are kept beside the table and applied when it is read. Like the digits of a binary counter, level ``i``
+    holds the changes of ``2 ** i`` upserts or is free, and an upsert merges the lowest levels into the first free one.
+    After ``n`` upserts there are thus about ``log n`` folders, and no row was written more often. The counter lies in
+    the table's own folder and moves last, so an upsert is atomic and replacing the table voids all changes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
+        super().__init__(spark, path, schema)
+        self.key = key
+
+    def read(self) -> DataFrame:
+        return self._with_changes(super().read())
+
+    def read_as_written(self) -> DataFrame:
+        return self.read() if self.folder.counter(_UPSERTS) else super().read_as_written()
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Store ``rows``, which have distinct keys, in place of any stored ones with those keys."""
+        self._apply_staged()
+        number = self.folder.counter(_UPSERTS) + 1
+        free = (number & -number).bit_length() - 1
+        below = (self._level(level).read() for level in range(free))
+        self._level(free).replace(self._newest([rows.select(*self.schema.names), *below]))
+        self.folder.set_counter(_UPSERTS, number)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        super().rewrite(change)
+        for level in Folder(self.spark, f"{self.folder.path}.changes").children():
+            self._level(int(level)).replace(no_rows(self.spark, self.schema))
+
+    def _level(self, level: int) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.folder.path}.changes/{level}", self.schema)
+
+    def _newest(self, newest_first: Sequence[DataFrame]) -> DataFrame:
+        if len(newest_first) == 1:
+            return newest_first[0]
+        dated = (rows.withColumn("_recency", F.lit(-age)) for age, rows in enumerate(newest_first))
+        return best_per_key(union_by_name(dated), self.key, ["_recency"]).drop("_recency")
+
+    def _with_changes(self, rows: DataFrame) -> DataFrame:
+        number = self.folder.counter(_UPSERTS)
+        levels = [self._level(level).read() for level in range(number.bit_length()) if number >> level & 1]
+        return replace_by_key(rows, self._newest(levels), self.key) if levels else rows
+
+
 class StateTable:
     """A job's private table, which is replaced atomically, in one write, by rows that may be computed from it.
 

@@ -10,18 +10,24 @@ in the bucket's files. A folder for every single video would mean millions of fi
 
 Each write goes to a load folder of its own, and no file is ever changed. A crash can therefore not damage what is
 there, a stream can follow the zone, and a copy only needs the loads that it lacks.
+
+Loads are rewritten by adding a new one that names those it supersedes, which readers then pass over. A superseded
+load is deleted if this process wrote it. Older ones are only listed: deleting them is up to the zone's owner.
 """
 
 import uuid
-from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, date, datetime, timedelta
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewmart.functions.json_text import STRICT_JSON
-from viewmart.operators.keyed import best_per_key
+from viewmart.functions.json_text import STRICT_JSON, object_fields, object_keys
+from viewmart.operators.keyed import best_per_key, look_up, union_by_name
 from viewmart.schemas import (
     DATE,
     DELIVERY_KEY,
@@ -35,6 +41,7 @@ from viewmart.schemas import (
     TIMESTAMP,
     schema,
 )
+from viewmart.session import run_together
 from viewmart.sources.filesystem import Folder
 from viewmart.sources.parquet_table import no_rows
 
@@ -45,22 +52,53 @@ _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone"
 _PARTITIONS = ("ingest_date", "media_bucket")
 _FOLDERS = schema(load=TEXT, ingest_date=DATE, media_bucket=INT)
 _ORIGIN = schema(media_id=TEXT, run_at=TIMESTAMP)
-_PLACE = schema(_ORIGIN, page_no=INT, record_no=INT)
+_PLACE = schema(_ORIGIN, page_no=INT, record_no=INT, origin=TEXT)
 _EVENT_LINES = schema(schema(_PLACE, record=EVENT_RECORD), _FOLDERS)
 _WHOLE_LINES = schema(schema(_PLACE, record=TEXT), _FOLDERS)
 _SNAPSHOT_LINES = schema(_ORIGIN, MEDIA_ATTRIBUTES, _FOLDERS)
+_TEXT_LINES = schema(schema(value=TEXT), _FOLDERS)
 _COPIED = "_COPIED"
+_SUPERSEDES = "_SUPERSEDES_"
+_BUCKETS = "BUCKETS"
+_PARALLEL_COPIES = 8
+
+_own_loads: set[str] = set()
+
+
+class _Load(Folder):
+    """The folder of one load."""
+
+    def __init__(self, parent: Folder, name: str):
+        super().__init__(parent.spark, f"{parent.path}/load={name}")
+
+    def claim(self) -> "_Load":
+        """Note that this process makes the load."""
+        _own_loads.add(self.path)
+        return self
+
+    def superseding(self) -> list[str]:
+        return [path.rpartition(_SUPERSEDES)[2] for path in self.glob(f"{_SUPERSEDES}*")]
+
+    def remove_if_own(self) -> bool:
+        return self.path in _own_loads and self._files.delete(self._hadoop_path, True)
 
 
 class RawZone:
-    """Event records and metadata snapshots below ``root``. Keep ``media_buckets`` the same for a zone's lifetime."""
+    """Event records and metadata snapshots below ``root``. The first write fixes the number of ``media_buckets``."""
 
-    def __init__(self, spark: SparkSession, root: str, media_buckets: int = DEFAULT_MEDIA_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, media_buckets: int | None = None):
         self.spark = spark
-        self.media_buckets = media_buckets
+        self._root, self._wanted_buckets = Folder(spark, root), media_buckets
         self.event_folder = Folder(spark, f"{root}/events")
         self.snapshot_folder = Folder(spark, f"{root}/snapshots")
 
+    @property
+    def media_buckets(self) -> int:
+        stored = self._root.counter(_BUCKETS)
+        if stored and self._wanted_buckets not in (None, stored):
+            raise ValueError(f"{self._root.path} has {stored} media buckets, not {self._wanted_buckets}")
+        return stored or self._wanted_buckets or DEFAULT_MEDIA_BUCKETS
+
     def land_records(self, records: DataFrame, days: Sequence[date]) -> None:
         """Add fetched records, whole, unless they are there already. ``days`` are their ingest days.
 
@@ -69,20 +107,25 @@ class RawZone:
         """
         self.append_records(records.join(self.events(days), list(RECORD_KEY), "left_anti"))
 
+    def import_records(self, records: DataFrame, days: Sequence[date]) -> None:
+        """Like :meth:`land_records`, for records that are known by their video, day and ``origin`` in an archive."""
+        landed = self._read(self.event_folder, _EVENT_LINES, days)
+        self.append_records(records.join(landed, [*DELIVERY_KEY, "origin"], "left_anti"))
+
     def append_records(self, records: DataFrame) -> None:
         """Add records without looking for them first. ``record`` holds each one's JSON text on a single line."""
-        place = [name for name in RECORD_KEY if name in records.columns]
+        place = [name for name in (*RECORD_KEY, "origin") if name in records.columns]
         envelope, quoted = (F.to_json(F.struct(*names), _EXACT_TIMES) for names in (place, [*place, "record"]))
         # An object is spliced in as it is. Anything else that a page may hold is kept as text.
         nested = F.expr("""left(envelope, length(envelope) - 1) || ',"record":' || record || '}'""")
         line = F.when(F.expr("record LIKE '{%}'"), nested).otherwise(quoted)
-        self._arranged(records.withColumn("envelope", envelope), line).text(_new_load(self.event_folder))
+        self._append(self.event_folder, records.withColumn("envelope", envelope), line)
 
-    def append_events(self, events: DataFrame) -> None:
+    def append_events(self, events: DataFrame, load_per_day: bool = False) -> None:
         """Add events that come as table rows. All columns but ``media_id`` and ``ingest_date`` form the record."""
         record = F.struct(*(name for name in events.columns if name not in DELIVERY_KEY))
         line = F.to_json(F.struct("media_id", record.alias("record")), _EXACT_TIMES)
-        self._arranged(events, line).text(_new_load(self.event_folder))
+        self._append(self.event_folder, events, line, load_per_day)
 
     def events(self, days: Sequence[date] | None = None, media_id: str | None = None) -> DataFrame:
         """The landed events with the fields that the star uses, optionally only those of some days or one video.
@@ -97,62 +140,168 @@ class RawZone:
 
     def event_stream(self, batch_bytes: int = 256 << 30) -> DataFrame:
         """:meth:`events` as a stream that picks up each new file. A backlog comes ``batch_bytes`` at a time."""
-        self.event_folder.create()
-        reader = self.spark.readStream.schema(_EVENT_LINES).options(maxBytesPerTrigger=batch_bytes, **STRICT_JSON)
-        return _event_columns(reader.json(self.event_folder.path))
+        return _event_columns(self._stream(self.event_folder, _EVENT_LINES, batch_bytes))
+
+    def snapshot_stream(self, batch_bytes: int = 256 << 30) -> DataFrame:
+        """Video and ingest day of each snapshot that is landed, as a stream."""
+        return self._stream(self.snapshot_folder, _SNAPSHOT_LINES, batch_bytes).select(*DELIVERY_KEY)
 
     def land_snapshots(self, snapshots: DataFrame, days: Sequence[date]) -> None:
-        """Add the snapshots of runs that are not there already. ``days`` are their ingest days."""
+        """Add the snapshots of runs that are not there already. ``days`` are their ingest days.
+
+        A load that holds an earlier snapshot of the same video and day is rewritten without it.
+        """
         landed = self._read(self.snapshot_folder, _SNAPSHOT_LINES, days)
         self.append_snapshots(snapshots.join(landed, list(FETCH_KEY), "left_anti"))
+        if not landed.inputFiles():
+            return
+        version = [*DELIVERY_KEY, "run_at", "load"]
+        lines = self._read(self.snapshot_folder, _SNAPSHOT_LINES, days).select(*version)
+        outdated = lines.subtract(best_per_key(lines, DELIVERY_KEY, ["run_at", "load"]))
+        self._drop_lines(self.snapshot_folder, _ORIGIN, outdated.select("load"), outdated, version)
 
-    def append_snapshots(self, snapshots: DataFrame) -> None:
+    def append_snapshots(self, snapshots: DataFrame, load_per_day: bool = False) -> None:
         """Add snapshots. Those without a ``run_at`` column give way to any fetched snapshot of the same day."""
         fields = F.struct(*(name for name in snapshots.columns if name != "ingest_date"))
         line = F.to_json(fields, _EXACT_TIMES | {"ignoreNullFields": "false"})
-        self._arranged(snapshots, line).text(_new_load(self.snapshot_folder))
+        self._append(self.snapshot_folder, snapshots, line, load_per_day)
 
     def snapshots(self, days: Sequence[date] | None = None, media_id: str | None = None) -> DataFrame:
         """One snapshot per video and ingest day, with its ``run_at``: a rerun replaces that video's earlier one."""
         lines = self._read(self.snapshot_folder, _SNAPSHOT_LINES, days, media_id)
         return best_per_key(lines, DELIVERY_KEY, ["run_at", "load"]).select(*SNAPSHOTS.names, "run_at")
 
+    def scan_snapshots(self) -> DataFrame:
+        """Every stored snapshot line. One that is not a whole JSON object has ``corrupt`` true and only its day."""
+        lines = self._lines(self.snapshot_folder, _current_loads(self.snapshot_folder))
+        checked = lines.withColumn("corrupt", object_keys("value").isNull())
+        fields = F.when(~F.col("corrupt"), object_fields("value", schema(_ORIGIN, MEDIA_ATTRIBUTES)))
+        parsed = checked.withColumn("fields", fields).select("fields.*", "ingest_date", "corrupt")
+        return parsed.select(*SNAPSHOTS.names, "corrupt")
+
+    def inventory(self) -> DataFrame:
+        """For every stored line its video, day and ``load``, and whether it ``is_event`` or a snapshot."""
+        lines = schema(schema(media_id=TEXT), _FOLDERS)
+        return union_by_name(
+            self._read(folder, lines, None).withColumn("is_event", F.lit(folder is self.event_folder))
+            for folder in self._folders()
+        ).drop("media_bucket")
+
+    def fold(self, before: date) -> int:
+        """Supersede the loads of days before ``before`` by one per week, line for line. Returns the number of those.
+
+        A load that spans several weeks is compact already and stays.
+        """
+
+        def fold_folder(folder: Folder) -> int:
+            days, weeks = defaultdict(set), defaultdict(list)
+            for path in _day_folders(folder, ["*"]):
+                days[_load_of(path)].add(date.fromisoformat(path.rpartition("=")[2]))
+            for load, own in days.items():
+                mondays = {day - timedelta(days=day.weekday()) for day in own}
+                if len(mondays) == 1 and max(own) < before:
+                    weeks[mondays.pop()].append(load)
+            groups = [loads for loads in weeks.values() if len(loads) > 1]
+            self._supersede(folder, groups, schema(media_id=TEXT), lambda lines: lines)
+            return len(groups)
+
+        return sum(run_together(self.spark, *(partial(fold_folder, folder) for folder in self._folders())))
+
+    def erase(self, visitors: DataFrame) -> None:
+        """Supersede the loads that hold events of these ``visitor_key`` values by loads without them."""
+        keys = visitors.select("visitor_key").dropna()
+        events = self._read(self.event_folder, _EVENT_LINES, None).select("load", "record.visitor_key")
+        holding = look_up(events, keys, "visitor_key", "left_semi").select("load")
+        fields = schema(media_id=TEXT, record=schema(visitor_key=TEXT))
+        self._drop_lines(self.event_folder, fields, holding, keys.select(F.struct("*").alias("record")), ["record"])
+
+    def clear_superseded(self) -> list[str]:
+        """Delete the superseded loads that this process wrote. Returns the others, which may be deleted too."""
+        old = [_Load(folder, name) for folder in self._folders() for name in _superseded(folder) & set(_loads(folder))]
+        return sorted(load.path for load in old if not load.remove_if_own())
+
     def copy_to(self, target: "RawZone") -> int:
-        """Copy, line for line, the loads that ``target`` does not hold in full. Returns their number."""
-        copied = 0
-        for source, copy in [(self.event_folder, target.event_folder), (self.snapshot_folder, target.snapshot_folder)]:
-            for load in source.children():
-                if (copy / load).is_marked(_COPIED):
-                    continue
-                lines = self.spark.read.schema(schema(value=TEXT, ingest_date=DATE, media_bucket=INT))
-                if (source / load).has_data():
-                    spread = lines.text((source / load).path).hint("rebalance", *_PARTITIONS)
-                    writer = spread.sortWithinPartitions(*_PARTITIONS, "value").write.partitionBy(*_PARTITIONS)
-                    writer.mode("overwrite").text((copy / load).path)
-                (copy / load).mark(_COPIED)
-                copied += 1
-        return copied
+        """Copy, line for line and without a shuffle, the loads that ``target`` lacks. Returns their number."""
+        RawZone(self.spark, target._root.path, self.media_buckets)._fix_buckets()
+
+        def copy(source: Folder, name: str, load: _Load) -> None:
+            if _Load(source, name).has_data():
+                lines = self._lines(source, [name]).drop("load")
+                lines.write.partitionBy(*_PARTITIONS).mode("overwrite").text(load.path)
+            for marker in [*(_SUPERSEDES + old for old in _Load(source, name).superseding()), _COPIED]:
+                load.mark(marker)
+
+        due = [
+            partial(copy, source, name, load)
+            for source, folder in zip(self._folders(), target._folders(), strict=True)
+            for name in _current_loads(source)
+            if not (load := _Load(folder, name)).is_marked(_COPIED)
+        ]
+        for first in range(0, len(due), _PARALLEL_COPIES):
+            run_together(self.spark, *due[first : first + _PARALLEL_COPIES])
+        return len(due)
+
+    def _folders(self) -> tuple[Folder, Folder]:
+        return self.event_folder, self.snapshot_folder
+
+    def _fix_buckets(self) -> None:
+        self._root.set_counter(_BUCKETS, self.media_buckets)
 
     def _bucket(self, media_id: Column) -> Column:
         return F.pmod(F.xxhash64(media_id), F.lit(self.media_buckets)).cast("int")
 
-    def _arranged(self, rows: DataFrame, line: Column) -> DataFrameWriter:
-        # Rebalancing splits the bucket of a very busy video over many tasks and merges small buckets into one.
-        return (
-            rows.select(*DELIVERY_KEY, self._bucket(F.col("media_id")).alias("media_bucket"), line.alias("value"))
-            .hint("rebalance", *_PARTITIONS)
-            .sortWithinPartitions(*_PARTITIONS, "media_id")
-            .drop("media_id")
-            .write.partitionBy(*_PARTITIONS)
-        )
+    def _append(self, folder: Folder, rows: DataFrame, line: Column, load_per_day: bool = False) -> None:
+        self._fix_buckets()
+        # Load names sort by the time at which they were made.
+        name = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        lines = rows.select(*DELIVERY_KEY, self._bucket(F.col("media_id")).alias("media_bucket"), line.alias("value"))
+        if load_per_day:
+            _add_loads(folder, lines.withColumn("load", F.concat(F.lit(f"{name}-"), "ingest_date")), {})
+        else:
+            _arranged(lines).text(_Load(folder, name).claim().path)
+
+    def _drop_lines(
+        self, folder: Folder, fields: StructType, holding: DataFrame, unwanted: DataFrame, key: Sequence[str]
+    ) -> None:
+        """Rewrite each ``load`` in ``holding`` without the lines whose ``key`` is in ``unwanted``."""
+        groups = [[row.load] for row in holding.distinct().collect()]
+        self._supersede(folder, groups, fields, lambda lines: look_up(lines, unwanted, key, "left_anti"))
+        self.clear_superseded()
+
+    def _supersede(
+        self, folder: Folder, groups: Sequence[list[str]], fields: StructType, keep: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Add, for each group of loads, one with the lines that ``keep`` leaves, given their ``fields``."""
+        if not groups:
+            return
+        # A successor takes the place of its newest load in the order of names.
+        successors = {f"{max(loads).partition('-')[0]}-{uuid.uuid4().hex[:8]}": loads for loads in groups}
+        renames = chain.from_iterable((old, new) for new, loads in successors.items() for old in loads)
+        lines = self._lines(folder, list(chain.from_iterable(groups)))
+        kept = keep(lines.withColumn("fields", F.from_json("value", fields, STRICT_JSON)).select("*", "fields.*"))
+        renamed = kept.withColumn("load", F.create_map(*map(F.lit, renames))[F.col("load")])
+        _add_loads(folder, renamed.select("media_id", *_TEXT_LINES.names), successors)
+
+    def _lines(self, folder: Folder, loads: Sequence[str]) -> DataFrame:
+        paths = [load.path for name in loads if (load := _Load(folder, name)).has_data()]
+        if not paths:
+            return no_rows(self.spark, _TEXT_LINES)
+        return self.spark.read.schema(_TEXT_LINES).option("basePath", folder.path).text(paths)
+
+    def _stream(self, folder: Folder, lines: StructType, batch_bytes: int) -> DataFrame:
+        folder.create()
+        reader = self.spark.readStream.schema(lines).options(maxBytesPerTrigger=batch_bytes, **STRICT_JSON)
+        # The day comes from the path, since a stream that starts on an empty folder would not see partitions.
+        day = F.regexp_extract("_metadata.file_path", r"/ingest_date=([^/]+)/[^/]+/[^/]+\z", 1).try_cast("date")
+        return reader.json(folder.path, recursiveFileLookup=True).withColumn("ingest_date", day)
 
     def _read(
         self, folder: Folder, lines: StructType, days: Sequence[date] | None, media_id: str | None = None
     ) -> DataFrame:
         if days is None:
-            paths = [folder.path] if folder.has_data() else []
+            paths = [_Load(folder, name).path for name in _current_loads(folder)]
         else:
-            paths = [path for day in days for path in folder.glob(f"load=*/ingest_date={day}")]
+            paths = _day_folders(folder, days)
         if not paths:
             return no_rows(self.spark, lines)
         rows = self.spark.read.schema(lines).options(basePath=folder.path, **STRICT_JSON).json(paths)
@@ -165,6 +314,42 @@ def _event_columns(lines: DataFrame) -> DataFrame:
     return lines.select(*RECORD_KEY, "ingest_date", "record.*")
 
 
-def _new_load(folder: Folder) -> str:
-    """A path for a load. Load names sort by the time at which they were made."""
-    return f"{folder.path}/load={datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+def _loads(folder: Folder) -> list[str]:
+    return [name.removeprefix("load=") for name in folder.children()]
+
+
+def _superseded(folder: Folder) -> set[str]:
+    return set(_Load(folder, "*").superseding())
+
+
+def _current_loads(folder: Folder) -> list[str]:
+    return sorted(set(_loads(folder)) - _superseded(folder))
+
+
+def _load_of(day_folder: str) -> str:
+    return day_folder.split("/")[-2].removeprefix("load=")
+
+
+def _day_folders(folder: Folder, days: Sequence[date | str]) -> list[str]:
+    old = _superseded(folder)
+    return [path for day in days for path in folder.glob(f"load=*/ingest_date={day}") if _load_of(path) not in old]
+
+
+def _arranged(lines: DataFrame, *outer: str) -> DataFrameWriter:
+    # Rebalancing splits the bucket of a very busy video over many tasks and merges small buckets into one.
+    folders = [*outer, *_PARTITIONS]
+    ordered = lines.hint("rebalance", *folders).sortWithinPartitions(*folders, "media_id")
+    return ordered.drop("media_id").write.partitionBy(*folders)
+
+
+def _add_loads(folder: Folder, lines: DataFrame, superseding: Mapping[str, Sequence[str]]) -> None:
+    """Write lines to the new loads that they name, in one job. Each load appears whole, with its markers."""
+    staging = Folder(folder.spark, f"{folder.path}.new")
+    writer = _arranged(lines, "load").mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.text(staging.path)
+    for name in {*_loads(staging), *superseding}:
+        staged = _Load(staging, name)
+        for old in superseding.get(name, ()):
+            for ancestor in (old, *_Load(folder, old).superseding()):
+                staged.mark(_SUPERSEDES + ancestor)
+        staged.move_to(_Load(folder, name).claim())

@@ -5,26 +5,32 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.operators.star import TABLE_NAMES, Star
-from viewmart.schemas import DIM_MEDIA, DIM_VISITOR, FACT
+from viewmart.schemas import DIM_MEDIA, DIM_VISITOR, FACT, MEDIA_KEY, QUARANTINE, VISITOR_KEY
 from viewmart.session import run_together
 from viewmart.sources.filesystem import Folder
-from viewmart.sources.parquet_table import ParquetTable, no_rows
+from viewmart.sources.parquet_table import KeyedTable, ParquetTable, no_rows
+
+KEPT_RELEASES = 3
 
 _RELEASE_PREFIX = "release-"
 _PUBLISHED = "_PUBLISHED"
 
 
 class StarStore:
-    """The three star tables below ``root``. The fact is partitioned by date."""
+    """The three star tables below ``root``. The fact is partitioned by date.
+
+    ``quarantine`` holds the events that were left out of them, if any were.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)
         media, visitors, fact = (f"{root}/{name}" for name in TABLE_NAMES)
-        self.dim_media = ParquetTable(spark, media, DIM_MEDIA)
-        self.dim_visitor = ParquetTable(spark, visitors, DIM_VISITOR)
+        self.dim_media = KeyedTable(spark, media, DIM_MEDIA, MEDIA_KEY)
+        self.dim_visitor = KeyedTable(spark, visitors, DIM_VISITOR, VISITOR_KEY)
         self.fact = ParquetTable(spark, fact, FACT, partition_by="date")
         self.tables = (self.dim_media, self.dim_visitor, self.fact)
+        self.quarantine = ParquetTable(spark, f"{root}/quarantine", QUARANTINE)
 
     def read(self) -> Star:
         return Star(*(table.read() for table in self.tables))
@@ -68,14 +74,22 @@ class Releases:
             return release.read()
         return Star(*(no_rows(self.spark, columns) for columns in (DIM_MEDIA, DIM_VISITOR, FACT)))
 
-    def publish(self, star: Star) -> StarStore:
-        """Make ``star`` the current release."""
+    def publish(self, star: Star, quarantine: DataFrame | None = None) -> StarStore:
+        """Make ``star``, together with any events that were left out of it, the current release."""
         number = max((int(name.removeprefix(_RELEASE_PREFIX)) for name in self._names()), default=0) + 1
         release = self.folder / f"{_RELEASE_PREFIX}{number:08d}"
         store = StarStore(self.spark, release.path)
         store.replace(star)
+        if quarantine is not None:
+            store.quarantine.replace(quarantine)
         release.mark(_PUBLISHED)
         return store
 
+    def expired(self, keep: int = KEPT_RELEASES) -> list[str]:
+        """The folders, failed copies included, that are older than the last ``keep`` releases and may be deleted."""
+        published = [name for name in self._names() if (self.folder / name).is_marked(_PUBLISHED)]
+        oldest_kept = min(published[-keep:], default="")
+        return [(self.folder / name).path for name in self._names() if name < oldest_kept]
+
     def _names(self) -> list[str]:
         return [name for name in self.folder.children() if name.startswith(_RELEASE_PREFIX)]

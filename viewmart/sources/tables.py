@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmart import schemas
-from viewmart.operators.star import Star, build_fact, known, tracked
+from viewmart.operators import star
+from viewmart.operators.star import Star, tracked
 from viewmart.session import configure
+from viewmart.workspace import materialize
 
 TABLE_SCHEMAS = {
     "media_registry": schemas.REGISTRY,
@@ -17,6 +19,7 @@ TABLE_SCHEMAS = {
     "stored_media": schemas.DIM_MEDIA,
     "stored_visitors": schemas.DIM_VISITOR,
     "stored_engagement": schemas.FACT,
+    "erasure_requests": schemas.ERASURE_REQUESTS,
 }
 STORED_STAR_NAMES = ("stored_media", "stored_visitors", "stored_engagement")
 
@@ -42,9 +45,31 @@ class Tables:
         """The rows of a table that belong to registered videos."""
         return tracked(self[name], self.registry)
 
+    def fact(self) -> DataFrame:
+        """The fact of the registered videos' events."""
+        return tracked(star.build_fact(self["raw_events"]), self.registry)
+
     def known_fact(self) -> DataFrame:
         """The fact of the registered videos' events that have a visitor key and a valid time."""
-        return known(build_fact(self.tracked("raw_events")))
+        return star.known(self.fact())
+
+    def known_fact_of_all_videos(self) -> DataFrame:
+        """:meth:`known_fact` without regard to the registry, for operators that join it themselves."""
+        return star.known(star.build_fact(self["raw_events"]))
+
+    def dim_media(self) -> DataFrame:
+        """Each registered video's latest snapshot."""
+        return tracked(star.build_dim_media(self["media_snapshots"]), self.registry)
+
+    def dim_visitor(self) -> DataFrame:
+        """The latest address and country of the registered videos' visitors."""
+        per_video = star.latest_sightings(self["raw_events"], "media_id")
+        return star.latest_of(tracked(per_video, self.registry)).select(*schemas.DIM_VISITOR.names)
+
+    def whole_star(self) -> Star:
+        """All three tables from a single pass over the events."""
+        views = materialize(tracked(star.daily_views(self["raw_events"]), self.registry))
+        return star.star_of_views(views, self.dim_media())
 
     def stored_star(self) -> Star:
         """The star left by an earlier load, read with the declared schemas."""

@@ -1,51 +1,58 @@
 """What the streaming jobs share: starting a query, logging batches, and coping with skew without adaptive execution."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from viewmart.operators.keyed import best_per_key
 from viewmart.schemas import LONG, schema
-from viewmart.sources.parquet_table import ParquetTable
+from viewmart.sources.parquet_table import KeyedTable, ParquetTable
+from viewmart.workspace import temporary_steps
 
 MAX_BROADCAST_BYTES = 64 << 20
 
 _BYTES_PER_ENTRY = 48
 _REGISTRY_COPIES = 64
+_FLOOD_SHARES = 64
 
 
 def start(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], state: str, every: str | None, mode: str = "append"
 ) -> StreamingQuery:
-    """Start calling ``handle`` with each batch and its number, saving progress below ``state``."""
+    """Start calling ``handle`` with each batch and its number, saving progress below ``state``.
+
+    Whatever a batch materializes is discarded when it ends.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{state}/checkpoint")
-    return writer.foreachBatch(handle).trigger(**trigger).start()
+    return writer.foreachBatch(temporary_steps()(handle)).trigger(**trigger).start()
 
 
 class BatchLog:
-    """Rows kept in a folder per batch. Writing a batch again replaces it."""
+    """The rows that each batch changed, in a folder per batch, and beside them the latest row of each ``key``.
 
-    def __init__(self, spark: SparkSession, path: str, columns: StructType):
-        self.columns = columns
-        self._table = ParquetTable(spark, path, schema(columns, batch=LONG))
+    Writing a batch again replaces it. Nothing here reads old batches, so their folders may expire at any time.
+    """
 
-    def has(self, batch: int) -> bool:
-        return (self._table.folder / f"batch={batch}").exists()
+    def __init__(self, spark: SparkSession, path: str, columns: StructType, key: Sequence[str]):
+        self.columns = columns
+        self._batches = ParquetTable(spark, f"{path}/batches", schema(columns, batch=LONG))
+        self._latest = KeyedTable(spark, f"{path}/latest", columns, key)
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        rows.select(*self.columns.names).write.mode("overwrite").parquet(f"{self._table.folder.path}/batch={batch}")
+        changes = ParquetTable(self._latest.spark, f"{self._batches.folder.path}/batch={batch}", self.columns)
+        changes.replace(rows)
+        self._latest.upsert(changes.read())
 
     def read(self) -> DataFrame:
         """All rows, each with the number of its ``batch``."""
-        return self._table.read()
+        return self._batches.read()
 
-    def latest(self, key: Sequence[str]) -> DataFrame:
+    def latest(self) -> DataFrame:
         """Each key's row from the last batch that holds it."""
-        return best_per_key(self.read(), key, ["batch"]).drop("batch")
+        return self._latest.read()
 
 
 def tracked_stream(events: DataFrame, registry: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -66,15 +73,8 @@ def tracked_stream(events: DataFrame, registry: DataFrame, max_broadcast_bytes:
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, however far apart its copies arrive.
 
-    Spark's streaming de-duplication sends every copy of a row to one task. Copies that lie close together are
-    therefore dropped before the shuffle, which thins out a flood of them by the size of an Arrow batch.
+    Spark's streaming de-duplication sends every copy of a row to one task. A first, salted pass therefore shares a
+    flood of copies among many tasks, each of which lets one through to the second.
     """
-
-    def thin(batches: Iterator) -> Iterator:
-        import pyarrow
-
-        for batch in batches:
-            groups = pyarrow.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates()
+    salted = stream.withColumn("salt", F.spark_partition_id() % _FLOOD_SHARES)
+    return salted.dropDuplicates().drop("salt").dropDuplicates()

@@ -8,12 +8,15 @@ from viewmart.functions.dates import utc_day
 from viewmart.operators import fetches
 from viewmart.operators.keyed import look_up
 from viewmart.operators.star import tracked
-from viewmart.schemas import DATE, EVENT_PAGES, FETCH_KEY, INT, PAGE_KEY, schema
+from viewmart.schemas import EVENT_PAGES, FETCH_KEY, INT, LONG, PAGE_KEY, TEXT, TIMESTAMP, schema
+from viewmart.sources.filesystem import Folder
+from viewmart.sources.parquet_table import KeyedTable, StateTable
 from viewmart.sources.raw_zone import RawZone
-from viewmart.streaming.batches import BatchLog, start
+from viewmart.streaming.batches import start
 from viewmart.workspace import materialize, materialize_measured
 
-_HELD_PAGES = schema(EVENT_PAGES, records=INT, ingest_date=DATE)
+_HELD_PAGES = schema(EVENT_PAGES, records=INT, batch=LONG)
+_BEGUN = "BEGUN"
 
 
 def land_pages(
@@ -22,34 +25,35 @@ def land_pages(
     """Release each fetch of a registered video to the raw zone exactly once, in the batch that completes it.
 
     Pages may arrive in any order. Good ones wait in files rather than in a per-fetch state object, so the size of a
-    fetch is not limited by the memory of a task.
+    fetch is not limited by the memory of a task. Of a fetch that has landed, only its key is kept.
     """
-    held = BatchLog(requests.sparkSession, f"{state}/pages", _HELD_PAGES)
+    spark, progress = requests.sparkSession, Folder(requests.sparkSession, state)
+    held = StateTable(spark, f"{state}/pages", _HELD_PAGES)
+    landed = KeyedTable(spark, f"{state}/landed", schema(media_id=TEXT, run_at=TIMESTAMP), FETCH_KEY)
 
     def handle(batch: DataFrame, number: int) -> None:
-        repeated = held.has(number)
-        good = fetches.with_record_counts(tracked(batch, registry)).where(F.col("records").isNotNull())
-        held.write(good.withColumn("ingest_date", utc_day("run_at")), number)
-
-        pages = held.read()
-        days = pages.where(F.col("batch") == number).agg(F.collect_set("ingest_date")).first()[0]
-        pages = pages.where(F.col("ingest_date").isin(days))
-        due, found = materialize_measured(_pages_due(pages, number), pages=F.count("*"))
-        if not found["pages"]:
-            return
-        answers = pages.join(due, due.columns, "left_semi").dropDuplicates(list(PAGE_KEY))
-        if repeated:
-            raw.land_records(fetches.all_records(answers), days)
-        else:
-            raw.append_records(fetches.all_records(answers))
+        repeated = progress.counter(_BEGUN) > number
+        progress.set_counter(_BEGUN, number + 1)
+        good = fetches.with_record_counts(tracked(batch, registry)).where("records IS NOT NULL")
+        waiting = held.read().unionByName(good.withColumn("batch", F.lit(number)).select(*_HELD_PAGES.names))
+        pages = materialize(look_up(waiting, landed.read(), FETCH_KEY, "left_anti"))
+
+        first_answer = F.min(F.struct("batch", "attempt", "request_id", "records")).alias("answer")
+        walked, found = materialize_measured(
+            fetches.walk(pages.groupBy(*PAGE_KEY).agg(first_answer).select(*PAGE_KEY, "answer.*")),
+            days=F.collect_set(F.when(F.expr("complete AND passed"), utc_day("run_at"))),
+        )
+
+        def answers(wanted: str) -> DataFrame:
+            chosen = pages.join(walked.where(wanted), [*PAGE_KEY, "batch", "request_id"], "left_semi")
+            return chosen.dropDuplicates(list(PAGE_KEY))
+
+        records = fetches.all_records(answers("complete AND passed"))
+        if found["days"] and repeated:
+            raw.land_records(records, found["days"])
+        elif found["days"]:
+            raw.append_records(records)
+        landed.upsert(walked.where("complete").select(*FETCH_KEY).distinct())
+        held.replace(answers("NOT complete"))
 
     return start(requests, handle, state, every)
-
-
-def _pages_due(pages: DataFrame, number: int) -> DataFrame:
-    """The answers with records of the fetches whose last missing page came in batch ``number``."""
-    first_answer = F.min(F.struct("batch", "attempt", "request_id", "records")).alias("answer")
-    walked = fetches.walk(materialize(pages.groupBy(*PAGE_KEY).agg(first_answer).select(*PAGE_KEY, "answer.*")))
-    needed = walked.where(F.col("complete") & F.col("page_no").between(1, F.col("stop_page")))
-    completed_now = needed.where(F.col("batch") == number).select(*FETCH_KEY).distinct()
-    return look_up(needed.where("passed"), completed_now, FETCH_KEY).select(*PAGE_KEY, "batch", "request_id")

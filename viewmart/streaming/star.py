@@ -5,74 +5,81 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from viewmart.operators import lookups
 from viewmart.operators.engagement import summarize
-from viewmart.operators.keyed import replace_by_key, union_by_name
+from viewmart.operators.keyed import look_up, replace_by_key, union_by_name
 from viewmart.operators.star import (
     build_dim_media,
     build_fact,
+    daily_views,
     known,
-    latest_sightings,
+    latest_of,
     merge_facts,
-    merge_sightings,
     tracked,
     with_channel,
 )
-from viewmart.plans.rebuild import upsert_fact
 from viewmart.schemas import (
     DATE,
     DETAILS_BODY,
-    DIM_VISITOR,
     DOUBLE,
     EVENT_RECORD,
     FACT,
     LONG,
     MEDIA_ATTRIBUTES,
-    MEDIA_KEY,
     STATS_BODY,
     TEXT,
     TIMESTAMP,
+    VISITOR_KEY,
     schema,
 )
 from viewmart.session import run_together
 from viewmart.sources.lake import Lake
-from viewmart.sources.parquet_table import ParquetTable, StateTable
+from viewmart.sources.parquet_table import KeyedTable, ParquetTable
 from viewmart.streaming.batches import start
+from viewmart.workspace import materialize
 
 LIVE_MEDIA = schema(schema(media_id=TEXT, run_at=TIMESTAMP), MEDIA_ATTRIBUTES)
 CHANNEL_DAYS = schema(date=DATE, channel=TEXT, events=LONG, visitors=LONG, mean_watched=DOUBLE)
 
-_SIGHTINGS = schema(DIM_VISITOR, seen_at=TIMESTAMP)
-_OPEN_RUNS = schema(media_id=TEXT, run_at=TIMESTAMP, stats=STATS_BODY, details=DETAILS_BODY)
+_RUN = schema(run_at=TIMESTAMP, stats=STATS_BODY, details=DETAILS_BODY)
+_OPEN_RUNS = schema(media_id=TEXT, runs=ArrayType(_RUN))
 
 
 def refresh_star(lake: Lake, registry: DataFrame, state: str, every: str | None = None) -> StreamingQuery:
-    """Follow the lake's raw zone and keep its working star equal to a full rebuild.
+    """Follow the events and snapshots in the lake's raw zone and keep its working star equal to a full rebuild.
 
-    A batch rewrites only the fact's dates that it touches. The time of each visitor's latest event is kept with the
-    job's state, so that an event which arrives late does not replace a newer one. A video that is registered after
-    its files went by needs a rebuild.
+    A batch rewrites the fact's dates that it touches, and writes only its own videos and visitors. The time of each
+    visitor's latest event is kept in the lake, where rebuilds keep it too, so that an event which arrives late does
+    not replace a newer one. A change of the registry needs a rebuild or ``plans.rebuild.apply_registry_change``.
     """
-    sightings = StateTable(lake.spark, f"{state}/sightings", _SIGHTINGS)
 
-    def refresh_visitors(events: DataFrame) -> None:
-        sightings.merge(latest_sightings(events), merge_sightings)
-        lake.star.dim_visitor.replace(sightings.read())
+    def refresh_visitors(views: DataFrame) -> None:
+        stored = look_up(lake.sightings.read(), views.select(*VISITOR_KEY).distinct(), VISITOR_KEY, "left_semi")
+        latest = materialize(latest_of(union_by_name([stored, views])))
+        run_together(lake.spark, *(partial(table.upsert, latest) for table in (lake.sightings, lake.star.dim_visitor)))
 
-    def refresh_media() -> None:
-        lake.star.dim_media.replace(build_dim_media(tracked(lake.raw.snapshots(), registry)))
+    def refresh_media(arrived: DataFrame) -> None:
+        # A video's latest snapshot cannot be older than the one that has just arrived.
+        if since := arrived.agg(F.min("ingest_date")).first()[0]:
+            recent = lake.raw.snapshots().where(F.col("ingest_date") >= since)
+            lake.star.dim_media.upsert(tracked(build_dim_media(recent), tracked(arrived, registry)))
+
+    def refresh_from_events(events: DataFrame) -> None:
+        views = materialize(tracked(daily_views(events), registry))
+        merge_fact = partial(lake.star.fact.merge, views.select(*FACT.names), merge_facts)
+        run_together(lake.spark, merge_fact, partial(refresh_visitors, views))
 
     def handle(batch: DataFrame, _number: int) -> None:
-        parsed = batch.persist()
-        events = tracked(parsed, registry)
-        refresh_fact = partial(upsert_fact, lake.star.fact, events)
-        try:
-            run_together(lake.spark, refresh_fact, partial(refresh_visitors, events), refresh_media)
-        finally:
-            parsed.unpersist()
+        events, snapshots = batch.where("is_event"), batch.where("NOT is_event")
+        run_together(lake.spark, partial(refresh_from_events, events), partial(refresh_media, snapshots))
 
-    return start(lake.raw.event_stream().select("media_id", *EVENT_RECORD.names), handle, state, every)
+    arrivals = [
+        lake.raw.event_stream().select("media_id", *EVENT_RECORD.names, F.lit(True).alias("is_event")),
+        lake.raw.snapshot_stream().withColumn("is_event", F.lit(False)),
+    ]
+    return start(union_by_name(arrivals), handle, state, every)
 
 
 def refresh_channel_days(
@@ -104,7 +111,7 @@ def refresh_media_dimension(
     stats: DataFrame,
     details: DataFrame,
     registry: DataFrame,
-    dimension: ParquetTable,
+    dimension: KeyedTable,
     state: str,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -113,11 +120,13 @@ def refresh_media_dimension(
     Either half of a run may come first, by any margin. A stream-stream join would have to keep every response for
     that; here a run is forgotten as soon as a newer one has stats.
     """
-    runs = StateTable(stats.sparkSession, f"{state}/runs", _OPEN_RUNS)
+    runs = KeyedTable(stats.sparkSession, f"{state}/runs", _OPEN_RUNS, ["media_id"])
 
     def handle(batch: DataFrame, _number: int) -> None:
-        runs.merge(batch, _runs_that_matter)
-        touched = runs.read().join(batch.select("media_id").distinct(), "media_id", "left_semi")
-        dimension.merge(lookups.describe_runs(touched, registry), partial(replace_by_key, key=MEDIA_KEY))
+        arrived = materialize(batch)
+        waiting = tracked(runs.read(), arrived.select("media_id").distinct()).select("media_id", F.inline("runs"))
+        touched = materialize(_runs_that_matter(waiting, arrived))
+        runs.upsert(touched.groupBy("media_id").agg(F.collect_list(F.struct(*_RUN.names)).alias("runs")))
+        dimension.upsert(lookups.describe_runs(touched, registry))
 
     return start(union_by_name([lookups.usable_stats(stats), lookups.usable_details(details)]), handle, state, every)
