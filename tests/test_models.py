@@ -1,5 +1,6 @@
 """The learned models: accurate on the period they did not see, and blind to it."""
 
+import json
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -85,14 +86,14 @@ def test_one_outcome_alone_gives_its_smoothed_share(spark):
     assert examples.select(propensity.fit_logistic(examples, [F.col("x")], "outcome")).first()[0] == 0.75
 
 
-def test_recommendations(spark, data_dir, medium_dir):
+def test_recommendations(spark, data_dir, medium_dir, tmp_path):
     watched, later, offered = defaultdict(set), defaultdict(set), defaultdict(dict)
     for row in known_fact(data_dir):
         (watched if row.date < CUTOFF else later)[row.visitor_id].add(row.media_id)
     audiences = Counter(media_id for videos in watched.values() for media_id in videos)
     popular = sorted(audiences, key=lambda media_id: (-audiences[media_id], media_id))
 
-    offers = models.media_recommendations(spark, data_dir)
+    offers = models.media_recommendations(spark, data_dir, reports=str(tmp_path))
     for row in offers.collect():
         offered[row.visitor_id][row.media_id] = row.place
     assert set(offered) <= set(watched)
@@ -105,9 +106,8 @@ def test_recommendations(spark, data_dir, medium_dir):
         hits += bool(later[visitor] & set(offered[visitor]))
         baseline_hits += bool(later[visitor] & set(unwatched[:5]))
 
-    events, in_history = Tables(spark, data_dir).tracked("raw_events"), written_day("received_at") < CUTOFF
-    reported = Recommender(events.where(in_history)).hit_rates(offers, events.where(~in_history))
-    assert reported == (tested, hits, baseline_hits)
+    reported = json.loads((tmp_path / "recommendations.json").read_text())
+    assert reported == {"test_visitors": tested, "hits": hits, "baseline_hits": baseline_hits}
     if data_dir == medium_dir:
         assert hits > 1.2 * baseline_hits
 
@@ -119,6 +119,23 @@ def test_offers_are_the_same_for_visitors_who_are_treated_as_kiosks(spark, small
     assert bag(recommender.offers()) == offers
 
 
+def test_offers_equal_those_of_following_every_link(spark, medium_dir):
+    recommender = Recommender(Tables(spark, medium_dir).tracked("raw_events"))
+    popular = [row.media_id for row in recommender.ranking.orderBy("rank").collect()]
+    links, watched = defaultdict(Counter), defaultdict(set)
+    for row in recommender.links.collect():
+        links[row.media_id][popular[row.rank - 1]] = row.score
+    for row in recommender.watched.collect():
+        watched[row.visitor_id].add(row.media_id)
+    expected = []
+    for visitor, videos in watched.items():
+        scores = sum((links[video] for video in videos), Counter())
+        best = sorted((video for video in popular if video not in videos), key=lambda video: -scores[video])
+        expected += [(visitor, place, video) for place, video in enumerate(best[:5], 1)]
+    assert max(map(len, links.values())) > 30
+    assert bag(recommender.offers(depth=6)) == bag(expected)
+
+
 def test_segments(spark, data_dir, medium_dir):
     views = defaultdict(list)
     for row in known_fact(data_dir):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.operators.keyed import aggregate, look_up, union_by_name
-from viewmart.workspace import materialize, materialize_measured
+from viewmart.workspace import discard, materialize, materialize_measured
 
 DAMPING = 0.85
 
@@ -93,23 +93,26 @@ def _merge_step(edges: DataFrame, total_weight: float, resolution: float) -> Dat
     )
 
 
-def communities(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0, min_gain: float = 1e-3) -> DataFrame:
+def communities(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     """A community ``label`` for each ``node`` of a weighted graph, whose edges count in both directions.
 
     Each community picks the neighbour whose link to it most significantly exceeds what their sizes would give by
     chance. Two that pick each other merge, and one that has most of its weight on its pick follows it unasked, so a
-    hub takes in all its satellites at once. The search ends when a step gains less than ``min_gain`` in modularity.
+    hub takes in all its satellites at once. The search ends when no merge that gains modularity is left.
     A higher ``resolution`` gives smaller communities.
     """
-    edges, levels = both_ways(edges), []
+    edges = stored = both_ways(edges)
+    levels = []
     while True:
         summed = aggregate(edges, ["source", "target"], weight="double(sum(weight))")
-        edges, whole = materialize_measured(summed, weight=F.sum("weight"))
+        merged, whole = materialize_measured(summed, weight=F.sum("weight"))
+        discard(stored)
+        edges = stored = merged
         if not whole["weight"]:
             break
         level, step = materialize_measured(_merge_step(edges, whole["weight"], resolution), surplus=F.sum("surplus"))
         levels.append(level.drop("surplus"))
-        if step["surplus"] / whole["weight"] <= min_gain:
+        if not step["surplus"]:
             break
         edges = _contract(edges, level)
     return _final_labels(nodes, levels)

@@ -152,7 +152,8 @@ def predict_return(fact: DataFrame, cutoff: date, horizon_days: int = RETURN_DAY
         F.log("active_days"),
         F.log("videos_per_day"),
         F.coalesce("depth", F.lit(0.5)),
-        *(F.log(F.least(name, F.lit(_LONG_AGO_DAYS))) for name in ("recency", "tenure")),
+        # Like a logarithm at first, then levelling off, so that views dated decades back do not dominate the fit.
+        *(F.log(name) - F.log1p(F.col(name) / _LONG_AGO_DAYS) for name in ("recency", "tenure")),
         *(F.log1p(f"activity_{half_life}") for half_life in _HALF_LIVES_DAYS),
     ]
     probability = fit_logistic(_habits(days, cutoff - timedelta(days=horizon_days), horizon_days), features, "returned")

@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 
 from viewmart.models.graph import both_ways
 from viewmart.operators.activity import moves
-from viewmart.operators.keyed import look_up, top_per_group, union_by_name
+from viewmart.operators.keyed import aggregate, look_up, top_per_group, union_by_name
 from viewmart.operators.ranking import with_rank
 from viewmart.operators.star import as_engagement, known
 from viewmart.session import run_together
-from viewmart.workspace import materialize
+from viewmart.workspace import materialize, materialize_measured
 
 OFFERS = 5
-NEIGHBOURS = 10
+FIRST_DEPTH = 16
 
 _WATCHED = ["visitor_id", "media_id"]
 _PRIOR_MOVES = 20
 _BLOCK_SIZE = 1000
-# The score that a video gives itself. It outweighs any sum, so watched videos drop out without a join.
-_SEEN = float("-inf")
+_WIDENING = 32
+# Scores are whole numbers of these parts of one, so that no sum depends on the order of its terms.
+_SCORE_UNITS = 1 << 36
 
 
 class HitRates(NamedTuple):
@@ -31,10 +32,6 @@ class HitRates(NamedTuple):
     hits: int
     baseline_hits: int
 
-    def __str__(self) -> str:
-        rate, baseline = (hits / max(self.test_visitors, 1) for hits in (self.hits, self.baseline_hits))
-        return f"hit rate {rate:.1%} against {baseline:.1%} for the most-watched videos, {self.test_visitors} visitors"
-
 
 def _watched(events: DataFrame) -> DataFrame:
     return known(as_engagement(events)).select(*_WATCHED).distinct()
@@ -47,45 +44,70 @@ def _links(events: DataFrame) -> DataFrame:
 class Recommender:
     """An item-to-item neighbourhood model, learned from the events in ``history``.
 
-    The model is each video's ``neighbours`` most likely companions: the videos that visitors move to from it or come
-    from. A visitor is offered the videos with the highest summed likelihood over all they watched. Every other video
-    ranks after those, by its number of visitors, so the offers only run out when the catalogue does.
+    The model is the likelihood of each video's companions: the videos that visitors move to from it or come from. A
+    visitor is offered the videos with the highest summed likelihood over all they watched; every link counts. Other
+    videos rank after those, and ties go by the number of visitors, so the offers only run out when the catalogue does.
 
     Inside the model a video goes by its ``rank`` in that order of popularity.
     """
 
-    def __init__(self, history: DataFrame, neighbours: int = NEIGHBOURS):
+    def __init__(self, history: DataFrame):
         spark = history.sparkSession
         self.watched, links = run_together(spark, *(partial(materialize, of(history)) for of in (_watched, _links)))
         audiences = self.watched.groupBy("media_id").count()
-        self.ranking, self.breadths = run_together(
-            spark,
-            lambda: with_rank(audiences, [F.desc("count"), "media_id"], "rank").drop("count"),
-            lambda: materialize(self.watched.groupBy("visitor_id").agg(F.count("*").alias("breadth"))),
-        )
-        totals = links.groupBy("source").agg((F.sum("weight") + _PRIOR_MOVES).alias("total"))
-        closest = top_per_group(links, ["source"], [F.desc("weight"), "target"], neighbours).join(totals, "source")
-        ranked = look_up(closest, self.ranking.withColumnRenamed("media_id", "target"), "target")
-        scores = [
-            ranked.selectExpr("source AS media_id", "rank", "weight / total AS score"),
-            self.ranking.withColumn("score", F.lit(_SEEN)),
-        ]
-        self.votes = materialize(
-            union_by_name(scores).groupBy("media_id").agg(F.collect_list(F.struct("rank", "score")).alias("votes"))
+        self.ranking = with_rank(audiences, [F.desc("count"), "media_id"], "rank").drop("count")
+        totals = aggregate(links, ["source"], total=f"sum(weight) + {_PRIOR_MOVES}", degree="count(*)")
+        ranked = look_up(links, self.ranking.withColumnRenamed("media_id", "target"), "target")
+        scored = look_up(ranked, totals, "source").selectExpr(
+            "source AS media_id",
+            "rank",
+            f"ceil(weight / total * {_SCORE_UNITS}) AS score",
+            "row_number() OVER (PARTITION BY source ORDER BY weight DESC, rank) AS depth",
         )
+        linked = look_up(self.watched, totals.withColumnRenamed("source", "media_id"), "media_id", "left")
+        breadths = aggregate(linked, ["visitor_id"], breadth="count(*)", links="coalesce(sum(degree), 0)")
+        self.links, self.breadths = run_together(spark, partial(materialize, scored), partial(materialize, breadths))
 
-    def offers(self, k: int = OFFERS) -> DataFrame:
-        """The ``k`` best unwatched videos for every visitor in the history, numbered from 1 in ``place``."""
-        return self._best_unwatched(self.watched, self.breadths, self.votes, k)
+    def offers(self, k: int = OFFERS, depth: int = FIRST_DEPTH) -> DataFrame:
+        """The ``k`` best unwatched videos for every visitor in the history, numbered from 1 in ``place``.
+
+        Following all links of a popular video for each of its visitors would pair most visitors with most videos. So
+        only the ``depth`` strongest links of each video name candidates, which are then scored in full. No other video
+        can score more than the next links together, which usually settles the visitor (Fagin's threshold algorithm).
+        For the rest the search widens. ``depth`` never changes the result.
+        """
+        settled, visitors = [], self.breadths
+        while True:
+            # Where scoring candidates would cost more than following every link, every link is followed.
+            visitors, left = materialize_measured(
+                visitors.withColumn("in_full", F.expr(f"links <= double(breadth) * breadth * {depth}")),
+                searching=F.count_if(~F.col("in_full")),
+            )
+            watched = materialize(look_up(self.watched, visitors.select("visitor_id", "in_full"), "visitor_id"))
+            searched = watched.where("NOT in_full")
+            named = look_up(searched, self.links.where(f"depth <= {depth}"), "media_id").select("visitor_id", "rank")
+            votes = [
+                look_up(watched.where("in_full"), self.links, "media_id"),
+                look_up(searched.join(named.distinct(), "visitor_id"), self.links, ["media_id", "rank"]),
+            ]
+            leaders = materialize(self._leaders(watched, visitors, k, *votes))
+            if not left["searching"]:
+                return self._named(union_by_name([*settled, leaders]))
+
+            following = look_up(searched, self.links.where(f"depth = {depth + 1}"), "media_id")
+            rivals = aggregate(following, ["visitor_id"], best_score="sum(score)", best_rank="max(rank)")
+            safe = "score > best_score OR score = best_score AND rank < best_rank"
+            doubtful = rivals.join(leaders.where(f"place = {k}"), "visitor_id", "left").where(f"({safe}) IS NOT TRUE")
+            visitors = materialize(visitors.join(doubtful, "visitor_id", "left_semi"))
+            settled.append(leaders.join(visitors, "visitor_id", "left_anti"))
+            depth *= _WIDENING
 
     def hit_rates(self, offers: DataFrame, later: DataFrame, k: int = OFFERS) -> HitRates:
         """Test ``offers`` on ``later`` events, beside offering everybody their ``k`` most-watched unwatched videos."""
         returning = look_up(_watched(later), self.breadths, "visitor_id")
         novel = materialize(returning.join(self.watched, _WATCHED, "left_anti"))
         tested = novel.select("visitor_id", "breadth").distinct()
-        histories = look_up(self.watched, tested, "visitor_id", "left_semi")
-        no_companions = self.votes.withColumn("votes", F.filter("votes", lambda vote: vote["score"] == _SEEN))
-        baseline = self._best_unwatched(histories, tested, no_companions, k)
+        baseline = self._named(self._leaders(look_up(self.watched, tested, "visitor_id", "left_semi"), tested, k))
         visitors = (
             novel.join(offers, _WATCHED, "left")
             .join(baseline.withColumnRenamed("place", "baseline_place"), _WATCHED, "left")
@@ -94,35 +116,16 @@ class Recommender:
         )
         return HitRates(*visitors.agg(F.count("*"), F.count("place"), F.count("baseline_place")).first())
 
-    def _best_unwatched(self, watched: DataFrame, breadths: DataFrame, votes: DataFrame, k: int) -> DataFrame:
-        """Count the votes of each visitor's videos and name the ``k`` winners.
-
-        An ordinary visitor's ballots are brought together while they are still packed, after which nothing more
-        is shuffled. Those of a kiosk are too many for one task, so they are left for Spark to spread by video.
-        """
-        is_broad = F.col("breadth") > _BLOCK_SIZE
-        broad = breadths.where(is_broad)
-        few = _ballots(look_up(watched, broad, "visitor_id", "left_anti"), breadths.where(~is_broad), votes, k)
-        many = _ballots(look_up(watched, broad, "visitor_id", "left_semi"), broad, votes, k)
-        winners = _winners(few.repartition("visitor_id"), k).unionByName(_winners(many, k))
-        return look_up(winners, self.ranking, "rank").select("visitor_id", "place", "media_id")
-
-
-def _ballots(watched: DataFrame, breadths: DataFrame, votes: DataFrame, k: int) -> DataFrame:
-    """Short arrays of ``votes`` per visitor: those of each watched video, and blank ones for the popular videos.
-
-    Whoever watched n videos finds their k most popular unwatched ones among the first n + k.
-    """
-    depth = F.col("breadth") + k
-    ranks = F.sequence("first", F.least(F.col("first") + _BLOCK_SIZE - 1, depth))
-    blanks = F.transform(ranks, lambda rank: F.struct(rank.alias("rank"), F.lit(0.0).alias("score")))
-    blocks = breadths.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_BLOCK_SIZE))))
-    ballots = [look_up(watched, votes, "media_id"), blocks.withColumn("votes", blanks)]
-    return union_by_name(rows.select("visitor_id", "votes") for rows in ballots)
-
-
-def _winners(ballots: DataFrame, k: int) -> DataFrame:
-    # Comparing in single precision keeps the order of a sum's terms from deciding between equal scores.
-    score = F.sum("score").cast("float").alias("score")
-    totals = ballots.select("visitor_id", F.inline("votes")).groupBy("visitor_id", "rank").agg(score)
-    return top_per_group(totals.where(F.col("score") > _SEEN), ["visitor_id"], [F.desc("score"), "rank"], k)
+    def _leaders(self, watched: DataFrame, visitors: DataFrame, k: int, *votes: DataFrame) -> DataFrame:
+        """Each visitor's ``k`` unwatched videos with the highest sum of ``votes``, then the greatest popularity."""
+        # Whoever watched n videos finds their k most popular unwatched ones among the first n + k.
+        blocks = visitors.selectExpr("*", f"explode(sequence(1L, breadth + {k}, {_BLOCK_SIZE}L)) AS first")
+        ranks = f"explode(sequence(first, least(first + {_BLOCK_SIZE - 1}, breadth + {k}))) AS rank"
+        popular = blocks.selectExpr("visitor_id", ranks, "0L AS score")
+        seen = look_up(watched, self.ranking, "media_id").withColumn("seen", F.lit(True))
+        ballots = union_by_name([*votes, popular, seen])
+        totals = aggregate(ballots, ["visitor_id", "rank"], score="sum(score)", seen="count(seen)")
+        return top_per_group(totals.where("seen = 0"), ["visitor_id"], [F.desc("score"), "rank"], k)
+
+    def _named(self, leaders: DataFrame) -> DataFrame:
+        return look_up(leaders, self.ranking, "rank").select("visitor_id", "place", "media_id")

@@ -1,6 +1,8 @@
-"""Networks, effects and predictions. The predictive queries log their quality on the period they did not see."""
+"""Networks, effects and predictions.
+
+The predictive queries also store their quality on the period they did not see, as JSON in the folder ``reports``.
+"""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +11,10 @@ from viewmart.functions.time_text import written_day
 from viewmart.models import effects, forecast, networks, propensity
 from viewmart.models.recommendations import Recommender
 from viewmart.models.segments import segment_visitors
+from viewmart.sources.lake import keep_figures
 from viewmart.sources.tables import Tables
 from viewmart.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 HISTORY_START = date(2025, 3, 3)
 CUTOFF = date(2025, 4, 14)
 
@@ -40,43 +41,52 @@ def audience_adjusted_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.adjusted_depth(Tables(spark, data_dir).known_fact())
 
 
-def completion_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def completion_model(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, reports: str | None = None
+) -> DataFrame:
     """For every view from the cutoff on, the chance that it is finished, learned from the views before."""
     predictions = materialize(propensity.predict_completion(Tables(spark, data_dir).tracked("raw_events"), cutoff))
-    log.info("completion model: %s", propensity.assess(predictions, "completed"))
+    keep_figures(spark, reports, "completion_model", propensity.assess(predictions, "completed")._asdict())
     return predictions
 
 
-def visitor_return_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def visitor_return_model(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, reports: str | None = None
+) -> DataFrame:
     """For every visitor known before the cutoff, the chance that they come back within two weeks."""
     predictions = materialize(propensity.predict_return(Tables(spark, data_dir).known_fact(), cutoff))
-    log.info("return model: %s", propensity.assess(predictions, "returned"))
+    keep_figures(spark, reports, "return_model", propensity.assess(predictions, "returned")._asdict())
     return predictions
 
 
-def media_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def media_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, reports: str | None = None
+) -> DataFrame:
     """Five unwatched videos to offer each visitor, learned from the views before the cutoff."""
     events = Tables(spark, data_dir).tracked("raw_events")
     in_history = written_day("received_at") < cutoff
     recommender = Recommender(events.where(in_history))
     offers = materialize(recommender.offers())
-    log.info("recommendations: %s", recommender.hit_rates(offers, events.where(~in_history)))
+    keep_figures(spark, reports, "recommendations", recommender.hit_rates(offers, events.where(~in_history))._asdict())
     return offers
 
 
-def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visitors in five segments by how often, how widely and how deeply they watch. Sizes and centres are logged."""
+def visitor_segments(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
+    """Visitors in five segments by how often, how widely and how deeply they watch. Sizes and centres are stored."""
     segmentation = segment_visitors(Tables(spark, data_dir).known_fact())
-    for segment in segmentation.segments:
-        log.info("visitor segment: %s", segment.asDict())
+    keep_figures(spark, reports, "segments", [segment.asDict() for segment in segmentation.segments])
     return segmentation.visitors
 
 
 def daily_engagement_forecast(
-    spark: SparkSession, data_dir: str, first_day: date = HISTORY_START, cutoff: date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = HISTORY_START,
+    cutoff: date = CUTOFF,
+    reports: str | None = None,
 ) -> DataFrame:
     """Each channel's forecast and actual engagement for the week that starts at the cutoff."""
     tables = Tables(spark, data_dir)
     forecasts = materialize(forecast.forecast_engagement(tables.known_fact(), tables.registry, first_day, cutoff))
-    log.info("forecast, total absolute error: %s", forecast.absolute_errors(forecasts))
+    keep_figures(spark, reports, "forecast_errors", forecast.absolute_errors(forecasts))
     return forecasts.drop("baseline")
