@@ -206,6 +206,10 @@ def generate(seed: int) -> dict[str, list[dict]]:
         "stored_media": stored(12),
         "stored_visitors": stored(40),
         "stored_engagement": stored(80),
+        "erasure_requests": [
+            {"request_id": number, "visitor_key": key}
+            for number, key in enumerate([None, "nobody", *VISITORS[::3] * 2])
+        ],
     }
 
 

@@ -21,7 +21,7 @@ def results(request, spark):
     """The future result of each selected case. The queries mostly wait for Spark, so several run at a time."""
     selected = [item for item in request.session.items if item.function is test_query_matches_its_sql]
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {(name, tables): pool.submit(QUERIES[name], spark, request.getfixturevalue(tables)) for name, tables in cases}
     pool.shutdown(cancel_futures=True)
 

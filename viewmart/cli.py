@@ -1,6 +1,6 @@
 """Command line for the jobs and the ready-made queries: ``python -m viewmart --help``.
 
-The exit status is 0 on success and 1 if the quality gate failed; any other failure raises.
+The exit status is 0 on success and 1 if the quality gate failed; an unfinished fetch or any other failure raises.
 """
 
 import argparse
@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewmart import workspace
 from viewmart.plans import daily, ingest, publish, rebuild
-from viewmart.queries import audience, dashboard, estimates, ingestion, models, quality, star, streams
-from viewmart.schemas import REGISTRY
+from viewmart.plans.upkeep import erase_visitors, fold_history
+from viewmart.queries import audience, dashboard, estimates, ingestion, models, quality, star, streams, upkeep
+from viewmart.schemas import ERASURE_REQUESTS, REGISTRY
 from viewmart.session import build_session
 from viewmart.sources.lake import Lake, Target
-from viewmart.sources.raw_zone import DEFAULT_MEDIA_BUCKETS
-from viewmart.sources.service import DEFAULT_CONNECTIONS, Service, fetch_all
+from viewmart.sources.service import DEFAULT_CONNECTIONS, Service
 from viewmart.sources.tables import Tables
 from viewmart.streaming.star import refresh_star
 
@@ -32,7 +32,7 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of ``viewmart.queries`` by name."""
     return {
         name: function
-        for module in (ingestion, star, dashboard, quality, audience, estimates, models, streams)
+        for module in (ingestion, star, dashboard, quality, audience, estimates, models, streams, upkeep)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -70,8 +70,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
         rebuild.drop_cursors(lake)
     service = Service(options.service_url, token, connections=options.connections)
     look_back = timedelta(hours=options.look_back_hours)
-    responses = fetch_all(service, registry, lake.cursors.read(), datetime.now(UTC), look_back)
-    return daily.run(lake, _target(spark, options), registry, responses, options.today).verdict.passed
+    target = _target(spark, options)
+    return daily.run_live(lake, target, registry, service, options.today, look_back, options.quarantine).passed
 
 
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -88,7 +88,22 @@ def _import_archive(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the working star from all raw history."""
-    rebuild.rebuild_star(_filled_lake(spark, options), _registry(spark, options))
+    rebuild.rebuild_star(_filled_lake(spark, options), _registry(spark, options), options.quarantine)
+
+
+def _change_registry(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the history of newly registered videos to the working star, and withdraw that of dropped ones."""
+    rebuild.apply_registry_change(_filled_lake(spark, options), _registry(spark, options))
+
+
+def _fold(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold the raw zone's old daily loads into weekly ones."""
+    fold_history(_filled_lake(spark, options), options.before)
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Remove visitors from the raw zone and the working star, and keep a receipt."""
+    erase_visitors(_filled_lake(spark, options), spark.read.schema(ERASURE_REQUESTS).parquet(options.requests))
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -129,6 +144,7 @@ _SHARED_OPTIONS = {
     "target": {"required": True, "help": "folder that consumers read"},
     "registry": {"required": True, "help": "Parquet table or .csv file with the columns media_id and channel"},
     "tables": {"required": True, "help": "folder of <name>.parquet input tables"},
+    "quarantine": {"action": "store_true", "help": "set faulty events aside instead of letting them fail the checks"},
     "today": {"type": date.fromisoformat, "help": "day against which freshness is measured; by default the UTC day"},
 }
 
@@ -136,6 +152,7 @@ _SHARED_OPTIONS = {
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="viewmart", description="Video engagement analytics on Apache Spark.")
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit names")
+    parser.add_argument("--scratch", help="shared folder for intermediate results; by default spark.checkpoint.dir")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, action: Callable, *shared: str) -> argparse.ArgumentParser:
@@ -143,18 +160,22 @@ def _parser() -> argparse.ArgumentParser:
         for option in shared:
             sub.add_argument(f"--{option}", **_SHARED_OPTIONS[option])
         if "lake" in shared:
-            sub.add_argument("--media-buckets", type=int, default=DEFAULT_MEDIA_BUCKETS, help="raw folders per day")
+            sub.add_argument("--media-buckets", type=int, help="raw folders per day, for a new lake")
         sub.set_defaults(action=action, today=datetime.now(UTC).date())
         return sub
 
-    run = command("run", _run, "lake", "target", "registry", "today")
+    run = command("run", _run, "lake", "target", "registry", "today", "quarantine")
     run.add_argument("--service-url", required=True, help="base URL of the video service's API")
     run.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS, help="requests in flight at most")
     run.add_argument("--look-back-hours", type=float, default=0, help="start this long before each cursor")
     run.add_argument("--full-reload", action="store_true", help="drop the cursors and load all history again")
     command("catch-up", _catch_up, "lake", "tables")
     command("import-archive", _import_archive, "lake").add_argument("--archive", required=True, help="its root folder")
-    command("rebuild", _rebuild, "lake", "registry")
+    command("rebuild", _rebuild, "lake", "registry", "quarantine")
+    command("change-registry", _change_registry, "lake", "registry")
+    fold = command("fold", _fold, "lake")
+    fold.add_argument("--before", required=True, type=date.fromisoformat, help="the first day that is not folded")
+    command("erase", _erase, "lake").add_argument("--requests", required=True, help="Parquet: request_id, visitor_key")
     command("refresh", _refresh, "lake", "registry").add_argument("--every", help='keep running, as in "5 minutes"')
     command("check", _check, "lake", "today")
     command("publish", _publish, "lake", "target", "today")
@@ -172,10 +193,10 @@ def execute(spark: SparkSession, arguments: Sequence[str] | None) -> int:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    master = _parser().parse_args(arguments).master
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("viewmart").setLevel(logging.INFO)
-    spark = build_session("viewmart", master)
+    spark = build_session("viewmart", options.master, options.scratch and {"spark.checkpoint.dir": options.scratch})
     try:
         return execute(spark, arguments)
     finally:
