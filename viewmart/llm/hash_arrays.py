@@ -9,16 +9,16 @@ import pyarrow as pa
 from viewmart.llm import files
 from viewmart.llm.words import combine, mix
 
-# A slot of the directory covers 2 ** 2 to 2 ** 3 hashes on average.
-_SLOT_BITS = 3
+# A slot of the directory covers 16 to 32 hashes on average.
+_SLOT_BITS = 5
 
 
 class HashArray(NamedTuple):
     """Sorted hashes, each with the number (``codes``) of its row in a table of distinct ``values``.
 
     The hashes' leading bits are not stored: ``directory`` says where each value of them starts. ``remainders`` holds
-    the following bits, either all or 32 of them. With 32, about one in a billion absent hashes is taken for present,
-    whatever the size of the array. The last row of ``values`` is zeros, for absent hashes.
+    the following bits, either all or 32 of them. With 32, fewer than one in a hundred million absent hashes are taken
+    for present, whatever the size of the array. The last row of ``values`` is zeros, for absent hashes.
     """
 
     directory: np.ndarray

@@ -83,10 +83,10 @@ class Model:
     def shard_of(self, hashes: np.ndarray, gram: Sequence[np.ndarray] = ()) -> np.ndarray:
         """Where the entries with these ``hashes`` are kept. ``gram`` holds the columns of their ids.
 
-        Longer n-grams go with their last word but one, which their context and their suffix both hold, so that a shard
-        can add most of those up by itself. The n-grams around a common word are spread over several shards.
+        An n-gram goes with its last word but one, so that those with the same context or suffix meet in a shard, which
+        adds them up before it sends anything on. The n-grams around a common word are spread over several shards.
         """
-        if len(gram) < 3:
+        if len(gram) < 2:
             return hashes % self.shards
         spreads = self._numbering[1]
         return (mix(gram[-2]) + hashes % spreads[np.minimum(gram[-2], len(spreads) - 1)]) % self.shards
