@@ -55,7 +55,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """A ``label`` for each ``node`` that is equal exactly for nodes joined by a chain of edges.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbour with the least hash,
-    which shrinks any graph, a long chain too, by a constant factor per step.
+    which shrinks any graph, a long chain too, by a constant factor per step. In every other step a node may not choose
+    itself, so that all satellites of a hub merge at once instead of half of them at a time.
     """
     levels = []
     while True:
@@ -65,7 +66,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if not left["edges"]:
             return _final_labels(nodes, levels)
         own, other = (f"struct(xxhash64({len(levels)}, {end}) AS hash, {end} AS node)" for end in ("source", "target"))
-        levels.append(_per_node(both_ways(edges), label=f"min(least({own}, {other})).node"))
+        choices = f"least({own}, {other})" if len(levels) % 2 else other
+        levels.append(_per_node(both_ways(edges), label=f"min({choices}).node"))
         edges = _contract(edges, levels[-1])
 
 
