@@ -17,7 +17,7 @@ def invented(rng, label):
 
 
 @pytest.fixture(scope="module")
-def classifier():
+def network():
     rng = random.Random(1)
     return quality.fit(pa.array([invented(rng, n % 2) for n in range(200)]), [n % 2 for n in range(200)])
 
@@ -31,14 +31,15 @@ def test_held_out_texts_are_told_apart_by_their_subwords(spark):
     assert all(row.predicted == doc_id % 2 for doc_id, row in found.items())
 
 
-def test_the_score_is_the_softmax_of_the_mean_vector_of_the_whole_text(spark, classifier):
+def test_the_score_is_the_softmax_of_the_mean_vector_of_the_whole_text(spark, network):
     rng = random.Random(3)
     texts = [*ODD_TEXTS, invented(rng, 1), invented(rng, 1) + " " + " ".join(invented(rng, 0) for _ in range(2000))]
-    found = by_id(quality.classify(spark.createDataFrame(list(enumerate(texts)), DOCS).coalesce(1), classifier))
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS).coalesce(1)
+    found = by_id(quality.classify(docs, network.classifier()))
     for number, text in enumerate(texts):
         buckets = np.concatenate([buckets for _, buckets in quality._features(pa.array([text], pa.string()))])
-        mean = classifier.embeddings[buckets].sum(axis=0, dtype=float) / max(len(buckets), 1)
-        powers = np.exp(classifier.weights @ mean + classifier.biases)
+        mean = network.embeddings[buckets].sum(axis=0, dtype=float) / max(len(buckets), 1)
+        powers = np.exp(network.weights @ mean + network.biases)
         assert found[number].score == pytest.approx(powers[1] / powers.sum(), abs=1e-5)
     assert [found[number].predicted for number in (len(texts) - 2, len(texts) - 1)] == [1, 0]
 
@@ -56,9 +57,9 @@ def test_the_sample_is_bounded_and_the_same_for_any_partitioning(spark, bound):
     assert by_id(one) == by_id(other) and one.count() == 7
 
 
-def test_repeated_and_null_ids_and_other_columns(spark, classifier):
+def test_repeated_and_null_ids_and_other_columns(spark, network):
     docs = cluttered(spark, [(None, "abcment"), (None, "abcment")])
-    first, second = quality.classify(docs, classifier).collect()
+    first, second = quality.classify(docs, network.classifier()).collect()
     assert first == second and first.asDict() == docs.first().asDict() | {"score": first.score, "predicted": 1}
 
 

@@ -86,14 +86,25 @@ class Training:
 
 
 class Classifier(NamedTuple):
+    """All that scoring needs: by how much each bucket's logit for label 1 exceeds that for label 0, and the biases."""
+
+    leanings: np.ndarray
+    biases: np.ndarray
+
+
+class Network(NamedTuple):
     """A vector per feature bucket, and the weights and biases of the softmax layer."""
 
     embeddings: np.ndarray
     weights: np.ndarray
     biases: np.ndarray
 
+    def classifier(self) -> Classifier:
+        """The layer is linear, so it can be applied to the table once rather than to every text's mean."""
+        return Classifier(self.embeddings @ (self.weights[1] - self.weights[0]), self.biases)
+
 
-def fit(texts: pa.Array, labels: Sequence[int], training: Training = Training()) -> Classifier:
+def fit(texts: pa.Array, labels: Sequence[int], training: Training = Training()) -> Network:
     """Minimise the cross-entropy, one text at a time, with a learning rate that falls to zero."""
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((1 << _BUCKET_BITS, training.dimensions), np.float32)
@@ -116,7 +127,7 @@ def fit(texts: pa.Array, labels: Sequence[int], training: Training = Training())
             vectors -= (shares / (shares @ shares))[:, None] @ (error @ weights)[None, :]
             whole_rows[buckets] = vectors.view(whole_rows.dtype).ravel()
         weights -= np.outer(error, mean)
-    return Classifier(embeddings, weights, biases)
+    return Network(embeddings, weights, biases)
 
 
 def draw_sample(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
@@ -139,19 +150,17 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
 
     def fit_sample(sample: pa.Table) -> pa.Table:
         ordered = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        fitted = fit(ordered["text"].combine_chunks(), ordered["label"].to_pylist(), training)
+        fitted = fit(ordered["text"].combine_chunks(), ordered["label"].to_pylist(), training).classifier()
         return pa.table({name: [part.tobytes()] for name, part in fitted._asdict().items()})
 
     schema = ", ".join(f"{name} binary" for name in Classifier._fields)
     fitted = draw_sample(docs, labels, training).groupBy().applyInArrow(fit_sample, schema).toArrow()
     if not len(fitted):
-        return fit(pa.array([], pa.string()), [], training)
-    embeddings, weights, biases = (np.frombuffer(part[0].as_buffer(), np.float32) for part in fitted.columns)
-    return Classifier(embeddings.reshape(-1, training.dimensions), weights.reshape(_LABELS, -1), biases)
+        return fit(pa.array([], pa.string()), [], training).classifier()
+    return Classifier(*(np.frombuffer(part[0].as_py(), np.float32) for part in fitted.columns))
 
 
 def _probabilities(texts: pa.Array, leanings: np.ndarray, biases: np.ndarray) -> np.ndarray:
-    """Both labels' probabilities, given by how much each bucket's logit for label 1 exceeds that for label 0."""
     sums, counts = np.zeros((_LABELS, len(texts))), np.zeros(len(texts))
     for owners, buckets in _features(texts):
         firsts = run_starts(owners)
@@ -166,9 +175,7 @@ def classify(docs: DataFrame, classifier: Classifier) -> DataFrame:
     A null or empty text has no features and is scored by the biases alone. Every row is scored by itself, and existing
     columns of the two names are replaced.
     """
-    # The softmax layer is linear, so it is applied to the table once rather than to every text's mean.
-    leanings = classifier.embeddings @ (classifier.weights[1] - classifier.weights[0])
-    shared = docs.sparkSession.sparkContext.broadcast((leanings, classifier.biases))
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(classifier))
 
     def score(texts: pa.Array) -> list[np.ndarray]:
         return [np.concatenate([_probabilities(texts[part], *shared.value)[1] for part in slices(texts, _SLICE_BYTES)])]
