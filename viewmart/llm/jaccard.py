@@ -33,6 +33,7 @@ from viewmart.workspace import materialize, materialize_measured, materialize_ou
 _SETS = "doc_id long, n_shingles long, digest binary, shared array<long>"
 _OTHER_ORDERS = {"by_hash": "sort_array(shared)", "commonest": "reverse(shared)"}
 _PIVOT_GROWTH = 64
+_PACK_SHINGLES = 1 << 15
 
 
 def _shingles(block: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,33 +105,44 @@ class _Join:
             .selectExpr("shingle", "doc_id", "n_shingles", "n_shared", "bigint(n_shared - place) AS rest")
         )
 
-    def candidates(self, members: DataFrame, pivots: DataFrame) -> DataFrame:
-        """Pairs of different ``class`` whose prefixes meet, with enough shingles left from there on to link."""
+    def candidates(self, members: DataFrame) -> DataFrame:
+        """Each member with the pivots of another ``class`` that it meets, with enough shingles left to link."""
         names = ("doc_id", "class", "n_shingles", "rest")
-        renamed = pivots.selectExpr("shingle", *(f"{name} AS pivot_{name}" for name in names))
-        paired = look_up(members, renamed, "shingle")
+        pivots = members.where("pivot").selectExpr(
+            "shingle", "min(pack) OVER (PARTITION BY doc_id) AS pack", *(f"{name} AS pivot_{name}" for name in names)
+        )
         reachable = (
             f"least(rest, pivot_rest) * {self._above + self._below} >= (n_shingles + pivot_n_shingles) * {self._above}"
         )
-        return (
-            paired.where(f"class <> pivot_class AND {reachable}")
-            .selectExpr("least(doc_id, pivot_doc_id) AS source", "greatest(doc_id, pivot_doc_id) AS target")
-            .distinct()
+        paired = look_up(members.drop("pack"), pivots, "shingle").where(
+            f"class <> pivot_class AND (NOT pivot OR doc_id > pivot_doc_id) AND {reachable}"
         )
+        return materialize(aggregate(paired, ["doc_id", "pack"], pivots="collect_set(pivot_doc_id)"))
+
+    def verified(self, candidates: DataFrame) -> DataFrame:
+        """The pairs that pass the other orders' filters and then reach the threshold, with their ``similarity``.
 
-    def verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that pass the other orders' filters and then reach the threshold, with their ``similarity``."""
+        Similar pivots lie together in a ``pack`` of bounded size, so a set travels once per pack, not once per pair.
+        """
         prefixes = ", ".join(f"slice({order}, 1, prefix_length) AS {name}" for name, order in _OTHER_ORDERS.items())
-        described = self._able.selectExpr("doc_id", f"struct(n_shingles, shared, {prefixes}) AS described")
-        for end, name in (("source", "one"), ("target", "other")):
-            # Sets expand a lot when read, so their size on disk must not earn them a broadcast.
-            pairs = look_up(pairs, described.toDF(end, name).hint("merge"), end)
+        # Sets expand a lot when read, so their size on disk must not earn them a broadcast.
+        sets = self._able.selectExpr("doc_id", f"struct(doc_id, n_shingles, shared, {prefixes}) AS one").hint("merge")
+        wanted = candidates.selectExpr("pack", "explode(pivots) AS doc_id").distinct()
+        loaded = materialize(look_up(union_by_name([candidates, wanted]), sets, "doc_id"))
+        packs = aggregate(loaded.where("pivots IS NULL"), ["pack"], packed="collect_list(one)")
+        pairs = look_up(loaded.where("pivots IS NOT NULL"), packs.hint("merge"), "pack").selectExpr(
+            "one", "explode(filter(packed, other -> array_contains(pivots, other.doc_id))) AS other"
+        )
         filtered = pairs.where(" AND ".join(f"arrays_overlap(one.{name}, other.{name})" for name in _OTHER_ORDERS))
         return (
             filtered.withColumn("overlap", evaluated_once(F.size(F.array_intersect("one.shared", "other.shared"))))
             .withColumn("united", F.expr("one.n_shingles + other.n_shingles - overlap"))
             .where(f"bigint(overlap) * {self._below} >= united * {self._above}")
-            .selectExpr("source", "target", "overlap / united AS similarity")
+            .selectExpr(
+                "least(one.doc_id, other.doc_id) AS source",
+                "greatest(one.doc_id, other.doc_id) AS target",
+                "overlap / united AS similarity",
+            )
         )
 
     def spanning_links(self) -> DataFrame:
@@ -148,9 +160,11 @@ class _Join:
             marked, seen = materialize_measured(
                 _with_pivots(members, pivots), members=F.count("*"), waiting=F.expr("count_if(outside AND NOT pivot)")
             )
+            if seen["members"] and pivots > 1:
+                # Few documents are left after the first pass, and later ones should cost no more than those.
+                self._able = materialize(self._able.join(marked.select("doc_id").distinct(), "doc_id", "left_semi"))
             if seen["members"]:
-                pairs = self.candidates(marked, marked.where("pivot"))
-                links.append(materialize(self.verified(pairs).drop("similarity")))
+                links.append(materialize(self.verified(self.candidates(marked)).drop("similarity")))
             if not seen["waiting"]:
                 return union_by_name(links)
             remaining = marked.where("NOT pivot").select(*self.prefixes.columns)
@@ -160,6 +174,11 @@ class _Join:
             pivots *= _PIVOT_GROWTH
 
 
+def _pack(pivots: str) -> str:
+    """SQL that deals a list's pivots, of which there are ``pivots``, into packs."""
+    return f"xxhash64(shingle, pmod(xxhash64(doc_id), ceil({pivots} * n_shared / {_PACK_SHINGLES}))) AS pack"
+
+
 def _with_pivots(members: DataFrame, pivots: int) -> DataFrame:
     """The members of the unfinished lists, of which about ``pivots`` per list are marked as such."""
     centrality = "struct(n_shared / n_shingles, doc_id)"
@@ -173,7 +192,10 @@ def _with_pivots(members: DataFrame, pivots: int) -> DataFrame:
     )
     drawn = f"class <> largest AND pmod(xxhash64({pivots}L, doc_id), ceil(outsiders / {pivots})) = 0"
     return look_up(members, lists.where("outsiders > 0"), "shingle").selectExpr(
-        *members.columns, "class <> largest AS outside", f"{'doc_id = central' if pivots == 1 else drawn} AS pivot"
+        *members.columns,
+        "class <> largest AS outside",
+        f"{'doc_id = central' if pivots == 1 else drawn} AS pivot",
+        _pack(f"least(outsiders, {pivots})"),
     )
 
 
@@ -217,9 +239,12 @@ def similar_pairs(
 
     def pairs() -> DataFrame:
         join = _Join(docs, shingle_words, threshold, block_bytes)
-        members = materialize(join.prefixes).withColumn("class", F.col("doc_id"))
+        prefixes = materialize(join.prefixes)
+        members = look_up(prefixes, aggregate(prefixes, ["shingle"], listed="count(*)"), "shingle").selectExpr(
+            "*", "doc_id AS class", "true AS pivot", _pack("listed")
+        )
         equal = join.copies.selectExpr("source", "target", "1D AS similarity")
-        return join.verified(join.candidates(members, members)).unionByName(equal)
+        return join.verified(join.candidates(members)).unionByName(equal)
 
     with freeing_shuffles(docs.sparkSession):
         return materialize_outcome(pairs)
