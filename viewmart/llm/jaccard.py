@@ -162,7 +162,8 @@ class _Join:
             )
             if seen["members"] and pivots > 1:
                 # Few documents are left after the first pass, and later ones should cost no more than those.
-                self._able = materialize(self._able.join(marked.select("doc_id").distinct(), "doc_id", "left_semi"))
+                left = materialize(marked.select("doc_id").distinct())
+                self._able = materialize(self._able.join(left, "doc_id", "left_semi"))
             if seen["members"]:
                 links.append(materialize(self.verified(self.candidates(marked)).drop("similarity")))
             if not seen["waiting"]:
@@ -253,4 +254,6 @@ def similar_pairs(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows, unchanged, whose ``doc_id`` is the least of its group or null."""
     groups = near_duplicate_groups(docs, shingle_words, threshold)
-    return look_up(docs, groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    # Once stored, the list has a known size, and if that is small Spark need not shuffle the documents again.
+    later_copies = materialize(groups.where("doc_id <> component_id").select("doc_id"))
+    return look_up(docs, later_copies, "doc_id", "left_anti")
