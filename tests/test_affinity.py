@@ -26,28 +26,51 @@ def as_events(spark, audiences):
     return samples.events(spark, views + views[::3])
 
 
+def kiosk_audiences(videos, kiosks):
+    """Each kiosk has shown a quarter of the videos, and each video has ``kiosks`` visitors of its own."""
+    draw, media = random.Random(kiosks), [f"m{number:04}" for number in range(videos)]
+    audiences = {media_id: {f"{media_id}-{number}" for number in range(kiosks)} for media_id in media}
+    for number in range(kiosks):
+        for media_id in draw.sample(media, videos // 4):
+            audiences[media_id].add(f"kiosk{number}")
+    return audiences
+
+
+def best_partners(audiences, k):
+    for media_id, own in audiences.items():
+        ranked = sorted((-len(own & theirs), other) for other, theirs in audiences.items() if other != media_id)
+        for place, (shared, other) in enumerate(ranked[:k], 1):
+            if shared:
+                yield media_id, place, other, -shared, -shared / len(own | audiences[other])
+
+
+def similar_pairs(audiences, threshold):
+    pairs = [
+        (a, b, len(audiences[a] & audiences[b]) / len(audiences[a] | audiences[b]))
+        for a, b in combinations(sorted(audiences), 2)
+    ]
+    return [pair for pair in pairs if pair[2] >= threshold]
+
+
 @pytest.mark.parametrize(("seed", "k", "head_size"), [(0, 5, 6), (1, 2, 3), (3, 5, 8), (3, 5, 64)])
 def test_co_viewed_is_exact_whatever_the_head_size(spark, monkeypatch, seed, k, head_size):
     monkeypatch.setattr(affinity, "_BLOCK_SIZE", 10)
-    audiences, expected = random_audiences(seed), []
-    for media_id, own in audiences.items():
-        ranked = sorted((-len(own & theirs), other) for other, theirs in audiences.items() if other != media_id)
-        expected += [
-            (media_id, place, other, -shared, -shared / len(own | audiences[other]))
-            for place, (shared, other) in enumerate(ranked[:k], 1)
-            if shared
-        ]
-    assert bag(affinity.co_viewed(as_events(spark, audiences), k, head_size)) == bag(expected)
+    audiences = random_audiences(seed)
+    assert bag(affinity.co_viewed(as_events(spark, audiences), k, head_size)) == bag(best_partners(audiences, k))
 
 
 @pytest.mark.parametrize(("seed", "threshold"), [(0, 0.5), (2, 0.3), (5, 0.1), (9, 0.1), (0, 1.0)])
 def test_similar_audiences_finds_every_pair_down_to_the_threshold(spark, monkeypatch, seed, threshold):
     monkeypatch.setattr(affinity, "_BLOCK_SIZE", 10)
     audiences = random_audiences(seed)
-    pairs = [
-        (a, b, len(audiences[a] & audiences[b]) / len(audiences[a] | audiences[b]))
-        for a, b in combinations(sorted(audiences), 2)
-    ]
-    expected = [pair for pair in pairs if pair[2] >= threshold]
+    expected = similar_pairs(audiences, threshold)
     assert expected
     assert bag(affinity.similar_audiences(as_events(spark, audiences), threshold)) == bag(expected)
+
+
+def test_more_kiosks_than_one_mask_holds(spark):
+    audiences = kiosk_audiences(videos=200, kiosks=70)
+    events, similar = as_events(spark, audiences), similar_pairs(audiences, 0.06)
+    assert similar
+    assert bag(affinity.co_viewed(events, k=5, head_size=8)) == bag(best_partners(audiences, 5))
+    assert bag(affinity.similar_audiences(events, 0.06)) == bag(similar)

@@ -5,12 +5,16 @@ Both operators here are exact and avoid that by the same argument (prefix filter
 a partner that must share ``n`` visitors with a video shares one outside any ``n - 1`` of them. The visitors with the
 greatest ``breadth``, the number of videos they watched, can therefore be left out of the *search* for partners, and
 are counted afterwards for the few pairs that were found.
+
+That count is made on bit masks. Visitors are given a ``seat`` in order of falling breadth, so kiosks share a 64-bit
+word and one ``bit_count`` covers them all. The first word also travels with each video during the search, where it
+rules out most pairs that only kiosks link before they are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewmart.operators.keyed import look_up, top_per_group, union_by_name
+from viewmart.operators.keyed import aggregate, look_up, top_per_group, union_by_name
 from viewmart.session import run_together
 from viewmart.workspace import materialize, materialize_measured
 
@@ -20,12 +24,38 @@ SIMILARITY_THRESHOLD = 0.1
 _PAIR = ["media_id", "other_media_id"]
 _BLOCK_SIZE = 1000
 _SLACK = 1e-9
+_BIT = "shiftleft(1L, int(seat % 64))"
 
 
 def _memberships(events: DataFrame) -> DataFrame:
-    """One row per video and visitor in its audience, with the visitor's ``breadth``."""
-    seen = events.select("media_id", "visitor_key").dropna().distinct()
-    return materialize(look_up(seen, seen.groupBy("visitor_key").agg(F.count("*").alias("breadth")), "visitor_key"))
+    """One row per video and visitor in its audience, with the visitor's ``breadth`` and, if above 1, ``seat``."""
+    seen = materialize(events.select("media_id", "visitor_key").dropna().distinct())
+    linking = aggregate(seen, ["visitor_key"], breadth="count(*)").where("breadth > 1")
+    seated = linking.orderBy(F.desc("breadth"), "visitor_key").withColumn("seat", F.monotonically_increasing_id())
+    return materialize(look_up(seen, materialize(seated), "visitor_key", "left").fillna({"breadth": 1}))
+
+
+def _masks(members: DataFrame, counted: str = "true") -> DataFrame:
+    """Per video and ``word`` of seats, the ``bits`` of its audience and those of its members that are ``counted``."""
+    seated = members.where("seat IS NOT NULL").withColumn("word", F.expr("seat DIV 64"))
+    bits = {"bits": f"bit_or({_BIT})", "counted": f"bit_or(if({counted}, {_BIT}, 0))"}
+    return materialize(aggregate(seated, ["media_id", "word"], **bits))
+
+
+def _summaries(masks: DataFrame) -> DataFrame:
+    """Per video, its number of ``words``, the mask of the ``broadest`` visitors, and how many seats lie ``beyond``."""
+    return aggregate(
+        masks,
+        ["media_id"],
+        words="count(*)",
+        broadest="bit_or(if(word = 0, bits, 0))",
+        beyond="sum(if(word = 0, 0, bit_count(bits)))",
+    )
+
+
+def _most_shared() -> Column:
+    """From the summaries of two videos, the most visitors that they can share."""
+    return F.expr("bit_count(broadest & other_broadest) + least(beyond, other_beyond)")
 
 
 def _as_other(per_media: DataFrame) -> DataFrame:
@@ -61,30 +91,38 @@ def _search_limit(needed: Column) -> Column:
     return F.max(F.when(F.col("at_least") >= needed - _SLACK, F.col("breadth")))
 
 
-def _meetings(searching: DataFrame, findable: DataFrame) -> DataFrame:
-    """Pairs of different videos that a visitor links, once per such visitor. Broad visitors are split into blocks."""
+def _meetings(searching: DataFrame, findable: DataFrame, promising: Column) -> DataFrame:
+    """The ``promising`` pairs of different videos that a visitor links, once per such visitor.
+
+    The condition sees the columns of ``findable`` prefixed with ``other_``. Broad visitors are split into blocks.
+    """
     blocks = F.ceil(F.col("breadth") / _BLOCK_SIZE)
-    left = searching.select("media_id", "visitor_key", F.pmod(F.xxhash64("media_id"), blocks).alias("block"))
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-    right = findable.select(F.col("media_id").alias("other_media_id"), "visitor_key", every_block.alias("block"))
-    return left.join(right, ["visitor_key", "block"]).where(F.col("media_id") != F.col("other_media_id")).select(*_PAIR)
+    left = searching.withColumn("block", F.pmod(F.xxhash64("media_id"), blocks))
+    right = _as_other(findable.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))))
+    linked = F.expr("visitor_key = other_visitor_key AND block = other_block AND media_id <> other_media_id")
+    return left.join(right, linked & promising)
+
 
+def _shared(pairs: DataFrame, masks: DataFrame) -> DataFrame:
+    """For each pair and word, how many visitors of the first video are ``shared`` with those counted for the other.
 
-def _common_members(pairs: DataFrame, members: DataFrame, first_is_smaller: Column) -> DataFrame:
-    """For each pair, the rows of ``members`` whose visitor is in both audiences, found by walking the smaller one."""
-    oriented = pairs.select(
+    ``pairs`` hold both videos' number of ``words``; the video with fewer is walked.
+    """
+    oriented = pairs.selectExpr(
         *_PAIR,
-        F.when(first_is_smaller, F.col("media_id")).otherwise(F.col("other_media_id")).alias("smaller"),
-        F.when(first_is_smaller, F.col("other_media_id")).otherwise(F.col("media_id")).alias("larger"),
+        "if(words <= other_words, media_id, other_media_id) AS smaller",
+        "if(words <= other_words, other_media_id, media_id) AS larger",
     )
-    walked = oriented.join(members.withColumnRenamed("media_id", "smaller"), "smaller")
-    return walked.join(members.withColumnRenamed("media_id", "larger"), ["larger", "visitor_key"], "left_semi")
+    smaller, larger = (masks.toDF(side, "word", f"{side}_bits", f"{side}_counted") for side in ("smaller", "larger"))
+    common = "if(smaller = media_id, smaller_bits & larger_counted, larger_bits & smaller_counted)"
+    walked = look_up(oriented.join(smaller, "smaller"), larger, ["larger", "word"])
+    return walked.selectExpr(*_PAIR, f"bigint(bit_count({common})) AS shared")
 
 
 def similar_audiences(events: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """Every pair of videos whose audiences have a Jaccard ``similarity`` of at least ``threshold``."""
     members = _memberships(events)
-    size = F.col("size")
+    masks, size = _masks(members), F.col("size")
     # The larger audience of a similar pair shares at least this part of itself, and the smaller nearly twice that.
     limits = materialize(
         _breadth_tiers(members)
@@ -93,22 +131,22 @@ def similar_audiences(events: DataFrame, threshold: float = SIMILARITY_THRESHOLD
             _search_limit(size * threshold).alias("as_larger"),
             _search_limit(size * (2 * threshold / (1 + threshold))).alias("as_smaller"),
         )
+        .join(_summaries(masks), "media_id")
     )
     linking = look_up(members.where(F.col("breadth") > 1), limits, "media_id")
-    meetings = _meetings(*(linking.where(F.col("breadth") <= F.col(limit)) for limit in ("as_smaller", "as_larger")))
+    searching, findable = (linking.where(F.col("breadth") <= F.col(limit)) for limit in ("as_smaller", "as_larger"))
+    ordered = (size < F.col("other_size")) | ((size == F.col("other_size")) & F.expr("media_id < other_media_id"))
+    meetings = _meetings(searching, findable, ordered & (_jaccard(_most_shared()) >= threshold))
     unsearched = F.greatest(size * (2 * threshold / (1 + threshold)), F.col("other_size") * threshold)
     at_most = F.least(F.col("count") + F.ceil(unsearched - _SLACK) - 1, size)
-    sizes = limits.select("media_id", "size")
-    candidates = _with_both(meetings.groupBy(*_PAIR).count(), sizes).where(
-        (F.struct("size", "media_id") < F.struct("other_size", "other_media_id")) & (_jaccard(at_most) >= threshold)
-    )
-    shared = _common_members(candidates, members, F.lit(True)).groupBy(*_PAIR).count()
+    met = meetings.groupBy(*_PAIR, "size", "other_size", "words", "other_words").count()
+    shared = aggregate(_shared(met.where(_jaccard(at_most) >= threshold), masks), _PAIR, shared="sum(shared)")
     return (
-        _with_both(shared, sizes)
+        _with_both(shared, limits.select("media_id", "size"))
         .select(
             F.least(*_PAIR).alias("media_a"),
             F.greatest(*_PAIR).alias("media_b"),
-            _jaccard(F.col("count")).alias("similarity"),
+            _jaccard(F.col("shared")).alias("similarity"),
         )
         .where(F.col("similarity") >= threshold)
     )
@@ -157,11 +195,13 @@ def _add_tails(counted: DataFrame, broad: DataFrame, k: int) -> DataFrame:
 
     ``counted`` holds the counts within heads, and ``broad`` the memberships of the visitors who have a tail.
     """
-    reach = broad.groupBy("media_id").agg(F.count("*").alias("broad"))
+    in_tail = "media_id > head_end"
+    masks = _masks(broad, counted=in_tail)
+    summaries = materialize(_summaries(masks))
+    reach = summaries.selectExpr("media_id", "bit_count(broadest) + beyond AS broad")
 
     def completed(pairs: DataFrame) -> DataFrame:
-        common = _common_members(_with_both(pairs, reach), broad, F.col("broad") <= F.col("other_broad"))
-        in_tails = common.where(F.col("other_media_id") > F.col("head_end")).select(*_PAIR, F.lit(1).alias("shared"))
+        in_tails = _shared(_with_both(pairs, summaries), masks)
         return union_by_name([pairs, in_tails]).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
 
     # Tails only raise counts, so a pair that stays below the k-th count even with all of them is out.
@@ -180,12 +220,14 @@ def _add_tails(counted: DataFrame, broad: DataFrame, k: int) -> DataFrame:
         _breadth_tiers(broad)
         .join(leaders.where(F.col("place") == k).join(first_gap, "media_id"), "media_id")
         .groupBy("media_id")
-        .agg(_search_limit(needed).alias("limit"))
+        .agg(_search_limit(needed).alias("limit"), F.min(needed).alias("needed"))
+        .join(summaries, "media_id")
     )
     searching, found = materialize_measured(
         look_up(broad, limits, "media_id").where(F.col("breadth") <= F.col("limit")), rows=F.count("*")
     )
     if not found["rows"]:
         return leaders.drop("place")
-    unmet = _meetings(searching, broad.where(F.col("media_id") > F.col("head_end"))).distinct()
+    findable = look_up(broad.where(in_tail), summaries, "media_id")
+    unmet = _meetings(searching, findable, _most_shared() >= F.col("needed")).select(*_PAIR).distinct()
     return leaders.drop("place").unionByName(completed(materialize(unmet.join(counted, _PAIR, "left_anti"))))
