@@ -57,6 +57,16 @@ def test_every_token_and_pairs_of_them_merge_like_the_library(tokenizer):
     assert [count_piece(codec.vocabulary, *codec.vocabulary.pieces(word)) for word in words] == list(map(len, expected))
 
 
+def test_latin_and_cyrillic_words_fall_into_the_pieces_of_the_library(tokenizer):
+    library, vocabulary = Tokenizer.from_file(tokenizer), Vocabulary(Path(tokenizer).read_text())
+    normalize = library.normalizer.normalize_str if library.normalizer else str
+    rng, characters = random.Random(9), [*map(chr, range(0x250)), *map(chr, range(0x400, 0x460))]
+    words = [form.format(character) for character in characters for form in ("{0}", "A{0}{0}b", "1{0}!", "'{0}'S")]
+    for word in words + ["".join(rng.choices(characters, k=5)) for _ in range(20_000)]:
+        expected = [piece for piece, _ in library.pre_tokenizer.pre_tokenize_str(normalize(word))]
+        assert vocabulary.pieces(word) == expected
+
+
 def test_readable_decoding_and_odd_ids(spark):
     ids = bpe.encode(spark.createDataFrame([(1, "Héllo,\n World")], DOCS)).first().ids
     lists = spark.createDataFrame([(1, [None, -5, *ids, 10**6]), (2, None), (3, [])], "doc_id long, ids array<int>")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from viewmart.llm.arrays import offsets
 from viewmart.llm.runtime import Compute, with_computed
-from viewmart.llm.vocabulary import Memo, Vocabulary, share_tokenizer
+from viewmart.llm.vocabulary import Memo, Vocabulary, byte_values, share_tokenizer
 
 _ID_BYTES = 4
 _NEVER = 1 << 62
@@ -28,12 +28,6 @@ _NEVER = 1 << 62
 _FINAL_SHIFT = 0x200
 
 
-def _byte_values() -> dict[str, int]:
-    """The byte that each character of a byte-level token stands for. Printable bytes stand for themselves."""
-    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
-    return {chr(256 + hidden.index(byte) if byte in hidden else byte): byte for byte in range(256)}
-
-
 class Codec:
     """Encodes and decodes with the content of one tokenizer file."""
 
@@ -112,13 +106,13 @@ class Codec:
         vocabulary = self.vocabulary
         if vocabulary.decoder not in (None, "ByteLevel"):
             raise ValueError(f"the decoder {vocabulary.decoder} is not supported")
-        as_bytes, byte_values = readable or vocabulary.decoder is not None, _byte_values()
+        as_bytes, byte_of = readable or vocabulary.decoder is not None, byte_values().get
 
         def spelled(token: str | None) -> bytes | None:
             if token is None or not as_bytes or token in vocabulary.special_ids:
                 return token and token.encode()
             stem = token.removesuffix(vocabulary.word_end) if readable else token
-            return bytes(map(byte_values.get, stem)) + (b" " if stem != token else b"")
+            return bytes(map(byte_of, stem)) + (b" " if stem != token else b"")
 
         table = pa.array([spelled(vocabulary.tokens.get(n)) for n in range(max(vocabulary.tokens) + 2)], pa.binary())
         known = table.is_valid().to_numpy(zero_copy_only=False)
@@ -138,6 +132,12 @@ def _codec(content: str) -> Codec:
     return Codec(content)
 
 
+@lru_cache(maxsize=1)
+def _encoder(content: str) -> Callable[[pa.Array], pa.Array]:
+    """One encoder per worker, so that a task starts with the words that earlier ones have seen."""
+    return _codec(content).encoder()
+
+
 def _as_lists(packed: pa.Array) -> pa.ListArray:
     bounds = offsets(pc.binary_length(packed).to_numpy()) // _ID_BYTES
     return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed.to_pylist()), np.int32))
@@ -156,7 +156,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     content = share_tokenizer(docs.sparkSession, tokenizer)
 
     def start_task() -> Compute:
-        encode_texts = _codec(content.value).encoder()
+        encode_texts = _encoder(content.value)
         return lambda texts: [_as_lists(encode_texts(texts))]
 
     return with_computed(docs, F.make_valid_utf8("text"), start_task, "ids array<int>")
@@ -186,8 +186,7 @@ def round_trip(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     content = share_tokenizer(docs.sparkSession, tokenizer)
 
     def start_task() -> Compute:
-        codec = _codec(content.value)
-        encode_texts, decode_lists = codec.encoder(), codec.decoder()
+        encode_texts, decode_lists = _encoder(content.value), _codec(content.value).decoder()
 
         def there_and_back(texts: pa.Array) -> Sequence:
             packed = encode_texts(texts)

@@ -14,11 +14,6 @@ from viewmart.llm.runtime import Compute, with_computed
 from viewmart.llm.vocabulary import Memo, Vocabulary, share_tokenizer
 
 
-@lru_cache(maxsize=1)
-def _vocabulary(content: str) -> Vocabulary:
-    return Vocabulary(content)
-
-
 def count_piece(vocabulary: Vocabulary, piece: str) -> int:
     """The number of tokens of one piece.
 
@@ -49,7 +44,10 @@ def count_piece(vocabulary: Vocabulary, piece: str) -> int:
     return size - merges
 
 
-def _counter(vocabulary: Vocabulary) -> Compute:
+@lru_cache(maxsize=1)
+def _counter(content: str) -> Compute:
+    """One counter per worker, so that a task starts with the words that earlier ones have seen."""
+    vocabulary = Vocabulary(content)
     by_piece = Memo(partial(count_piece, vocabulary))
 
     def count_chunk(chunk: str) -> int:
@@ -72,4 +70,4 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     empty texts have none. Every row is counted by itself, and an existing column ``n_tokens`` is replaced.
     """
     content = share_tokenizer(docs.sparkSession, tokenizer)
-    return with_computed(docs, F.make_valid_utf8("text"), lambda: _counter(_vocabulary(content.value)), "n_tokens long")
+    return with_computed(docs, F.make_valid_utf8("text"), lambda: _counter(content.value), "n_tokens long")

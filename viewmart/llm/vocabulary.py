@@ -1,7 +1,7 @@
 """A byte-level BPE tokenizer file, and the cutting of texts into the pieces within which its merges apply.
 
-Normalising and pre-tokenising are left to the ``tokenizers`` package, so that the very same Unicode tables decide.
-Merging is not: see ``token_counts`` and ``bpe``.
+Wherever Unicode tables could differ, normalising and pre-tokenising are left to the ``tokenizers`` package, so that
+the very same ones decide. Merging never is: see ``token_counts`` and ``bpe``.
 """
 
 import json
@@ -13,6 +13,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -29,9 +30,37 @@ _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 # The first bytes, in UTF-8, of the characters that count as white space in any version of Unicode.
 _MAY_START_SPACE = np.frombuffer(b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3", np.uint8)
 
+# Visible Latin and Cyrillic characters. They never combine, and all versions of Unicode agree on their case and class.
+_is_settled = re.compile("[!-~\u00a1-\u024f\u0400-\u045f]+").fullmatch
+# Normalising steps that leave such characters as they are.
+_IDLE_STEPS = ({"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
+
+
+def byte_values() -> dict[str, int]:
+    """The byte that each character of a byte-level token stands for. Printable bytes stand for themselves."""
+    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+    return {chr(256 + hidden.index(byte) if byte in hidden else byte): byte for byte in range(256)}
+
+
+def _direct_splitter(described: dict) -> Callable[[str], list[str]] | None:
+    """For a tokenizer that only lower-cases and picks out a pattern, a faster way to the pieces of a settled word."""
+    normalizers = (described["normalizer"] or {}).get("normalizers", [])
+    match [step for step in normalizers if step not in _IDLE_STEPS], described["pre_tokenizer"].get("pretokenizers"):
+        case [{"type": "Lowercase"}], [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ] if "(" not in pattern:
+            find, letters = regex.compile(pattern).findall, {byte: letter for letter, byte in byte_values().items()}
+            return lambda word: [
+                piece if piece.isascii() else piece.encode().decode("latin-1").translate(letters)
+                for piece in find(word.lower())
+                if piece
+            ]
+    return None
+
 
 class Memo(dict):
-    """A function's results for recent short arguments. When full it starts afresh; common words are soon back."""
+    """A function's results for short arguments. When full it forgets the later half, as common words come early."""
 
     def __init__(self, function: Callable, max_entries: int = 300_000, max_length: int = 48):
         super().__init__()
@@ -41,7 +70,8 @@ class Memo(dict):
         result = self._function(argument)
         if len(argument) <= self._max_length:
             if len(self) >= self._max_entries:
-                self.clear()
+                for _ in range((len(self) + 1) // 2):
+                    self.popitem()
             self[argument] = result
         return result
 
@@ -87,6 +117,7 @@ class Vocabulary:
         steps = Tokenizer.from_str(json.dumps(without_model))
         self._normalize = steps.normalizer.normalize_str if steps.normalizer else str
         self._split = steps.pre_tokenizer.pre_tokenize_str
+        self._split_directly = _direct_splitter(described)
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._drops_space = not self.pieces(" \t\n\v\f\r")
@@ -97,6 +128,8 @@ class Vocabulary:
         for part in self._specials.split(chunk):
             if part in self.special_ids:
                 pieces.append(self.special_ids[part])
+            elif self._split_directly and _is_settled(part):
+                pieces += self._split_directly(part)
             elif part:
                 pieces += [piece for piece, _ in self._split(self._normalize(part))]
         return pieces
