@@ -42,6 +42,28 @@ def test_suffix_array_and_wavelet_ranks():
     assert WaveletTree(text).sorted_positions(symbols, places).tolist() == expected
 
 
+@pytest.mark.parametrize("size", [0, 1, 2, 32, 33, 200])
+@pytest.mark.parametrize("skew", [0.05, 0.5, 1])
+def test_wavelet_ranks_with_codes_of_many_lengths_and_missing_symbols(size, skew):
+    text = np.random.default_rng(size).geometric(skew, size) - 1
+    symbols, places = (grid.ravel() for grid in np.meshgrid(range(text.max(initial=0) + 3), range(size + 1)))
+    expected = [(text < symbol).sum() + (text[:place] == symbol).sum() for symbol, place in zip(symbols, places)]
+    assert WaveletTree(text).sorted_positions(symbols, places).tolist() == expected
+
+
+def test_the_wavelet_tree_is_within_a_bit_of_the_entropy():
+    counts = 20_000 // np.arange(1, 5001)
+    text = np.random.default_rng(1).permutation(np.repeat(np.arange(5000), counts))
+    entropy = counts @ np.log2(len(text) / counts) / len(text)
+    assert entropy <= WaveletTree(text).bits / len(text) < entropy + 1 < np.log2(5000)
+
+
+def test_a_symbol_that_the_index_lacks_ends_a_match():
+    index = FmIndex(np.array([4, 4, 0, 2]), np.array([4]), np.array([0]))
+    found = index.earlier_matches(np.array([4, 4, 9, 0, 2, 1, 4, 0]), np.array([8]), np.array([1]), threshold=2)
+    assert sorted(zip(*found)) == [(0, 2), (3, 5), (6, 8)]
+
+
 @pytest.mark.parametrize("seed", range(40))
 def test_index_reports_exactly_the_long_earlier_matches(seed):
     rng = np.random.default_rng(seed)

@@ -1,9 +1,11 @@
 """An FM-index over passages of integer symbols, searched for many passages in step.
 
-The index keeps neither the text nor its suffix array: only the Burrows-Wheeler transform, bit-packed in a wavelet
+The index keeps neither the text nor its suffix array: only the Burrows-Wheeler transform, compressed in a wavelet
 tree, and the age of the passage in which each suffix starts.
 """
 
+from itertools import accumulate
+
 import numpy as np
 
 from viewmart.llm.arrays import offsets, ranges
@@ -29,28 +31,57 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return order
 
 
+def _prefix_code(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each symbol's code, lowest bit first, and its length: about as many bits as the symbol carries information.
+
+    Lengths never fall from one symbol to the next, and the codes of a length take the first nodes of their level in a
+    wavelet matrix. The symbols therefore leave the matrix at its front, and in their own order.
+    """
+    weights = np.maximum.accumulate(np.maximum(counts, 1)[::-1])[::-1]
+    lengths = np.ceil(np.log2(weights.sum() / weights)).astype(np.int64)
+    leaves = np.bincount(lengths)
+    first_leaf = offsets(leaves)
+    inner = list(accumulate(leaves[1:], lambda above, ended: 2 * above - ended, initial=1))
+    codes, nodes = np.zeros(len(counts), np.int64), np.arange(len(counts)) - first_leaf[lengths]
+    for level in reversed(range(len(leaves) - 1)):
+        below = slice(first_leaf[level + 1], None)
+        bits, parents = np.divmod(nodes[below], inner[level])
+        codes[below] |= bits << level
+        nodes[below] = leaves[level] + parents
+    return codes, lengths
+
+
 class WaveletTree:
-    """A sequence as one bit vector per bit of its symbols, in the pointerless matrix layout (Claude and Navarro).
+    """An entropy-coded sequence, in the pointerless matrix layout (Claude, Navarro and Ordóñez, 2015).
 
-    Each 64-bit cell holds 32 bits of a vector and the number of ones before them, so a rank costs one look-up.
+    Each level holds one bit of every symbol whose code is that long. If the symbols are numbered from the commonest
+    down, ``bits``, the size of all levels, is less than one bit per symbol above the sequence's entropy. Each 64-bit
+    cell holds 32 bits of a level and the number of ones before them, so a rank costs one look-up.
     """
 
     def __init__(self, symbols: np.ndarray):
-        self._levels = []
-        for bit in range(int(symbols.max(initial=0)).bit_length()):
-            ones = (symbols >> bit & 1).astype(bool)
+        counts = np.bincount(symbols, minlength=1)
+        self._codes, lengths = _prefix_code(counts)
+        self._size, self._levels, self.bits = len(symbols), [], 0
+        codes = self._codes[symbols]
+        for bit in range(lengths[-1]):
+            ones = (codes >> bit & 1).astype(bool)
             packed = np.packbits(np.pad(ones, (0, 32 - len(ones) % 32)), bitorder="little").view("<u4")
             before = offsets(np.bitwise_count(packed))
-            self._levels.append((before[:-1] << 32 | packed, len(ones) - before[-1]))
-            symbols = np.concatenate([symbols[~ones], symbols[ones]])
+            self._levels.append((before[:-1] << 32 | packed, self._size - len(ones), self._size - before[-1]))
+            self.bits += len(ones)
+            codes = np.concatenate([codes[~ones], codes[ones]])[counts[lengths == bit + 1].sum() :]
 
     def sorted_positions(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The number of smaller symbols in the sequence, plus each symbol's occurrences before its position."""
-        for bit, (cells, zeros) in enumerate(self._levels):
-            cell = cells[positions >> 5]
-            ones = (cell >> 32) + np.bitwise_count(cell & _BITS_BELOW[positions & 31])
-            positions = np.where(symbols & 1 << bit, zeros + ones, positions - ones)
-        return np.where(symbols >> len(self._levels), 0, positions)
+        codes = self._codes.take(symbols, mode="clip")
+        for bit, (cells, start, first_one) in enumerate(self._levels):
+            # A symbol whose code has ended lies before the level's start and reads zeros, so it stays where it is.
+            within = np.maximum(positions - start, 0)
+            cell = cells[within >> 5]
+            ones = (cell >> 32) + np.bitwise_count(cell & _BITS_BELOW[within & 31])
+            positions = np.where(codes & 1 << bit, first_one + ones, positions - ones)
+        return np.where(symbols < len(self._codes), positions, self._size)
 
 
 class _RangeMinima:
@@ -78,9 +109,11 @@ class FmIndex:
     """The index of consecutive passages of the given ``lengths``. A passage with a smaller ``age`` came earlier."""
 
     def __init__(self, symbols: np.ndarray, lengths: np.ndarray, ages: np.ndarray):
+        # The commonest symbols get the first numbers, and so the shortest codes. The last number is for unseen ones.
+        self._numbers = np.argsort(np.argsort(-np.append(np.bincount(symbols), 0), kind="stable"))
         # Every passage ends with a symbol of its own, which ends all ties there. The transform needs only one.
         ends = len(lengths)
-        text = np.insert(symbols.astype(np.int64) + ends, np.cumsum(lengths), np.arange(ends))
+        text = np.insert(self._numbers[symbols] + ends, np.cumsum(lengths), np.arange(ends))
         order = suffix_array(text)
         self._size = len(text)
         self._transform = WaveletTree(np.maximum(text[order - 1] - ends + 1, 0).astype(np.int32))
@@ -97,7 +130,7 @@ class FmIndex:
         statistic: the length of the longest match that ends there. The next search starts at the last position where
         a long match could end that this one does not contain. Passages are cut into lanes that all advance at once.
         """
-        bounds = offsets(lengths)
+        symbols, bounds = self._numbers.take(symbols, mode="clip"), offsets(lengths)
         lanes = -(-np.maximum(lengths - threshold + 1, 0) // _LANE_WINDOWS)
         first = ranges(bounds[:-1], lanes, _LANE_WINDOWS)
         end = np.minimum(first + _LANE_WINDOWS + threshold - 1, np.repeat(bounds[1:], lanes))
