@@ -79,6 +79,8 @@ def test_the_daily_trend_reads_only_the_columns_it_needs_and_parses_each_time_on
         audience.new_and_returning_visitors,
         audience.weekly_cohort_retention,
         audience.rolling_active_visitors,
+        audience.engagement_by_embed_site,
+        quality.late_data_restatement,
     ],
 )
 def test_events_are_reduced_before_their_one_join_with_a_large_registry(spark, skewed, small_dir, query):

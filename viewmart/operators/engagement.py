@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from viewmart.functions.dates import week_start
 from viewmart.functions.json_text import object_fields
 from viewmart.operators.keyed import top_per_group
-from viewmart.operators.star import as_engagement, deepest, known, with_channel
+from viewmart.operators.star import as_engagement, deepest, known, tracked, with_channel
 from viewmart.schemas import TEXT, schema
 from viewmart.workspace import materialize
 
@@ -35,11 +35,11 @@ def by_payload_field(events: DataFrame, registry: DataFrame, field: str, payload
     return summarize(fact, "channel", "tag").withColumnRenamed("tag", field)
 
 
-def by_embed_site(events: DataFrame, payload: str = "extra") -> DataFrame:
-    """Engagement per ``site``, the host of the page that embedded the player; null where the record names none."""
+def by_embed_site(events: DataFrame, registry: DataFrame, payload: str = "extra") -> DataFrame:
+    """Registered videos' engagement per ``site``: the host of the page that embedded the player, or null if unknown."""
     url = object_fields(payload, schema(embed_url=TEXT))["embed_url"]
     located = events.withColumn("site", F.lower(F.nullif(F.regexp_extract(url, _HOST, 1), F.lit(""))))
-    return summarize(deepest(known(as_engagement(located, "site")), "site"), "site")
+    return summarize(tracked(deepest(known(as_engagement(located, "site")), "site"), registry), "site")
 
 
 def cube(fact: DataFrame, dim_visitor: DataFrame, registry: DataFrame) -> DataFrame:

@@ -100,17 +100,16 @@ def restatements(events: DataFrame, on_time_lag_days: int = ON_TIME_LAG_DAYS) ->
     )
 
 
-def look_back_coverage(events: DataFrame) -> DataFrame:
+def look_back_coverage(events: DataFrame, registry: DataFrame) -> DataFrame:
     """For each look-back in whole hours, the ``views`` that needed it and the ``coverage`` of all views it reaches.
 
     When a view first arrived, its video's cursor stood at the newest view of the earlier ingest days. A view from
     before the cursor is only fetched with a look-back that spans the difference. Views dated after their ingest day
-    do not move the cursor.
+    do not move the cursor. Only registered videos count.
     """
     at = F.col("at")
-    views = materialize(
-        timed(events).groupBy("media_id", "visitor_key", "at").agg(F.min("ingest_date").alias("arrived"))
-    )
+    first_arrivals = timed(events).groupBy("media_id", "visitor_key", "at").agg(F.min("ingest_date").alias("arrived"))
+    views = materialize(tracked(first_arrivals, registry))
     earlier_days = Window.partitionBy("media_id").orderBy("arrived").rowsBetween(Window.unboundedPreceding, -1)
     cursors = (
         views.groupBy("media_id", "arrived")

@@ -32,7 +32,8 @@ FROM by_platform GROUP BY ALL"""
 
 def engagement_by_embed_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which embedding sites bring how many visitors, and how deeply those watch."""
-    return engagement.by_embed_site(Tables(spark, data_dir).tracked("raw_events"))
+    tables = Tables(spark, data_dir)
+    return engagement.by_embed_site(tables["raw_events"], tables.registry)
 
 
 ENGAGEMENT_BY_EMBED_SITE_SQL = f"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.operators import fetches, lookups, monitoring, validation
 from viewmart.operators.quality import check_star
+from viewmart.operators.star import tracked
 from viewmart.plans import publish
 from viewmart.queries.shared_sql import EVENTS, LOOKUPS, PAGES, SNAPSHOTS
 from viewmart.sources.tables import STORED_STAR_NAMES, Tables
@@ -214,7 +215,8 @@ FROM missing GROUP BY media_id, stretch"""
 
 def late_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late deliveries changed each day's figures after they were first reported."""
-    return monitoring.restatements(Tables(spark, data_dir).tracked("raw_events"))
+    tables = Tables(spark, data_dir)
+    return tracked(monitoring.restatements(tables["raw_events"]), tables.registry)
 
 
 LATE_DATA_RESTATEMENT_SQL = f"""
@@ -231,7 +233,8 @@ FROM arrivals GROUP BY ALL"""
 
 def look_back_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of all views that incremental loading catches with each look-back, for choosing one."""
-    return monitoring.look_back_coverage(Tables(spark, data_dir).tracked("raw_events"))
+    tables = Tables(spark, data_dir)
+    return monitoring.look_back_coverage(tables["raw_events"], tables.registry)
 
 
 LOOK_BACK_COVERAGE_SQL = f"""

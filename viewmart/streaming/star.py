@@ -93,7 +93,7 @@ def refresh_channel_days(
     fact = ParquetTable(events.sparkSession, f"{state}/fact", FACT, partition_by="date")
 
     def handle(batch: DataFrame, _number: int) -> None:
-        if days := fact.merge(known(build_fact(tracked(batch, registry))), merge_facts):
+        if days := fact.merge(tracked(known(build_fact(batch)), registry), merge_facts):
             figures = summarize(with_channel(fact.read_partitions(days), registry), "date", "channel")
             result.merge(figures.withColumnRenamed("fact_rows", "events"), partial(replace_by_key, key=["date"]))
 
