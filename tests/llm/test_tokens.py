@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, cluttered
 from viewmart.llm import bpe
 from viewmart.llm.token_counts import count_piece, count_tokens
-from viewmart.llm.vocabulary import Memo, Vocabulary
+from viewmart.llm.vocabulary import Memo, Vocabulary, WordTable
 
 FRAGMENTS = [
     *"aaaeeinst  \n\t\r'!.-_09",
@@ -96,3 +96,19 @@ def test_memo_stays_bounded():
     memo = Memo(len, max_entries=3, max_length=5)
     assert [memo["x" * size] for size in range(9)] == list(range(9))
     assert len(memo) <= 3 and max(map(len, memo)) <= 5
+
+
+def test_word_table_stays_bounded_and_right_while_it_forgets():
+    table, rng = WordTable(str.upper, pa.string(), max_entries=9, max_bytes=5), random.Random(10)
+    for _ in range(200):
+        words = rng.sample([letter * size for letter in "abc" for size in range(1, 9)], rng.randrange(20))
+        assert table.results(pa.array(words, pa.large_string())).to_pylist() == [word.upper() for word in words]
+        assert len(table) <= 9
+
+
+def test_word_table_computes_a_short_word_once():
+    asked = []
+    table = WordTable(lambda word: asked.append(word) or len(word), pa.int64(), max_bytes=3)
+    for words in (["a", "long"], ["long", "bc", "a"]):
+        table.results(pa.array(words, pa.large_string()))
+    assert asked == ["a", "long", "long", "bc"]

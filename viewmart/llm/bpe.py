@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from viewmart.llm.arrays import offsets
 from viewmart.llm.runtime import Compute, with_computed
-from viewmart.llm.vocabulary import Memo, Vocabulary, byte_values, share_tokenizer
+from viewmart.llm.vocabulary import Memo, Vocabulary, WordTable, byte_values, share_tokenizer
 
 _ID_BYTES = 4
 _NEVER = 1 << 62
@@ -69,7 +69,7 @@ class Codec:
 
     def encoder(self) -> Callable[[pa.Array], pa.Array]:
         """A function from texts to their ids as 32-bit integers, which remembers the words that it has seen."""
-        compatible = Memo(lambda pair: self._stay_apart(*pair), max_entries=100_000)
+        compatible = Memo(lambda pair: self._stay_apart(*pair), max_entries=40_000)
 
         def encode_piece(piece: str) -> bytes:
             last = [None] * len(piece)
@@ -92,11 +92,11 @@ class Codec:
         def encode_chunk(chunk: str) -> bytes:
             return b"".join([specials.get(piece) or by_piece[piece] for piece in self.vocabulary.pieces(chunk)])
 
-        by_chunk = Memo(encode_chunk)
+        by_chunk = WordTable(encode_chunk, pa.binary())
 
         def encode_texts(texts: pa.Array) -> pa.Array:
             chunks = self.vocabulary.chunks(texts)
-            encoded = pa.array(map(by_chunk.__getitem__, chunks.distinct), pa.binary(), size=len(chunks.distinct))
+            encoded = by_chunk.results(chunks.distinct)
             return pc.binary_join(pa.ListArray.from_arrays(chunks.bounds, encoded.take(chunks.uses)), b"")
 
         return encode_texts

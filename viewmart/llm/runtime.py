@@ -92,6 +92,8 @@ def with_computed(rows: DataFrame, source: Column, start_task: Callable[[], Comp
             for part in slices(batch):
                 values = [pa.array(column, field.type) for column, field in zip(compute(batch[part]), fields)]
                 yield pa.StructArray.from_arrays(values, fields=fields)
+        # An idle worker would otherwise go on holding the memory of its largest batch.
+        pa.default_memory_pool().release_unused()
 
     # Spark would run a deterministic function again for each filter on its result.
     function = F.arrow_udf(computed, columns).asNondeterministic()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from viewmart.llm.arrays import offsets
 from viewmart.llm.runtime import Compute, with_computed
-from viewmart.llm.vocabulary import Memo, Vocabulary, share_tokenizer
+from viewmart.llm.vocabulary import Memo, Vocabulary, WordTable, share_tokenizer
 
 
 def count_piece(vocabulary: Vocabulary, piece: str) -> int:
@@ -53,11 +53,11 @@ def _counter(content: str) -> Compute:
     def count_chunk(chunk: str) -> int:
         return sum([by_piece[piece] if isinstance(piece, str) else 1 for piece in vocabulary.pieces(chunk)])
 
-    by_chunk = Memo(count_chunk)
+    by_chunk = WordTable(count_chunk, pa.int64())
 
     def count(texts: pa.Array) -> list[np.ndarray]:
         chunks = vocabulary.chunks(texts)
-        counts = np.fromiter(map(by_chunk.__getitem__, chunks.distinct), np.int64, len(chunks.distinct))
+        counts = by_chunk.results(chunks.distinct).to_numpy()
         return [np.diff(offsets(counts[chunks.uses])[chunks.bounds])]
 
     return count

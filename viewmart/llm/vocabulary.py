@@ -13,6 +13,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -62,7 +63,7 @@ def _direct_splitter(described: dict) -> Callable[[str], list[str]] | None:
 class Memo(dict):
     """A function's results for short arguments. When full it forgets the later half, as common words come early."""
 
-    def __init__(self, function: Callable, max_entries: int = 300_000, max_length: int = 48):
+    def __init__(self, function: Callable, max_entries: int = 80_000, max_length: int = 48):
         super().__init__()
         self._function, self._max_entries, self._max_length = function, max_entries, max_length
 
@@ -76,10 +77,36 @@ class Memo(dict):
         return result
 
 
+class WordTable:
+    """A :class:`Memo` for whole batches of words. It lies in two Arrow arrays, a fraction of a dictionary's size."""
+
+    def __init__(self, function: Callable, result_type: pa.DataType, max_entries: int = 300_000, max_bytes: int = 48):
+        self._function, self._max_entries, self._max_bytes = function, max_entries, max_bytes
+        self._words, self._results = pa.array([], pa.large_string()), pa.array([], result_type)
+
+    def __len__(self) -> int:
+        return len(self._words)
+
+    def results(self, distinct: pa.Array) -> pa.Array:
+        """The function's result for each of the ``distinct`` words."""
+        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy()
+        unknown = places < 0
+        new = distinct.filter(unknown)
+        computed = pa.array(map(self._function, new.to_pylist()), self._results.type, size=len(new))
+        places = np.where(unknown, len(self) + np.cumsum(unknown) - 1, places)
+        found = pa.concat_arrays([self._results, computed]).take(places)
+
+        short = np.flatnonzero(pc.binary_length(new).to_numpy() <= self._max_bytes)[: self._max_entries // 2]
+        kept = len(self) if len(self) + len(short) <= self._max_entries else self._max_entries // 2
+        self._words = pa.concat_arrays([self._words[:kept], new.take(short)])
+        self._results = pa.concat_arrays([self._results[:kept], computed.take(short)])
+        return found
+
+
 class Chunks(NamedTuple):
     """Texts as stretches that tokenise independently: text ``t`` is ``distinct[i] for i in uses[bounds[t]:...]``."""
 
-    distinct: list[str]
+    distinct: pa.Array
     uses: np.ndarray
     bounds: np.ndarray
 
@@ -150,7 +177,7 @@ class Vocabulary:
             values = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).filter(wanted)
             bounds = np.searchsorted(cuts[:-1][wanted], words.text_starts)
         encoded = values.dictionary_encode()
-        return Chunks(encoded.dictionary.view(pa.large_string()).to_pylist(), encoded.indices.to_numpy(), bounds)
+        return Chunks(encoded.dictionary.view(pa.large_string()), encoded.indices.to_numpy(), bounds)
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
