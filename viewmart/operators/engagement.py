@@ -36,7 +36,7 @@ def by_payload_field(events: DataFrame, registry: DataFrame, field: str, payload
 
 
 def by_embed_site(events: DataFrame, registry: DataFrame, payload: str = "extra") -> DataFrame:
-    """Registered videos' engagement per ``site``: the host of the page that embedded the player, or null if unknown."""
+    """Registered videos' engagement per ``site``: the host of the page that embedded the player, or else null."""
     url = object_fields(payload, schema(embed_url=TEXT))["embed_url"]
     located = events.withColumn("site", F.lower(F.nullif(F.regexp_extract(url, _HOST, 1), F.lit(""))))
     return summarize(tracked(deepest(known(as_engagement(located, "site")), "site"), registry), "site")
