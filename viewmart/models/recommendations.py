@@ -3,6 +3,8 @@
 from functools import partial
 from typing import NamedTuple
 
+import numpy
+import pyarrow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from viewmart.operators.keyed import aggregate, look_up, top_per_group, union_by
 from viewmart.operators.ranking import with_rank
 from viewmart.operators.star import as_engagement, known
 from viewmart.session import run_together
-from viewmart.workspace import materialize, materialize_measured
+from viewmart.workspace import discard, materialize, materialize_measured
 
 OFFERS = 5
 FIRST_DEPTH = 16
@@ -21,6 +23,7 @@ _WATCHED = ["visitor_id", "media_id"]
 _PRIOR_MOVES = 20
 _BLOCK_SIZE = 1000
 _WIDENING = 32
+_GROUP_BALLOTS = 250_000
 # Scores are whole numbers of these parts of one, so that no sum depends on the order of its terms.
 _SCORE_UNITS = 1 << 36
 
@@ -41,6 +44,49 @@ def _links(events: DataFrame) -> DataFrame:
     return both_ways(moves(events)).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
+def _shortlists(heads: DataFrame, k: int, groups: int) -> DataFrame:
+    """Per ``visitor``, the videos that can be among the best ``k``, or one null ``rank`` if ``heads`` cannot tell.
+
+    ``heads`` has a row per visitor and watched video (``source``), with that video's strongest links in ``head`` and
+    the score and rank of the next one. A video scores at least its votes from the heads, and at most the next link's
+    score more for each head that lacks it. Where no score on a shortlist is open, it has its ``place`` numbers.
+    """
+
+    def shortlist(table: pyarrow.Table) -> pyarrow.Table:
+        source, next_score, next_rank = (table[name].to_numpy() for name in ("source", "next_score", "next_rank"))
+        visitors, owner, breadth = numpy.unique(table["visitor"].to_numpy(), return_inverse=True, return_counts=True)
+        everyone, head = numpy.arange(len(visitors)), table["head"].combine_chunks()
+        voter = head.value_parent_indices().to_numpy()
+        named, votes = (field.to_numpy() for field in head.flatten().flatten())
+
+        filled = numpy.repeat(everyone, breadth + k)
+        popular = numpy.arange(len(filled)) - numpy.searchsorted(filled, everyone)[filled] + 1
+        ranks = numpy.concatenate([named, popular, source])
+        span = ranks.max() + 1
+        keys, slot = numpy.unique(numpy.concatenate([owner[voter], filled, owner]) * span + ranks, return_inverse=True)
+        who, rank = numpy.divmod(keys, span)
+        # These sums stay far below 2 ** 53, so they are exact as floats.
+        least, covered = (numpy.bincount(slot[: len(voter)], part, len(keys)) for part in (votes, next_score[voter]))
+        rival_score, rival_rank = numpy.bincount(owner, next_score), numpy.zeros_like(visitors)
+        numpy.maximum.at(rival_rank, owner, next_rank)
+        most = least + rival_score[who] - covered
+
+        unseen = numpy.delete(numpy.arange(len(keys)), slot[-len(source) :])
+        order = unseen[numpy.lexsort((-least[unseen], who[unseen]))]
+        who, rank, least, most = who[order], rank[order], least[order], most[order]
+        place = numpy.arange(len(who)) - numpy.searchsorted(who, everyone)[who] + 1
+        bar, bar_rank = least[place == k], rank[place == k]
+        safe = ((rival_score == 0) | (bar > rival_score) | (bar == rival_score) & (bar_rank < rival_rank))[who]
+        contends = (most > bar[who]) | (most == bar[who]) & (rank <= bar_rank[who])
+        unsure = numpy.bincount(who, contends & (most > least))[who] > 0
+        rank, place = pyarrow.array(rank, mask=~safe), pyarrow.array(place, pyarrow.int32(), mask=unsure | ~safe)
+        rows = pyarrow.table({"visitor": visitors[who], "rank": rank, "place": place})
+        return rows.filter(numpy.where(safe, contends, numpy.diff(who, prepend=-1) > 0))
+
+    grouped = heads.withColumn("group", F.pmod(F.xxhash64("visitor"), F.lit(groups))).groupBy("group")
+    return grouped.applyInArrow(shortlist, "visitor long, rank long, place int")
+
+
 class Recommender:
     """An item-to-item neighbourhood model, learned from the events in ``history``.
 
@@ -48,7 +94,7 @@ class Recommender:
     visitor is offered the videos with the highest summed likelihood over all they watched; every link counts. Other
     videos rank after those, and ties go by the number of visitors, so the offers only run out when the catalogue does.
 
-    Inside the model a video goes by its ``rank`` in that order of popularity.
+    Inside the model a video goes by its ``rank`` in that order of popularity, and a ``visitor`` by a number.
     """
 
     def __init__(self, history: DataFrame):
@@ -66,41 +112,42 @@ class Recommender:
         )
         linked = look_up(self.watched, totals.withColumnRenamed("source", "media_id"), "media_id", "left")
         breadths = aggregate(linked, ["visitor_id"], breadth="count(*)", links="coalesce(sum(degree), 0)")
-        self.links, self.breadths = run_together(spark, partial(materialize, scored), partial(materialize, breadths))
+        parts = self._with_source(scored), breadths.withColumn("visitor", F.monotonically_increasing_id())
+        self.links, self.breadths = run_together(spark, *(partial(materialize, part) for part in parts))
 
     def offers(self, k: int = OFFERS, depth: int = FIRST_DEPTH) -> DataFrame:
         """The ``k`` best unwatched videos for every visitor in the history, numbered from 1 in ``place``.
 
         Following all links of a popular video for each of its visitors would pair most visitors with most videos. So
-        only the ``depth`` strongest links of each video name candidates, which are then scored in full. No other video
-        can score more than the next links together, which usually settles the visitor (Fagin's threshold algorithm).
-        For the rest the search widens. ``depth`` never changes the result.
+        only the ``depth`` strongest links of each video vote. No other video can score more than the next links
+        together, which usually leaves a short list to be scored in full (Fagin's threshold algorithm). For the other
+        visitors the search widens. ``depth`` never changes the result.
         """
-        settled, visitors = [], self.breadths
-        while True:
-            # Where scoring candidates would cost more than following every link, every link is followed.
-            visitors, left = materialize_measured(
-                visitors.withColumn("in_full", F.expr(f"links <= double(breadth) * breadth * {depth}")),
-                searching=F.count_if(~F.col("in_full")),
+        settled, visitors = [self.watched.selectExpr("visitor_id", "0L AS rank", "0 AS place").limit(0)], self.breadths
+        while k > 0:
+            # A kiosk would swamp its group. All its links are followed instead, by many tasks.
+            ballots = F.expr(f"least(links, double(breadth) * {depth}) + 2 * breadth + {k}")
+            kiosk = (F.col("breadth") > _BLOCK_SIZE) | (ballots > _GROUP_BALLOTS)
+            kiosks, total = visitors.agg(F.count_if(kiosk), F.sum(F.when(~kiosk, ballots))).first()
+            if kiosks:
+                seen = look_up(self.watched, visitors.where(kiosk), "visitor_id", "left_semi")
+                settled.append(self._leaders(seen, visitors.where(kiosk), k, look_up(seen, self.links, "media_id")))
+
+            numbered = look_up(self._with_source(self.watched), visitors.where(~kiosk), "visitor_id")
+            watched = materialize(numbered.select("visitor", "source"))
+            shortlists, left = materialize_measured(
+                _shortlists(self._heads(watched, depth), k, int(total or 0) // _GROUP_BALLOTS + 1),
+                doubtful=F.count_if(F.isnull("rank")),
             )
-            watched = materialize(look_up(self.watched, visitors.select("visitor_id", "in_full"), "visitor_id"))
-            searched = watched.where("NOT in_full")
-            named = look_up(searched, self.links.where(f"depth <= {depth}"), "media_id").select("visitor_id", "rank")
-            votes = [
-                look_up(watched.where("in_full"), self.links, "media_id"),
-                look_up(searched.join(named.distinct(), "visitor_id"), self.links, ["media_id", "rank"]),
-            ]
-            leaders = materialize(self._leaders(watched, visitors, k, *votes))
-            if not left["searching"]:
-                return self._named(union_by_name([*settled, leaders]))
-
-            following = look_up(searched, self.links.where(f"depth = {depth + 1}"), "media_id")
-            rivals = aggregate(following, ["visitor_id"], best_score="sum(score)", best_rank="max(rank)")
-            safe = "score > best_score OR score = best_score AND rank < best_rank"
-            doubtful = rivals.join(leaders.where(f"place = {k}"), "visitor_id", "left").where(f"({safe}) IS NOT TRUE")
-            visitors = materialize(visitors.join(doubtful, "visitor_id", "left_semi"))
-            settled.append(leaders.join(visitors, "visitor_id", "left_anti"))
+            scored = materialize(self._placed(shortlists.where("place IS NULL AND rank IS NOT NULL"), watched, k))
+            discard(watched)
+            leaders = shortlists.where("place IS NOT NULL").unionByName(scored)
+            settled.append(look_up(leaders, visitors.select("visitor", "visitor_id"), "visitor"))
+            if not left["doubtful"]:
+                break
+            visitors = materialize(visitors.join(shortlists.where("rank IS NULL"), "visitor", "left_semi"))
             depth *= _WIDENING
+        return self._named(union_by_name(settled))
 
     def hit_rates(self, offers: DataFrame, later: DataFrame, k: int = OFFERS) -> HitRates:
         """Test ``offers`` on ``later`` events, beside offering everybody their ``k`` most-watched unwatched videos."""
@@ -116,6 +163,26 @@ class Recommender:
         )
         return HitRates(*visitors.agg(F.count("*"), F.count("place"), F.count("baseline_place")).first())
 
+    def _with_source(self, rows: DataFrame) -> DataFrame:
+        return look_up(rows, self.ranking.withColumnRenamed("rank", "source"), "media_id")
+
+    def _heads(self, watched: DataFrame, depth: int) -> DataFrame:
+        """Add to each watched video its ``depth`` strongest links, in one row, and the link that comes next."""
+        heads = aggregate(
+            look_up(self.links.where(f"depth <= {depth + 1}"), watched.select("source").distinct(), "source"),
+            ["source"],
+            head=f"collect_list(struct(rank, score)) FILTER (WHERE depth <= {depth})",
+            next_score=f"max(score) FILTER (WHERE depth > {depth})",
+            next_rank=f"max(rank) FILTER (WHERE depth > {depth})",
+        )
+        return look_up(watched, heads, "source", "left").fillna(0, ["next_score", "next_rank"])
+
+    def _placed(self, candidates: DataFrame, watched: DataFrame, k: int) -> DataFrame:
+        """Each visitor's ``k`` best ``candidates``, by the links from all the videos that they watched."""
+        votes = look_up(candidates.join(watched, "visitor"), self.links, ["source", "rank"])
+        totals = aggregate(votes.repartition("visitor"), ["visitor", "rank"], score="sum(score)")
+        return top_per_group(totals, ["visitor"], [F.desc("score"), "rank"], k).drop("score")
+
     def _leaders(self, watched: DataFrame, visitors: DataFrame, k: int, *votes: DataFrame) -> DataFrame:
         """Each visitor's ``k`` unwatched videos with the highest sum of ``votes``, then the greatest popularity."""
         # Whoever watched n videos finds their k most popular unwatched ones among the first n + k.
