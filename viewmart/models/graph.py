@@ -15,6 +15,7 @@ from viewmart.workspace import discard, materialize, materialize_measured
 DAMPING = 0.85
 
 _STEPS_PER_WRITE = 5
+_LEVELS_PER_WRITE = 8
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -71,8 +72,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges = _contract(edges, levels[-1])
 
 
-def _merge_step(edges: DataFrame, total_weight: float, resolution: float) -> DataFrame:
-    """Each ``node``'s ``label`` after one step of merging, and its part of the merged links' ``surplus`` weight."""
+def _undirected(edges: DataFrame) -> DataFrame:
+    """One edge per linked pair of nodes, with the ``weight`` of both directions."""
+    ends = "if(source > target, target, source) AS source", "if(source > target, source, target) AS target"
+    return aggregate(edges.selectExpr(*ends, "weight"), ["source", "target"], weight="double(sum(weight))")
+
+
+def _merge_step(edges: DataFrame, strengths: DataFrame, total_weight: float, resolution: float) -> DataFrame:
+    """Each ``node``'s ``label`` after one step of merging, its ``strength``, and its part of the merged ``surplus``.
+
+    Nodes without a link above chance are left out. Surpluses add up, so no merge of others can give them one.
+    """
     # Both ends of an edge rank it alike, and hashing the ties keeps a run of equal edges from merging one by one.
     best_link = """
         max(struct(
@@ -82,14 +92,16 @@ def _merge_step(edges: DataFrame, total_weight: float, resolution: float) -> Dat
             weight - by_chance AS surplus,
             if((source_strength, source) > (target_strength, target), source, target) AS stronger,
             weight > source_strength / 2 AS dependent
-        )) FILTER (WHERE source <> target AND weight > by_chance)"""
+        ))"""
     by_chance = F.expr("source_strength * target_strength") * (resolution / total_weight)
-    sized = _with_ends(edges, _per_node(edges, strength="sum(weight)"), "strength").withColumn("by_chance", by_chance)
-    picks = _per_node(sized, best=best_link).selectExpr(
-        "node", "best.*", "count(*) OVER (PARTITION BY least(node, best.pick), greatest(node, best.pick)) = 2 AS mutual"
+    sized = _with_ends(both_ways(edges), strengths, "strength").withColumn("by_chance", by_chance)
+    above_chance = sized.where("source <> target AND weight > by_chance")
+    picks = _per_node(above_chance, best=best_link, strength="max(source_strength)").selectExpr(
+        "*", "best.*", "count(*) OVER (PARTITION BY least(node, best.pick), greatest(node, best.pick)) = 2 AS mutual"
     )
     return picks.selectExpr(
         "node",
+        "strength",
         "if(mutual OR dependent, stronger, node) AS label",
         "CASE WHEN mutual THEN surplus WHEN dependent AND stronger = pick THEN 2 * surplus ELSE 0 END AS surplus",
     )
@@ -103,20 +115,21 @@ def communities(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0) ->
     hub takes in all its satellites at once. The search ends when no merge that gains modularity is left.
     A higher ``resolution`` gives smaller communities.
     """
-    edges = stored = both_ways(edges)
-    levels = []
-    while True:
-        summed = aggregate(edges, ["source", "target"], weight="double(sum(weight))")
-        merged, whole = materialize_measured(summed, weight=F.sum("weight"))
-        discard(stored)
-        edges = stored = merged
-        if not whole["weight"]:
-            break
-        level, step = materialize_measured(_merge_step(edges, whole["weight"], resolution), surplus=F.sum("surplus"))
-        levels.append(level.drop("surplus"))
+    edges, whole = materialize_measured(_undirected(edges), weight=2 * F.sum("weight"))
+    strengths, levels = materialize(_per_node(both_ways(edges), strength="sum(weight)")), []
+    while whole["weight"]:
+        picks = _merge_step(edges, strengths, whole["weight"], resolution)
+        level, step = materialize_measured(picks, surplus=F.sum("surplus"))
+        levels.append(level.select("node", "label"))
         if not step["surplus"]:
             break
-        edges = _contract(edges, level)
+        # A community is as strong as its members together, so the edges inside it are not needed again.
+        strengths = aggregate(level, ["label"], strength="sum(strength)").withColumnRenamed("label", "node")
+        stored, edges = edges, materialize(_undirected(_contract(edges, level).where("source <> target")))
+        discard(stored)
+        if len(levels) == _LEVELS_PER_WRITE:
+            levels = [materialize(_final_labels(levels[0], levels))]
+    discard(edges)
     return _final_labels(nodes, levels)
 
 
