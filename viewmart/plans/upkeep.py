@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.operators.keyed import aggregate, look_up, union_by_name
-from viewmart.operators.star import TABLE_NAMES, build_dim_media, daily_views, star_of_views
+from viewmart.operators.star import TABLE_NAMES, Star, build_star
 from viewmart.operators.validation import star_differences
 from viewmart.session import run_together
 from viewmart.sources.lake import Lake, keep_figures
 from viewmart.sources.parquet_table import ParquetTable
-from viewmart.workspace import materialize, temporary_steps
+from viewmart.workspace import materialize
 
 ERASED_FROM = ("raw_events", *TABLE_NAMES[1:])
 
@@ -24,16 +24,14 @@ def fold_history(lake: Lake, before: date) -> None:
     daily loads are given up only if all three star tables, built for all videos, come out as they did before.
     """
 
-    def built() -> list[DataFrame]:
-        parts = daily_views(lake.raw.events()), build_dim_media(lake.raw.snapshots())
-        return run_together(lake.spark, *(partial(materialize, part) for part in parts))
+    def built() -> Star:
+        return build_star(lake.raw.events(), lake.raw.snapshots())
 
-    with temporary_steps():
-        earlier = star_of_views(*built())
-        weeks = lake.raw.fold(before)
-        differences = star_differences(earlier, star_of_views(*built()))
-        if differing := differences.where("added + removed + changed > 0").collect():
-            raise RuntimeError(f"folding changed the star, so the daily loads are still there: {differing}")
+    # This star keeps reading the daily loads. Built in one job, the two are compared without another shuffle.
+    earlier = built()
+    weeks = lake.raw.fold(before)
+    if differing := star_differences(earlier, built()).where("added + removed + changed > 0").collect():
+        raise RuntimeError(f"folding changed the star, so the daily loads are still there: {differing}")
     figures = {"weekly_loads": weeks, "may_be_deleted": lake.raw.clear_superseded()}
     keep_figures(lake.spark, lake.reports, "retention", figures)
 

@@ -26,6 +26,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Compressed raw lines grow about eightfold when read, so a task takes fewer bytes of them, or its sort would spill.
+LAKE_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "1m",
+}
+
 
 def sized_defaults(master: str, cores: int) -> dict[str, str]:
     """The defaults that depend on where the session runs."""
@@ -40,10 +46,11 @@ def sized_defaults(master: str, cores: int) -> dict[str, str]:
     }
 
 
-def configure(spark: SparkSession) -> SparkSession:
+def configure(spark: SparkSession, more_defaults: Mapping[str, str] | None = None) -> SparkSession:
     """Apply the library's settings to a session. The defaults give way to anything that the user has set."""
     context = spark.sparkContext
-    for key, value in (DEFAULT_SETTINGS | sized_defaults(context.master, context.defaultParallelism)).items():
+    defaults = DEFAULT_SETTINGS | sized_defaults(context.master, context.defaultParallelism) | dict(more_defaults or {})
+    for key, value in defaults.items():
         spark.conf.set(key, spark.conf.get(key, value))
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)

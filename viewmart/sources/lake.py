@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmart.schemas import CURSORS, DATE, EVENT_PAGES, SIGHTINGS, TEXT, TIMESTAMP, VISITOR_KEY, schema
-from viewmart.session import configure
+from viewmart.session import LAKE_SETTINGS, configure
 from viewmart.sources.filesystem import Folder
 from viewmart.sources.parquet_table import KeyedTable, ParquetTable, StateTable
 from viewmart.sources.raw_zone import RawZone
@@ -34,7 +34,7 @@ class Lake:
     """
 
     def __init__(self, spark: SparkSession, root: str, media_buckets: int | None = None):
-        self.spark = configure(spark)
+        self.spark = configure(spark, LAKE_SETTINGS)
         self.root = str(root)
         self.reports = f"{root}/reports"
         self.raw = RawZone(spark, f"{root}/raw", media_buckets)

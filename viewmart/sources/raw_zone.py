@@ -7,6 +7,7 @@ Layout::
 
 Data is arranged by ingest day and by video: a video always falls into the same bucket, and its lines lie together
 in the bucket's files. A folder for every single video would mean millions of files of a few lines each.
+All but the smallest loads are compressed with gzip; readers take both kinds of file.
 
 Each write goes to a load folder of its own, and no file is ever changed. A crash can therefore not damage what is
 there, a stream can follow the zone, and a copy only needs the loads that it lacks.
@@ -43,6 +44,7 @@ from viewmart.schemas import (
 )
 from viewmart.session import run_together
 from viewmart.sources.filesystem import Folder
+from viewmart.sources.layout import estimated_bytes, gathered
 from viewmart.sources.parquet_table import no_rows
 
 DEFAULT_MEDIA_BUCKETS = 4
@@ -61,6 +63,7 @@ _COPIED = "_COPIED"
 _SUPERSEDES = "_SUPERSEDES_"
 _BUCKETS = "BUCKETS"
 _PARALLEL_COPIES = 8
+_PLAIN_BYTES = 64 << 10
 
 _own_loads: set[str] = set()
 
@@ -125,7 +128,7 @@ class RawZone:
         """Add events that come as table rows. All columns but ``media_id`` and ``ingest_date`` form the record."""
         record = F.struct(*(name for name in events.columns if name not in DELIVERY_KEY))
         line = F.to_json(F.struct("media_id", record.alias("record")), _EXACT_TIMES)
-        self._append(self.event_folder, events, line, load_per_day)
+        self._append(self.event_folder, events, line, load_per_day, stored=True)
 
     def events(self, days: Sequence[date] | None = None, media_id: str | None = None) -> DataFrame:
         """The landed events with the fields that the star uses, optionally only those of some days or one video.
@@ -164,7 +167,7 @@ class RawZone:
         """Add snapshots. Those without a ``run_at`` column give way to any fetched snapshot of the same day."""
         fields = F.struct(*(name for name in snapshots.columns if name != "ingest_date"))
         line = F.to_json(fields, _EXACT_TIMES | {"ignoreNullFields": "false"})
-        self._append(self.snapshot_folder, snapshots, line, load_per_day)
+        self._append(self.snapshot_folder, snapshots, line, load_per_day, stored=True)
 
     def snapshots(self, days: Sequence[date] | None = None, media_id: str | None = None) -> DataFrame:
         """One snapshot per video and ingest day, with its ``run_at``: a rerun replaces that video's earlier one."""
@@ -227,7 +230,7 @@ class RawZone:
         def copy(source: Folder, name: str, load: _Load) -> None:
             if _Load(source, name).has_data():
                 lines = self._lines(source, [name]).drop("load")
-                lines.write.partitionBy(*_PARTITIONS).mode("overwrite").text(load.path)
+                _writer(lines, *_PARTITIONS).mode("overwrite").text(load.path)
             for marker in [*(_SUPERSEDES + old for old in _Load(source, name).superseding()), _COPIED]:
                 load.mark(marker)
 
@@ -250,7 +253,9 @@ class RawZone:
     def _bucket(self, media_id: Column) -> Column:
         return F.pmod(F.xxhash64(media_id), F.lit(self.media_buckets)).cast("int")
 
-    def _append(self, folder: Folder, rows: DataFrame, line: Column, load_per_day: bool = False) -> None:
+    def _append(
+        self, folder: Folder, rows: DataFrame, line: Column, load_per_day: bool = False, stored: bool = False
+    ) -> None:
         self._fix_buckets()
         # Load names sort by the time at which they were made.
         name = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
@@ -258,7 +263,7 @@ class RawZone:
         if load_per_day:
             _add_loads(folder, lines.withColumn("load", F.concat(F.lit(f"{name}-"), "ingest_date")), {})
         else:
-            _arranged(lines).text(_Load(folder, name).claim().path)
+            _arranged(lines, stored=stored).text(_Load(folder, name).claim().path)
 
     def _drop_lines(
         self, folder: Folder, fields: StructType, holding: DataFrame, unwanted: DataFrame, key: Sequence[str]
@@ -335,17 +340,21 @@ def _day_folders(folder: Folder, days: Sequence[date | str]) -> list[str]:
     return [path for day in days for path in folder.glob(f"load=*/ingest_date={day}") if _load_of(path) not in old]
 
 
-def _arranged(lines: DataFrame, *outer: str) -> DataFrameWriter:
-    # Rebalancing splits the bucket of a very busy video over many tasks and merges small buckets into one.
+def _writer(lines: DataFrame, *folders: str) -> DataFrameWriter:
+    compression = "gzip" if estimated_bytes(lines) > _PLAIN_BYTES else "none"
+    return lines.write.partitionBy(*folders).option("compression", compression)
+
+
+def _arranged(lines: DataFrame, *outer: str, stored: bool) -> DataFrameWriter:
     folders = [*outer, *_PARTITIONS]
-    ordered = lines.hint("rebalance", *folders).sortWithinPartitions(*folders, "media_id")
-    return ordered.drop("media_id").write.partitionBy(*folders)
+    ordered = gathered(lines, *folders, stored=stored).sortWithinPartitions(*folders, "media_id")
+    return _writer(ordered.drop("media_id"), *folders)
 
 
 def _add_loads(folder: Folder, lines: DataFrame, superseding: Mapping[str, Sequence[str]]) -> None:
     """Write lines to the new loads that they name, in one job. Each load appears whole, with its markers."""
     staging = Folder(folder.spark, f"{folder.path}.new")
-    writer = _arranged(lines, "load").mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = _arranged(lines, "load", stored=True).mode("overwrite").option("partitionOverwriteMode", "static")
     writer.text(staging.path)
     for name in {*_loads(staging), *superseding}:
         staged = _Load(staging, name)
