@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from viewmart.operators.keyed import best_per_key, replace_by_key, union_by_name
 from viewmart.sources.filesystem import Folder
+from viewmart.sources.layout import gathered
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -25,13 +26,19 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class ParquetTable:
-    """A table with a declared schema and one writer at a time, optionally partitioned by a column of few values."""
+    """A table with a declared schema and one writer at a time, optionally partitioned by a column of few values.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None):
+    A table that ``is_copy`` gets its rows straight from files, which may be arranged by partition already.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None, is_copy: bool = False
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self.partition_by = partition_by
+        self.is_copy = is_copy
         self._staging = Folder(spark, f"{self.folder.path}.merge")
 
     def exists(self) -> bool:
@@ -62,13 +69,16 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, whichever overwrite mode the session is set to."""
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.folder.path)
+        self._replace(rows, stored=self.is_copy)
+
+    def _replace(self, rows: DataFrame, stored: bool) -> None:
+        self._writer(rows, stored).option("partitionOverwriteMode", "static").parquet(self.folder.path)
         if self._merge_is_pending():
             self._settle_merge()
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall and keep the others."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
+        self._writer(rows, stored=False).option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
 
     def merge(self, incoming: DataFrame, combine: Combine) -> list[Any]:
         """Store ``combine(current, incoming)``, reading and rewriting only the partitions that ``incoming`` touches.
@@ -125,13 +135,13 @@ class ParquetTable:
             self.replace_partitions(staged)
             self._settle_merge()
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, stored: bool) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)
         if self.partition_by is None:
             return rows.write.mode("overwrite")
-        # Rebalancing gives a small day one file and spreads a large one over many tasks. The writer sorts by day in
-        # any case; adding the first column lets readers skip row groups by it.
-        arranged = rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, rows.columns[0])
+        # The writer sorts by day in any case; adding the first column lets readers skip row groups by it.
+        together = gathered(rows, self.partition_by, stored=stored)
+        arranged = together.sortWithinPartitions(self.partition_by, rows.columns[0])
         return arranged.write.mode("overwrite").partitionBy(self.partition_by)
 
 

@@ -19,16 +19,17 @@ _PUBLISHED = "_PUBLISHED"
 class StarStore:
     """The three star tables below ``root``. The fact is partitioned by date.
 
-    ``quarantine`` holds the events that were left out of them, if any were.
+    ``quarantine`` holds the events that were left out of them, if any were. A store that ``is_copy`` is filled from
+    the files of another star.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, is_copy: bool = False):
         self.spark = spark
         self.root = str(root)
         media, visitors, fact = (f"{root}/{name}" for name in TABLE_NAMES)
         self.dim_media = KeyedTable(spark, media, DIM_MEDIA, MEDIA_KEY)
         self.dim_visitor = KeyedTable(spark, visitors, DIM_VISITOR, VISITOR_KEY)
-        self.fact = ParquetTable(spark, fact, FACT, partition_by="date")
+        self.fact = ParquetTable(spark, fact, FACT, partition_by="date", is_copy=is_copy)
         self.tables = (self.dim_media, self.dim_visitor, self.fact)
         self.quarantine = ParquetTable(spark, f"{root}/quarantine", QUARANTINE)
 
@@ -78,7 +79,7 @@ class Releases:
         """Make ``star``, together with any events that were left out of it, the current release."""
         number = max((int(name.removeprefix(_RELEASE_PREFIX)) for name in self._names()), default=0) + 1
         release = self.folder / f"{_RELEASE_PREFIX}{number:08d}"
-        store = StarStore(self.spark, release.path)
+        store = StarStore(self.spark, release.path, is_copy=True)
         store.replace(star)
         if quarantine is not None:
             store.quarantine.replace(quarantine)
