@@ -17,16 +17,17 @@ from viewmart.operators.star import (
     build_fact,
     daily_views,
     latest_of,
+    latest_sightings,
     merge_facts,
     tracked,
 )
 from viewmart.operators.validation import fault_reasons
 from viewmart.plans.ingest import save_cursors
-from viewmart.schemas import CURSORS, QUARANTINE
+from viewmart.schemas import CURSORS, QUARANTINE, VISITOR_KEY
 from viewmart.session import run_together
 from viewmart.sources.lake import Lake, keep_figures
 from viewmart.sources.parquet_table import KeyedTable, ParquetTable, no_rows
-from viewmart.workspace import materialize, materialize_measured, temporary_steps
+from viewmart.workspace import discard, materialize, materialize_measured, temporary_steps
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +68,7 @@ def rebuild_star(lake: Lake, registry: DataFrame, quarantine: bool = False) -> d
 def apply_registry_change(lake: Lake, registry: DataFrame) -> DataFrame:
     """Turn the star of the last rebuild into that of another ``registry``. Returns the ``visitor_id`` values affected.
 
-    Only the events of visitors who watched an added or dropped video are reduced again. The new list is recorded
+    Only the facts of added or dropped videos, and their visitors' rows, are exchanged. The new list is recorded
     last, so an interrupted change is simply applied again, and a finished one changes nothing more.
     """
     before, after = lake.built_for.read(), registry.select("media_id")
@@ -75,8 +76,8 @@ def apply_registry_change(lake: Lake, registry: DataFrame) -> DataFrame:
     events = lake.raw.events()
     if lake.star.quarantine.exists() and not lake.star.quarantine.read().isEmpty():
         events = events.where(fault_reasons() == "")
-    viewers = materialize(tracked(events, changed).select("visitor_key").distinct())
-    affected = viewers.withColumnRenamed("visitor_key", "visitor_id")
+    facts = materialize(tracked(build_fact(events), changed))
+    affected = materialize(facts.select(*VISITOR_KEY).distinct())
     if not found["videos"]:
         return affected
 
@@ -85,16 +86,17 @@ def apply_registry_change(lake: Lake, registry: DataFrame) -> DataFrame:
         table.rewrite(lambda stored: look_up(stored, keys, keys.columns, "left_anti").unionByName(fresh))
 
     with temporary_steps():
-        views = materialize(tracked(daily_views(look_up(events, viewers, "visitor_key", "left_semi")), registry))
-        sightings = materialize(latest_of(views))
+        latest = latest_sightings(tracked(events, registry))
+        sightings = materialize(look_up(latest, affected, VISITOR_KEY, "left_semi"))
         added_media = build_dim_media(tracked(lake.raw.snapshots(), tracked(changed, registry)))
         run_together(
             lake.spark,
             partial(exchange, lake.star.dim_media, changed, added_media),
-            partial(exchange, lake.star.fact, changed, tracked(views, changed)),
+            partial(exchange, lake.star.fact, changed, tracked(facts, registry)),
             partial(exchange, lake.star.dim_visitor, affected, sightings),
             partial(exchange, lake.sightings, affected, sightings),
         )
+    discard(facts)
     lake.built_for.replace(after)
     log.info("registry: %d videos added or dropped", found["videos"])
     return affected

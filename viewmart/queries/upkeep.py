@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmart.operators import fetches
-from viewmart.operators.keyed import aggregate, look_up, union_by_name
+from viewmart.operators.keyed import aggregate, union_by_name
 from viewmart.operators.star import tracked
 from viewmart.plans import daily, ingest, rebuild, resume, upkeep
 from viewmart.queries.shared_sql import EVENTS, LOOKUPS, PAGES, SNAPSHOTS
@@ -181,18 +181,25 @@ def apply_registry_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def visitors(when: str) -> DataFrame:
         star = lake.star.read()
-        facts = look_up(star.dim_visitor, aggregate(star.fact, VISITOR_KEY, facts="count(*)"), VISITOR_KEY)
-        return facts.selectExpr("visitor_id", f"struct(ip_address, country) AS {when}", f"facts AS facts_{when}")
+        places = star.dim_visitor.selectExpr("visitor_id", f"struct(ip_address, country) AS {when}")
+        return union_by_name([places, star.fact.selectExpr("visitor_id", f"true AS fact_{when}")])
 
     before = materialize(visitors("before"))
-    affected = look_up(rebuild.apply_registry_change(lake, tables.registry), before, VISITOR_KEY, "left")
-    return look_up(affected, visitors("after"), VISITOR_KEY, "left").selectExpr(
+    affected = rebuild.apply_registry_change(lake, tables.registry).withColumn("affected", F.lit(True))
+    compared = aggregate(
+        union_by_name([before, affected, visitors("after")]),
+        VISITOR_KEY,
+        **{name: f"max({name})" for name in ("affected", "before", "after")},
+        facts_before="count(fact_before)",
+        facts_after="count(fact_after)",
+    )
+    return compared.where("affected").selectExpr(
         "visitor_id",
         """CASE WHEN before IS NULL THEN 'inserted' WHEN after IS NULL THEN 'deleted'
                 WHEN before = after THEN 'unchanged' ELSE 'updated' END AS action""",
         "after.*",
-        "coalesce(facts_before, 0) AS facts_before",
-        "coalesce(facts_after, 0) AS facts_after",
+        "facts_before",
+        "facts_after",
     )
 
 

@@ -130,7 +130,7 @@ class ParquetTable:
             return
         staged = self.spark.read.schema(self.schema).parquet(self._staging.path)
         if self._staging.is_marked(_WHOLE):
-            self.replace(staged)
+            self._replace(staged, stored=True)
         else:
             self.replace_partitions(staged)
             self._settle_merge()
