@@ -74,8 +74,8 @@ def build_fact(events: DataFrame) -> DataFrame:
 
 
 def merge_facts(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The fact of two facts' events together."""
-    return deepest(current.unionByName(incoming))
+    """The fact of two facts' events together. It comes out by date, so storing it takes no second shuffle."""
+    return deepest(current.unionByName(incoming).repartitionByRange("date", "media_id", "visitor_id"))
 
 
 def build_dim_media(snapshots: DataFrame) -> DataFrame:

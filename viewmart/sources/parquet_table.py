@@ -78,7 +78,7 @@ class ParquetTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall and keep the others."""
-        self._writer(rows, stored=False).option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
+        self._writer(rows, stored=True).option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
 
     def merge(self, incoming: DataFrame, combine: Combine) -> list[Any]:
         """Store ``combine(current, incoming)``, reading and rewriting only the partitions that ``incoming`` touches.
