@@ -27,9 +27,11 @@ DEFAULT_SETTINGS = {
 }
 
 # Compressed raw lines grow about eightfold when read, so a task takes fewer bytes of them, or its sort would spill.
+# The star is mostly random keys, which Zstandard shrinks and Snappy hardly does.
 LAKE_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
