@@ -33,18 +33,26 @@ def adjusted_depth(
     mean, rows = overall["mean"] or 0.0, F.col("rows")
     weight, surplus = F.sum(rows) + penalty, F.col("depth") - rows * mean
 
-    visitors = pairs.groupBy("visitor_id").agg(
-        (F.sum(surplus) / weight).alias("patience"), (penalty / weight).alias("inertia")
+    # The steps shuffle numbers rather than ids. A visitor of one video couples it to no other, and so needs none.
+    number = F.monotonically_increasing_id()
+    videos = materialize(pairs.select("media_id").distinct().withColumn("video", number))
+    visitors = materialize(
+        pairs.groupBy("visitor_id")
+        .agg((F.sum(surplus) / weight).alias("patience"), (penalty / weight).alias("inertia"), F.count("*").alias("n"))
+        .select("visitor_id", "patience", "inertia", F.when(F.col("n") > 1, number).alias("visitor"))
     )
+    numbered = look_up(look_up(pairs, videos, "media_id"), visitors, "visitor_id")
+    numbered = materialize(numbered.drop("media_id", "visitor_id"))
+    shared = numbered.where("visitor IS NOT NULL").select("video", "visitor", "rows")
     media = materialize(
-        look_up(pairs, visitors, "visitor_id")
-        .groupBy("media_id")
+        numbered.groupBy("video")
         .agg(
             F.sum(rows).alias("fact_rows"),
             (F.sum("depth") / F.sum(rows)).alias("raw_depth"),
             F.lit(mean).alias("adjusted_depth"),
             F.sum(surplus - rows * F.col("patience")).alias("residual"),
             (F.sum(rows * F.col("inertia")) + penalty).alias("margin"),
+            F.sum(F.when(F.isnull("visitor"), rows * (1 - F.col("inertia"))).otherwise(0.0)).alias("own_echo"),
             F.lit(0.0).alias("direction"),
             F.lit(0.0).alias("response"),
         )
@@ -58,10 +66,11 @@ def adjusted_depth(
         moved = media.withColumns(
             {"adjusted_depth": F.col("adjusted_depth") + direction * length, "residual": residual - response * length}
         ).withColumn("direction", residual / stiffness + direction * momentum)
-        reactions = look_up(pairs, moved, "media_id").groupBy("visitor_id").agg(reaction)
-        echoes = look_up(pairs, reactions, "visitor_id").groupBy("media_id").agg(echo)
+        reactions = look_up(shared, moved, "video").groupBy("visitor").agg(reaction)
+        echoes = look_up(shared, reactions, "visitor").groupBy("video").agg(echo)
+        answer = (stiffness - F.col("own_echo")) * direction - F.coalesce("echo", F.lit(0.0))
         media, state = materialize_measured(
-            moved.join(echoes, "media_id").withColumn("response", stiffness * direction - F.col("echo")).drop("echo"),
+            moved.join(echoes, "video", "left").withColumn("response", answer).drop("echo"),
             error=F.max(F.abs(residual) / F.col("margin")),
             smallest=F.min(F.abs("adjusted_depth")),
             energy=F.sum(residual**2 / stiffness),
@@ -70,7 +79,7 @@ def adjusted_depth(
             response_energy=F.sum(response**2 / stiffness),
         )
         if state["error"] is None or state["error"] <= tolerance * max(state["smallest"], _SMALLEST_DEPTH):
-            return media.select("media_id", "fact_rows", "raw_depth", "adjusted_depth")
+            return media.join(videos, "video").select("media_id", "fact_rows", "raw_depth", "adjusted_depth")
         # The energy left after the step follows from the sums above, which saves a second pass to measure it.
         length = state["energy"] / state["curvature"]
         left = state["energy"] - 2 * length * state["overlap"] + length**2 * state["response_energy"]
