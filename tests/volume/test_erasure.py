@@ -1,5 +1,14 @@
-from tests.samples import frame
+from tests.samples import bag, frame
+from tests.test_scale import settings
 from tests.volume.meters import VIEWS, shuffled_bytes, unpacked
+from viewmart.operators.star import build_dim_visitor, build_fact
+from viewmart.plans import upkeep
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def requests_of(spark, visitors):
+    return frame(spark, list(enumerate(visitors)), "request_id long, visitor_key string")
 
 
 def test_a_visitor_is_erased_from_compressed_loads_without_a_shuffle(spark, lake, events):
@@ -8,3 +17,33 @@ def test_a_visitor_is_erased_from_compressed_loads_without_a_shuffle(spark, lake
     assert shuffled_bytes(spark, lambda: lake.raw.erase(frame(spark, [(gone,)], "visitor_key string"))) < VIEWS
     text, share = unpacked(lake.raw.event_folder)
     assert gone not in text and text.count("kept") == VIEWS - 1 and share < 0.2
+
+
+def test_requests_too_many_to_broadcast_do_not_shuffle_the_other_visitors(spark, lake, events):
+    lake.raw.append_events(events)
+    gone = [row.visitor_key for row in events.take(5)]
+    with settings(spark, NO_BROADCASTS):
+        assert shuffled_bytes(spark, lambda: upkeep.erase_visitors(lake, requests_of(spark, gone))) < 2 * VIEWS
+    text, _ = unpacked(lake.raw.event_folder)
+    assert text.count("kept") == VIEWS - 5 and not any(key in text for key in gone)
+
+
+def test_visitors_who_are_suspected_wrongly_keep_all_their_rows(spark, lake, events, monkeypatch):
+    # Twenty keys in a single word make suspects of about a quarter of all visitors.
+    monkeypatch.setattr("viewmart.operators.screening._WORD", "(_hash & 0)")
+    lake.raw.append_events(events.union(events))
+    lake.star.dim_visitor.replace(build_dim_visitor(events))
+    lake.star.fact.replace(build_fact(events))
+    gone = [row.visitor_key for row in events.take(20)]
+    records = [row for row in lake.raw.records().collect() if not any(key in row.record for key in gone)]
+    with settings(spark, NO_BROADCASTS):
+        receipt = upkeep.erase_visitors(lake, requests_of(spark, gone))
+
+    others = events.where(~events.visitor_key.isin(gone))
+    assert bag(lake.raw.records()) == bag(records)
+    assert list(map(bag, lake.star.read()[1:])) == [bag(build_dim_visitor(others)), bag(build_fact(others))]
+    assert bag(receipt) == bag(
+        (name, request, copies * before, copies * after)
+        for name, copies in zip(upkeep.ERASED_FROM, (2, 1, 1), strict=True)
+        for request, before, after in [*((number, 1, 0) for number in range(20)), (None, VIEWS - 20, VIEWS - 20)]
+    )

@@ -2,5 +2,6 @@
 
 Operators that take ``events`` expect the columns of ``schemas.RAW_EVENTS``; narrow them to the registered videos
 with ``star.tracked`` first. Operators that take a ``fact`` expect ``schemas.FACT``. No table is broadcast by force:
-all of them grow with the data, so that choice is left to Spark, which makes it from measured sizes.
+all of them grow with the data, so that choice is left to Spark, which makes it from measured sizes. The filter of
+``screening`` always is, since its size is bounded.
 """

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmart.operators.keyed import aggregate, look_up, union_by_name
+from viewmart.operators.screening import KeyScreen
 from viewmart.operators.star import TABLE_NAMES, Star, build_star
 from viewmart.operators.validation import star_differences
 from viewmart.session import run_together
@@ -46,7 +47,7 @@ def erase_visitors(lake: Lake, requests: DataFrame, table_names: tuple[str, str,
     releases and the pages of unfinished fetches are not touched: publish again, and erase again once those landed.
     """
     keys = materialize(requests.select("visitor_key").dropna().distinct())
-    star = lake.star
+    star, screen = lake.star, KeyScreen(keys)
 
     def tallies(name: str) -> DataFrame:
         stored = lake.raw.events(), *(table.read() for table in (star.dim_visitor, star.fact))
@@ -54,13 +55,20 @@ def erase_visitors(lake: Lake, requests: DataFrame, table_names: tuple[str, str,
             table.withColumnRenamed("visitor_id", "visitor_key").select(F.lit(label).alias("table_name"), "visitor_key")
             for label, table in zip(table_names, stored, strict=True)
         )
-        counts = aggregate(rows, ["table_name", "visitor_key"], found="count(*)")
+        # Visitors who cannot have asked are counted as one, so their keys are not shuffled.
+        flagged = screen.flagged(rows, ["visitor_key"])
+        pooled = flagged.withColumn("visitor_key", F.expr("if(suspect, visitor_key, NULL)"))
+        counts = aggregate(pooled, ["table_name", "visitor_key"], found="count(*)")
         matched = look_up(counts, keys.withColumn("asked", F.col("visitor_key")), "visitor_key", "left")
         return materialize(aggregate(matched, ["table_name", "asked"], **{name: "sum(found)"}))
 
     def erase_from(table: ParquetTable, column: str = "visitor_id") -> None:
+        def remaining(rows: DataFrame) -> DataFrame:
+            spared = look_up(screen.suspects(rows, [column]), keys.toDF(column), column, "left_anti")
+            return screen.cleared(rows, [column]).unionByName(spared)
+
         if table.folder.exists():
-            table.rewrite(lambda rows: look_up(rows, keys.toDF(column), column, "left_anti"))
+            table.rewrite(remaining)
 
     before = tallies("rows_before")
     run_together(

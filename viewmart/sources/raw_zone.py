@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 
 from viewmart.functions.json_text import STRICT_JSON, object_fields, object_keys
 from viewmart.operators.keyed import best_per_key, look_up, union_by_name
+from viewmart.operators.screening import KeyScreen
 from viewmart.schemas import (
     DATE,
     DELIVERY_KEY,
@@ -46,6 +47,7 @@ from viewmart.session import run_together
 from viewmart.sources.filesystem import Folder
 from viewmart.sources.layout import estimated_bytes, gathered
 from viewmart.sources.parquet_table import no_rows
+from viewmart.workspace import materialize, temporary_steps
 
 DEFAULT_MEDIA_BUCKETS = 4
 
@@ -59,6 +61,7 @@ _EVENT_LINES = schema(schema(_PLACE, record=EVENT_RECORD), _FOLDERS)
 _WHOLE_LINES = schema(schema(_PLACE, record=TEXT), _FOLDERS)
 _SNAPSHOT_LINES = schema(_ORIGIN, MEDIA_ATTRIBUTES, _FOLDERS)
 _TEXT_LINES = schema(schema(value=TEXT), _FOLDERS)
+_MOVED = ("media_id", *_TEXT_LINES.names)
 _COPIED = "_COPIED"
 _SUPERSEDES = "_SUPERSEDES_"
 _BUCKETS = "BUCKETS"
@@ -161,7 +164,8 @@ class RawZone:
         version = [*DELIVERY_KEY, "run_at", "load"]
         lines = self._read(self.snapshot_folder, _SNAPSHOT_LINES, days).select(*version)
         outdated = lines.subtract(best_per_key(lines, DELIVERY_KEY, ["run_at", "load"]))
-        self._drop_lines(self.snapshot_folder, _ORIGIN, outdated.select("load"), outdated, version)
+        holding = [row.load for row in outdated.select("load").distinct().collect()]
+        self._drop_lines(self.snapshot_folder, _ORIGIN, holding, outdated, version)
 
     def append_snapshots(self, snapshots: DataFrame, load_per_day: bool = False) -> None:
         """Add snapshots. Those without a ``run_at`` column give way to any fetched snapshot of the same day."""
@@ -212,11 +216,9 @@ class RawZone:
 
     def erase(self, visitors: DataFrame) -> None:
         """Supersede the loads that hold events of these ``visitor_key`` values by loads without them."""
-        keys = visitors.select("visitor_key").dropna()
-        events = self._read(self.event_folder, _EVENT_LINES, None).select("load", "record.visitor_key")
-        holding = look_up(events, keys, "visitor_key", "left_semi").select("load")
+        keys = visitors.select("visitor_key").dropna().select(F.struct("*").alias("record"))
         fields = schema(media_id=TEXT, record=schema(visitor_key=TEXT))
-        self._drop_lines(self.event_folder, fields, holding, keys.select(F.struct("*").alias("record")), ["record"])
+        self._drop_lines(self.event_folder, fields, _current_loads(self.event_folder), keys, ["record"])
 
     def clear_superseded(self) -> list[str]:
         """Delete the superseded loads that this process wrote. Returns the others, which may be deleted too."""
@@ -266,11 +268,23 @@ class RawZone:
             _arranged(lines, stored=stored).text(_Load(folder, name).claim().path)
 
     def _drop_lines(
-        self, folder: Folder, fields: StructType, holding: DataFrame, unwanted: DataFrame, key: Sequence[str]
+        self, folder: Folder, fields: StructType, loads: Sequence[str], unwanted: DataFrame, key: Sequence[str]
     ) -> None:
-        """Rewrite each ``load`` in ``holding`` without the lines whose ``key`` is in ``unwanted``."""
-        groups = [[row.load] for row in holding.distinct().collect()]
-        self._supersede(folder, groups, fields, lambda lines: look_up(lines, unwanted, key, "left_anti"))
+        """Rewrite those of ``loads`` that hold lines whose ``key`` is in ``unwanted``, without these lines.
+
+        Only suspects are joined with ``unwanted``, so the other lines keep their arrangement however large it is.
+        """
+        if loads:
+            with temporary_steps():
+                screen = KeyScreen(unwanted.select(*key))
+                suspects = screen.suspects(self._parsed_lines(folder, loads, fields), key)
+                paired = look_up(suspects, unwanted.select(*key, F.lit(True).alias("unwanted")), key, "left")
+                # Of an unwanted line, only the name of its load reaches the scratch files.
+                line = F.when(F.isnull("unwanted"), F.struct(*_MOVED))
+                judged = materialize(paired.select("load", line.alias("line")))
+                groups = [[row.load] for row in judged.where("line IS NULL").select("load").distinct().collect()]
+                spared = gathered(judged.where("line IS NOT NULL").select("line.*"), *_FOLDERS.names)
+                self._supersede(folder, groups, fields, lambda old: union_by_name([screen.cleared(old, key), spared]))
         self.clear_superseded()
 
     def _supersede(
@@ -282,10 +296,13 @@ class RawZone:
         # A successor takes the place of its newest load in the order of names.
         successors = {f"{max(loads).partition('-')[0]}-{uuid.uuid4().hex[:8]}": loads for loads in groups}
         renames = chain.from_iterable((old, new) for new, loads in successors.items() for old in loads)
-        lines = self._lines(folder, list(chain.from_iterable(groups)))
-        kept = keep(lines.withColumn("fields", F.from_json("value", fields, STRICT_JSON)).select("*", "fields.*"))
+        kept = keep(self._parsed_lines(folder, list(chain.from_iterable(groups)), fields))
         renamed = kept.withColumn("load", F.create_map(*map(F.lit, renames))[F.col("load")])
-        _add_loads(folder, renamed.select("media_id", *_TEXT_LINES.names), successors)
+        _add_loads(folder, renamed.select(*_MOVED), successors)
+
+    def _parsed_lines(self, folder: Folder, loads: Sequence[str], fields: StructType) -> DataFrame:
+        lines = self._lines(folder, loads).withColumn("fields", F.from_json("value", fields, STRICT_JSON))
+        return lines.select(*_TEXT_LINES.names, "fields.*")
 
     def _lines(self, folder: Folder, loads: Sequence[str]) -> DataFrame:
         paths = [load.path for name in loads if (load := _Load(folder, name)).has_data()]
